@@ -1,0 +1,42 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+They outlive any executor. Results are lazy and may still read them after a job function has
+returned, so they are left to the retention policy of that folder, like Spark's own checkpoints.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wellstar-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path, grouped with the others of this Spark application."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_root(spark)}/wellstar-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once and read them back.
+
+    This cuts the lineage, lets each reader prune columns, and tells the planner the true size, so
+    that it broadcasts the table only when that is below its threshold.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,47 @@
+"""The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+from contextlib import closing
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    context = spark.sparkContext
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[int]:
+    """File count, size and modification time of a file or folder, to notice a new delivery."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    modified = file_system.getFileStatus(location).getModificationTime()
+    return [content.getFileCount(), content.getLength(), modified]
+
+
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(json.dumps(document, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """A document saved by `write_json`; empty if it is absent or its writer was stopped."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return {}
+    with closing(file_system.open(location)) as stream:
+        text = stream.readAllBytes()
+    try:
+        return json.loads(text)
+    except ValueError:
+        return {}

@@ -1,0 +1,86 @@
+"""The output folder: one Parquet table per subfolder, with optional CSV copies."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from wellstar.errors import MissingInputError
+from wellstar.sources import storage
+from wellstar.sources.scratch import new_folder
+from wellstar.tables import Table
+
+# Standard CSV: quotes are doubled, and padding is data.
+CSV_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
+        """The warehouse in `root`, or a new one in the shared checkpoint folder."""
+        return cls(spark, root or new_folder(spark, "warehouse"))
+
+    def path(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
+
+    def csv_path(self, table: Table) -> str:
+        return f"{self.root}/csv/{table.name}"
+
+    def has(self, table: Table) -> bool:
+        """Whether `write` ran to its end: Spark leaves the marker only when it commits."""
+        return storage.exists(self.spark, f"{self.path(table)}/_SUCCESS")
+
+    def read(self, table: Table) -> DataFrame:
+        """Scan a table saved by `write`, refusing one that is absent or half written."""
+        if not self.has(table):
+            raise MissingInputError(f"Table {table.name} is missing or unfinished in {self.root}.")
+        return self._scan(table)
+
+    def read_partitions(self, table: Table) -> DataFrame:
+        """Scan a table that grows partition by partition. It is empty before the first one."""
+        if storage.exists(self.spark, self.path(table)):
+            return self._scan(table)
+        return self.empty(table)
+
+    def empty(self, table: Table) -> DataFrame:
+        return self.spark.createDataFrame([], table.ddl)
+
+    def write(self, table: Table, rows: DataFrame, csv_copy: bool = False) -> DataFrame:
+        """Replace the table in full and return it as stored."""
+        self._writer(table, rows).parquet(self.path(table))
+        stored = self._scan(table)
+        if csv_copy:
+            stored.write.mode("overwrite").options(**CSV_DIALECT).csv(self.csv_path(table))
+        return stored
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in and leave the others untouched."""
+        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(table))
+
+    def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Append a numbered batch. Writing the same number again replaces it."""
+        self._writer(table, rows).parquet(f"{self.path(table)}/batch_id={batch_id}")
+
+    def _scan(self, table: Table) -> DataFrame:
+        return table.project(self.spark.read.schema(table.ddl).parquet(self.path(table)))
+
+    @staticmethod
+    def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+        rows = table.project(rows)
+        if table.partition_by is None:
+            return rows.write.mode("overwrite")
+        # Rebalancing gives few files per partition, yet splits a hot partition over many tasks.
+        writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
+        return writer.mode("overwrite").option("partitionOverwriteMode", "static")
