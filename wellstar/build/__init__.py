@@ -1,0 +1 @@
+"""Writing the warehouse: the source tables, the marts, a restartable refresh and incremental loads."""

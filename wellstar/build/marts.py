@@ -1,0 +1,84 @@
+"""Rebuilding the six marts from the saved source tables, and opening them to SQL."""
+
+from __future__ import annotations
+
+import logging
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wellstar import tables
+from wellstar.model.calendars import date_dimension
+from wellstar.model.emissions import regional_emissions
+from wellstar.model.filings import marketed_lines
+from wellstar.model.kpis import monthly_kpis
+from wellstar.model.production import production_fact
+from wellstar.model.wells import well_dimension
+from wellstar.quality.report import verdicts
+from wellstar.session import run_together
+from wellstar.sources.warehouse import Warehouse
+from wellstar.star import PublishedStar
+
+log = logging.getLogger(__name__)
+
+# The column whose sum lets a reader reconcile a published object with its source.
+CONTROL_COLUMNS = {
+    "stg_production": "volume_boe",
+    "stg_costs": "opex_total",
+    "stg_emissions": "co2eq_total",
+    tables.PRODUCTION_FACT.name: "volume_boe",
+    tables.MONTHLY_KPIS.name: "production_boe",
+    tables.EMISSIONS_FACT.name: "co2eq_total",
+}
+
+
+def build_marts(warehouse: Warehouse) -> None:
+    """Replace all six marts. Nothing is touched unless all five source tables are finished."""
+    star, write = PublishedStar(warehouse), warehouse.write
+    marketed = marketed_lines(star.filings)
+    register, prices, costs, emissions = star.register, star.prices, star.costs, star.emissions
+
+    _, wells, fact = run_together(
+        star.spark,
+        lambda: write(tables.DATE_DIM, date_dimension(star.spark, star.span)),
+        lambda: write(tables.WELL_DIM, well_dimension(register, marketed)),
+        lambda: write(tables.PRODUCTION_FACT, production_fact(marketed, prices, costs, emissions)),
+    )
+    kpis, _ = run_together(
+        star.spark,
+        lambda: write(tables.MONTHLY_KPIS, monthly_kpis(fact, costs, emissions, wells)),
+        lambda: write(tables.EMISSIONS_FACT, regional_emissions(emissions, wells)),
+    )
+    write(tables.REGION_DIM, wells.select("region").union(kpis.select("region")).distinct())
+
+
+def expose_to_sql(warehouse: Warehouse) -> dict[str, str]:
+    """Make the staging views and marts readable by name in this session. Returns each one's kind."""
+    views = PublishedStar(warehouse).staging_views()
+    marts = {mart.name: warehouse.read(mart) for mart in tables.MARTS}
+    for name, rows in (views | marts).items():
+        rows.createOrReplaceTempView(name)
+    return dict.fromkeys(views, "view") | dict.fromkeys(marts, "table")
+
+
+def control_totals(spark: SparkSession, objects: dict[str, str]) -> DataFrame:
+    """Each exposed object's row count and control total, read back by name as any reader would."""
+    return spark.sql(
+        " UNION ALL ".join(
+            f"""SELECT '{name}' AS object_name, '{kind}' AS kind, count(*) AS row_count,
+                sum({CONTROL_COLUMNS.get(name, "double(NULL)")}) AS control_total FROM {name}"""
+            for name, kind in objects.items()
+        )
+    )
+
+
+def check_marts(warehouse: Warehouse) -> DataFrame:
+    """Run every check on the published star, save the verdicts and log them. None undoes the build."""
+    report = warehouse.write(tables.QUALITY_REPORT, verdicts(PublishedStar(warehouse)))
+    checks = report.collect()
+    for check in checks:
+        if check.failures:
+            log.warning("%s has %d failures: %s", *check)
+    totals = Counter(check.status for check in checks)
+    log.info("Checks: %d pass, %d warn, %d error.", totals["pass"], totals["warn"], totals["error"])
+    return report

@@ -1,0 +1,111 @@
+"""The whole build, from raw inputs to a published and checked star, restartable at any point."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from wellstar import tables
+from wellstar.build.marts import build_marts, check_marts, expose_to_sql
+from wellstar.build.sources import SourceStages
+from wellstar.functions.sql import named, sums
+from wellstar.operators.rows import append
+from wellstar.periods import DEFAULT_RUN_DATE
+from wellstar.sources import storage
+from wellstar.sources.landing import Landing
+from wellstar.sources.warehouse import Warehouse
+from wellstar.star import PublishedStar, Star
+
+log = logging.getLogger(__name__)
+
+RAW_INPUTS = (
+    tables.RAW_FILINGS,
+    tables.WELL_REGISTER,
+    tables.OPERATOR_CODES,
+    tables.FIELD_CODES,
+    tables.PRICE_FEEDS,
+    tables.WELL_RATES,
+    tables.INCIDENTS,
+    tables.CAPEX_BASE,
+)
+
+
+class Stage(NamedTuple):
+    name: str
+    run: Callable[[], object]
+    outputs: Sequence[tables.Table]
+
+
+def _stages(landing: Landing, warehouse: Warehouse, run_date: date) -> list[Stage]:
+    sources = SourceStages(landing, warehouse, PublishedStar(warehouse), run_date)
+    return [
+        Stage("ingest_filings", sources.save_filings, [tables.CLEAN_FILINGS]),
+        Stage("ingest_well_register", sources.save_wells, [tables.REGISTERED_WELLS]),
+        Stage("ingest_prices", sources.save_prices, [tables.PRICES]),
+        Stage("build_costs", sources.save_costs, [tables.COSTS]),
+        Stage("build_emissions", sources.save_emissions, [tables.EMISSIONS]),
+        Stage("publish_star", lambda: build_marts(warehouse), tables.MARTS),
+        Stage("quality_report", lambda: check_marts(warehouse), [tables.QUALITY_REPORT]),
+    ]
+
+
+def refresh(
+    landing: Landing,
+    warehouse: Warehouse,
+    run_date: date = DEFAULT_RUN_DATE,
+    stop_after: str | None = None,
+) -> list[str]:
+    """Run the stages that are not finished for this delivery of inputs, and return their names.
+
+    Stages hand over through written tables only. One counts as finished if the progress file lists
+    it, which happens after its last write, and its tables are whole. Once a stage has run, so do all
+    later ones. A changed delivery starts from the beginning.
+    """
+    spark, stages = warehouse.spark, _stages(landing, warehouse, run_date)
+    names = [stage.name for stage in stages]
+    if stop_after not in (None, *names):
+        raise ValueError(f"Unknown stage {stop_after!r}; choose from {names}.")
+
+    progress_file = f"{warehouse.root}/_refresh.json"
+    delivery = {path: storage.fingerprint(spark, path) for path in map(landing.path, RAW_INPUTS)}
+    progress = storage.read_json(spark, progress_file)
+    finished = progress["finished"] if progress.get("delivery") == delivery else []
+
+    def record(done: list[str]) -> None:
+        storage.write_json(spark, progress_file, {"delivery": delivery, "finished": done})
+
+    ran = []
+    for position, stage in enumerate(stages):
+        if not ran and stage.name in finished and all(map(warehouse.has, stage.outputs)):
+            log.info("Stage %s is already finished.", stage.name)
+        else:
+            log.info("Running stage %s.", stage.name)
+            record(names[:position])
+            stage.run()
+            record(names[: position + 1])
+            ran.append(stage.name)
+        if stage.name == stop_after:
+            return ran
+    expose_to_sql(warehouse)
+    return ran
+
+
+def regional_totals(star: Star) -> DataFrame:
+    """Per region, the size and totals of what was published, to compare one run with another."""
+    amounts = ["production_boe", "revenu_estime_cad", "opex_total_cad", "capex_total_cad"]
+    parts = [
+        star.regions,
+        star.wells.select("region", "uwi"),
+        star.kpis.select("region", "date_key", *amounts),
+        star.emissions_fact.select("region", "co2eq_total"),
+    ]
+    totals = (
+        append(parts)
+        .groupBy("region")
+        .agg(*named(wells="count(uwi)", months="count(date_key)"), *sums(*amounts, "co2eq_total"))
+    )
+    return totals.join(star.regions, "region", "left_semi")

@@ -1,0 +1,137 @@
+"""The steps that save the five source tables. Each checks its input, writes, and logs what it did."""
+
+from __future__ import annotations
+
+import logging
+from datetime import date
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+
+from wellstar import tables
+from wellstar.constants import MIN_CONSERVED_CO2E_SHARE, UNIT_COST_BAND
+from wellstar.errors import UnusableInputError
+from wellstar.functions.sql import sums, total
+from wellstar.model.calendars import filed_span
+from wellstar.model.costs import cost_rows
+from wellstar.model.emissions import attribute_emissions, well_emissions
+from wellstar.model.filings import (
+    CELL,
+    convert_to_boe,
+    filter_filings,
+    marketed_lines,
+    monthly_volumes,
+    normalize_filings,
+)
+from wellstar.model.prices import monthly_prices
+from wellstar.model.wells import describe_wells, filter_valid_wells, locate_lines
+from wellstar.operators.rows import preview
+from wellstar.operators.tally import Tally
+from wellstar.periods import DEFAULT_RUN_DATE
+from wellstar.quality.plausibility import IMPLAUSIBLE_UNIT_COST, price_band_breaches, required_prices
+from wellstar.quality.profiles import LINES_LOST, prices_profile
+from wellstar.sources.feeds import price_observations
+from wellstar.sources.landing import Landing
+from wellstar.sources.register import parse_register
+from wellstar.sources.warehouse import Warehouse
+from wellstar.star import SourcedStar
+
+log = logging.getLogger(__name__)
+
+
+class SourceStages:
+    """Reads raw inputs from `landing` and the tables of earlier stages from `upstream`."""
+
+    def __init__(
+        self,
+        landing: Landing,
+        warehouse: Warehouse,
+        upstream: SourcedStar,
+        run_date: date = DEFAULT_RUN_DATE,
+        csv_copies: bool = True,
+    ) -> None:
+        self.landing = landing
+        self.warehouse = warehouse
+        self.upstream = upstream
+        self.run_date = run_date
+        self.csv_copies = csv_copies
+
+    def save_filings(self) -> DataFrame:
+        tally = Tally()
+        typed = normalize_filings(self.landing.read(tables.RAW_FILINGS))
+        kept = filter_filings(tally.watch(typed, read="count(*)", **LINES_LOST))
+        stored = self._save(tables.CLEAN_FILINGS, convert_to_boe(kept))
+        log.info("Filing lines: %s", tally.result())
+        return stored
+
+    def save_wells(self) -> DataFrame:
+        code_lists = self.landing.read(tables.OPERATOR_CODES), self.landing.read(tables.FIELD_CODES)
+        tally = Tally()
+        lines = tally.watch(self.landing.read(tables.WELL_REGISTER), read="count(*)")
+        parsed = tally.watch(parse_register(lines), parsed="count(*)")
+        located = tally.watch(locate_lines(parsed), located="count(*)")
+        valid = tally.watch(filter_valid_wells(located), valid="count(*)")
+        wells = tally.watch(describe_wells(valid, *code_lists), wells="count(*)")
+        stored = self._save(tables.REGISTERED_WELLS, wells)
+
+        left = [count or 0 for count in tally.result().values()]
+        log.info(
+            "Register lines: %d read; %d rejected for their layout and %d for their location; "
+            "%d removed as invalid and %d as superseded; %d wells kept.",
+            left[0],
+            *(before - after for before, after in pairwise(left)),
+            left[-1],
+        )
+        return stored
+
+    def save_prices(self) -> DataFrame:
+        observations = price_observations(self.landing.read(tables.PRICE_FEEDS))
+        missing = [row.input_name for row in required_prices(observations).collect() if not row.found]
+        if missing:
+            raise UnusableInputError(f"The price feeds hold no usable value for {', '.join(missing)}.")
+
+        span = filed_span(self.upstream.filings, self.run_date)
+        stored = self._save(tables.PRICES, monthly_prices(observations, span))
+        # At most five rows per calendar month.
+        for breach in price_band_breaches(stored).collect():
+            log.warning("Prices of %d break rule '%s' with %s.", *breach)
+        log.info("Gas price carried in: %s", prices_profile(stored).first().carried_months or "no month")
+        return stored
+
+    def save_costs(self) -> DataFrame:
+        costs = cost_rows(
+            monthly_volumes(marketed_lines(self.upstream.filings)),
+            self.landing.read(tables.WELL_RATES),
+            self.landing.read(tables.INCIDENTS),
+            self.landing.read(tables.CAPEX_BASE),
+            self.upstream.register,
+        )
+        tally = Tally()
+        stored = self._save(tables.COSTS, tally.watch(costs, odd=f"count_if({IMPLAUSIBLE_UNIT_COST})"))
+        if odd := tally.result()["odd"]:
+            log.warning("%d cost rows lie outside %g to %g CAD per boe.", odd, *UNIT_COST_BAND)
+        if log.isEnabledFor(logging.INFO):
+            log.info("First cost rows:\n%s", "\n".join(map(str, preview(stored, CELL).collect())))
+        return stored
+
+    def save_emissions(self) -> DataFrame:
+        pools = self.upstream.pools
+        declared = pools.agg(*sums("declared_co2eq", "flare_lines")).first()
+        if declared.declared_co2eq is None:
+            raise UnusableInputError("No filing line declares fuel, vent or flare gas.")
+        if not declared.flare_lines:
+            log.warning("No FLARE line was filed, so emissions cover fuel and vent gas only.")
+
+        tally = Tally()
+        emissions = well_emissions(attribute_emissions(self.upstream.filings, pools))
+        watched = tally.watch(emissions, kept=total("co2eq_total"), unplaced=total("co2eq_hors_puits"))
+        stored = self._save(tables.EMISSIONS, watched)
+
+        tonnes = tally.result()
+        log.info("%(unplaced).1f of %(kept).1f t CO2e found no producing well.", tonnes)
+        if tonnes["kept"] < MIN_CONSERVED_CO2E_SHARE * declared.declared_co2eq:
+            log.warning("Only %.1f of %.1f t CO2e remain.", tonnes["kept"], declared.declared_co2eq)
+        return stored
+
+    def _save(self, table: tables.Table, rows: DataFrame) -> DataFrame:
+        return self.warehouse.write(table, rows, csv_copy=self.csv_copies)
