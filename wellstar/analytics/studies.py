@@ -10,7 +10,7 @@ from wellstar.functions.sql import exprs, named, sums, total
 from wellstar.functions.text import well_key
 from wellstar.model.emissions import EMITTING, apply_emission_factors
 from wellstar.model.filings import MARKETED, WELL_MONTH
-from wellstar.model.prices import revenue, value_production
+from wellstar.model.prices import price_per_boe, with_prices
 from wellstar.model.wells import attribute_region
 from wellstar.reporting.measures import target_gap
 
@@ -94,15 +94,16 @@ def inactive_wells(register: DataFrame, marketed: DataFrame) -> DataFrame:
 
 def pricing_alternatives(marketed: DataFrame, prices: DataFrame) -> DataFrame:
     """Per month, revenue as modelled and under three simpler pricing assumptions."""
+    flat_discount = f"(wti_usd - {FIXED_DIFFERENTIAL_USD}) * taux_usdcad"
     assumptions = {
-        "revenue_cad": revenue(),
-        "fixed_differential_cad": revenue(f"(wti_usd - {FIXED_DIFFERENTIAL_USD}) * taux_usdcad"),
-        "liquids_only_cad": revenue(gas_price="0"),
-        "gas_as_oil_cad": "volume_boe * wcs_cad",
+        "revenue_cad": price_per_boe(),
+        "fixed_differential_cad": price_per_boe(crude_price=flat_discount),
+        "liquids_only_cad": price_per_boe(gas_price="0"),
+        "gas_as_oil_cad": "wcs_cad",
     }
     volumes = marketed.groupBy("date_key", "product_type").agg(*sums("volume_boe"))
-    revenues = {name: f"sum({value})" for name, value in assumptions.items()}
-    return value_production(volumes, prices).groupBy("date_key").agg(*named(**revenues))
+    revenues = {name: f"sum(volume_boe * {price})" for name, price in assumptions.items()}
+    return with_prices(volumes, prices).groupBy("date_key").agg(*named(**revenues))
 
 
 def late_filings(marketed: DataFrame) -> DataFrame:

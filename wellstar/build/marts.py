@@ -11,8 +11,9 @@ from wellstar import tables
 from wellstar.model.calendars import date_dimension
 from wellstar.model.emissions import regional_emissions
 from wellstar.model.filings import marketed_lines
-from wellstar.model.kpis import monthly_kpis
+from wellstar.model.kpis import kpis_from_tables
 from wellstar.model.production import production_fact
+from wellstar.model.staging import STAGING_VIEWS
 from wellstar.model.wells import well_dimension
 from wellstar.quality.report import verdicts
 from wellstar.session import run_together
@@ -46,7 +47,7 @@ def build_marts(warehouse: Warehouse) -> None:
     )
     kpis, _ = run_together(
         star.spark,
-        lambda: write(tables.MONTHLY_KPIS, monthly_kpis(fact, costs, emissions, wells)),
+        lambda: write(tables.MONTHLY_KPIS, kpis_from_tables(fact, costs, emissions, wells)),
         lambda: write(tables.EMISSIONS_FACT, regional_emissions(emissions, wells)),
     )
     write(tables.REGION_DIM, wells.select("region").union(kpis.select("region")).distinct())
@@ -61,6 +62,23 @@ def expose_to_sql(warehouse: Warehouse) -> dict[str, str]:
     return dict.fromkeys(views, "view") | dict.fromkeys(marts, "table")
 
 
+def enter_in_catalog(warehouse: Warehouse, database: str) -> None:
+    """Enter the tables and staging views in a database of their own, for other sessions to read."""
+    spark = warehouse.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for table in (*(view.source for view in STAGING_VIEWS), *tables.MARTS):
+        name = f"{database}.{table.name}"
+        warehouse.declare(table, name)
+        if table.partition_by:
+            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
+    for view in STAGING_VIEWS:
+        spark.sql(
+            f"""CREATE OR REPLACE VIEW {database}.{view.name} AS
+            SELECT {", ".join(view.columns)} FROM {database}.{view.source.name}"""
+        )
+
+
 def control_totals(spark: SparkSession, objects: dict[str, str]) -> DataFrame:
     """Each exposed object's row count and control total, read back by name as any reader would."""
     return spark.sql(

@@ -1,4 +1,4 @@
-"""The steps that save the five source tables. Each checks its input, writes, and logs what it did."""
+"""The steps that save the source tables. Each checks its input, writes, and logs what it did."""
 
 from __future__ import annotations
 
@@ -13,23 +13,26 @@ from wellstar.constants import MIN_CONSERVED_CO2E_SHARE, UNIT_COST_BAND
 from wellstar.errors import UnusableInputError
 from wellstar.functions.sql import sums, total
 from wellstar.model.calendars import filed_span
-from wellstar.model.costs import cost_rows
-from wellstar.model.emissions import attribute_emissions, well_emissions
+from wellstar.model.costs import cost_rows, with_costs
+from wellstar.model.emissions import emission_ledger, well_emissions
 from wellstar.model.filings import (
     CELL,
+    CLEANING_RULES,
+    clean_filings,
     convert_to_boe,
     filter_filings,
     marketed_lines,
-    monthly_volumes,
     normalize_filings,
 )
 from wellstar.model.prices import monthly_prices
+from wellstar.model.well_months import to_well_months
 from wellstar.model.wells import describe_wells, filter_valid_wells, locate_lines
-from wellstar.operators.rows import preview
+from wellstar.operators.rows import persisted, preview
 from wellstar.operators.tally import Tally
-from wellstar.periods import DEFAULT_RUN_DATE
+from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.quality.plausibility import IMPLAUSIBLE_UNIT_COST, price_band_breaches, required_prices
 from wellstar.quality.profiles import LINES_LOST, prices_profile
+from wellstar.sources import archives
 from wellstar.sources.feeds import price_observations
 from wellstar.sources.landing import Landing
 from wellstar.sources.register import parse_register
@@ -61,9 +64,27 @@ class SourceStages:
         typed = normalize_filings(self.landing.read(tables.RAW_FILINGS))
         kept = filter_filings(tally.watch(typed, read="count(*)", **LINES_LOST))
         stored = self._save(tables.CLEAN_FILINGS, convert_to_boe(kept))
-        log.info("Filing lines: %s", tally.result())
+
+        read, *lost = tally.result().values()
+        losses = ", ".join(f"{rule}: {count}" for rule, count in zip(CLEANING_RULES, lost))
+        log.info("Filing lines: %s read; lost to rule %s.", read, losses)
         return stored
 
+    def save_archived_filings(self) -> DataFrame:
+        landed = self.landing.read(tables.FILING_ARCHIVES)
+        wanted = archives.select_month_window(landed, MonthSpan.window(self.run_date))
+        with persisted(archives.unpack_archives(wanted)) as unpacked:
+            outcomes = ["count_if(status = 'ok')", "count_if(status = 'failed')", "min(reason)"]
+            loaded, failed, a_reason = archives.receipts(unpacked).selectExpr(*outcomes).first()
+            if failed:
+                log.warning("Skipped %d archives, for reasons such as %s", failed, a_reason)
+            if not loaded:
+                log.error("No archive could be loaded, so nothing was written.")
+                return self.warehouse.empty(tables.ARCHIVED_FILINGS)
+            self.warehouse.write(tables.REJECTED_ARCHIVES, archives.rejected_archives(unpacked))
+            lines = clean_filings(archives.archive_lines(unpacked))
+            return self._save(tables.ARCHIVED_FILINGS, lines)
+
     def save_wells(self) -> DataFrame:
         code_lists = self.landing.read(tables.OPERATOR_CODES), self.landing.read(tables.FIELD_CODES)
         tally = Tally()
@@ -99,15 +120,16 @@ class SourceStages:
         return stored
 
     def save_costs(self) -> DataFrame:
-        costs = cost_rows(
-            monthly_volumes(marketed_lines(self.upstream.filings)),
+        costed = with_costs(
+            to_well_months(marketed_lines(self.upstream.filings)),
             self.landing.read(tables.WELL_RATES),
             self.landing.read(tables.INCIDENTS),
             self.landing.read(tables.CAPEX_BASE),
             self.upstream.register,
         )
         tally = Tally()
-        stored = self._save(tables.COSTS, tally.watch(costs, odd=f"count_if({IMPLAUSIBLE_UNIT_COST})"))
+        costs = tally.watch(cost_rows(costed), odd=f"count_if({IMPLAUSIBLE_UNIT_COST})")
+        stored = self._save(tables.COSTS, costs)
         if odd := tally.result()["odd"]:
             log.warning("%d cost rows lie outside %g to %g CAD per boe.", odd, *UNIT_COST_BAND)
         if log.isEnabledFor(logging.INFO):
@@ -123,7 +145,7 @@ class SourceStages:
             log.warning("No FLARE line was filed, so emissions cover fuel and vent gas only.")
 
         tally = Tally()
-        emissions = well_emissions(attribute_emissions(self.upstream.filings, pools))
+        emissions = well_emissions(emission_ledger(self.upstream.filings, pools))
         watched = tally.watch(emissions, kept=total("co2eq_total"), unplaced=total("co2eq_hors_puits"))
         stored = self._save(tables.EMISSIONS, watched)
 

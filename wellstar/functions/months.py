@@ -8,8 +8,7 @@ from wellstar.functions.text import matches
 def parse_month(text: str) -> str:
     """The key of text that is exactly a valid YYYY-MM, else null."""
     valid = matches(text, "(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])")
-    key = f"try_cast(left({text}, 4) AS INT) * 100 + try_cast(substr({text}, 6) AS INT)"
-    return f"IF({valid}, {key}, NULL)"
+    return f"IF({valid}, try_cast(replace({text}, '-') AS INT), NULL)"
 
 
 def key_of_date(day: str) -> str:

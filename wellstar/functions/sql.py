@@ -42,7 +42,7 @@ def lookup(key: str, table: Mapping[str, Scalar], default: str = "NULL") -> str:
 
 def total(value: str, where: str | None = None) -> str:
     """A sum that is 0, not null, over no rows."""
-    return f"coalesce(sum({value if where is None else f'IF({where}, {value}, NULL)'}), 0)"
+    return f"coalesce(sum({value}){f' FILTER (WHERE {where})' if where else ''}, 0)"
 
 
 def named(**expressions: str) -> list[Column]:

@@ -35,9 +35,8 @@ def well_key(uwi: str) -> str:
 
 def parse_decimal(text: str) -> str:
     """A finite decimal number with optional sign, exponent and surrounding spaces."""
-    # A remainder by infinity leaves finite numbers as they are and turns an overflow into NaN.
-    finite = f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)"
-    return f"IF({matches(text, DECIMAL_NUMBER)}, {finite}, NULL)"
+    number = f"IF({matches(text, DECIMAL_NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
+    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
 
 
 def parse_iso_day(text: str) -> str:

@@ -1,6 +1,6 @@
 """The business rules, as functions from DataFrames to DataFrames.
 
-Three grains recur. A *line* is one filing line, and any number of them may share a well, month and
-product. A *cell* is the total of one well id, month and product. A *well-month* is the total of one
-well id and month. Windows only ever run over cells, of which a well has at most three a month.
+Three grains recur. A *line* is one filing line; any number of them may share a well. A *well-month*
+is the total of one id and month, with a column per product. A *cell* is one product of a well-month.
+Joins to growing tables and all windows run on well-months, of which no well can have many.
 """

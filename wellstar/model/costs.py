@@ -1,8 +1,7 @@
-"""Operating and capital costs of cells.
+"""Operating and capital costs.
 
-Each function adds columns and keeps every row. Cells without positive volume get no operating cost
-and supply no capital cost. The cost inputs have no keys, so each is reduced to one row per key
-before it is joined.
+Only positive volume is costed. The cost inputs have no keys, so each is reduced to one row per well
+or well-month before it is joined: nulls and NaN are ignored, and a repeated key gives its greatest.
 """
 
 from __future__ import annotations
@@ -20,78 +19,73 @@ from wellstar.constants import (
     YOUNG_WELL_YEARS,
 )
 from wellstar.functions.months import is_winter, month_start
-from wellstar.functions.sql import exprs, literal, lookup, named
-from wellstar.model.filings import CELL
+from wellstar.functions.sql import exprs, literal, named
+from wellstar.model.filings import WELL_MONTH
+from wellstar.model.well_months import per_product, to_cells
 from wellstar.model.wells import attribute_region
+from wellstar.tables import COSTS
 
 OPEX_TOTAL = "(opex_forage + opex_maintenance)"
-UNIT_COST = f"({OPEX_TOTAL} / volume_boe)"
+UNIT_COST = f"try_divide({OPEX_TOTAL}, volume_boe)"
 
 
-def _rate_cards(rates: DataFrame) -> DataFrame:
-    """One row per well, with its greatest rate of each kind and product in `<kind>_<product>`.
-
-    Joining on the well alone lets the later windows and joins by well reuse the same shuffle.
-    """
-    greatest = {
-        f"{kind}_{product}": f"max(IF(product_type = '{product}', nanvl({kind}, NULL), NULL))"
-        for kind in DEFAULT_RATES
-        for product in MARKETED_PRODUCTS
-    }
-    return rates.groupBy("uwi").agg(*named(**greatest))
-
-
-def _rate(kind: str) -> str:
-    own = " ".join(f"WHEN '{product}' THEN {kind}_{product}" for product in MARKETED_PRODUCTS)
-    default = lookup("product_type", DEFAULT_RATES[kind])
-    return f"greatest(coalesce(CASE product_type {own} END, {default}), 0)"
-
-
-def with_opex(cells: DataFrame, rates: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Add `opex_forage` and `opex_maintenance`: rate × boe, with winter and incident surcharges."""
-    stops = incidents.groupBy(*CELL).agg(*named(incident_count="count(*)"))
-    rated = cells.join(stops, CELL, "left").join(_rate_cards(rates), "uwi", "left")
-    surcharge = f"""IF({is_winter("date_key")}, {literal(WINTER_SURCHARGE)}, 1)
-        * IF(incident_count > 0, {literal(INCIDENT_SURCHARGE)}, 1)"""
-    return rated.selectExpr(
-        *cells.columns,
-        *[
-            f"IF(volume_boe > 0, {_rate(kind)} * volume_boe * {surcharge}, NULL) AS opex_{kind}"
-            for kind in DEFAULT_RATES
-        ],
-    )
+def _opex(kind: str, product: str) -> str:
+    rate = f"greatest(coalesce({kind}_{product}, {literal(DEFAULT_RATES[kind][product])}), 0)"
+    winter = f"IF({is_winter('date_key')}, {literal(WINTER_SURCHARGE)}, 1)"
+    incident = f"IF(incidents_{product} > 0, {literal(INCIDENT_SURCHARGE)}, 1)"
+    boe = f"volume_boe_{product}"
+    return f"IF({boe} > 0, {rate} * {boe} * {winter} * {incident}, NULL)"
 
 
-def with_capex(cells: DataFrame, capex_base: DataFrame) -> DataFrame:
-    """Add `capex` to cells that carry their well's `spud_date`.
+def with_opex(well_months: DataFrame, rates: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Add `opex_forage`, `opex_maintenance` and their sum `opex_total`, per product.
 
-    Capital is spent on a well, not on a product, so all cells of a well-month show the amount of
-    the first product that has one. It is raised for a young well.
+    Each is the well's rate, or the default, times boe, with surcharges for winter and an incident.
     """
-    amounts = capex_base.groupBy(*CELL).agg(*named(amount="max(nanvl(amount, NULL))"))
-    funded_product = "IF(volume_boe > 0 AND amount IS NOT NULL, product_type, NULL)"
-    base = f"min_by(amount, {funded_product}) OVER (PARTITION BY uwi, date_key)"
-    age = f"datediff({month_start('date_key')}, spud_date) / {literal(DAYS_PER_YEAR)}"
-    uplift = f"IF({age} < {YOUNG_WELL_YEARS}, {literal(YOUNG_WELL_UPLIFT)}, 1)"
-    return cells.join(amounts, CELL, "left").selectExpr(*cells.columns, f"{base} * {uplift} AS capex")
+    stops = incidents.groupBy(*WELL_MONTH).agg(*named(**per_product("incidents", "count(*)")))
+    rate_cards = rates.groupBy("uwi").agg(
+        *named(
+            **per_product("forage", "max(nanvl(forage, NULL))"),
+            **per_product("maintenance", "max(nanvl(maintenance, NULL))"),
+        )
+    )
+    costs = {}
+    for product in MARKETED_PRODUCTS:
+        parts = {f"opex_{kind}_{product}": _opex(kind, product) for kind in DEFAULT_RATES}
+        costs |= parts | {f"opex_total_{product}": " + ".join(parts)}
+    rated = well_months.join(stops, WELL_MONTH, "left").join(rate_cards, "uwi", "left")
+    return rated.withColumns(exprs(**costs))
+
+
+def _with_capex_base(well_months: DataFrame, capex_base: DataFrame) -> DataFrame:
+    """Capital is spent on a well, so the first produced product with an amount speaks for all."""
+    amounts = capex_base.groupBy(*WELL_MONTH).agg(
+        *named(**per_product("amount", "max(nanvl(amount, NULL))"))
+    )
+    offers = [f"IF(volume_boe_{p} > 0, amount_{p}, NULL)" for p in sorted(MARKETED_PRODUCTS)]
+    funded = well_months.join(amounts, WELL_MONTH, "left")
+    return funded.withColumns(exprs(capex_base=f"coalesce({', '.join(offers)})"))
 
 
-def cost_rows(
-    volumes: DataFrame,
+def with_costs(
+    well_months: DataFrame,
     rates: DataFrame,
     incidents: DataFrame,
     capex_base: DataFrame,
     wells: DataFrame,
 ) -> DataFrame:
-    """The cost table for the cells with positive volume, with that `volume_boe` alongside."""
-    operated = with_opex(volumes.where("volume_boe > 0"), rates, incidents)
-    funded = with_capex(attribute_region(operated, wells, "spud_date"), capex_base)
-    return funded.withColumns(exprs(devise=literal(CURRENCY)))
+    """Add the operating costs, `capex` with its uplift for young wells, and the well's `region`.
+
+    The joins by well-month come before those by well, so all four need one shuffle between them.
+    """
+    operated = with_opex(_with_capex_base(well_months, capex_base), rates, incidents)
+    age = f"datediff({month_start('date_key')}, spud_date) / {literal(DAYS_PER_YEAR)}"
+    uplift = f"IF({age} < {YOUNG_WELL_YEARS}, {literal(YOUNG_WELL_UPLIFT)}, 1)"
+    located = attribute_region(operated, wells, "spud_date")
+    return located.withColumns(exprs(capex=f"capex_base * {uplift}"))
 
 
-def capex_once(costs: DataFrame) -> DataFrame:
-    """Add `capex_once`, which is `capex` on one row of a well's first month with costs, else null."""
-    first_costs = "PARTITION BY uwi ORDER BY opex_forage IS NULL, date_key, product_type"
-    return costs.withColumns(
-        exprs(capex_once=f"IF(row_number() OVER ({first_costs}) = 1, capex, NULL)")
-    )
+def cost_rows(costed_well_months: DataFrame) -> DataFrame:
+    """The cost table, one row per cell with positive volume, with that `volume_boe` alongside."""
+    cells = to_cells(costed_well_months, "opex_forage", "opex_maintenance").where("volume_boe > 0")
+    return cells.withColumns(exprs(devise=literal(CURRENCY))).selectExpr(*COSTS.columns, "volume_boe")

@@ -19,7 +19,8 @@ from wellstar.constants import (
     WELL_ID_LENGTH,
 )
 from wellstar.functions.sql import exprs, literal, lookup, named, one_of, sums, total
-from wellstar.model.filings import CELL, LINE_VOLUMES, MARKETED, WELL_MONTH
+from wellstar.model.filings import CELL, MARKETED
+from wellstar.model.well_months import to_well_months
 from wellstar.model.wells import attribute_region
 from wellstar.operators.skew import lookup_join
 from wellstar.tables import EMISSIONS
@@ -82,7 +83,7 @@ def operator_pools(filings: DataFrame) -> DataFrame:
     )
 
 
-def attribute_emissions(filings: DataFrame, pools: DataFrame) -> DataFrame:
+def _attribute_to_lines(filings: DataFrame, pools: DataFrame) -> DataFrame:
     """Give each marketed or emitting line the mass that ends up on its id, and its `origin`.
 
     A well keeps what it declares, and a producing line takes its share of the pool. A facility line
@@ -104,7 +105,7 @@ def attribute_emissions(filings: DataFrame, pools: DataFrame) -> DataFrame:
         return f"""CASE WHEN origin = 'allocated' THEN {pool} * (volume_boe / pool_boe)
             WHEN origin IS NOT NULL THEN {own} END"""
 
-    attributed = pooled.select(
+    return pooled.select(
         *CELL,
         "origin",
         *named(
@@ -115,24 +116,26 @@ def attribute_emissions(filings: DataFrame, pools: DataFrame) -> DataFrame:
             ch4_tonnes=mass("ch4_tonnes", "pool_ch4"),
         ),
     )
-    parts = {part: f"IF(origin = '{origin}', co2eq_total, 0)" for origin, part in ORIGINS.items()}
-    return attributed.withColumns(exprs(co2eq_total=CO2_EQUIVALENT, **parts))
 
 
-def cell_ledger(attributed: DataFrame) -> DataFrame:
-    """Volumes and masses per cell. A cell that only emits has a `line_count` of 0."""
-    return attributed.groupBy(*CELL).agg(*sums(*LINE_VOLUMES, *MASSES, *ORIGINS.values()))
-
-
-def with_scope(masses: DataFrame) -> DataFrame:
-    """Keep the rows that carry any mass and label them as direct emissions."""
-    return masses.where("co2_tonnes IS NOT NULL").withColumns(exprs(scope=literal(EMISSION_SCOPE)))
+def emission_ledger(filings: DataFrame, pools: DataFrame) -> DataFrame:
+    """The *ledger*: every well-month that produces or emits, with its volumes and its masses."""
+    by_origin = {
+        part: total(CO2_EQUIVALENT, where=f"origin = '{origin}'") for origin, part in ORIGINS.items()
+    }
+    ledger = to_well_months(
+        _attribute_to_lines(filings, pools),
+        co2_tonnes="sum(co2_tonnes)",
+        ch4_tonnes="sum(ch4_tonnes)",
+        **by_origin,
+    )
+    return ledger.withColumns(exprs(co2eq_total=CO2_EQUIVALENT))
 
 
-def well_emissions(attributed: DataFrame) -> DataFrame:
-    """The emissions table, from attributed lines or their ledger: one row per id and month."""
-    totals = attributed.groupBy(*WELL_MONTH).agg(*sums(*MASSES, *ORIGINS.values()))
-    return EMISSIONS.project(with_scope(totals))
+def well_emissions(ledger: DataFrame) -> DataFrame:
+    """The emissions table: one row per id and month that receives any mass."""
+    emitting = ledger.where("co2_tonnes IS NOT NULL")
+    return EMISSIONS.project(emitting.withColumns(exprs(scope=literal(EMISSION_SCOPE))))
 
 
 def regional_emissions(emissions: DataFrame, wells: DataFrame) -> DataFrame:

@@ -1,48 +1,67 @@
-"""The flagship mart: production, revenue, costs and CO2 per month and region."""
+"""The flagship mart: production, revenue, costs and CO2 per month and region.
+
+A well's capital cost counts once, in its first month with costs. Production leads: a region and
+month without marketed lines is left out, whatever it emitted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wellstar.functions.sql import exprs, named, sums, total
-from wellstar.model.costs import capex_once
+from wellstar.constants import MARKETED_PRODUCTS
+from wellstar.functions.sql import exprs, literal, named, sums, total
 from wellstar.model.filings import WELL_MONTH
+from wellstar.model.prices import price_per_boe, with_prices
+from wellstar.model.well_months import of_all_products
 from wellstar.model.wells import attribute_region
 from wellstar.operators.rows import append
-from wellstar.tables import MONTHLY_KPIS
-
 
-def kpi_totals(amounts: DataFrame) -> DataFrame:
-    """Total rows that carry a month, a region and any of the amounts.
 
-    Production leads: a region and month without marketed lines is left out, whatever it emitted.
-    """
+def _regional_totals(amounts: DataFrame) -> DataFrame:
     totals = amounts.groupBy("date_key", "region").agg(
         *named(
-            line_count="sum(line_count)",
-            production_boe="sum(volume_boe)",
+            production_boe="sum(month_boe)",
             revenu_estime_cad="sum(revenu_estime_cad)",
             opex_total_cad=total("opex_cad"),
-            capex_total_cad=total("capex_once"),
+            capex_total_cad=total("first_capex"),
             co2_tonnes=total("co2_tonnes"),
         )
     )
-    kpis = totals.where("line_count > 0").withColumns(
+    return totals.where("production_boe IS NOT NULL").withColumns(
         exprs(
             opex_par_boe="try_divide(opex_total_cad, production_boe)",
             intensite_carbone="try_divide(co2_tonnes, production_boe)",
         )
     )
-    return MONTHLY_KPIS.project(kpis)
 
 
-def monthly_kpis(
+def kpis_from_ledger(costed_ledger: DataFrame, prices: DataFrame) -> DataFrame:
+    """The mart, from well-months that already carry their masses, costs and region."""
+    revenues = {
+        f"revenue_{product}": f"volume_boe_{product} * {price_per_boe(literal(product))}"
+        for product in MARKETED_PRODUCTS
+    }
+    first_costed = "min(IF(month_boe > 0, date_key, NULL)) OVER (PARTITION BY uwi)"
+    amounts = with_prices(costed_ledger, prices).withColumns(
+        exprs(
+            **revenues,
+            revenu_estime_cad=of_all_products("revenue"),
+            opex_cad=of_all_products("opex_total"),
+        )
+    )
+    return _regional_totals(
+        amounts.withColumns(exprs(first_capex=f"IF(date_key = {first_costed}, capex, NULL)"))
+    )
+
+
+def kpis_from_tables(
     fact: DataFrame, costs: DataFrame, emissions: DataFrame, wells: DataFrame
 ) -> DataFrame:
     """The mart, from finished tables. They are stacked rather than joined, so none can fan out."""
     produced = fact.groupBy(*WELL_MONTH).agg(
-        *named(line_count="count(*)"), *sums("volume_boe", "revenu_estime_cad", "opex_cad")
+        *named(month_boe="sum(volume_boe)"), *sums("revenu_estime_cad", "opex_cad")
+    )
+    invested = costs.groupBy("uwi").agg(
+        *named(date_key="min(date_key)", first_capex="min_by(capex, date_key)")
     )
-    invested = capex_once(costs).where("capex_once IS NOT NULL").select(*WELL_MONTH, "capex_once")
-    emitted = emissions.select(*WELL_MONTH, "co2_tonnes")
-    return kpi_totals(attribute_region(append([produced, invested, emitted]), wells))
+    return _regional_totals(attribute_region(append([produced, invested, emissions]), wells))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wellstar.constants import GJ_PER_BOE
 from wellstar.functions.months import key_of_date, month_index, month_start
-from wellstar.functions.sql import exprs, named
+from wellstar.functions.sql import exprs, literal, named
 from wellstar.model.calendars import month_spine
 from wellstar.operators.gaps import fill_gaps
 from wellstar.operators.rows import append
@@ -59,14 +59,19 @@ def monthly_prices(observations: DataFrame, span: MonthSpan) -> DataFrame:
     )
 
 
-def revenue(crude_price: str = "wcs_cad", gas_price: str = "gaz_cad_gj") -> str:
-    """The value of `volume_boe` at prices in CAD per barrel and per GJ; null without a price."""
-    return f"""IF(product_type = 'GAS',
-        volume_boe * {GJ_PER_BOE} * {gas_price}, volume_boe * {crude_price})"""
+def price_per_boe(
+    product: str = "product_type", crude_price: str = "wcs_cad", gas_price: str = "gaz_cad_gj"
+) -> str:
+    """What a boe of a product fetches at prices in CAD per barrel and per GJ; null without one."""
+    return f"IF({product} = 'GAS', {literal(GJ_PER_BOE)} * {gas_price}, {crude_price})"
 
 
-def value_production(marketed: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the month's prices and `revenu_estime_cad` to marketed lines or their totals."""
+def with_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
     # One row per calendar month, whatever the size of the filings.
-    priced = marketed.join(F.broadcast(prices.drop("date")), "date_key", "left")
-    return priced.withColumns(exprs(revenu_estime_cad=revenue()))
+    return rows.join(F.broadcast(prices.drop("date")), "date_key", "left")
+
+
+def value_production(marketed: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the month's prices and `revenu_estime_cad` to marketed lines or cells."""
+    revenue = f"volume_boe * {price_per_boe()}"
+    return with_prices(marketed, prices).withColumns(exprs(revenu_estime_cad=revenue))

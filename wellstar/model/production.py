@@ -1,7 +1,7 @@
 """The production fact: marketed lines with their revenue, costs, emissions and cumulative volume.
 
-Everything is worked out on cells. Lines are touched only by the last join, which hands each its
-share, so the lines of a well never gather in one window partition.
+Everything is worked out on well-months. Lines are touched only by the last join, which hands each
+its share, so the lines of a well never gather in one window partition.
 """
 
 from __future__ import annotations
@@ -10,62 +10,47 @@ from pyspark.sql import DataFrame
 
 from wellstar.functions.sql import exprs
 from wellstar.model.costs import OPEX_TOTAL
-from wellstar.model.filings import CELL, WELL_MONTH, cell_totals
+from wellstar.model.filings import WELL_MONTH
 from wellstar.model.prices import value_production
+from wellstar.model.well_months import of_own_product, per_product, to_well_months
+from wellstar.operators.rows import append
 from wellstar.tables import PRODUCTION_FACT
 
-SHARED_AMOUNTS = ("opex_cad", "co2_tonnes", "co2eq_tonnes")
-
-_OVER_WELL_MONTH = "OVER (PARTITION BY uwi, date_key)"
-
 
 def _pro_rata(amount: str, whole_boe: str) -> str:
-    """A row's part of an amount, by volume; 0 without an amount or without any volume."""
     return f"coalesce({amount} * try_divide(volume_boe, {whole_boe}), 0)"
 
 
-def total_opex(cells: DataFrame) -> DataFrame:
-    """Add `opex_cad` to cells that carry the two operating costs."""
-    return cells.withColumns(exprs(opex_cad=f"coalesce({OPEX_TOTAL}, 0)"))
-
-
-def with_cumulative(cells: DataFrame) -> DataFrame:
-    """Add the well's boe of all products up to the end of the cell's month."""
-    running = "sum(volume_boe) OVER (PARTITION BY uwi ORDER BY date_key)"
-    return cells.withColumns(exprs(production_cumulative_boe=running))
-
+# What a line or cell takes of its well-month's amounts; 0 without an amount or without volume.
+SHARES = {
+    "opex_cad": _pro_rata(of_own_product("opex_total"), of_own_product("volume_boe")),
+    "co2_tonnes": _pro_rata("co2_tonnes", "month_boe"),
+    "co2eq_tonnes": _pro_rata("co2eq_total", "month_boe"),
+}
 
-def _share_emissions(cells: DataFrame, co2: str, co2eq: str) -> DataFrame:
-    month_boe = f"sum(volume_boe) {_OVER_WELL_MONTH}"
-    return cells.withColumns(
-        exprs(co2_tonnes=_pro_rata(co2, month_boe), co2eq_tonnes=_pro_rata(co2eq, month_boe))
-    )
 
+def with_cumulative(well_months: DataFrame) -> DataFrame:
+    """Add the id's boe of all products up to the end of the month."""
+    running = "sum(month_boe) OVER (PARTITION BY uwi ORDER BY date_key)"
+    return well_months.withColumns(exprs(production_cumulative_boe=running))
 
-def share_ledger_emissions(ledger: DataFrame) -> DataFrame:
-    """The ledger's marketed cells, each with its share of the mass of its well-month."""
-    co2, co2eq = f"sum(co2_tonnes) {_OVER_WELL_MONTH}", f"sum(co2eq_total) {_OVER_WELL_MONTH}"
-    return _share_emissions(ledger, co2, co2eq).where("line_count > 0")
 
-
-def spread_over_lines(marketed: DataFrame, cells: DataFrame, prices: DataFrame) -> DataFrame:
-    """The fact, from cells that carry `SHARED_AMOUNTS` and their cumulative volume."""
-    amounts = cells.selectExpr(
-        *CELL, "volume_boe AS cell_boe", *SHARED_AMOUNTS, "production_cumulative_boe"
-    )
-    # Cells grow with the lines, so they are never broadcast. They arrive partitioned by well, so
-    # both sides are shuffled anew, which lets adaptive execution split the lines of a hot cell.
-    lines = marketed.join(amounts.hint("merge"), CELL, "left").withColumns(
-        exprs(**{amount: _pro_rata(amount, "cell_boe") for amount in SHARED_AMOUNTS})
-    )
-    return PRODUCTION_FACT.project(value_production(lines, prices))
+def spread_over_lines(marketed: DataFrame, well_months: DataFrame, prices: DataFrame) -> DataFrame:
+    """The fact, from well-months that carry their operating costs, masses and cumulative volume."""
+    # Well-months grow with the lines, so they are never broadcast. They arrive partitioned by well,
+    # so both sides are shuffled anew, which lets adaptive execution split a hot well's lines.
+    lines = marketed.join(well_months.hint("merge"), WELL_MONTH, "left")
+    return PRODUCTION_FACT.project(value_production(lines.withColumns(exprs(**SHARES)), prices))
 
 
 def production_fact(
     marketed: DataFrame, prices: DataFrame, costs: DataFrame, emissions: DataFrame
 ) -> DataFrame:
     """The fact, from finished cost and emission tables. Every marketed line stays, exactly once."""
-    costed = total_opex(cell_totals(marketed).join(costs.hint("merge"), CELL, "left"))
-    emitting = costed.join(emissions.hint("merge"), WELL_MONTH, "left")
-    cells = _share_emissions(with_cumulative(emitting), "co2_tonnes", "co2eq_total")
-    return spread_over_lines(marketed, cells, prices)
+    well_months = to_well_months(
+        append([marketed, costs, emissions]),
+        **per_product("opex_total", f"sum({OPEX_TOTAL})"),
+        co2_tonnes="sum(co2_tonnes)",
+        co2eq_total="sum(co2eq_total)",
+    )
+    return spread_over_lines(marketed, with_cumulative(well_months), prices)

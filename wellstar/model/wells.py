@@ -118,8 +118,9 @@ def attribute_region(rows: DataFrame, wells: DataFrame, *attributes: str) -> Dat
 
 def well_dimension(register: DataFrame, marketed: DataFrame) -> DataFrame:
     """The registered wells, plus each unregistered producer under its smallest spelling."""
+    spellings = marketed.select("uwi").distinct()
+    producers = spellings.groupBy(*named(uwi=well_key("uwi"))).agg(*named(spelling="min(uwi)"))
     # Registered ids are built from digits and capitals, so each one is its own well key.
-    producers = marketed.groupBy(*named(uwi=well_key("uwi"))).agg(*named(spelling="min(uwi)"))
     wells = register.join(producers, "uwi", "full").withColumns(
         exprs(uwi="IF(region IS NULL, spelling, uwi)", region=REGION_OR_UNREGISTERED)
     )

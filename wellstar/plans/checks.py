@@ -81,8 +81,7 @@ def check_carbon_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_emission_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test that emissions and production cover the same wells and months, all but a little."""
-    star = open_star(spark, data_dir)
-    return reconciliation.emission_scope(star.emissions, star.production())
+    return reconciliation.emission_scope(open_star(spark, data_dir).ledger)
 
 
 def check_conservation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
 from wellstar.build.sources import SourceStages
-from wellstar.model.filings import clean_filings
 from wellstar.model.wells import locate_lines, resolve_names
-from wellstar.operators.rows import persisted
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.sources import archives
 from wellstar.sources.feeds import price_observations
@@ -20,8 +17,6 @@ from wellstar.sources.register import parse_register
 from wellstar.sources.warehouse import Warehouse
 from wellstar.star import LiveStar, PublishedStar
 
-log = logging.getLogger(__name__)
-
 
 def _stages(
     spark: SparkSession, data_dir: str, output_dir: str | None, run_date: date = DEFAULT_RUN_DATE
@@ -75,23 +70,10 @@ def ingest_filing_archives(
 ) -> DataFrame:
     """Save the clean lines of the zipped monthly files in the run date's window.
 
-    Broken archives are logged and listed in a table of their own. If none loads, nothing is
+    Broken archives are listed with their reason in a table of their own. If none loads, nothing is
     written, so that a failed download cannot wipe out the last good table.
     """
-    warehouse = Warehouse.at(spark, output_dir)
-    landed = Landing(spark, data_dir).read(tables.FILING_ARCHIVES)
-    wanted = archives.select_month_window(landed, MonthSpan.window(run_date))
-    with persisted(archives.unpack_archives(wanted)) as unpacked:
-        outcomes = dict(archives.receipts(unpacked).groupBy("status").count().collect())
-        rejected = archives.rejected_archives(unpacked).hint("rebalance")
-        for archive in tables.REJECTED_ARCHIVES.project(rejected).collect():
-            log.warning("Skipped archive %d of %s: %s", *archive)
-        if "ok" not in outcomes:
-            log.error("No archive could be loaded, so nothing was written.")
-            return warehouse.empty(tables.ARCHIVED_FILINGS)
-        warehouse.write(tables.REJECTED_ARCHIVES, rejected)
-        lines = clean_filings(archives.archive_lines(unpacked))
-        return warehouse.write(tables.ARCHIVED_FILINGS, lines, csv_copy=True)
+    return _stages(spark, data_dir, output_dir, run_date).save_archived_filings()
 
 
 def archive_manifest(

@@ -57,18 +57,10 @@ def universe_mismatches(fact: DataFrame, costs: DataFrame) -> DataFrame:
     return one_sided.selectExpr(*WELL_MONTH, f"{label} AS anomalie")
 
 
-def _with_production(emissions: DataFrame, production: DataFrame) -> DataFrame:
-    """Per id and month, the masses emitted beside the lines and volume produced."""
-    emitted = emissions.select(*WELL_MONTH, "co2_tonnes", "co2eq_total")
-    produced = production.select(*WELL_MONTH, "line_count", "volume_boe")
-    amounts = sums("co2_tonnes", "co2eq_total", "line_count", "volume_boe")
-    return append([emitted, produced]).groupBy(*WELL_MONTH).agg(*amounts)
-
-
-def emission_scope(emissions: DataFrame, production: DataFrame) -> DataFrame:
+def emission_scope(ledger: DataFrame) -> DataFrame:
     """The share of all CO2 equivalent that sits on wells without a production line that month."""
-    idle = f"line_count IS NULL AND NOT {IS_FACILITY}"
-    masses = _with_production(emissions, production).agg(
+    idle = f"month_boe IS NULL AND NOT {IS_FACILITY}"
+    masses = ledger.agg(
         *named(co2eq_hors_production=total("co2eq_total", where=idle)), *sums("co2eq_total")
     )
     share = masses.withColumns(exprs(orphan_share="try_divide(co2eq_hors_production, co2eq_total)"))
@@ -92,7 +84,7 @@ def conservation(pools: DataFrame, emissions: DataFrame) -> DataFrame:
 def co2_bridge(star: SourcedStar) -> DataFrame:
     """Per month, the CO2 in each fact, and the two amounts that reach no production line."""
     star.reuse("ledger", "register")
-    stranded = _with_production(star.emissions, star.production()).where("(volume_boe > 0) IS NOT TRUE")
+    stranded = star.ledger.where("(month_boe > 0) IS NOT TRUE")
     parts = [
         star.pools.where("date_key IS NOT NULL").select("date_key", "declared_co2"),
         star.emissions_fact.selectExpr("date_key", "co2_tonnes AS emissions_fact_co2"),

@@ -19,7 +19,7 @@ def _failing_rows(star: SourcedStar) -> dict[str, DataFrame]:
         "check_opex_band": plausibility.opex_band(star.production("opex_cad")),
         "check_revenue_coverage": plausibility.revenue_coverage(star.production("revenu_estime_cad")),
         "check_carbon_intensity": plausibility.carbon_intensity(star.kpis),
-        "check_emission_scope": reconciliation.emission_scope(star.emissions, star.production()),
+        "check_emission_scope": reconciliation.emission_scope(star.ledger),
         "check_co2e_ratio": plausibility.co2e_ratio(star.production("co2_tonnes", "co2eq_tonnes")),
         "check_gas_price": plausibility.gas_price(star.prices),
     }

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, named
 from wellstar.functions.text import well_key
@@ -24,7 +23,14 @@ from wellstar.reporting.dimensions import (
     require_dimensions,
 )
 from wellstar.reporting.grains import Grains
-from wellstar.reporting.measures import ADDITIVES, Aggregate, Formula, WellCount, with_inputs
+from wellstar.reporting.measures import (
+    ADDITIVES,
+    Aggregate,
+    Count,
+    Formula,
+    WellCount,
+    with_inputs,
+)
 from wellstar.reporting.selection import EVERYTHING, Selection
 from wellstar.sources.scratch import materialize
 from wellstar.star import Star
@@ -57,9 +63,9 @@ def evaluate(
     rows = _aggregate(star, aggregates, grains, selection, spud_anchor, bool(well_counts))
     if well_counts:
         rows = _count_wells(rows, star, well_counts, grains, selection)
-    for name, measure in needed.items():
-        if isinstance(measure, Formula):
-            rows = rows.withColumn(name, F.expr(measure.sql))
+    counts = {n: f"coalesce({n}, 0)" for n, m in needed.items() if isinstance(m, Count | WellCount)}
+    formulas = {name: m.sql for name, m in needed.items() if isinstance(m, Formula)}
+    rows = rows.withColumns(exprs(**counts)).withColumns(exprs(**formulas))
 
     grain = ["grain"] if isinstance(by, Mapping) else []
     return rows.selectExpr(*grain, *(f"by_{d} AS {d}" for d in grains.dimensions), *measures)
@@ -168,5 +174,4 @@ def _count_wells(
         .groupBy("well_group")
         .agg(*named(**{name: f"count_if(status = '{m.status}')" for name, m in measures.items()}))
     )
-    counted = rows.withColumns(group).join(counts, "well_group", "left")
-    return counted.fillna(0, subset=list(measures))
+    return rows.withColumns(group).join(counts, "well_group", "left")

@@ -54,6 +54,10 @@ class Aggregate:
     context: Context | None = None
 
 
+class Count(Aggregate):
+    """An aggregate that is 0, not null, for a group without lines."""
+
+
 @dataclass(frozen=True)
 class WellCount:
     """Registered wells of one status. It overrides a status filter and ignores month and product."""
@@ -93,8 +97,8 @@ MEASURES: dict[str, Measure] = {
     # Production
     "production_boe": _sum("volume_boe"),
     "volume_brut": _sum("volume_brut"),
-    "fact_lines": Aggregate("coalesce(sum(line_count), 0)"),
-    "producing_wells": Aggregate("count(DISTINCT well_key)", context=OWN_WELLS),
+    "fact_lines": Count("sum(line_count)"),
+    "producing_wells": Count("count(DISTINCT well_key)", context=OWN_WELLS),
     "production_per_well": _ratio("production_boe", "producing_wells"),
     "region_share": Aggregate(
         "try_divide(sum(volume_boe), max(all_regions_boe))", ("volume_boe",), ALL_REGIONS

@@ -66,7 +66,8 @@ def receipts(unpacked: DataFrame) -> DataFrame:
 
 
 def rejected_archives(unpacked: DataFrame) -> DataFrame:
-    return receipts(unpacked).where("status = 'failed'")
+    """The failed receipts, gathered so that they are not written as one file per task."""
+    return receipts(unpacked).where("status = 'failed'").hint("rebalance")
 
 
 def archive_lines(unpacked: DataFrame) -> DataFrame:

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same to every reader."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """File count, size and modification time of a file or folder, to notice a new delivery."""
     file_system, location = _locate(spark, path)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wellstar.errors import MissingInputError
+from wellstar.functions.sql import literal
 from wellstar.sources import storage
 from wellstar.sources.scratch import new_folder
 from wellstar.tables import Table
@@ -69,12 +70,23 @@ class Warehouse:
         writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table))
 
-    def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        """Append a numbered batch. Writing the same number again replaces it."""
-        self._writer(table, rows).parquet(f"{self.path(table)}/batch_id={batch_id}")
-
-    def _scan(self, table: Table) -> DataFrame:
-        return table.project(self.spark.read.schema(table.ddl).parquet(self.path(table)))
+    def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Append a numbered batch and return it as stored. The same number again replaces it."""
+        folder = f"{self.path(table)}/batch_id={batch_id}"
+        self._writer(table, rows).parquet(folder)
+        return self._scan(table, folder)
+
+    def declare(self, table: Table, name: str) -> None:
+        """Enter the table in the catalog as `name`. It is external: dropping it removes no file."""
+        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        location = literal(storage.qualified(self.spark, self.path(table)))
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl})
+            USING parquet {partitioning} LOCATION {location}"""
+        )
+
+    def _scan(self, table: Table, folder: str | None = None) -> DataFrame:
+        return table.project(self.spark.read.schema(table.ddl).parquet(folder or self.path(table)))
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:

@@ -8,10 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
-from wellstar.functions.sql import exprs
 from wellstar.model.calendars import date_dimension
-from wellstar.model.costs import OPEX_TOTAL
-from wellstar.model.emissions import ORIGINS, operator_pools
+from wellstar.model.emissions import operator_pools
+from wellstar.model.staging import STAGING_VIEWS
 from wellstar.periods import MonthSpan
 from wellstar.sources.scratch import materialize
 
@@ -58,6 +57,8 @@ class SourcedStar(Star):
     emissions: DataFrame
     lines: DataFrame
     """The keys and volumes of the production fact, line by line."""
+    ledger: DataFrame
+    """Every well-month that produces or emits, with its volumes and its masses."""
     costed_volumes: DataFrame
     """`costs` with the `volume_boe` of each row."""
 
@@ -68,10 +69,11 @@ class SourcedStar(Star):
 
     def staging_views(self) -> dict[str, DataFrame]:
         """The source tables as SQL readers see them."""
-        return {
-            "stg_production": tables.CLEAN_FILINGS.project(self.filings),
-            "stg_wells": self.register,
-            "stg_prices": self.prices,
-            "stg_costs": self.costs.withColumns(exprs(opex_total=OPEX_TOTAL)),
-            "stg_emissions": self.emissions.drop(*ORIGINS.values()),
+        sources = {
+            tables.CLEAN_FILINGS: self.filings,
+            tables.REGISTERED_WELLS: self.register,
+            tables.PRICES: self.prices,
+            tables.COSTS: self.costs,
+            tables.EMISSIONS: self.emissions,
         }
+        return {view.name: sources[view.source].selectExpr(*view.columns) for view in STAGING_VIEWS}

@@ -7,27 +7,16 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from wellstar import tables
+from wellstar.functions.sql import exprs
 from wellstar.model.calendars import filed_span
-from wellstar.model.costs import capex_once, cost_rows, with_capex, with_opex
-from wellstar.model.emissions import (
-    attribute_emissions,
-    cell_ledger,
-    regional_emissions,
-    well_emissions,
-    with_scope,
-)
-from wellstar.model.filings import cell_totals, clean_filings, marketed_lines
-from wellstar.model.kpis import kpi_totals
+from wellstar.model.costs import cost_rows, with_costs, with_opex
+from wellstar.model.emissions import emission_ledger, regional_emissions, well_emissions
+from wellstar.model.filings import clean_filings, marketed_lines
+from wellstar.model.kpis import kpis_from_ledger
 from wellstar.model.prices import monthly_prices, value_production
-from wellstar.model.production import (
-    SHARED_AMOUNTS,
-    share_ledger_emissions,
-    spread_over_lines,
-    total_opex,
-    with_cumulative,
-)
+from wellstar.model.production import SHARES, spread_over_lines, with_cumulative
+from wellstar.model.well_months import to_cells, to_well_months
 from wellstar.model.wells import (
-    attribute_region,
     region_dimension,
     registered_wells,
     well_dimension,
@@ -41,14 +30,15 @@ from wellstar.star.base import SourcedStar
 
 PRICED_AMOUNTS = {"wcs_cad", "gaz_cad_gj", "revenu_estime_cad"}
 EMITTED_AMOUNTS = {"co2_tonnes", "co2eq_tonnes"}
+WELL_MONTH_AMOUNTS = {"opex_cad", "production_cumulative_boe", *EMITTED_AMOUNTS}
 
 
 class LiveStar(SourcedStar):
     """Gives the same rows as a published star, without writing its tables first.
 
     A table takes one pass over the filings. Where it needs the period covered or the emission
-    pools, a summary pass comes first. Costs and emissions are added to the same cells in turn,
-    instead of being built apart and joined back.
+    pools, a summary pass comes first. Costs and emissions are added to the same well-months in
+    turn, instead of being built apart and joined back.
     """
 
     def __init__(self, landing: Landing, filings: DataFrame | None = None) -> None:
@@ -60,7 +50,7 @@ class LiveStar(SourcedStar):
         self._written: set[str] = set()
 
     def reuse(self, *names: str) -> LiveStar:
-        """Write the `register` or the `ledger` once, so that all their readers share the work."""
+        """Write the named tables once, so that all their readers share the work."""
 
         def write(name: str) -> None:
             setattr(self, name, materialize(getattr(self, name), name))
@@ -79,8 +69,7 @@ class LiveStar(SourcedStar):
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """Volumes and attributed masses per cell: all that the marts need from the filings."""
-        return cell_ledger(self._attributed)
+        return emission_ledger(self.filings, self.pools)
 
     @cached_property
     def span(self) -> MonthSpan:
@@ -102,8 +91,7 @@ class LiveStar(SourcedStar):
 
     @cached_property
     def costed_volumes(self) -> DataFrame:
-        inputs = self._read(tables.WELL_RATES, tables.INCIDENTS, tables.CAPEX_BASE)
-        return cost_rows(self._cells, *inputs, self.register)
+        return cost_rows(self._with_costs(self._well_months))
 
     @cached_property
     def costs(self) -> DataFrame:
@@ -111,7 +99,7 @@ class LiveStar(SourcedStar):
 
     @cached_property
     def emissions(self) -> DataFrame:
-        return well_emissions(self.ledger if self._has_ledger else self._attributed)
+        return well_emissions(self.ledger)
 
     @cached_property
     def wells(self) -> DataFrame:
@@ -121,59 +109,54 @@ class LiveStar(SourcedStar):
     def regions(self) -> DataFrame:
         return region_dimension(self.register, self.production())
 
+    @cached_property
+    def fact_months(self) -> DataFrame:
+        """The ledger with all that the production fact spreads over its lines."""
+        return with_cumulative(self._with_opex(self.ledger))
+
     @cached_property
     def fact(self) -> DataFrame:
-        cells = self.production(*SHARED_AMOUNTS, "production_cumulative_boe")
-        return spread_over_lines(self.lines, cells, self.prices)
+        return spread_over_lines(self.lines, self.fact_months, self.prices)
 
     @cached_property
     def kpis(self) -> DataFrame:
-        located = attribute_region(self._with_opex(self.ledger), self.register, "spud_date")
-        funded = capex_once(with_capex(located, self.landing.read(tables.CAPEX_BASE)))
-        return kpi_totals(value_production(funded, self.prices))
+        return kpis_from_ledger(self._with_costs(self.ledger), self.prices)
 
     @cached_property
     def emissions_fact(self) -> DataFrame:
-        return regional_emissions(with_scope(self.ledger), self.register)
+        return regional_emissions(self.emissions, self.register)
 
     def production(self, *amounts: str) -> DataFrame:
-        emitted = not EMITTED_AMOUNTS.isdisjoint(amounts)
-        costed = "opex_cad" in amounts
-        accumulated = "production_cumulative_boe" in amounts
-
-        if emitted:
-            rows = self.ledger
-        elif costed or accumulated or self._has_ledger:
-            rows = self._cells
-        else:
-            rows = self.lines
-        if costed:
-            rows = self._with_opex(rows)
-        if accumulated:
-            rows = with_cumulative(rows)
-        if emitted:
-            rows = share_ledger_emissions(rows)
+        rows = self.lines
+        if self._has_ledger or not WELL_MONTH_AMOUNTS.isdisjoint(amounts):
+            rows = self._cells(set(amounts))
         if not PRICED_AMOUNTS.isdisjoint(amounts):
             rows = value_production(rows, self.prices)
         return rows
 
+    def _cells(self, amounts: set[str]) -> DataFrame:
+        months = self.ledger if amounts & EMITTED_AMOUNTS else self._well_months
+        if "opex_cad" in amounts:
+            months = self._with_opex(months)
+        if "production_cumulative_boe" in amounts:
+            months = with_cumulative(months)
+        shares = {amount: sql for amount, sql in SHARES.items() if amount in amounts}
+        return to_cells(months).withColumns(exprs(**shares))
+
     @property
     def _has_ledger(self) -> bool:
         return "ledger" in self._written
 
     @property
-    def _attributed(self) -> DataFrame:
-        return attribute_emissions(self.filings, self.pools)
+    def _well_months(self) -> DataFrame:
+        return self.ledger if self._has_ledger else to_well_months(self.lines)
 
-    @property
-    def _cells(self) -> DataFrame:
-        if self._has_ledger:
-            return self.ledger.where("line_count > 0")
-        return cell_totals(self.lines)
-
-    def _with_opex(self, cells: DataFrame) -> DataFrame:
-        inputs = self._read(tables.WELL_RATES, tables.INCIDENTS)
-        return total_opex(with_opex(cells, *inputs))
+    def _with_opex(self, well_months: DataFrame) -> DataFrame:
+        return with_opex(well_months, *self._read(tables.WELL_RATES, tables.INCIDENTS))
+
+    def _with_costs(self, well_months: DataFrame) -> DataFrame:
+        inputs = self._read(tables.WELL_RATES, tables.INCIDENTS, tables.CAPEX_BASE)
+        return with_costs(well_months, *inputs, self.register)
 
     def _read(self, *inputs: tables.Table) -> list[DataFrame]:
         return [self.landing.read(table) for table in inputs]

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from wellstar import tables
 from wellstar.functions.sql import exprs
 from wellstar.model.calendars import filed_span
+from wellstar.model.emissions import MASSES
 from wellstar.model.filings import CELL, monthly_volumes
+from wellstar.model.well_months import to_well_months
+from wellstar.operators.rows import append
 from wellstar.periods import MonthSpan
 from wellstar.sources.warehouse import Warehouse
 from wellstar.star.base import SourcedStar
@@ -47,6 +50,11 @@ class PublishedStar(SourcedStar):
     def lines(self) -> DataFrame:
         return self.fact.withColumns(exprs(line_count="1L"))
 
+    @cached_property
+    def ledger(self) -> DataFrame:
+        masses = {mass: f"sum({mass})" for mass in MASSES}
+        return to_well_months(append([self.lines.drop(*MASSES), self.emissions]), **masses)
+
     @cached_property
     def costed_volumes(self) -> DataFrame:
         return self.costs.join(monthly_volumes(self.lines).hint("merge"), CELL)

@@ -7,11 +7,13 @@ the batch jobs, so neither batching, order nor restarts change the result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
 from wellstar.functions.sql import exprs, lookup, named, sums
-from wellstar.model.emissions import EMITTING, attribute_emissions, operator_pools, well_emissions
+from wellstar.model.emissions import EMITTING, emission_ledger, operator_pools, well_emissions
 from wellstar.model.filings import (
     CELL,
     FAILED_RULE,
@@ -23,6 +25,7 @@ from wellstar.model.filings import (
     normalize_filings,
 )
 from wellstar.model.prices import value_production
+from wellstar.model.well_months import to_cells, to_well_months
 from wellstar.model.wells import attribute_region, registered_wells
 from wellstar.operators.rows import latest_per_key, persisted
 from wellstar.sources import archives
@@ -44,18 +47,23 @@ FILE_COUNTS = ["line_count", *REJECTIONS.values(), "kept", "undated"]
 ARCHIVE_LINES = Table("streamed_filings", tables.ARCHIVED_FILINGS.ddl)
 BAD_ARCHIVES = Table("streamed_rejected_archives", tables.REJECTED_ARCHIVES.ddl)
 QUARANTINE = Table("quarantined_filings", f"{tables.RAW_FILINGS.ddl}, rule string")
+REVENUE = Table(
+    "streamed_revenue",
+    "date_key int, region string, production_boe double, revenu_estime_cad double",
+)
 
 
 def _positive_volumes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*CELL).agg(*sums("volume_boe", "line_count")).where("volume_boe > 0")
 
 
-def _regional_revenue(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("date_key", "region").agg(*sums("production_boe", "revenu_estime_cad"))
+def _regional_revenue(changes: DataFrame, prices: DataFrame) -> DataFrame:
+    totals = [*named(production_boe="sum(volume_boe)"), *sums("revenu_estime_cad")]
+    return value_production(changes, prices).groupBy("date_key", "region").agg(*totals)
 
 
 def _allocated_emissions(changes: DataFrame) -> DataFrame:
-    return well_emissions(attribute_emissions(changes, operator_pools(changes)))
+    return well_emissions(emission_ledger(changes, operator_pools(changes)))
 
 
 def _file_counts(changes: DataFrame) -> DataFrame:
@@ -74,13 +82,6 @@ VOLUMES = Upsert(
     ),
     _positive_volumes,
 )
-REVENUE = Upsert(
-    Table(
-        "streamed_revenue",
-        "date_key int, region string, production_boe double, revenu_estime_cad double",
-    ),
-    _regional_revenue,
-)
 EMISSIONS = Upsert(
     Table("streamed_emissions", tables.EMISSIONS.ddl, partition_by="date_key"),
     _allocated_emissions,
@@ -145,19 +146,25 @@ def stream_region_revenue(
 ) -> DataFrame:
     """Keep production and revenue per month and region up to date.
 
-    The register and the prices are read once, when the run starts.
+    A line takes the region that its well has when it arrives. All volumes are valued afresh with
+    each batch, so a revised price reaches earlier lines too.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse.at(spark, output_dir)
     static = LiveStar(landing).reuse("register", "prices")
+    revenue = Upsert(
+        REVENUE,
+        partial(_regional_revenue, prices=static.prices),
+        changes_ddl="date_key int, region string, product_type string, volume_boe double",
+    )
 
     def add_up(marketed: DataFrame, batch_id: int) -> None:
-        located = attribute_region(cell_totals(marketed), static.register)
-        valued = value_production(located, static.prices).withColumns(exprs(production_boe="volume_boe"))
-        REVENUE.apply(warehouse, _regional_revenue(valued), batch_id)
+        cells = to_cells(attribute_region(to_well_months(marketed), static.register))
+        volumes = cells.groupBy("date_key", "region", "product_type").agg(*sums("volume_boe"))
+        revenue.apply(warehouse, volumes, batch_id)
 
     raw = landing.stream(tables.RAW_FILINGS, files_per_batch)
     stream = marketed_lines(clean_filings(raw)).select(*CELL, *LINE_VOLUMES)
-    return drain(stream, warehouse, REVENUE.table, add_up)
+    return drain(stream, warehouse, REVENUE, add_up)
 
 
 def stream_emission_allocation(

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstar.operators.tally import Tally
 from wellstar.sources.warehouse import Warehouse
 from wellstar.tables import Table
 
@@ -32,16 +31,13 @@ class Upsert:
     def apply(self, warehouse: Warehouse, changes: DataFrame, batch_id: int) -> None:
         partition = self.table.partition_by
         journal = Table(f"{self.table.name}_changes", self.changes_ddl or self.table.ddl, partition)
+        saved = warehouse.write_batch(journal, changes, batch_id)
+        history = warehouse.read_partitions(journal)
         if partition is None:
-            warehouse.write_batch(journal, changes, batch_id)
-            warehouse.write(self.table, self.combine(warehouse.read_partitions(journal)))
-            return
-
-        tally = Tally()
-        warehouse.write_batch(journal, tally.watch(changes, touched=f"collect_set({partition})"), batch_id)
-        if touched := tally.result()["touched"]:
-            history = warehouse.read_partitions(journal).where(F.col(partition).isin(list(touched)))
-            warehouse.replace_partitions(self.table, self.combine(history))
+            warehouse.write(self.table, self.combine(history))
+        elif touched := [value for (value,) in saved.select(partition).distinct().collect()]:
+            rebuilt = self.combine(history.where(F.col(partition).isin(touched)))
+            warehouse.replace_partitions(self.table, rebuilt)
 
 
 def drain(
