@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from wellstar.jobs import sql_definitions
@@ -26,6 +27,21 @@ def defined_result(data_dir: str, job: str) -> pa.Table:
     return run_sql(data_dir, sql_definitions()[job])
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, in ascending order with nulls first."""
+    chosen = frame.selectExpr(*columns) if columns else frame
+    rows = [tuple(row) for row in chosen.collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def approx_rows(rows: list[tuple], rel: float = 1e-6) -> list[tuple]:
+    """Expected rows whose numbers match within a relative tolerance."""
+    return [
+        tuple(pytest.approx(cell, rel) if isinstance(cell, int | float) else cell for cell in row)
+        for row in rows
+    ]
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """Sorted by the exact columns, then by the floats without their last digits."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

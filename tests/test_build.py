@@ -1,0 +1,136 @@
+"""What the stages refuse and report, and how a refresh recovers."""
+
+import logging
+import shutil
+from datetime import date
+from pathlib import Path
+
+import pytest
+
+from tests import basins
+from tests.basins import NORTH_WELL, SOUTH_WELL, filing, register_line
+from tests.comparison import assert_same_rows, defined_result, rows_of
+from wellstar import tables
+from wellstar.build.refresh import refresh, regional_totals
+from wellstar.errors import MissingInputError, UnusableInputError
+from wellstar.plans import ingest, publish
+from wellstar.sources.landing import Landing
+from wellstar.sources.warehouse import Warehouse
+from wellstar.star import PublishedStar
+
+
+@pytest.fixture(autouse=True)
+def full_log(caplog):
+    caplog.set_level(logging.INFO, logger="wellstar")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.ingest_prices,
+        ingest.build_costs,
+        ingest.build_emissions,
+        publish.publish_star,
+        publish.quality_report,
+    ],
+)
+def test_a_stage_refuses_to_start_before_the_earlier_ones(spark, example_dir, output_dir, job):
+    with pytest.raises(MissingInputError):
+        job(spark, example_dir, output_dir)
+    assert not Path(output_dir).exists()
+
+
+@pytest.mark.parametrize("absent", ["well_register", "operator_codes", "field_codes"])
+def test_the_register_needs_all_three_inputs(spark, tmp_path, absent):
+    inputs = {name: rows for name, rows in basins.worked_example().items() if name != absent}
+    with pytest.raises(MissingInputError, match=absent):
+        ingest.ingest_well_register(spark, basins.write(tmp_path, inputs))
+
+
+def test_prices_need_both_crudes_and_gas(spark, land):
+    only_wcs = land(price_feeds=[(1, "oil", basins.oil_body(("2025-01", "WCS", 60)))])
+    with pytest.raises(UnusableInputError, match="WTI, GAS_PRICE"):
+        ingest.ingest_prices(spark, only_wcs)
+
+
+def test_prices_without_filings_cover_the_window_of_the_run_date(spark, land, caplog):
+    prices = ingest.ingest_prices(spark, land(filings=[]), run_date=date(2024, 12, 31))
+    assert rows_of(prices, "min(date_key)", "max(date_key)", "count(*)", "count(wcs_cad)") == [
+        (202211, 202410, 24, 0)
+    ]
+    assert "Prices of 202211 break rule 'nulls'" in caplog.text
+    assert "Gas price carried in: 2022-11, 2022-12," in caplog.text
+
+
+def test_emissions_need_an_emitting_line(spark, land):
+    with pytest.raises(UnusableInputError):
+        ingest.build_emissions(spark, land(filings=[filing(SOUTH_WELL, "2025-01", "GAS", 0, "FUEL")]))
+
+
+def test_emissions_report_absent_flaring_and_unplaced_mass(spark, land, caplog):
+    ingest.build_emissions(spark, land(filings=[filing("0000001", "2025-01", "GAS", 10, "FUEL")]))
+    assert "No FLARE line" in caplog.text
+    assert "19.2 of 19.2 t CO2e found no producing well" in caplog.text
+
+
+def test_filings_report_the_lines_lost_to_each_rule(spark, land, caplog):
+    lines = [filing(None, "2025-01", "SAND", 1), *[filing(SOUTH_WELL, "2025-01", "OIL", -1)] * 2]
+    assert ingest.ingest_filings(spark, land(filings=lines)).isEmpty()
+    assert "3 read; lost to rule uwi: 1, product: 0, activity: 0, volume: 2" in caplog.text
+
+
+def test_the_register_reports_the_lines_rejected_and_removed(spark, land, caplog):
+    well, off_the_map = register_line("00/06-06-001-01W4/0"), register_line("00/06-06-001-01W2/0")
+    lines = ["", "junk", "more junk", *[off_the_map] * 3, *[well] * 5]
+    ingest.ingest_well_register(spark, land(well_register=list(enumerate(lines))))
+    assert (
+        "11 read; 1 rejected for their layout and 2 for their location; "
+        "3 removed as invalid and 4 as superseded; 1 wells kept"
+    ) in caplog.text
+
+
+def test_costs_warn_on_implausible_rows_and_show_the_first(spark, land, caplog):
+    ingest.build_costs(spark, land(well_rates=[(NORTH_WELL, "OIL", 100.0, None)]))
+    assert "1 cost rows lie outside 2 to 60" in caplog.text
+    assert caplog.text.count("devise='CAD'") == 5
+
+
+def test_a_refresh_continues_after_stops_and_crashes(spark, land, output_dir, monkeypatch):
+    landing, warehouse = Landing(spark, land()), Warehouse(spark, output_dir)
+    assert refresh(landing, warehouse, stop_after="ingest_filings") == ["ingest_filings"]
+
+    basins.write(landing.root, {"filings": [filing(NORTH_WELL, "2025-02", "OIL", 3)]})
+    assert refresh(landing, warehouse, stop_after="ingest_well_register") == [
+        "ingest_filings",
+        "ingest_well_register",
+    ]
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "csv_path", lambda *_: 1 / 0)
+        refresh(landing, warehouse)
+    assert warehouse.has(tables.PRICES)
+    assert refresh(landing, warehouse, stop_after="build_costs") == ["ingest_prices", "build_costs"]
+
+    Path(warehouse.path(tables.COSTS), "_SUCCESS").unlink()
+    assert refresh(landing, warehouse) == [
+        "build_costs",
+        "build_emissions",
+        "publish_star",
+        "quality_report",
+    ]
+    assert refresh(landing, warehouse) == []
+    totals = regional_totals(PublishedStar(warehouse))
+    assert_same_rows(totals, defined_result(landing.root, "full_refresh"))
+
+
+def test_publishing_again_doubles_nothing_and_reaches_other_sessions(
+    spark, example_dir, example_warehouse, output_dir
+):
+    shutil.copytree(example_warehouse, output_dir)
+    published = publish.publish_star(spark, example_dir, output_dir, database="basin")
+    assert_same_rows(published, defined_result(example_dir, "publish_star"))
+
+    reader = spark.newSession()
+    for name, row_count in rows_of(published, "object_name", "row_count"):
+        assert reader.table(f"basin.{name}").count() == row_count
+        assert sorted(reader.table(f"basin.{name}").dtypes) == sorted(spark.table(name).dtypes)
