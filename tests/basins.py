@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wellstar.build.refresh import RAW_INPUTS
+from wellstar.etl.refresh import RAW_INPUTS
 from wellstar.sources.register import REGISTER_LAYOUT
 from wellstar.tables import FILING_ARCHIVES
 

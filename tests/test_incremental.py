@@ -8,7 +8,7 @@ import pytest
 from tests import basins
 from tests.basins import NORTH_WELL, SOUTH_WELL, filing
 from tests.comparison import assert_same_rows, defined_result, rows_of
-from wellstar.build.incremental import (
+from wellstar.etl.incremental import (
     MERGED_FACT,
     WINDOW_FILINGS,
     FileLog,

@@ -23,11 +23,8 @@ MONTHS = [202410, 202411, 202412, 202501, 202502, 202503, 202504]
 def scores():
     """A third of the rows tie on one value, so the tie spans several sorted blocks."""
     chance = random.Random(1)
-    values = [None, 5.0, 5.0, 5.0, -1.0]
-    return [
-        (n, chance.choice(["a", "a", "b", None]), chance.choice([*values, *map(float, chance.sample(range(99), 4))]))
-        for n in range(600)
-    ]
+    values = [*map(float, range(-20, 140)), *[5.0] * 90, *[None] * 20]
+    return [(n, chance.choice(["a", "a", "b", None]), chance.choice(values)) for n in range(600)]
 
 
 def test_fill_gaps_matches_pandas(spark):
@@ -111,7 +108,8 @@ def test_operators_accept_empty_tables(spark):
 
 
 def test_latest_row_wins_even_with_nulls(spark):
-    rows = spark.createDataFrame([("a", 9, None), ("a", 1, "old"), ("b", 2, "x")], "k string, n int, v string")
+    versions = [("a", 9, None), ("a", 1, "old"), ("b", 2, "x")]
+    rows = spark.createDataFrame(versions, "k string, n int, v string")
     assert rows_of(latest_per_key(rows, ["k"], "n")) == [("a", 9, None), ("b", 2, "x")]
 
 

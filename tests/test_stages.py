@@ -11,8 +11,8 @@ from tests import basins
 from tests.basins import NORTH_WELL, SOUTH_WELL, filing, register_line
 from tests.comparison import assert_same_rows, defined_result, rows_of
 from wellstar import tables
-from wellstar.build.refresh import refresh, regional_totals
 from wellstar.errors import MissingInputError, UnusableInputError
+from wellstar.etl.refresh import refresh, regional_totals
 from wellstar.plans import ingest, publish
 from wellstar.sources.landing import Landing
 from wellstar.sources.warehouse import Warehouse

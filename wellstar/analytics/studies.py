@@ -8,7 +8,7 @@ from wellstar.constants import EMITTING_ACTIVITIES, FIXED_DIFFERENTIAL_USD
 from wellstar.functions.months import month_index, parse_month, year_of
 from wellstar.functions.sql import exprs, named, sums, total
 from wellstar.functions.text import well_key
-from wellstar.model.emissions import EMITTING, apply_emission_factors
+from wellstar.model.emissions import apply_emission_factors, producing_or_emitting
 from wellstar.model.filings import MARKETED, WELL_MONTH
 from wellstar.model.prices import price_per_boe, with_prices
 from wellstar.model.wells import attribute_region
@@ -50,7 +50,7 @@ def gas_share_vs_opex(production: DataFrame, register: DataFrame) -> DataFrame:
 
 def operator_carbon_intensity(filings: DataFrame) -> DataFrame:
     """Per filing operator and year, declared masses over its own production. Nothing is allocated."""
-    operated = filings.where(f"operator_id IS NOT NULL AND ({MARKETED} OR {EMITTING})")
+    operated = producing_or_emitting(filings).where("operator_id IS NOT NULL")
     by_activity = {
         f"{activity.lower()}_co2eq": total("co2eq_total", where=f"activity_type = '{activity}'")
         for activity in EMITTING_ACTIVITIES

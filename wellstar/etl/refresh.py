@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wellstar import tables
-from wellstar.build.marts import build_marts, check_marts, expose_to_sql
-from wellstar.build.sources import SourceStages
+from wellstar.etl.marts import build_marts, check_marts, expose_to_sql
+from wellstar.etl.sources import SourceStages
 from wellstar.functions.sql import named, sums
 from wellstar.operators.rows import append
 from wellstar.periods import DEFAULT_RUN_DATE

@@ -12,7 +12,6 @@ from wellstar import tables
 from wellstar.constants import MIN_CONSERVED_CO2E_SHARE, UNIT_COST_BAND
 from wellstar.errors import UnusableInputError
 from wellstar.functions.sql import sums, total
-from wellstar.model.calendars import filed_span
 from wellstar.model.costs import cost_rows, with_costs
 from wellstar.model.emissions import emission_ledger, well_emissions
 from wellstar.model.filings import (
@@ -111,7 +110,7 @@ class SourceStages:
         if missing:
             raise UnusableInputError(f"The price feeds hold no usable value for {', '.join(missing)}.")
 
-        span = filed_span(self.upstream.filings, self.run_date)
+        span = self.upstream.months_filed(self.run_date)
         stored = self._save(tables.PRICES, monthly_prices(observations, span))
         # At most five rows per calendar month.
         for breach in price_band_breaches(stored).collect():

@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstar.functions.months import is_winter, key_of_index, month_of, month_start, year_of
-from wellstar.functions.sql import exprs, literal, named
+from wellstar.functions.months import is_winter, key_of_index, month_of, month_start, parse_month, year_of
+from wellstar.functions.sql import exprs, literal, named, one_of
+from wellstar.model.filings import clean_filings
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 
 # The attributes of a month. They follow from its key, so no fact needs a join to have them.
@@ -21,12 +22,28 @@ MONTH_ATTRIBUTES = {
 }
 
 
+def _bounds(rows: DataFrame) -> MonthSpan | None:
+    first, last = rows.selectExpr("min(date_key)", "max(date_key)").first()
+    return None if first is None else MonthSpan.between(first, last)
+
+
 def filed_span(filings: DataFrame, run_date: date = DEFAULT_RUN_DATE) -> MonthSpan:
     """From the first to the last month filed; without any, the run date's reporting window."""
-    first, last = filings.selectExpr("min(date_key)", "max(date_key)").first()
-    if first is None:
-        return MonthSpan.window(run_date)
-    return MonthSpan.between(first, last)
+    return _bounds(filings) or MonthSpan.window(run_date)
+
+
+def landed_span(raw: DataFrame, run_date: date = DEFAULT_RUN_DATE) -> MonthSpan:
+    """The `filed_span` that raw lines will have once cleaned, mostly without cleaning them all.
+
+    One column gives the first and last month named. If each has a clean line, that is the answer.
+    """
+    months = raw.select("production_month").distinct()
+    if named_span := _bounds(months.select(*named(date_key=parse_month("production_month")))):
+        labels = named_span.labels()
+        ends = raw.where(one_of("production_month", [labels[0], labels[-1]]))
+        if _bounds(clean_filings(ends)) == named_span:
+            return named_span
+    return filed_span(clean_filings(raw), run_date)
 
 
 def month_spine(spark: SparkSession, span: MonthSpan) -> DataFrame:

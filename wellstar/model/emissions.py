@@ -15,6 +15,7 @@ from wellstar.constants import (
     CO2_KG_PER_M3,
     EMISSION_SCOPE,
     EMITTING_ACTIVITIES,
+    MARKETED_PRODUCTS,
     METHANE_WARMING_POTENTIAL,
     WELL_ID_LENGTH,
 )
@@ -59,6 +60,12 @@ def emitting_lines(filings: DataFrame) -> DataFrame:
     return apply_emission_factors(filings.where(EMITTING))
 
 
+def producing_or_emitting(filings: DataFrame) -> DataFrame:
+    """The clean lines that are marketed or that emit."""
+    # Both kinds imply the test on the product, but only stated apart does it reach the scan.
+    return filings.where(one_of("product_type", MARKETED_PRODUCTS)).where(f"{MARKETED} OR {EMITTING}")
+
+
 def operator_pools(filings: DataFrame) -> DataFrame:
     """Per operator and month with clean lines: boe produced, facility mass, and what was declared."""
     lines_by_activity = {
@@ -90,7 +97,7 @@ def _attribute_to_lines(filings: DataFrame, pools: DataFrame) -> DataFrame:
     keeps its mass only if its operator produced nothing. Both sides of that decision read the same
     pool row, so no mass is lost or doubled. Volumes are those of marketed lines only.
     """
-    lines = apply_emission_factors(filings.where(f"{MARKETED} OR {EMITTING}"))
+    lines = apply_emission_factors(producing_or_emitting(filings))
     pooled = lookup_join(lines, pools, POOL).withColumns(
         exprs(
             marketed=MARKETED,
@@ -138,6 +145,21 @@ def well_emissions(ledger: DataFrame) -> DataFrame:
     return EMISSIONS.project(emitting.withColumns(exprs(scope=literal(EMISSION_SCOPE))))
 
 
+def operator_shares(filings: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each producing id's boe per operator and month, and the `weight` of the pool that it takes."""
+    volumes = filings.where(f"{MARKETED} AND operator_id IS NOT NULL AND volume_boe > 0")
+    producers = volumes.groupBy(*POOL, "uwi").agg(*sums("volume_boe"))
+    return lookup_join(producers, pools, POOL).selectExpr(
+        *POOL, "uwi", "volume_boe", "volume_boe / pool_boe AS weight"
+    )
+
+
+def unplaced_facilities(filings: DataFrame, pools: DataFrame) -> DataFrame:
+    """The masses per operator, month and facility that no production was there to take."""
+    facilities = emitting_lines(filings).where("is_facility").groupBy(*POOL, "uwi").agg(*sums(*MASSES))
+    return lookup_join(facilities, pools, POOL).where("pool_boe = 0").select(*POOL, "uwi", *MASSES)
+
+
 def regional_emissions(emissions: DataFrame, wells: DataFrame) -> DataFrame:
     """Masses per month, region and scope. All declared mass is kept, produced against or not."""
     located = attribute_region(emissions, wells)

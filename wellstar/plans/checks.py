@@ -39,6 +39,12 @@ def check_fact_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.misspelt_wells(star.lines, star.wells)
 
 
+def unregistered_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the wells that produce but are not registered, with their first month and their boe."""
+    star = open_star(spark, data_dir)
+    return reconciliation.unregistered_producers(star.lines, star.register)
+
+
 def check_shared_universe(spark: SparkSession, data_dir: str, positive_only: bool = False) -> DataFrame:
     """List the well-months that are in only one of the production fact and the cost table.
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
-from wellstar.build.sources import SourceStages
+from wellstar.etl.sources import SourceStages
 from wellstar.model.wells import locate_lines, resolve_names
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.sources import archives

@@ -8,7 +8,7 @@ from wellstar import tables
 from wellstar.functions.text import well_key
 from wellstar.model import filings
 from wellstar.model.calendars import daily_calendar
-from wellstar.model.emissions import MASSES, emitting_lines
+from wellstar.model.emissions import MASSES, emitting_lines, operator_shares, unplaced_facilities
 from wellstar.operators.gaps import fill_gaps, month_bounds
 from wellstar.sources.landing import Landing
 from wellstar.sources.warehouse import Warehouse
@@ -49,6 +49,18 @@ def declared_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def allocation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of its operator's facility emissions that each well takes in each month."""
+    star = open_star(spark, data_dir)
+    return operator_shares(star.filings, star.pools)
+
+
+def unallocated_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the facilities, by operator and month, whose emissions found no producing well."""
+    star = open_star(spark, data_dir)
+    return unplaced_facilities(star.filings, star.pools)
+
+
 def fill_well_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every well a value for every month, both carried forward and interpolated."""
     series = filings.well_series(open_star(spark, data_dir).lines)

@@ -1,10 +1,4 @@
-WITH weights AS (
-    SELECT operator_id, date_key, uwi,
-        sum(volume_boe) / sum(sum(volume_boe)) OVER (PARTITION BY operator_id, date_key) AS weight
-    FROM marketed_lines
-    GROUP BY operator_id, date_key, uwi
-    HAVING sum(volume_boe) > 0
-), facilities AS (
+WITH facilities AS (
     SELECT operator_id, date_key, sum(co2_tonnes) AS co2, sum(ch4_tonnes) AS ch4
     FROM declared_lines
     WHERE is_facility
@@ -14,10 +8,10 @@ WITH weights AS (
     FROM declared_lines WHERE NOT is_facility
     UNION ALL
     SELECT uwi, date_key, 'allocated', co2 * weight, ch4 * weight
-    FROM facilities JOIN weights USING (operator_id, date_key)
+    FROM facilities JOIN allocation_weights USING (operator_id, date_key)
     UNION ALL
     SELECT uwi, date_key, 'unplaced', co2_tonnes, ch4_tonnes
-    FROM declared_lines ANTI JOIN weights USING (operator_id, date_key) WHERE is_facility
+    FROM unallocated_emissions
 )
 SELECT
     uwi, date_key, sum(co2) AS co2_tonnes, sum(ch4) AS ch4_tonnes,

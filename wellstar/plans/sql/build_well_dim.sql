@@ -1,6 +1,3 @@
 SELECT * FROM ingest_well_register
 UNION ALL BY NAME
-SELECT min(uwi) AS uwi, 'Puits hors référentiel AER' AS region
-FROM marketed_lines
-WHERE well_key NOT IN (SELECT uwi FROM ingest_well_register)
-GROUP BY well_key
+SELECT uwi, 'Puits hors référentiel AER' AS region FROM unregistered_wells

@@ -50,6 +50,16 @@ def misspelt_wells(lines: DataFrame, wells: DataFrame) -> DataFrame:
     )
 
 
+def unregistered_producers(lines: DataFrame, register: DataFrame) -> DataFrame:
+    """The producing wells that the register lacks, under their smallest spelling."""
+    spellings = lines.groupBy("uwi").agg(*named(first_key="min(date_key)"), *sums("volume_boe"))
+    unknown = spellings.withColumns(exprs(well_key=well_key("uwi"))).join(
+        register.selectExpr("uwi AS well_key"), "well_key", "left_anti"
+    )
+    totals = named(uwi="min(uwi)", first_key="min(first_key)", production_boe="sum(volume_boe)")
+    return unknown.groupBy("well_key").agg(*totals).drop("well_key")
+
+
 def universe_mismatches(fact: DataFrame, costs: DataFrame) -> DataFrame:
     """The well-months that have production but no cost, or cost but no production."""
     one_sided = key_presence(WELL_MONTH, produced=fact, costed=costs).where("produced <> costed")

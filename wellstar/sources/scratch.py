@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 They outlive any executor. Results are lazy and may still read them after a job function has
-returned, so they are left to the retention policy of that folder, like Spark's own checkpoints.
+returned, so they are kept until the application ends.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellstar.sources import storage
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -38,5 +40,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    storage.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

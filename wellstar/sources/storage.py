@@ -34,6 +34,12 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     return [content.getFileCount(), content.getLength(), modified]
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
-from wellstar.model.calendars import date_dimension
+from wellstar.model.calendars import date_dimension, filed_span
 from wellstar.model.emissions import operator_pools
 from wellstar.model.staging import STAGING_VIEWS
 from wellstar.periods import MonthSpan
@@ -67,6 +68,10 @@ class SourcedStar(Star):
         """Totals of the clean filings per operator and month. Reading this runs a pass over them."""
         return materialize(operator_pools(self.filings), "pools")
 
+    def months_filed(self, run_date: date) -> MonthSpan:
+        """The months that the clean filings span, which the prices and the calendar must cover."""
+        return filed_span(self.filings, run_date)
+
     def staging_views(self) -> dict[str, DataFrame]:
         """The source tables as SQL readers see them."""
         sources = {

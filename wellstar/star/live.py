@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from wellstar import tables
 from wellstar.functions.sql import exprs
-from wellstar.model.calendars import filed_span
+from wellstar.model.calendars import filed_span, landed_span
 from wellstar.model.costs import cost_rows, with_costs, with_opex
 from wellstar.model.emissions import emission_ledger, regional_emissions, well_emissions
 from wellstar.model.filings import clean_filings, marketed_lines
@@ -21,7 +22,7 @@ from wellstar.model.wells import (
     registered_wells,
     well_dimension,
 )
-from wellstar.periods import MonthSpan
+from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.session import run_together
 from wellstar.sources.feeds import price_observations
 from wellstar.sources.landing import Landing
@@ -41,12 +42,9 @@ class LiveStar(SourcedStar):
     turn, instead of being built apart and joined back.
     """
 
-    def __init__(self, landing: Landing, filings: DataFrame | None = None) -> None:
-        """`filings` are clean lines to use in place of the landed ones."""
+    def __init__(self, landing: Landing) -> None:
         self.spark = landing.spark
         self.landing = landing
-        if filings is not None:
-            self.filings = filings
         self._written: set[str] = set()
 
     def reuse(self, *names: str) -> LiveStar:
@@ -73,8 +71,7 @@ class LiveStar(SourcedStar):
 
     @cached_property
     def span(self) -> MonthSpan:
-        summarised = "pools" in vars(self)
-        return filed_span(self.pools if summarised else self.filings)
+        return self.months_filed(DEFAULT_RUN_DATE)
 
     @cached_property
     def register(self) -> DataFrame:
@@ -109,14 +106,10 @@ class LiveStar(SourcedStar):
     def regions(self) -> DataFrame:
         return region_dimension(self.register, self.production())
 
-    @cached_property
-    def fact_months(self) -> DataFrame:
-        """The ledger with all that the production fact spreads over its lines."""
-        return with_cumulative(self._with_opex(self.ledger))
-
     @cached_property
     def fact(self) -> DataFrame:
-        return spread_over_lines(self.lines, self.fact_months, self.prices)
+        well_months = with_cumulative(self._with_opex(self.ledger))
+        return spread_over_lines(self.lines, well_months, self.prices)
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -126,6 +119,11 @@ class LiveStar(SourcedStar):
     def emissions_fact(self) -> DataFrame:
         return regional_emissions(self.emissions, self.register)
 
+    def months_filed(self, run_date: date) -> MonthSpan:
+        if "pools" in vars(self):
+            return filed_span(self.pools, run_date)
+        return landed_span(self.landing.read(tables.RAW_FILINGS), run_date)
+
     def production(self, *amounts: str) -> DataFrame:
         rows = self.lines
         if self._has_ledger or not WELL_MONTH_AMOUNTS.isdisjoint(amounts):

@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
 from wellstar.functions.sql import exprs, lookup, named, sums
-from wellstar.model.emissions import EMITTING, emission_ledger, operator_pools, well_emissions
+from wellstar.model.emissions import (
+    emission_ledger,
+    operator_pools,
+    producing_or_emitting,
+    well_emissions,
+)
 from wellstar.model.filings import (
     CELL,
     FAILED_RULE,
     LINE_VOLUMES,
-    MARKETED,
     cell_totals,
     clean_filings,
     marketed_lines,
@@ -185,7 +189,7 @@ def stream_emission_allocation(
         EMISSIONS.apply(warehouse, lines.groupBy(*grain).agg(*sums(*volumes)), batch_id)
 
     raw = Landing(spark, data_dir).stream(tables.RAW_FILINGS, files_per_batch)
-    stream = clean_filings(raw).where(f"{MARKETED} OR {EMITTING}").select(*grain, *volumes)
+    stream = producing_or_emitting(clean_filings(raw)).select(*grain, *volumes)
     return drain(stream, warehouse, EMISSIONS.table, reallocate)
 
 
