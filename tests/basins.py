@@ -29,7 +29,7 @@ UNREGISTERED_WELL = "100010104001W400"
 def write(folder: Path, tables: dict[str, Rows]) -> str:
     """Add one Parquet file to each named input of a landing folder."""
     for name, rows in tables.items():
-        fields = [field.split() for field in INPUTS[name].ddl.split(",")]
+        fields = INPUTS[name].types.items()
         schema = pa.schema([(column, ARROW_TYPES.get(kind, kind)) for column, kind in fields])
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         target = Path(folder) / f"{name}.parquet"
@@ -121,9 +121,9 @@ def _well(display_id: str, operator: str, mode: str, drilled: str) -> str:
     )
 
 
-def messy_basin() -> dict[str, Rows]:
+def messy_basin(seed: int = 7) -> dict[str, Rows]:
     """Forty wells over three years, with every kind of fault that the inputs are known for."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     displays = [
         f"00/{n % 17:02}-{n * 5 % 37:02}-{n * 11 % 120 + 1:03}-{n % 9 + 1:02}W{4 + n % 3}/{n % 12}"
         for n in range(40)
@@ -190,7 +190,7 @@ def _messy_filings(chance: random.Random, wells: list[str], months: list[str]) -
 def _messy_register(chance: random.Random, displays: list[str]) -> Rows:
     rejected = [
         "00/01-01-001-01W3/0", "00/01-01-001-01E1/0", "00/01-01-999-01W4/0", "S0/01-01-010-01W4/0",
-        "00/01-01-010-01w4/0", "00/01-01-010-01W4/123", "00/1-01-010-01W4/0", "00/01-01-010-0１W4/0",
+        "00/01-01-010-01w4/0", "00/01-01-010-01W4/123", "00/1-01-010-01W4/0", "00/01-01-010-0\uff11W4/0",
     ]
     drilled = ["20230901", "20231020", "20231231", "20240229", "20220115", "20210630", "19000101"]
     lines = [

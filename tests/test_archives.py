@@ -16,8 +16,9 @@ from tests.comparison import assert_same_rows, defined_result, rows_of
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.plans.ingest import archive_manifest, ingest_filing_archives
 from wellstar.sources.unzip import CHUNK_LINES, CSV_COLUMNS
-from wellstar.sources.warehouse import Warehouse
-from wellstar.streaming.jobs import BAD_ARCHIVES, stream_ingest_archives
+from wellstar.storage.warehouse import Warehouse
+from wellstar.streaming.jobs import stream_ingest_archives
+from wellstar.streaming.tables import BAD_ARCHIVES
 from wellstar.tables import REJECTED_ARCHIVES
 
 HEADER = "ProductionMonth,OperatorBAID,ActivityID,ProductID,FromToIDIdentifier,Volume,Remark\n"

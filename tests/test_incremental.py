@@ -8,16 +8,10 @@ import pytest
 from tests import basins
 from tests.basins import NORTH_WELL, SOUTH_WELL, filing
 from tests.comparison import assert_same_rows, defined_result, rows_of
-from wellstar.etl.incremental import (
-    MERGED_FACT,
-    WINDOW_FILINGS,
-    FileLog,
-    merge_files,
-    window_table_name,
-)
+from wellstar.etl.incremental import MERGED_FACT, WINDOW_FILINGS, FileLog, merge_files, window_table_name
 from wellstar.plans.publish import refresh_rolling_window
 from wellstar.sources.landing import Landing
-from wellstar.sources.warehouse import Warehouse
+from wellstar.storage.warehouse import Warehouse
 from wellstar.tables import RAW_FILINGS
 
 

@@ -13,9 +13,9 @@ from tests.comparison import assert_same_rows, defined_result, rows_of
 from wellstar.errors import MissingInputError
 from wellstar.jobs import JOBS
 from wellstar.plans.ingest import ingest_filings, read_price_feeds
-from wellstar.sources.scratch import materialize, new_folder
 from wellstar.sources.unzip import CSV_COLUMNS
-from wellstar.sources.warehouse import Warehouse
+from wellstar.storage.scratch import materialize, new_folder
+from wellstar.storage.warehouse import Warehouse
 from wellstar.tables import CLEAN_FILINGS, Table
 
 

@@ -15,8 +15,8 @@ from wellstar.errors import MissingInputError, UnusableInputError
 from wellstar.etl.refresh import refresh, regional_totals
 from wellstar.plans import ingest, publish
 from wellstar.sources.landing import Landing
-from wellstar.sources.warehouse import Warehouse
 from wellstar.star import PublishedStar
+from wellstar.storage.warehouse import Warehouse
 
 
 @pytest.fixture(autouse=True)

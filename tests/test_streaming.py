@@ -9,9 +9,10 @@ from tests import basins
 from tests.basins import NORTH_WELL, SOUTH_WELL, filing
 from tests.comparison import approx_rows, assert_same_rows, defined_result, rows_of
 from wellstar.jobs import JOBS
-from wellstar.sources.warehouse import Warehouse
-from wellstar.streaming.jobs import QUARANTINE, stream_emission_allocation, stream_filing_quality
+from wellstar.storage.warehouse import Warehouse
+from wellstar.streaming.jobs import stream_emission_allocation, stream_filing_quality
 from wellstar.streaming.sinks import Upsert
+from wellstar.streaming.tables import QUARANTINE
 
 STREAMED_INPUTS = {
     "stream_monthly_volumes": "filings",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wellstar.constants import TOTAL_LABEL
 from wellstar.functions.months import month_index
 from wellstar.functions.sql import exprs, named
 from wellstar.operators.forecasting import forecast_series
@@ -19,7 +20,7 @@ _IN_BOE = ["forecast AS forecast_boe", "lower AS lower_boe", "upper AS upper_boe
 def regional_series(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """Monthly boe of each `region`, and of all together as region 'ALL'."""
     grains = {"region": ["region", "date_key"], "basin": ["date_key"]}
-    series = evaluate(star, ["production_boe"], grains, selection).fillna("ALL", "region")
+    series = evaluate(star, ["production_boe"], grains, selection).fillna(TOTAL_LABEL, "region")
     return series.withColumnRenamed("production_boe", "volume_boe")
 
 

@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame
 from wellstar.constants import FACILITY_ID_LENGTH
 from wellstar.functions.sql import exprs, named, sums, total
 from wellstar.model.emissions import apply_emission_factors
-from wellstar.model.filings import FAILED_RULE, MARKETED, convert_to_boe
+from wellstar.model.filings import MARKETED, convert_to_boe, with_failed_rule
 from wellstar.operators.components import connected_components
 from wellstar.operators.skew import lookup_join
-from wellstar.sources.scratch import materialize
+from wellstar.storage.scratch import materialize
 
 IS_LINK = f"activity_type IN ('DISP', 'REC') AND length(uwi) = {FACILITY_ID_LENGTH}"
 
 
 def _facility_flows(typed: DataFrame) -> DataFrame:
     """All that the networks need from the lines: each facility's distinct links and its totals."""
-    lines = apply_emission_factors(convert_to_boe(typed.where("facility_id IS NOT NULL")))
-    clean = f"{FAILED_RULE} IS NULL"
+    reported = with_failed_rule(typed.where("facility_id IS NOT NULL"))
+    lines = apply_emission_factors(convert_to_boe(reported))
     return lines.groupBy("facility_id", *named(partner=f"IF({IS_LINK}, uwi, NULL)")).agg(
         *named(
-            boe=total("volume_boe", where=f"{MARKETED} AND {clean}"),
-            co2eq=total("co2eq_total", where=clean),
+            boe=total("volume_boe", where=f"{MARKETED} AND failed_rule IS NULL"),
+            co2eq=total("co2eq_total", where="failed_rule IS NULL"),
         )
     )
 

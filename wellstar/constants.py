@@ -22,6 +22,9 @@ PUBLICATION_LAG_MONTHS = 2
 # Region of everything that the well register does not know.
 UNREGISTERED_REGION = "Puits hors référentiel AER"
 
+# What a report shows in place of a region or product on the row for all of them.
+TOTAL_LABEL = "ALL"
+
 # Land grid: townships six miles square, counted north from 49° and west from each meridian.
 GRID_BASE_LATITUDE = 49.0
 TOWNSHIP_MILES = 6.0

@@ -17,8 +17,8 @@ from wellstar.model.staging import STAGING_VIEWS
 from wellstar.model.wells import well_dimension
 from wellstar.quality.report import verdicts
 from wellstar.session import run_together
-from wellstar.sources.warehouse import Warehouse
 from wellstar.star import PublishedStar
+from wellstar.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 
 from wellstar import tables
 from wellstar.etl.marts import build_marts, check_marts, expose_to_sql
-from wellstar.etl.sources import SourceStages
+from wellstar.etl.stages import SourceStages
 from wellstar.functions.sql import named, sums
 from wellstar.operators.rows import append
 from wellstar.periods import DEFAULT_RUN_DATE
-from wellstar.sources import storage
 from wellstar.sources.landing import Landing
-from wellstar.sources.warehouse import Warehouse
 from wellstar.star import PublishedStar, Star
+from wellstar.storage import files
+from wellstar.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -71,12 +71,12 @@ def refresh(
         raise ValueError(f"Unknown stage {stop_after!r}; choose from {names}.")
 
     progress_file = f"{warehouse.root}/_refresh.json"
-    delivery = {path: storage.fingerprint(spark, path) for path in map(landing.path, RAW_INPUTS)}
-    progress = storage.read_json(spark, progress_file)
+    delivery = {path: files.fingerprint(spark, path) for path in map(landing.path, RAW_INPUTS)}
+    progress = files.read_json(spark, progress_file)
     finished = progress["finished"] if progress.get("delivery") == delivery else []
 
     def record(done: list[str]) -> None:
-        storage.write_json(spark, progress_file, {"delivery": delivery, "finished": done})
+        files.write_json(spark, progress_file, {"delivery": delivery, "finished": done})
 
     ran = []
     for position, stage in enumerate(stages):

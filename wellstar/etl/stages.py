@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
 
@@ -22,6 +23,7 @@ from wellstar.model.filings import (
     filter_filings,
     marketed_lines,
     normalize_filings,
+    with_failed_rule,
 )
 from wellstar.model.prices import monthly_prices
 from wellstar.model.well_months import to_well_months
@@ -35,32 +37,25 @@ from wellstar.sources import archives
 from wellstar.sources.feeds import price_observations
 from wellstar.sources.landing import Landing
 from wellstar.sources.register import parse_register
-from wellstar.sources.warehouse import Warehouse
 from wellstar.star import SourcedStar
+from wellstar.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
 class SourceStages:
     """Reads raw inputs from `landing` and the tables of earlier stages from `upstream`."""
 
-    def __init__(
-        self,
-        landing: Landing,
-        warehouse: Warehouse,
-        upstream: SourcedStar,
-        run_date: date = DEFAULT_RUN_DATE,
-        csv_copies: bool = True,
-    ) -> None:
-        self.landing = landing
-        self.warehouse = warehouse
-        self.upstream = upstream
-        self.run_date = run_date
-        self.csv_copies = csv_copies
+    landing: Landing
+    warehouse: Warehouse
+    upstream: SourcedStar
+    run_date: date = DEFAULT_RUN_DATE
+    csv_copies: bool = True
 
     def save_filings(self) -> DataFrame:
         tally = Tally()
-        typed = normalize_filings(self.landing.read(tables.RAW_FILINGS))
+        typed = with_failed_rule(normalize_filings(self.landing.read(tables.RAW_FILINGS)))
         kept = filter_filings(tally.watch(typed, read="count(*)", **LINES_LOST))
         stored = self._save(tables.CLEAN_FILINGS, convert_to_boe(kept))
 

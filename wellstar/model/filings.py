@@ -22,11 +22,6 @@ CLEANING_RULES = {
     "volume": "volume_brut >= 0",
 }
 
-# The first rule that a typed line fails; null for a clean line.
-FAILED_RULE = "CASE {} END".format(
-    " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{rule}'" for rule, test in CLEANING_RULES.items())
-)
-
 # The scope that revenue, costs and emission shares all use.
 MARKETED = f"""(activity_type = 'PROD' AND {one_of("product_type", MARKETED_PRODUCTS)}
     AND date_key IS NOT NULL)"""
@@ -47,6 +42,12 @@ def normalize_filings(raw: DataFrame) -> DataFrame:
     return evaluate_once(typed, "date_key", "volume_brut")
 
 
+def with_failed_rule(typed: DataFrame) -> DataFrame:
+    """Add `failed_rule`, the first cleaning rule that a line fails; null for a clean line."""
+    cases = " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{rule}'" for rule, test in CLEANING_RULES.items())
+    return typed.withColumns(exprs(failed_rule=f"CASE {cases} END"))
+
+
 def filter_filings(typed: DataFrame) -> DataFrame:
     """Keep the lines that pass every rule. Negative corrections are dropped, not netted."""
     return typed.where(" AND ".join(CLEANING_RULES.values()))
@@ -72,11 +73,6 @@ def marketed_lines(filings: DataFrame) -> DataFrame:
     return filings.where(MARKETED).withColumns(exprs(line_count="1L"))
 
 
-def cell_totals(marketed: DataFrame) -> DataFrame:
-    """Marketed lines totalled per cell, cells without volume included."""
-    return marketed.groupBy(*CELL).agg(*sums(*LINE_VOLUMES))
-
-
 def monthly_volumes(marketed: DataFrame, by_product: bool = True) -> DataFrame:
     """Positive boe per cell, or per well-month."""
     grain = CELL if by_product else WELL_MONTH

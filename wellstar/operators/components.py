@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from wellstar.functions.sql import named
 from wellstar.operators import block_roots
-from wellstar.sources.scratch import materialize
+from wellstar.storage.scratch import materialize
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(block_roots)

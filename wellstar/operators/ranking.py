@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, literal, named, sums
 from wellstar.operators.skew import lookup_join
-from wellstar.sources.scratch import materialize
+from wellstar.storage.scratch import materialize
 
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -16,3 +16,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     leave the hot key in one task, so its partitioning is dropped first.
     """
     return rows.join(lookup.hint("rebalance"), list(keys), "left")
+
+
+def unmatched(totals: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The aggregated rows whose key is not in `other`.
+
+    Catalyst may move an anti-join below the aggregate, where it would shuffle every row of a hot
+    key to one task. It leaves an outer join where it is.
+    """
+    known = other.select(key).distinct().selectExpr(key, "true AS matched")
+    return totals.join(known, key, "left").where("matched IS NULL").drop("matched")

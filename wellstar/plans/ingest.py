@@ -7,15 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
-from wellstar.etl.sources import SourceStages
+from wellstar.etl.stages import SourceStages
 from wellstar.model.wells import locate_lines, resolve_names
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.sources import archives
 from wellstar.sources.feeds import price_observations
 from wellstar.sources.landing import Landing
 from wellstar.sources.register import parse_register
-from wellstar.sources.warehouse import Warehouse
 from wellstar.star import LiveStar, PublishedStar
+from wellstar.storage.warehouse import Warehouse
 
 
 def _stages(

@@ -11,8 +11,8 @@ from wellstar.model.calendars import daily_calendar
 from wellstar.model.emissions import MASSES, emitting_lines, operator_shares, unplaced_facilities
 from wellstar.operators.gaps import fill_gaps, month_bounds
 from wellstar.sources.landing import Landing
-from wellstar.sources.warehouse import Warehouse
 from wellstar.star import LiveStar, open_star
+from wellstar.storage.warehouse import Warehouse
 
 
 def _live(spark: SparkSession, data_dir: str) -> LiveStar:

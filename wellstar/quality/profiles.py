@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstar.constants import EMITTING_ACTIVITIES, MIN_CONSERVED_CO2E_SHARE
+from wellstar.constants import EMITTING_ACTIVITIES, MIN_CONSERVED_CO2E_SHARE, TOTAL_LABEL
 from wellstar.functions.months import month_label, month_start
 from wellstar.functions.sql import exprs, named, sums, total
 from wellstar.model.costs import OPEX_TOTAL, UNIT_COST
-from wellstar.model.filings import CLEANING_RULES, FAILED_RULE
+from wellstar.model.filings import CLEANING_RULES, with_failed_rule
 from wellstar.operators.ranking import exact_percentiles
 from wellstar.operators.rows import side_by_side
 
 UNIT_COST_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
-# Aggregates over typed lines: how many each cleaning rule is the first to reject.
-LINES_LOST = {f"lost_{rule}": f"count_if({FAILED_RULE} = '{rule}')" for rule in CLEANING_RULES}
+# Aggregates over `failed_rule`: how many lines each cleaning rule is the first to reject.
+LINES_LOST = {f"lost_{rule}": f"count_if(failed_rule = '{rule}')" for rule in CLEANING_RULES}
 
 
 def filter_funnel(typed: DataFrame) -> DataFrame:
     """The lines left and lost after each cleaning rule, counted in one pass."""
-    counts = typed.agg(*named(lines_read="count(*)", **LINES_LOST))
+    counts = with_failed_rule(typed).agg(*named(lines_read="count(*)", **LINES_LOST))
     steps, lines_left = ["0, 'read', lines_read, 0L"], "lines_read"
     for step_no, (rule, lost) in enumerate(zip(CLEANING_RULES, LINES_LOST), start=1):
         lines_left = f"{lines_left} - {lost}"
@@ -38,7 +38,8 @@ def filings_profile(typed: DataFrame) -> DataFrame:
     def clean(column: str) -> str:
         return f"IF(is_clean, {column}, NULL)"
 
-    return typed.withColumns(exprs(is_clean=f"{FAILED_RULE} IS NULL")).agg(
+    lines = with_failed_rule(typed).withColumns(exprs(is_clean="failed_rule IS NULL"))
+    return lines.agg(
         *named(
             raw_lines="count(*)",
             negative_lines="count_if(volume_brut < 0)",
@@ -100,7 +101,7 @@ def wells_profile(register: DataFrame) -> DataFrame:
             max_longitude="max(longitude)",
         )
     )
-    return profile.fillna("ALL", "region")
+    return profile.fillna(TOTAL_LABEL, "region")
 
 
 def prices_profile(prices: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def unit_cost_distribution(costed_volumes: DataFrame) -> DataFrame:
     histogram = costed_volumes.groupBy("product_type", *named(unit_cost=UNIT_COST)).agg(
         *named(row_count="count(*)", opex=f"sum({OPEX_TOTAL})"), *sums("volume_boe")
     )
-    groups = histogram.withColumns(exprs(product_type="explode(array(product_type, 'ALL'))"))
+    groups = histogram.withColumns(exprs(product_type=f"explode(array(product_type, '{TOTAL_LABEL}'))"))
     spread = exact_percentiles(groups, "product_type", "unit_cost", "row_count", UNIT_COST_PERCENTILES)
     return spread.selectExpr(
         "product_type",

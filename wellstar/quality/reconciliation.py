@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wellstar.constants import (
-    MAX_IDLE_WELL_CO2E_SHARE,
-    MIN_CONSERVED_CO2E_SHARE,
-    MIN_KEY_COVERAGE_PCT,
-)
+from wellstar.constants import MAX_IDLE_WELL_CO2E_SHARE, MIN_CONSERVED_CO2E_SHARE, MIN_KEY_COVERAGE_PCT
 from wellstar.functions.sql import exprs, named, sums, total
 from wellstar.functions.text import well_key
 from wellstar.model.emissions import IS_FACILITY
 from wellstar.model.filings import WELL_MONTH
 from wellstar.operators.rows import append, key_presence, side_by_side
+from wellstar.operators.skew import unmatched
 from wellstar.quality.plausibility import flag_failures
 from wellstar.star import SourcedStar
 
@@ -53,9 +50,8 @@ def misspelt_wells(lines: DataFrame, wells: DataFrame) -> DataFrame:
 def unregistered_producers(lines: DataFrame, register: DataFrame) -> DataFrame:
     """The producing wells that the register lacks, under their smallest spelling."""
     spellings = lines.groupBy("uwi").agg(*named(first_key="min(date_key)"), *sums("volume_boe"))
-    unknown = spellings.withColumns(exprs(well_key=well_key("uwi"))).join(
-        register.selectExpr("uwi AS well_key"), "well_key", "left_anti"
-    )
+    keyed = spellings.withColumns(exprs(well_key=well_key("uwi")))
+    unknown = unmatched(keyed, register.selectExpr("uwi AS well_key"), "well_key")
     totals = named(uwi="min(uwi)", first_key="min(first_key)", production_boe="sum(volume_boe)")
     return unknown.groupBy("well_key").agg(*totals).drop("well_key")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from wellstar.functions.sql import literals, named, one_of, total
 from wellstar.operators.rows import append
+from wellstar.operators.skew import unmatched
 
 RULE_KEY = ["rule", "table_name", "column_name"]
 
@@ -78,8 +79,8 @@ def _key_violations(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
     present = tables[rule.table].selectExpr(f"{rule.column} AS value").where("value IS NOT NULL")
     counts = present.groupBy("value").count()
     if isinstance(rule, References):
-        parents = tables[rule.parent_table].selectExpr(f"{rule.parent_column} AS value").distinct()
-        offending = counts.join(parents, "value", "left_anti")
+        parents = tables[rule.parent_table].selectExpr(f"{rule.parent_column} AS value")
+        offending = unmatched(counts, parents, "value")
     else:
         offending = counts.where("count > 1")
     return offending.selectExpr(

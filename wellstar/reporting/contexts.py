@@ -19,12 +19,7 @@ from wellstar.functions.sql import exprs, named
 from wellstar.operators.gaps import pad_months
 from wellstar.operators.ranking import dense_rank
 from wellstar.periods import index_of
-from wellstar.reporting.dimensions import (
-    CALENDAR_DIMENSIONS,
-    DIMENSIONS,
-    SPUD_DIMENSIONS,
-    derive_dimensions,
-)
+from wellstar.reporting.dimensions import CALENDAR_DIMENSIONS, DIMENSIONS, SPUD_DIMENSIONS, derive_dimensions
 from wellstar.reporting.grains import Grains
 from wellstar.reporting.selection import Selection
 from wellstar.star import Star

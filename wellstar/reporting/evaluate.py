@@ -23,17 +23,10 @@ from wellstar.reporting.dimensions import (
     require_dimensions,
 )
 from wellstar.reporting.grains import Grains
-from wellstar.reporting.measures import (
-    ADDITIVES,
-    Aggregate,
-    Count,
-    Formula,
-    WellCount,
-    with_inputs,
-)
+from wellstar.reporting.measures import ADDITIVES, Aggregate, Count, Formula, WellCount, with_inputs
 from wellstar.reporting.selection import EVERYTHING, Selection
-from wellstar.sources.scratch import materialize
 from wellstar.star import Star
+from wellstar.storage.scratch import materialize
 
 
 def evaluate(
@@ -107,6 +100,7 @@ def _aggregate(
 def _by_context(aggregates: Mapping[str, Aggregate]) -> dict[Context, dict[str, str]]:
     """Sort aggregates by context. Those that suit any join the first, which saves a pass."""
     first = next((m.context for m in aggregates.values() if m.context), OWN_GROUP)
+    # Groups are found by aggregating, so there must be an aggregate even if none was asked for.
     contexts = {first: {"lines_seen": "sum(line_count)"}}
     for name, measure in aggregates.items():
         contexts.setdefault(measure.context or first, {})[name] = measure.sql

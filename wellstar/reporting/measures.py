@@ -11,14 +11,7 @@ from dataclasses import dataclass
 
 from wellstar.constants import INTENSITY_TARGET
 from wellstar.functions.sql import literal
-from wellstar.reporting.contexts import (
-    ALL_MONTHS,
-    ALL_REGIONS,
-    ALL_VINTAGES,
-    ALL_WELLS,
-    OWN_WELLS,
-    Context,
-)
+from wellstar.reporting.contexts import ALL_MONTHS, ALL_REGIONS, ALL_VINTAGES, ALL_WELLS, OWN_WELLS, Context
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellstar.constants import TOTAL_LABEL
 from wellstar.functions.months import month_label
 from wellstar.functions.sql import exprs, named
 from wellstar.operators.ranking import number_rows
@@ -28,8 +29,6 @@ SLICERS = {
     "month": "date_key",
 }
 
-ALL_REGIONS_LABEL = "ALL"
-
 
 def _slicer_text(slicer: str) -> str:
     """A slicer's value as the page shows it."""
@@ -67,7 +66,7 @@ def _with_region_totals(
     star: Star, measures: Sequence[str], grains: Mapping[str, Sequence[str]], selection: Selection
 ) -> DataFrame:
     """Grains told apart by their dimensions alone, which works because a region is never null."""
-    return evaluate(star, measures, grains, selection).drop("grain").fillna(ALL_REGIONS_LABEL, "region")
+    return evaluate(star, measures, grains, selection).drop("grain").fillna(TOTAL_LABEL, "region")
 
 
 def _league(rows: DataFrame, name: str) -> DataFrame:
@@ -174,7 +173,7 @@ def cost_summary(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
 
 def opex_waterfall(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     steps = _with_region_totals(star, ["opex_cad"], rollup("region"), selection)
-    is_total = f"region = '{ALL_REGIONS_LABEL}'"
+    is_total = f"region = '{TOTAL_LABEL}'"
     # At most five regions and their total pass through these windows.
     order = f"ORDER BY {is_total}, round(opex_cad, 2) DESC, region"
     earlier = f"sum(opex_cad) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

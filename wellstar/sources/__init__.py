@@ -1 +1 @@
-"""Reading landed inputs, decoding their formats, and storing tables."""
+"""Reading the landed inputs and decoding their formats."""

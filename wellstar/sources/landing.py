@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
 from wellstar.errors import MissingInputError
-from wellstar.sources import archives, feeds, register, storage
+from wellstar.sources import archives, feeds, register
+from wellstar.storage import files
 from wellstar.tables import Table
 
 
@@ -54,7 +55,7 @@ class Landing:
         if table in DOWNLOADS:
             names.append(DOWNLOADS[table].file_name)
         for name in names:
-            if storage.exists(self.spark, f"{self.root}/{name}"):
+            if files.exists(self.spark, f"{self.root}/{name}"):
                 return f"{self.root}/{name}"
         raise MissingInputError(f"{self.root} holds no {' or '.join(names)}.")
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from wellstar.sources import storage
 from wellstar.sources.landing import Landing
-from wellstar.sources.warehouse import Warehouse
 from wellstar.star.base import SourcedStar, Star
 from wellstar.star.live import LiveStar
 from wellstar.star.published import PublishedStar
+from wellstar.storage import files
+from wellstar.storage.warehouse import Warehouse
 from wellstar.tables import PRODUCTION_FACT
 
 __all__ = ["LiveStar", "PublishedStar", "SourcedStar", "Star", "open_star"]
@@ -18,6 +18,6 @@ __all__ = ["LiveStar", "PublishedStar", "SourcedStar", "Star", "open_star"]
 def open_star(spark: SparkSession, folder: str) -> SourcedStar:
     """The star published in `folder` or, if there is none, that of the raw inputs lying there."""
     warehouse = Warehouse(spark, folder)
-    if storage.exists(spark, warehouse.path(PRODUCTION_FACT)):
+    if files.exists(spark, warehouse.path(PRODUCTION_FACT)):
         return PublishedStar(warehouse)
     return LiveStar(Landing(spark, folder))

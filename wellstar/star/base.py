@@ -13,7 +13,7 @@ from wellstar.model.calendars import date_dimension, filed_span
 from wellstar.model.emissions import operator_pools
 from wellstar.model.staging import STAGING_VIEWS
 from wellstar.periods import MonthSpan
-from wellstar.sources.scratch import materialize
+from wellstar.storage.scratch import materialize
 
 
 class Star(ABC):

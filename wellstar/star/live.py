@@ -17,17 +17,13 @@ from wellstar.model.kpis import kpis_from_ledger
 from wellstar.model.prices import monthly_prices, value_production
 from wellstar.model.production import SHARES, spread_over_lines, with_cumulative
 from wellstar.model.well_months import to_cells, to_well_months
-from wellstar.model.wells import (
-    region_dimension,
-    registered_wells,
-    well_dimension,
-)
+from wellstar.model.wells import region_dimension, registered_wells, well_dimension
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.session import run_together
 from wellstar.sources.feeds import price_observations
 from wellstar.sources.landing import Landing
-from wellstar.sources.scratch import materialize
 from wellstar.star.base import SourcedStar
+from wellstar.storage.scratch import materialize
 
 PRICED_AMOUNTS = {"wcs_cad", "gaz_cad_gj", "revenu_estime_cad"}
 EMITTED_AMOUNTS = {"co2_tonnes", "co2eq_tonnes"}
@@ -120,7 +116,8 @@ class LiveStar(SourcedStar):
         return regional_emissions(self.emissions, self.register)
 
     def months_filed(self, run_date: date) -> MonthSpan:
-        if "pools" in vars(self):
+        pools_are_built = "pools" in vars(self)
+        if pools_are_built:
             return filed_span(self.pools, run_date)
         return landed_span(self.landing.read(tables.RAW_FILINGS), run_date)
 

@@ -14,8 +14,8 @@ from wellstar.model.filings import CELL, monthly_volumes
 from wellstar.model.well_months import to_well_months
 from wellstar.operators.rows import append
 from wellstar.periods import MonthSpan
-from wellstar.sources.warehouse import Warehouse
 from wellstar.star.base import SourcedStar
+from wellstar.storage.warehouse import Warehouse
 
 
 def _stored(table: tables.Table) -> cached_property[DataFrame]:

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstar.sources import storage
+from wellstar.storage import files
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -41,5 +41,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.mode("errorifexists").parquet(path)
-    storage.remove_at_exit(spark, path)
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

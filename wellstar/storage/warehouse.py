@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wellstar.errors import MissingInputError
 from wellstar.functions.sql import literal
-from wellstar.sources import storage
-from wellstar.sources.scratch import new_folder
+from wellstar.storage import files
+from wellstar.storage.scratch import new_folder
 from wellstar.tables import Table
 
 # Standard CSV: quotes are doubled, and padding is data.
@@ -40,7 +40,7 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether `write` ran to its end: Spark leaves the marker only when it commits."""
-        return storage.exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        return files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table saved by `write`, refusing one that is absent or half written."""
@@ -50,12 +50,13 @@ class Warehouse:
 
     def read_partitions(self, table: Table) -> DataFrame:
         """Scan a table that grows partition by partition. It is empty before the first one."""
-        if storage.exists(self.spark, self.path(table)):
+        if files.exists(self.spark, self.path(table)):
             return self._scan(table)
         return self.empty(table)
 
     def empty(self, table: Table) -> DataFrame:
-        return self.spark.createDataFrame([], table.ddl)
+        nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items()]
+        return self.spark.range(0).selectExpr(*nulls)
 
     def write(self, table: Table, rows: DataFrame, csv_copy: bool = False) -> DataFrame:
         """Replace the table in full and return it as stored."""
@@ -79,7 +80,7 @@ class Warehouse:
     def declare(self, table: Table, name: str) -> None:
         """Enter the table in the catalog as `name`. It is external: dropping it removes no file."""
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        location = literal(storage.qualified(self.spark, self.path(table)))
+        location = literal(files.qualified(self.spark, self.path(table)))
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl})
             USING parquet {partitioning} LOCATION {location}"""

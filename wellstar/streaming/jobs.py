@@ -7,110 +7,27 @@ the batch jobs, so neither batching, order nor restarts change the result.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstar import tables
-from wellstar.functions.sql import exprs, lookup, named, sums
-from wellstar.model.emissions import (
-    emission_ledger,
-    operator_pools,
-    producing_or_emitting,
-    well_emissions,
-)
-from wellstar.model.filings import (
-    CELL,
-    FAILED_RULE,
-    LINE_VOLUMES,
-    cell_totals,
-    clean_filings,
-    marketed_lines,
-    normalize_filings,
-)
-from wellstar.model.prices import value_production
-from wellstar.model.well_months import to_cells, to_well_months
-from wellstar.model.wells import attribute_region, registered_wells
-from wellstar.operators.rows import latest_per_key, persisted
+from wellstar.model.emissions import producing_or_emitting
+from wellstar.model.filings import CELL, LINE_VOLUMES, clean_filings, marketed_lines
+from wellstar.operators.rows import persisted
 from wellstar.sources import archives
 from wellstar.sources.landing import Landing
-from wellstar.sources.warehouse import Warehouse
 from wellstar.star import LiveStar
-from wellstar.streaming.sinks import Upsert, drain
-from wellstar.tables import Table
-
-# The name under which each cleaning rule's rejects are quarantined and counted.
-REJECTIONS = {
-    "uwi": "no_id",
-    "product": "bad_product",
-    "activity": "bad_activity",
-    "volume": "bad_volume",
-}
-FILE_COUNTS = ["line_count", *REJECTIONS.values(), "kept", "undated"]
-
-ARCHIVE_LINES = Table("streamed_filings", tables.ARCHIVED_FILINGS.ddl)
-BAD_ARCHIVES = Table("streamed_rejected_archives", tables.REJECTED_ARCHIVES.ddl)
-QUARANTINE = Table("quarantined_filings", f"{tables.RAW_FILINGS.ddl}, rule string")
-REVENUE = Table(
-    "streamed_revenue",
-    "date_key int, region string, production_boe double, revenu_estime_cad double",
-)
-
-
-def _positive_volumes(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*CELL).agg(*sums("volume_boe", "line_count")).where("volume_boe > 0")
-
-
-def _regional_revenue(changes: DataFrame, prices: DataFrame) -> DataFrame:
-    totals = [*named(production_boe="sum(volume_boe)"), *sums("revenu_estime_cad")]
-    return value_production(changes, prices).groupBy("date_key", "region").agg(*totals)
-
-
-def _allocated_emissions(changes: DataFrame) -> DataFrame:
-    return well_emissions(emission_ledger(changes, operator_pools(changes)))
-
-
-def _file_counts(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("file_month").agg(*sums(*FILE_COUNTS))
-
-
-def _latest_wells(changes: DataFrame) -> DataFrame:
-    return latest_per_key(changes, ["uwi"], "line_no")
-
-
-VOLUMES = Upsert(
-    Table(
-        "streamed_volumes",
-        "uwi string, date_key int, product_type string, volume_boe double, line_count bigint",
-        partition_by="date_key",
-    ),
-    _positive_volumes,
-)
-EMISSIONS = Upsert(
-    Table("streamed_emissions", tables.EMISSIONS.ddl, partition_by="date_key"),
-    _allocated_emissions,
-    changes_ddl="""operator_id string, uwi string, date_key int, product_type string,
-        activity_type string, volume_brut double, volume_boe double""",
-)
-FILE_QUALITY = Upsert(
-    Table(
-        "streamed_file_quality",
-        ", ".join(["file_month string", *(f"{count} bigint" for count in FILE_COUNTS)]),
-    ),
-    _file_counts,
-)
-# A well's region follows from its id, so a well never moves to another partition.
-WELLS = Upsert(
-    Table("streamed_wells", f"{tables.REGISTERED_WELLS.ddl}, line_no bigint", partition_by="region"),
-    _latest_wells,
-)
+from wellstar.storage.warehouse import Warehouse
+from wellstar.streaming import tables
+from wellstar.streaming.sinks import drain
+from wellstar.tables import FIELD_CODES, FILING_ARCHIVES, OPERATOR_CODES, RAW_FILINGS, WELL_REGISTER
+
+
+def _marketed_stream(landing: Landing, files_per_batch: int | None) -> DataFrame:
+    raw = landing.stream(RAW_FILINGS, files_per_batch)
+    return marketed_lines(clean_filings(raw)).selectExpr(*CELL, *LINE_VOLUMES)
 
 
 def stream_ingest_archives(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append the clean lines of each archive that lands, and record the broken ones with a reason."""
     warehouse = Warehouse.at(spark, output_dir)
@@ -118,117 +35,66 @@ def stream_ingest_archives(
     def load(batch: DataFrame, batch_id: int) -> None:
         with persisted(archives.unpack_archives(batch)) as unpacked:
             lines = clean_filings(archives.archive_lines(unpacked))
-            warehouse.write_batch(ARCHIVE_LINES, lines, batch_id)
-            warehouse.write_batch(BAD_ARCHIVES, archives.rejected_archives(unpacked), batch_id)
+            warehouse.write_batch(tables.ARCHIVE_LINES, lines, batch_id)
+            warehouse.write_batch(tables.BAD_ARCHIVES, archives.rejected_archives(unpacked), batch_id)
 
-    stream = Landing(spark, data_dir).stream(tables.FILING_ARCHIVES, files_per_batch)
-    return drain(stream, warehouse, ARCHIVE_LINES, load)
+    stream = Landing(spark, data_dir).stream(FILING_ARCHIVES, files_per_batch)
+    return drain(stream, warehouse, tables.ARCHIVE_LINES, load)
 
 
 def stream_monthly_volumes(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep marketed boe and line counts per well id, month and product up to date."""
-    warehouse = Warehouse.at(spark, output_dir)
-
-    def add_up(marketed: DataFrame, batch_id: int) -> None:
-        VOLUMES.apply(warehouse, cell_totals(marketed), batch_id)
-
-    raw = Landing(spark, data_dir).stream(tables.RAW_FILINGS, files_per_batch)
-    stream = marketed_lines(clean_filings(raw)).select(*CELL, *LINE_VOLUMES)
-    return drain(stream, warehouse, VOLUMES.table, add_up)
+    marketed = _marketed_stream(Landing(spark, data_dir), files_per_batch)
+    return tables.volumes().follow(marketed, Warehouse.at(spark, output_dir))
 
 
 def stream_region_revenue(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep production and revenue per month and region up to date.
 
-    A line takes the region that its well has when it arrives. All volumes are valued afresh with
-    each batch, so a revised price reaches earlier lines too.
+    The register and the prices are read once per run. A line keeps the region it got on arrival.
     """
-    landing, warehouse = Landing(spark, data_dir), Warehouse.at(spark, output_dir)
+    landing = Landing(spark, data_dir)
     static = LiveStar(landing).reuse("register", "prices")
-    revenue = Upsert(
-        REVENUE,
-        partial(_regional_revenue, prices=static.prices),
-        changes_ddl="date_key int, region string, product_type string, volume_boe double",
-    )
-
-    def add_up(marketed: DataFrame, batch_id: int) -> None:
-        cells = to_cells(attribute_region(to_well_months(marketed), static.register))
-        volumes = cells.groupBy("date_key", "region", "product_type").agg(*sums("volume_boe"))
-        revenue.apply(warehouse, volumes, batch_id)
-
-    raw = landing.stream(tables.RAW_FILINGS, files_per_batch)
-    stream = marketed_lines(clean_filings(raw)).select(*CELL, *LINE_VOLUMES)
-    return drain(stream, warehouse, REVENUE, add_up)
+    revenue = tables.revenue(static.register, static.prices)
+    return revenue.follow(_marketed_stream(landing, files_per_batch), Warehouse.at(spark, output_dir))
 
 
 def stream_emission_allocation(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep emissions per id and month up to date.
 
     Every month that a batch touches is allocated anew. So late production changes the shares of its
     operator's other wells, and a facility's unplaced row goes once there is a well to take it.
     """
-    warehouse = Warehouse.at(spark, output_dir)
-    grain, volumes = ["operator_id", *CELL, "activity_type"], ["volume_brut", "volume_boe"]
-
-    def reallocate(lines: DataFrame, batch_id: int) -> None:
-        EMISSIONS.apply(warehouse, lines.groupBy(*grain).agg(*sums(*volumes)), batch_id)
-
-    raw = Landing(spark, data_dir).stream(tables.RAW_FILINGS, files_per_batch)
-    stream = producing_or_emitting(clean_filings(raw)).select(*grain, *volumes)
-    return drain(stream, warehouse, EMISSIONS.table, reallocate)
+    raw = Landing(spark, data_dir).stream(RAW_FILINGS, files_per_batch)
+    lines = producing_or_emitting(clean_filings(raw))
+    stream = lines.selectExpr(*tables.ACTIVITY_GRAIN, "volume_brut", "volume_boe")
+    return tables.emissions().follow(stream, Warehouse.at(spark, output_dir))
 
 
 def stream_filing_quality(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Quarantine each rejected filing line with its rule, and keep the counts per monthly file."""
-    warehouse = Warehouse.at(spark, output_dir)
-    counts = {
-        "line_count": "count(*)",
-        **{rule: f"count_if(rule = '{rule}')" for rule in REJECTIONS.values()},
-        "kept": "count_if(rule IS NULL)",
-        "undated": "count_if(rule IS NULL AND date_key IS NULL)",
-    }
+    warehouse, counts = Warehouse.at(spark, output_dir), tables.file_quality()
 
     def sort_out(lines: DataFrame, batch_id: int) -> None:
-        warehouse.write_batch(QUARANTINE, lines.where("rule IS NOT NULL"), batch_id)
-        FILE_QUALITY.apply(warehouse, lines.groupBy("file_month").agg(*named(**counts)), batch_id)
+        warehouse.write_batch(tables.QUARANTINE, lines.where("rule IS NOT NULL"), batch_id)
+        counts.apply(warehouse, lines, batch_id)
 
-    raw = Landing(spark, data_dir).stream(tables.RAW_FILINGS, files_per_batch)
-    judged = normalize_filings(raw).withColumns(exprs(failed=FAILED_RULE, rule=lookup("failed", REJECTIONS)))
-    return drain(judged.select(*QUARANTINE.columns, "date_key"), warehouse, FILE_QUALITY.table, sort_out)
+    raw = Landing(spark, data_dir).stream(RAW_FILINGS, files_per_batch)
+    return drain(tables.judge_lines(raw), warehouse, counts.table, sort_out)
 
 
 def stream_well_register(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep one row per well up to date, from its valid register line with the highest number."""
-    landing, warehouse = Landing(spark, data_dir), Warehouse.at(spark, output_dir)
-    code_lists = landing.read(tables.OPERATOR_CODES), landing.read(tables.FIELD_CODES)
-
-    def update(lines: DataFrame, batch_id: int) -> None:
-        WELLS.apply(warehouse, registered_wells(lines, *code_lists), batch_id)
-
-    stream = landing.stream(tables.WELL_REGISTER, files_per_batch)
-    return drain(stream, warehouse, WELLS.table, update)
+    landing = Landing(spark, data_dir)
+    wells = tables.wells(landing.read(OPERATOR_CODES), landing.read(FIELD_CODES))
+    return wells.follow(landing.stream(WELL_REGISTER, files_per_batch), Warehouse.at(spark, output_dir))

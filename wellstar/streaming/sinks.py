@@ -11,44 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstar.sources.warehouse import Warehouse
+from wellstar.storage.warehouse import Warehouse
 from wellstar.tables import Table
 
-
-@dataclass(frozen=True)
-class Upsert:
-    """A table that `combine` derives from the changes of all batches, partition by partition."""
-
-    table: Table
-    combine: Callable[[DataFrame], DataFrame]
-    changes_ddl: str | None = None
-    """The columns of the changes, if they are not the table's own."""
-
-    def apply(self, warehouse: Warehouse, changes: DataFrame, batch_id: int) -> None:
-        partition = self.table.partition_by
-        journal = Table(f"{self.table.name}_changes", self.changes_ddl or self.table.ddl, partition)
-        saved = warehouse.write_batch(journal, changes, batch_id)
-        history = warehouse.read_partitions(journal)
-        if partition is None:
-            warehouse.write(self.table, self.combine(history))
-        elif touched := [value for (value,) in saved.select(partition).distinct().collect()]:
-            rebuilt = self.combine(history.where(F.col(partition).isin(touched)))
-            warehouse.replace_partitions(self.table, rebuilt)
+Transformation = Callable[[DataFrame], DataFrame]
 
 
 def drain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    table: Table,
-    handle_batch: Callable[[DataFrame, int], None],
+    stream: DataFrame, warehouse: Warehouse, table: Table, handle_batch: Callable[[DataFrame, int], None]
 ) -> DataFrame:
     """Process all input that has landed since the last run, and return `table` as it then stands.
 
-    The stream's progress is kept in the warehouse, so the next call carries on from there.
+    The stream's progress is kept in the warehouse, so the next call carries on from there. Batches
+    are read with every column of `stream`, so it should have no more than `handle_batch` uses.
     """
     (
         stream.writeStream.foreachBatch(handle_batch)
@@ -58,3 +38,30 @@ def drain(
         .awaitTermination()
     )
     return warehouse.read_partitions(table)
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """A table that is kept current from a stream."""
+
+    table: Table
+    reduce: Transformation
+    """From a micro-batch to its changes."""
+    combine: Transformation
+    """From all changes of some partitions to their rows."""
+    changes_ddl: str | None = None
+    """The columns of the changes, if they are not the table's own."""
+
+    def follow(self, stream: DataFrame, warehouse: Warehouse) -> DataFrame:
+        return drain(stream, warehouse, self.table, partial(self.apply, warehouse))
+
+    def apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        partition = self.table.partition_by
+        journal = Table(f"{self.table.name}_changes", self.changes_ddl or self.table.ddl, partition)
+        changes = warehouse.write_batch(journal, self.reduce(batch), batch_id)
+        history = warehouse.read_partitions(journal)
+        if partition is None:
+            warehouse.write(self.table, self.combine(history))
+        elif touched := [value for (value,) in changes.select(partition).distinct().collect()]:
+            rebuilt = self.combine(history.where(F.col(partition).isin(touched)))
+            warehouse.replace_partitions(self.table, rebuilt)

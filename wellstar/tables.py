@@ -15,9 +15,13 @@ class Table:
     ddl: str
     partition_by: str | None = None
 
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(field.split() for field in self.ddl.split(","))
+
     @property
     def columns(self) -> list[str]:
-        return [field.split()[0] for field in self.ddl.split(",")]
+        return list(self.types)
 
     def project(self, rows: DataFrame) -> DataFrame:
         """Keep this table's columns of `rows`, in the declared order."""
