@@ -13,12 +13,13 @@ from wellstar.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# The tests plan thousands of tiny queries, so start-up costs outweigh peak speed.
+# The tests plan thousands of tiny queries, so the fixed cost of each is what counts.
 QUICK_START_SETTINGS = {
     "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.ui.explainMode": "simple",

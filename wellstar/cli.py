@@ -66,24 +66,25 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        command.add_argument("--save", default=None, help="new folder for the result, as Parquet")
+        command.add_argument("--sort", nargs="+", default=[], metavar="COLUMN", help="order to print in")
+        command.add_argument("--save", default=None, metavar="FOLDER", help="write the result as Parquet")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
-    job, rows_shown, save_to = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
+    job, rows_shown, order, save_to = (options.pop(name) for name in ("job", "show", "sort", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wellstar").setLevel(logging.INFO)
 
     spark = build_session()
     try:
-        result = job(spark, **options)
-    except InputError as error:
+        result = JOBS[job](spark, **options)
+    except (InputError, ValueError) as error:
         log.error("%s", error)
         return 1
     if save_to:
         result.write.parquet(save_to)
         result = spark.read.schema(result.schema).parquet(save_to)
-    result.show(rows_shown, truncate=False)
+    (result.orderBy(*order) if order else result).show(rows_shown, truncate=False)
     return 0

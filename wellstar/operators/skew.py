@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -13,9 +14,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     Spark broadcasts the lookup if it measures below the broadcast threshold. Above it, adaptive
     execution splits a hot key over many tasks, but only if both sides come straight out of the
     join's own shuffle. A lookup that was just aggregated by these keys would skip that shuffle and
-    leave the hot key in one task, so its partitioning is dropped first.
+    leave the hot key in one task, so it is first partitioned in a way that the join cannot use.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), "left")
+    # Round-robin would do too, but could place recomputed sums elsewhere after an executor is lost.
+    reshuffled = lookup.repartition(F.expr(f"xxhash64({', '.join(keys)})"))
+    return rows.join(reshuffled, list(keys), "left")
 
 
 def unmatched(totals: DataFrame, other: DataFrame, key: str) -> DataFrame:

@@ -68,6 +68,7 @@ def revenue_coverage(fact: DataFrame) -> DataFrame:
 def carbon_intensity(kpis: DataFrame) -> DataFrame:
     """Per region, its intensity; for the unregistered bucket, its share of all CO2."""
     regions = kpis.groupBy("region").agg(*sums("production_boe", "co2_tonnes"))
+    # There are at most five regions, so the window needs no partition.
     ratios = regions.withColumns(
         exprs(
             intensite_carbone="try_divide(co2_tonnes, production_boe)",

@@ -119,7 +119,9 @@ def prices_profile(prices: DataFrame) -> DataFrame:
 
 def unit_cost_distribution(costed_volumes: DataFrame) -> DataFrame:
     """Per product and for 'ALL': exact percentiles and the weighted mean of cost per boe."""
-    histogram = costed_volumes.groupBy("product_type", *named(unit_cost=UNIT_COST)).agg(
+    # The last bits depend on the order of summation, and a shuffle key must not change on a retry.
+    unit_cost = f"rint({UNIT_COST} * 1e10) / 1e10"
+    histogram = costed_volumes.groupBy("product_type", *named(unit_cost=unit_cost)).agg(
         *named(row_count="count(*)", opex=f"sum({OPEX_TOTAL})"), *sums("volume_boe")
     )
     groups = histogram.withColumns(exprs(product_type=f"explode(array(product_type, '{TOTAL_LABEL}'))"))
