@@ -15,7 +15,7 @@ from tests.basins import SOUTH_WELL, archive_of, zipped
 from tests.comparison import assert_same_rows, defined_result, rows_of
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.plans.ingest import archive_manifest, ingest_filing_archives
-from wellstar.sources.unzip import CHUNK_LINES, CSV_COLUMNS
+from wellstar.sources import unzip
 from wellstar.storage.warehouse import Warehouse
 from wellstar.streaming.jobs import stream_ingest_archives
 from wellstar.streaming.tables import BAD_ARCHIVES
@@ -82,8 +82,10 @@ def test_nothing_is_written_if_no_archive_loads(spark, land, output_dir, caplog)
     assert "No archive" in caplog.text
 
 
-def test_an_archive_of_many_chunks_loads_whole_or_not_at_all(spark, land):
-    count = 2 * CHUNK_LINES + 7
+@pytest.mark.parametrize("held_lines", [unzip.MAX_HELD_LINES, unzip.CHUNK_LINES])
+def test_an_archive_of_many_chunks_loads_whole_or_not_at_all(spark, land, monkeypatch, held_lines):
+    monkeypatch.setattr(unzip, "MAX_HELD_LINES", held_lines)
+    count = 10 * unzip.CHUNK_LINES + 7
     text = HEADER + f"{LINE}\n" * count
     archives = [
         (1, "2025-01", "whole.zip", archive_of(text)),
@@ -114,7 +116,7 @@ def read_by_hand(content):
     records = list(csv.DictReader(io.StringIO(content.decode("iso-8859-1"), newline="")))
     if any(None in record or not {"Volume", "ProductionMonth"} <= set(record) for record in records):
         return []
-    return [(*(record.get(name) or None for name in CSV_COLUMNS), "") for record in records]
+    return [(*(record.get(name) or None for name in unzip.CSV_COLUMNS), "") for record in records]
 
 
 @pytest.mark.parametrize("job", [ingest_filing_archives, stream_ingest_archives])

@@ -8,6 +8,7 @@ from tests import basins
 from tests.basins import SOUTH_WELL, filing
 from tests.comparison import assert_same_rows, defined_result
 from wellstar.jobs import JOBS
+from wellstar.operators import skew
 from wellstar.reporting import Selection
 from wellstar.star import open_star
 
@@ -31,12 +32,14 @@ def full_plan_text(configure):
 
 
 @pytest.fixture
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
     """Shrink the thresholds so that nothing is small enough to broadcast and hot keys show."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.shuffle.partitions": "32",
@@ -73,9 +76,10 @@ def test_a_year_slicer_prunes_partitions_of_the_published_fact(spark, example_wa
 def test_the_lines_of_a_hot_well_and_operator_are_split_over_tasks(spark, land, as_if_large):
     landing = land()
     for part in range(8):
-        hot = [filing(SOUTH_WELL, "2025-01", "OIL", n * 8 + part) for n in range(2000)]
-        cold = [filing(f"{n:016}", "2025-01", "GAS", part, operator=f"{n:04}") for n in range(500)]
-        basins.write(landing, {"filings": hot + cold})
+        hot_well = [filing(SOUTH_WELL, "2025-01", "OIL", n * 8 + part) for n in range(2000)]
+        hot_operator = [filing(f"{part}{n:015}", "2025-01", "OIL", n) for n in range(1000)]
+        others = [filing(f"{n:016}", "2025-01", "GAS", part, operator=f"{n:04}") for n in range(500)]
+        basins.write(landing, {"filings": hot_well + hot_operator + others})
 
     fact = open_star(spark, landing).fact
     split_joins = re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", final_plan(fact))
@@ -84,5 +88,6 @@ def test_the_lines_of_a_hot_well_and_operator_are_split_over_tasks(spark, land,
 
 
 def test_only_the_monthly_prices_are_broadcast_regardless_of_size(spark, messy_dir, as_if_large):
-    plan = final_plan(open_star(spark, messy_dir).kpis)
-    assert re.findall(r"BroadcastHashJoin \[(\w+)#\d+\]", plan) == ["date_key"]
+    kpis = open_star(spark, messy_dir).kpis
+    assert re.findall(r"BroadcastHashJoin \[(\w+)#", final_plan(kpis)) == ["date_key"]
+    assert_same_rows(kpis, defined_result(messy_dir, "build_monthly_kpis"))

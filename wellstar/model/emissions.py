@@ -9,6 +9,7 @@ large operator's lines never have to meet in one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wellstar.constants import (
     CH4_KG_PER_M3,
@@ -20,13 +21,15 @@ from wellstar.constants import (
     WELL_ID_LENGTH,
 )
 from wellstar.functions.sql import exprs, literal, lookup, named, one_of, sums, total
-from wellstar.model.filings import CELL, MARKETED
+from wellstar.model.filings import CELL, LINE_VOLUMES, MARKETED
 from wellstar.model.well_months import to_well_months
 from wellstar.model.wells import attribute_region
-from wellstar.operators.skew import lookup_join
+from wellstar.operators.skew import fits_broadcast, lookup_join
+from wellstar.storage.scratch import materialize
 from wellstar.tables import EMISSIONS
 
 POOL = ["operator_id", "date_key"]
+ACTIVITY_GRAIN = ["operator_id", *CELL, "activity_type"]
 MASSES = ["co2_tonnes", "ch4_tonnes", "co2eq_total"]
 
 # How a mass came to its id, and the column that reports that part of the CO2 equivalent.
@@ -61,33 +64,45 @@ def emitting_lines(filings: DataFrame) -> DataFrame:
 
 
 def producing_or_emitting(filings: DataFrame) -> DataFrame:
-    """The clean lines that are marketed or that emit."""
+    """The clean lines that are marketed or that emit, each with a `line_count` of 1."""
     # Both kinds imply the test on the product, but only stated apart does it reach the scan.
-    return filings.where(one_of("product_type", MARKETED_PRODUCTS)).where(f"{MARKETED} OR {EMITTING}")
+    hydrocarbons = filings.where(one_of("product_type", MARKETED_PRODUCTS))
+    return hydrocarbons.where(f"{MARKETED} OR {EMITTING}").withColumns(exprs(line_count="1L"))
 
 
 def operator_pools(filings: DataFrame) -> DataFrame:
-    """Per operator and month with clean lines: boe produced, facility mass, and what was declared."""
+    """Per operator and month with clean lines: boe produced, facility mass, and what was declared.
+
+    This is the first pass. It runs at once and its result is stored, so that it can be measured.
+    """
     lines_by_activity = {
         f"{activity.lower()}_lines": f"count_if(volume_m3 > 0 AND activity_type = '{activity}')"
         for activity in EMITTING_ACTIVITIES
     }
-    return (
-        apply_emission_factors(filings)
-        .groupBy(*POOL)
-        .agg(
-            *named(
-                pool_boe=total("volume_boe", where=MARKETED),
-                pool_co2="sum(IF(is_facility, co2_tonnes, NULL))",
-                pool_ch4="sum(IF(is_facility, ch4_tonnes, NULL))",
-                facility_m3=total("volume_m3", where="is_facility"),
-                declared_m3="sum(volume_m3)",
-                declared_co2="sum(co2_tonnes)",
-                declared_co2eq="sum(co2eq_total)",
-                **lines_by_activity,
-            )
-        )
+    totals = named(
+        pool_boe=total("volume_boe", where=MARKETED),
+        pool_co2="sum(IF(is_facility, co2_tonnes, NULL))",
+        pool_ch4="sum(IF(is_facility, ch4_tonnes, NULL))",
+        facility_m3=total("volume_m3", where="is_facility"),
+        declared_m3="sum(volume_m3)",
+        declared_co2="sum(co2_tonnes)",
+        declared_co2eq="sum(co2eq_total)",
+        **lines_by_activity,
     )
+    return materialize(apply_emission_factors(filings).groupBy(*POOL).agg(*totals), "pools")
+
+
+def activity_totals(lines: DataFrame) -> DataFrame:
+    """Add up the lines that allocation cannot tell apart. It is linear in volume, so nothing changes."""
+    return lines.groupBy(*ACTIVITY_GRAIN).agg(*sums(*LINE_VOLUMES))
+
+
+def _with_pools(lines: DataFrame, pools: DataFrame) -> DataFrame:
+    """Pools that fit are sent to the lines. Otherwise the lines are added up and shuffled."""
+    shared = pools.where("pool_co2 IS NOT NULL").select(*POOL, "pool_boe", "pool_co2", "pool_ch4")
+    if fits_broadcast(shared):
+        return lines.join(F.broadcast(shared), POOL, "left")
+    return lookup_join(activity_totals(lines), shared, POOL)
 
 
 def _attribute_to_lines(filings: DataFrame, pools: DataFrame) -> DataFrame:
@@ -97,8 +112,8 @@ def _attribute_to_lines(filings: DataFrame, pools: DataFrame) -> DataFrame:
     keeps its mass only if its operator produced nothing. Both sides of that decision read the same
     pool row, so no mass is lost or doubled. Volumes are those of marketed lines only.
     """
-    lines = apply_emission_factors(producing_or_emitting(filings))
-    pooled = lookup_join(lines, pools, POOL).withColumns(
+    lines = _with_pools(producing_or_emitting(filings), pools)
+    pooled = apply_emission_factors(lines).withColumns(
         exprs(
             marketed=MARKETED,
             origin="""CASE
@@ -116,9 +131,7 @@ def _attribute_to_lines(filings: DataFrame, pools: DataFrame) -> DataFrame:
         *CELL,
         "origin",
         *named(
-            line_count="bigint(marketed)",
-            volume_brut="IF(marketed, volume_brut, NULL)",
-            volume_boe="IF(marketed, volume_boe, NULL)",
+            **{volume: f"IF(marketed, {volume}, NULL)" for volume in LINE_VOLUMES},
             co2_tonnes=mass("co2_tonnes", "pool_co2"),
             ch4_tonnes=mass("ch4_tonnes", "pool_ch4"),
         ),

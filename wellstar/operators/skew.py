@@ -7,6 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellstar.functions.sql import total
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What a cell takes in a broadcast hash table, apart from its text.
+CELL_BYTES = 24
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure whether a stored table of strings and numbers is small enough to broadcast."""
+    texts = [f"nvl(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(CELL_BYTES * len(lookup.columns)), *texts])
+    return lookup.selectExpr(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key onto rows whose keys may be hot.

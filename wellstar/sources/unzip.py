@@ -1,6 +1,6 @@
 """Task-side decoding of zip files, the one input format that Spark cannot read by itself.
 
-Members are streamed in chunks, so a task never holds a whole uncompressed file. The functions are
+Members are streamed in chunks, so a task's memory doesn't grow with the lines of a file. The functions are
 shipped to executors by value and must import nothing else from this package.
 """
 
@@ -11,15 +11,18 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice, zip_longest
 from typing import IO
 
 import pyarrow as pa
 
-CHUNK_LINES = 50_000
+CHUNK_LINES = 10_000
 MAX_CELL_CHARACTERS = 2**31 - 1
 
+# An archive with more lines is read twice, to check it and to release it, instead of being held.
+MAX_HELD_LINES = 1_000_000
+
 # Header names in a monthly volume file, and the raw filing columns they stand for.
 CSV_COLUMNS = {
     "OperatorBAID": "operator_baid",
@@ -52,8 +55,6 @@ UNREADABLE = (
     ValueError,
 )
 
-Columns = dict[str, tuple]
-
 
 def _first_member(content: bytes) -> IO[bytes]:
     archive = zipfile.ZipFile(io.BytesIO(content))
@@ -62,8 +63,19 @@ def _first_member(content: bytes) -> IO[bytes]:
     return archive.open(archive.infolist()[0])
 
 
-def _read_chunks(content: bytes | None) -> Iterator[Columns]:
-    """The wanted columns of the CSV inside a nested zip, a chunk of lines at a time."""
+def _batch(size: int, cells: dict[str, Sequence], **constants: object) -> pa.RecordBatch:
+    """`size` rows of `UNPACKED`. Columns that are given neither way are null."""
+    columns = [
+        pa.array(cells[field.name], field.type)
+        if field.name in cells
+        else pa.repeat(pa.scalar(constants.get(field.name), field.type), size)
+        for field in UNPACKED
+    ]
+    return pa.RecordBatch.from_arrays(columns, schema=UNPACKED)
+
+
+def _read_lines(content: bytes | None, **source: object) -> Iterator[pa.RecordBatch]:
+    """The records of the CSV inside a nested zip, a chunk at a time."""
     if content is None:
         raise ValueError("the download is empty")
     member = _first_member(_first_member(content).read())
@@ -72,43 +84,44 @@ def _read_chunks(content: bytes | None) -> Iterator[Columns]:
     header = next(records, [])
     if missing := [name for name in REQUIRED_CSV_COLUMNS if name not in header]:
         raise ValueError(f"the header lacks {' and '.join(missing)}")
+
     positions = {column: header.index(name) for name, column in CSV_COLUMNS.items() if name in header}
     while chunk := list(islice(records, CHUNK_LINES)):
-        cells = list(zip_longest(header, *chunk))
-        if len(cells) > len(header):
+        by_position = list(zip_longest(header, *chunk))
+        if len(by_position) > len(header):
             raise ValueError("a record has more cells than the header")
-        yield {column: cells[position][1:] for column, position in positions.items()}
+        cells = {column: by_position[position][1:] for column, position in positions.items()}
+        yield _batch(len(chunk), cells, **source)
 
 
-def _inspect(content: bytes | None) -> tuple[Columns, Iterable[Columns]]:
+def _unpack(content: bytes | None, with_lines: bool, **source: object) -> Iterator[pa.RecordBatch]:
     """An archive's receipt and its lines. No line is released before the last has been checked."""
-    line_count, last_chunk = 0, []
+    line_count, held = 0, []
     try:
-        for chunk in _read_chunks(content):
-            line_count += len(chunk["volume"])
-            last_chunk = [chunk]
+        for lines in _read_lines(content, **source):
+            line_count += lines.num_rows
+            held = [*held, lines] if line_count <= MAX_HELD_LINES else []
     except UNREADABLE as error:
-        return {"status": ("failed",), "reason": (f"{type(error).__name__}: {error}",)}, []
-    chunks = last_chunk if line_count <= CHUNK_LINES else _read_chunks(content)
-    return {"status": ("ok",), "line_count": (line_count,)}, chunks
+        yield _batch(1, {}, status="failed", reason=f"{type(error).__name__}: {error}", **source)
+        return
+    yield _batch(1, {}, status="ok", line_count=line_count, **source)
+    if with_lines:
+        yield from held if line_count <= MAX_HELD_LINES else _read_lines(content, **source)
 
 
 def unpack_filings(batches: Iterable[pa.RecordBatch], with_lines: bool) -> Iterator[pa.RecordBatch]:
     """Turn batches of (archive_id, file_month, content) into batches of `UNPACKED`."""
     csv.field_size_limit(MAX_CELL_CHARACTERS)
-    pending = {name: [] for name in UNPACKED.names}
-    for batch in batches:
-        for archive_id, file_month, content in zip(*batch.columns):
-            source = {"archive_id": archive_id.as_py(), "file_month": file_month.as_py()}
-            receipt, chunks = _inspect(content.as_py())
-            for piece in chain([receipt], chunks if with_lines else []):
-                size = len(next(iter(piece.values())))
-                for name, values in pending.items():
-                    values.extend(piece.get(name) or [source.get(name)] * size)
-                if len(pending["status"]) >= CHUNK_LINES:
-                    yield pa.RecordBatch.from_pydict(pending, UNPACKED)
-                    pending = {name: [] for name in UNPACKED.names}
-    yield pa.RecordBatch.from_pydict(pending, UNPACKED)
+    pending, size = [], 0
+    for archive in chain.from_iterable(batch.to_pylist() for batch in batches):
+        for piece in _unpack(with_lines=with_lines, **archive):
+            pending.append(piece)
+            size += piece.num_rows
+            if size >= CHUNK_LINES:
+                yield pa.concat_batches(pending)
+                pending, size = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def unpack_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

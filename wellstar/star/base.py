@@ -13,7 +13,6 @@ from wellstar.model.calendars import date_dimension, filed_span
 from wellstar.model.emissions import operator_pools
 from wellstar.model.staging import STAGING_VIEWS
 from wellstar.periods import MonthSpan
-from wellstar.storage.scratch import materialize
 
 
 class Star(ABC):
@@ -66,7 +65,7 @@ class SourcedStar(Star):
     @cached_property
     def pools(self) -> DataFrame:
         """Totals of the clean filings per operator and month. Reading this runs a pass over them."""
-        return materialize(operator_pools(self.filings), "pools")
+        return operator_pools(self.filings)
 
     def months_filed(self, run_date: date) -> MonthSpan:
         """The months that the clean filings span, which the prices and the calendar must cover."""

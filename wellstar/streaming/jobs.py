@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstar.model.emissions import producing_or_emitting
+from wellstar.model.emissions import ACTIVITY_GRAIN, producing_or_emitting
 from wellstar.model.filings import CELL, LINE_VOLUMES, clean_filings, marketed_lines
 from wellstar.operators.rows import persisted
 from wellstar.sources import archives
@@ -72,9 +72,8 @@ def stream_emission_allocation(
     operator's other wells, and a facility's unplaced row goes once there is a well to take it.
     """
     raw = Landing(spark, data_dir).stream(RAW_FILINGS, files_per_batch)
-    lines = producing_or_emitting(clean_filings(raw))
-    stream = lines.selectExpr(*tables.ACTIVITY_GRAIN, "volume_brut", "volume_boe")
-    return tables.emissions().follow(stream, Warehouse.at(spark, output_dir))
+    lines = producing_or_emitting(clean_filings(raw)).selectExpr(*ACTIVITY_GRAIN, *LINE_VOLUMES)
+    return tables.emissions().follow(lines, Warehouse.at(spark, output_dir))
 
 
 def stream_filing_quality(
@@ -97,4 +96,5 @@ def stream_well_register(
     """Keep one row per well up to date, from its valid register line with the highest number."""
     landing = Landing(spark, data_dir)
     wells = tables.wells(landing.read(OPERATOR_CODES), landing.read(FIELD_CODES))
-    return wells.follow(landing.stream(WELL_REGISTER, files_per_batch), Warehouse.at(spark, output_dir))
+    lines = landing.stream(WELL_REGISTER, files_per_batch)
+    return wells.follow(lines, Warehouse.at(spark, output_dir)).drop("bucket")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wellstar.functions.sql import exprs, lookup, named, sums
-from wellstar.model.emissions import emission_ledger, operator_pools, well_emissions
+from wellstar.model.emissions import activity_totals, emission_ledger, operator_pools, well_emissions
 from wellstar.model.filings import CELL, normalize_filings, with_failed_rule
 from wellstar.model.prices import value_production
 from wellstar.model.well_months import to_cells, to_well_months
@@ -29,8 +29,8 @@ QUARANTINE = Table("quarantined_filings", f"{RAW_FILINGS.ddl}, rule string")
 # The name under which each cleaning rule's rejects are quarantined and counted.
 REJECTIONS = {"uwi": "no_id", "product": "bad_product", "activity": "bad_activity", "volume": "bad_volume"}
 
-# Allocation is linear in volume, so lines that agree on these columns can be added up beforehand.
-ACTIVITY_GRAIN = ["operator_id", *CELL, "activity_type"]
+# Wells have no month, so their table is split by a hash of the id. A stored table keeps its count.
+WELL_BUCKETS = 32
 
 
 def volumes() -> Upsert:
@@ -71,7 +71,7 @@ def emissions() -> Upsert:
     """From clean lines that produce or emit. Shares never cross a month, so each is allocated alone."""
     return Upsert(
         Table("streamed_emissions", EMISSIONS.ddl, partition_by="date_key"),
-        reduce=lambda lines: lines.groupBy(*ACTIVITY_GRAIN).agg(*sums("volume_brut", "volume_boe")),
+        reduce=activity_totals,
         combine=lambda changes: well_emissions(emission_ledger(changes, operator_pools(changes))),
         changes_ddl="""operator_id string, uwi string, date_key int, product_type string,
             activity_type string, volume_brut double, volume_boe double""",
@@ -103,9 +103,11 @@ def file_quality() -> Upsert:
 
 
 def wells(operator_codes: DataFrame, field_codes: DataFrame) -> Upsert:
-    """From register lines. A well's region follows from its id, so it never changes partition."""
+    """From register lines. The highest line number wins, whichever batch brought it."""
+    bucket = exprs(bucket=f"int(pmod(xxhash64(uwi), {WELL_BUCKETS}))")
+    ddl = f"{REGISTERED_WELLS.ddl}, line_no bigint, bucket int"
     return Upsert(
-        Table("streamed_wells", f"{REGISTERED_WELLS.ddl}, line_no bigint", partition_by="region"),
-        reduce=lambda lines: registered_wells(lines, operator_codes, field_codes),
+        Table("streamed_wells", ddl, partition_by="bucket"),
+        reduce=lambda lines: registered_wells(lines, operator_codes, field_codes).withColumns(bucket),
         combine=lambda changes: latest_per_key(changes, ["uwi"], "line_no"),
     )
