@@ -9,7 +9,7 @@ from tests.basins import SOUTH_WELL, filing
 from tests.comparison import assert_same_rows, defined_result
 from wellstar.jobs import JOBS
 from wellstar.operators import skew
-from wellstar.reporting import Selection
+from wellstar.reporting import Selection, evaluate
 from wellstar.star import open_star
 
 
@@ -68,6 +68,11 @@ def test_month_bounds_reuse_the_shuffle_of_the_series(spark, example_dir):
     assert "ReusedExchange" in final_plan(JOBS["fill_well_gaps"](spark, example_dir))
 
 
+def test_the_well_dimension_reuses_the_shuffle_of_a_report_by_well(spark, example_dir):
+    report = evaluate(open_star(spark, example_dir), ["production_boe"], ["uwi"])
+    assert sum("volume" in scan for scan in scans(final_plan(report))) == 1
+
+
 def test_a_year_slicer_prunes_partitions_of_the_published_fact(spark, example_warehouse):
     report = JOBS["production_vs_price"](spark, example_warehouse, Selection().include(annee=2025))
     assert re.search(r"PartitionFilters: \[[^\]]*date_key[^\]]*2025", final_plan(report))

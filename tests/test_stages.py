@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows, defined_result, rows_of
 from wellstar import tables
 from wellstar.errors import MissingInputError, UnusableInputError
 from wellstar.etl.refresh import refresh, regional_totals
-from wellstar.plans import ingest, publish
+from wellstar.plans import ingest, marts, publish
 from wellstar.sources.landing import Landing
 from wellstar.star import PublishedStar
 from wellstar.storage.warehouse import Warehouse
@@ -89,6 +89,11 @@ def test_the_register_reports_the_lines_rejected_and_removed(spark, land, caplog
     ) in caplog.text
 
 
+def test_a_register_in_another_layout_is_reported_as_rejected(spark, land, caplog):
+    assert ingest.ingest_well_register(spark, land(well_register=[(1, "\t" * 30), (2, "a,b")])).isEmpty()
+    assert "2 read; 1 rejected for their layout and 1 for their location" in caplog.text
+
+
 def test_costs_warn_on_implausible_rows_and_show_the_first(spark, land, caplog):
     ingest.build_costs(spark, land(well_rates=[(NORTH_WELL, "OIL", 100.0, None)]))
     assert "1 cost rows lie outside 2 to 60" in caplog.text
@@ -134,3 +139,16 @@ def test_publishing_again_doubles_nothing_and_reaches_other_sessions(
     for name, row_count in rows_of(published, "object_name", "row_count"):
         assert reader.table(f"basin.{name}").count() == row_count
         assert sorted(reader.table(f"basin.{name}").dtypes) == sorted(spark.table(name).dtypes)
+
+
+@pytest.mark.parametrize(
+    ("extra_line", "months"),
+    [
+        (filing(SOUTH_WELL, "2024-11", "WATER", 0, "SHUTIN"), 6),
+        (filing(SOUTH_WELL, "2024-11", "OIL", "***"), 4),
+        (filing(None, "2030-01", "OIL", 1), 4),
+    ],
+)
+def test_only_clean_lines_extend_the_calendar(spark, land, extra_line, months):
+    landing = basins.write(land(), {"filings": [extra_line]})
+    assert marts.build_date_dim(spark, landing).count() == months

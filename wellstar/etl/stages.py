@@ -89,7 +89,7 @@ class SourceStages:
         wells = tally.watch(describe_wells(valid, *code_lists), wells="count(*)")
         stored = self._save(tables.REGISTERED_WELLS, wells)
 
-        left = [count or 0 for count in tally.result().values()]
+        left = list(tally.result().values())
         log.info(
             "Register lines: %d read; %d rejected for their layout and %d for their location; "
             "%d removed as invalid and %d as superseded; %d wells kept.",

@@ -54,9 +54,7 @@ def kpis_from_ledger(costed_ledger: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def kpis_from_tables(
-    fact: DataFrame, costs: DataFrame, emissions: DataFrame, wells: DataFrame
-) -> DataFrame:
+def kpis_from_tables(fact: DataFrame, costs: DataFrame, emissions: DataFrame, wells: DataFrame) -> DataFrame:
     """The mart, from finished tables. They are stacked rather than joined, so none can fan out."""
     produced = fact.groupBy(*WELL_MONTH).agg(
         *named(month_boe="sum(volume_boe)"), *sums("revenu_estime_cad", "opex_cad")

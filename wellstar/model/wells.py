@@ -14,7 +14,7 @@ from wellstar.constants import (
     WELL_ID_LENGTH,
 )
 from wellstar.functions import land_grid
-from wellstar.functions.sql import exprs, literal, lookup, named, within
+from wellstar.functions.sql import exprs, literal, lookup, named, sums, within
 from wellstar.functions.text import matches, parse_compact_day, well_key, zero_fill
 from wellstar.operators.rows import evaluate_once, latest_per_key
 from wellstar.operators.skew import lookup_join
@@ -107,19 +107,31 @@ def registered_wells(lines: DataFrame, operator_codes: DataFrame, field_codes: D
     return describe_wells(valid, operator_codes, field_codes)
 
 
+def with_well_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(exprs(well_key=well_key("uwi")))
+
+
 def attribute_region(rows: DataFrame, wells: DataFrame, *attributes: str) -> DataFrame:
     """Add the region and other `attributes` of the well with exactly this `uwi`.
 
-    `rows` should be cells or coarser, so that no well holds many of them.
+    `rows` should be well-months or coarser, so that no well holds many of them.
     """
     joined = rows.join(wells.selectExpr("uwi", "region", *attributes), "uwi", "left")
     return joined.withColumns(exprs(region=REGION_OR_UNREGISTERED))
 
 
+def _spellings(marketed: DataFrame) -> DataFrame:
+    """The ids that have marketed lines.
+
+    Unlike `distinct`, a sum is not merged into the sort-based aggregate that follows, and its shuffle
+    serves any report that totals boe per id as well.
+    """
+    return marketed.groupBy("uwi").agg(*sums("volume_boe")).where("volume_boe IS NOT NULL").select("uwi")
+
+
 def well_dimension(register: DataFrame, marketed: DataFrame) -> DataFrame:
     """The registered wells, plus each unregistered producer under its smallest spelling."""
-    spellings = marketed.select("uwi").distinct()
-    producers = spellings.groupBy(*named(uwi=well_key("uwi"))).agg(*named(spelling="min(uwi)"))
+    producers = _spellings(marketed).groupBy(*named(uwi=well_key("uwi"))).agg(*named(spelling="min(uwi)"))
     # Registered ids are built from digits and capitals, so each one is its own well key.
     wells = register.join(producers, "uwi", "full").withColumns(
         exprs(uwi="IF(region IS NULL, spelling, uwi)", region=REGION_OR_UNREGISTERED)
@@ -129,5 +141,5 @@ def well_dimension(register: DataFrame, marketed: DataFrame) -> DataFrame:
 
 def region_dimension(wells: DataFrame, marketed: DataFrame) -> DataFrame:
     """Every region that holds a well, or under which the marts file a marketed line."""
-    matched = wells.selectExpr("uwi", "region").join(marketed.select("uwi").distinct(), "uwi", "full")
+    matched = wells.selectExpr("uwi", "region").join(_spellings(marketed), "uwi", "full")
     return matched.select(*named(region=REGION_OR_UNREGISTERED)).distinct()

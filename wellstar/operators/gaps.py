@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wellstar.functions.months import key_of_index, month_index
 from wellstar.functions.sql import exprs, named
 
-
 # A month index, known beforehand or computed by a subquery.
 Month = Column | int
 
@@ -31,9 +30,7 @@ def _along(keys: Sequence[str]) -> str:
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date_key)"
 
 
-def _repeat_over_gaps(
-    series: DataFrame, keys: Sequence[str], first: Month | None, last: Month
-) -> DataFrame:
+def _repeat_over_gaps(series: DataFrame, keys: Sequence[str], first: Month | None, last: Month) -> DataFrame:
     """Repeat each row until the month before the next; a key's first row also reaches back."""
     month = month_index("date_key")
     known = series.withColumns(
@@ -60,9 +57,7 @@ def pad_months(series: DataFrame, keys: Sequence[str], first: Month | None, last
     return _repeat_over_gaps(series, keys, first, last).select(*keys, "date_key", *named(**observed))
 
 
-def fill_gaps(
-    series: DataFrame, keys: Sequence[str], value: str, first: Month, last: Month
-) -> DataFrame:
+def fill_gaps(series: DataFrame, keys: Sequence[str], value: str, first: Month, last: Month) -> DataFrame:
     """Give each key every month from `first` to `last`, filled in two ways.
 
     `observed` is the known value. `carried` falls back on the latest earlier value, else the next.

@@ -39,9 +39,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return numbered.selectExpr(*rows.columns, f"row_id + block_offset AS {name}")
 
 
-def dense_rank(
-    rows: DataFrame, value: str, within: Sequence[str], identity: str, name: str
-) -> DataFrame:
+def dense_rank(rows: DataFrame, value: str, within: Sequence[str], identity: str, name: str) -> DataFrame:
     """Rank the rows of each `within` group by `value`, greatest first and null last.
 
     `identity` is a column that differs between rows, so that a long tie can span several blocks.

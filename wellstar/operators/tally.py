@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 
 from wellstar.functions.sql import named
 
@@ -15,22 +14,21 @@ class Tally:
     """Named aggregates at any number of points in one plan."""
 
     def __init__(self) -> None:
-        self._names: list[str] = []
-        self._observations: list[Observation] = []
+        self._points: list[tuple[Observation, DataFrame, list[Column]]] = []
 
     def watch(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Return `rows` unchanged, with the aggregates measured as they pass."""
-        self._names += aggregates
-        self._observations.append(Observation())
-        return rows.observe(self._observations[-1], *named(**aggregates))
+        observation, columns = Observation(), named(**aggregates)
+        self._points.append((observation, rows, columns))
+        return rows.observe(observation, *columns)
 
     def result(self) -> dict[str, Any]:
-        """The figures, once the plan has run.
-
-        Spark discards what was measured in a stage that yields no row at all; those are None.
-        """
-        figures = dict.fromkeys(self._names)
-        for observation in self._observations:
-            with suppress(Py4JJavaError):
-                figures.update(observation.get)
+        """The figures in the order they were asked for. The plan must have run."""
+        figures = {}
+        for observation, rows, columns in self._points:
+            try:
+                figures |= observation.get
+            except Py4JJavaError:
+                # Spark discards what was measured in a stage that yields no row at all.
+                figures |= rows.agg(*columns).first().asDict()
         return figures

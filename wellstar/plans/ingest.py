@@ -32,9 +32,7 @@ def ingest_filings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _stages(spark, data_dir, output_dir).save_filings()
 
 
-def ingest_well_register(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def ingest_well_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save one row per registered well: where it is, who runs it and what state it is in."""
     return _stages(spark, data_dir, output_dir).save_wells()
 
@@ -76,9 +74,7 @@ def ingest_filing_archives(
     return _stages(spark, data_dir, output_dir, run_date).save_archived_filings()
 
 
-def archive_manifest(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def archive_manifest(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """List each archive of the run date's window as ok or failed, and each month without any."""
     landed = Landing(spark, data_dir).read(tables.FILING_ARCHIVES)
     return archives.manifest(landed, MonthSpan.window(run_date))

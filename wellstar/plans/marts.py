@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
-from wellstar.functions.text import well_key
 from wellstar.model import filings
 from wellstar.model.calendars import daily_calendar
 from wellstar.model.emissions import MASSES, emitting_lines, operator_shares, unplaced_facilities
+from wellstar.model.wells import with_well_key
 from wellstar.operators.gaps import fill_gaps, month_bounds
 from wellstar.sources.landing import Landing
 from wellstar.star import LiveStar, open_star
@@ -21,14 +21,8 @@ def _live(spark: SparkSession, data_dir: str) -> LiveStar:
 
 def marketed_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dated production lines of oil, gas and condensate: all that is sold and costed."""
-    return filings.marketed_lines(open_star(spark, data_dir).filings).selectExpr(
-        "operator_id",
-        "uwi",
-        f"{well_key('uwi')} AS well_key",
-        "date_key",
-        "product_type",
-        "volume_brut",
-        "volume_boe",
+    return with_well_key(filings.marketed_lines(open_star(spark, data_dir).filings)).selectExpr(
+        "operator_id", "uwi", "well_key", "date_key", "product_type", "volume_brut", "volume_boe"
     )
 
 
@@ -82,9 +76,7 @@ def date_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return filing_days.union(daily_calendar(star.register, "spud_date", "spud"))
 
 
-def build_production_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def build_production_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the fact: each marketed line with its revenue, cost, emissions and cumulative boe."""
     return Warehouse.at(spark, output_dir).write(tables.PRODUCTION_FACT, _live(spark, data_dir).fact)
 
@@ -94,9 +86,7 @@ def build_monthly_kpis(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Warehouse.at(spark, output_dir).write(tables.MONTHLY_KPIS, _live(spark, data_dir).kpis)
 
 
-def build_emissions_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def build_emissions_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all declared emissions per month, region and scope, whether produced against or not."""
     regional = _live(spark, data_dir).emissions_fact
     return Warehouse.at(spark, output_dir).write(tables.EMISSIONS_FACT, regional)

@@ -73,51 +73,37 @@ def revenue_trend(
     return pages.revenue_trend(open_star(spark, data_dir), selection, spud_anchor)
 
 
-def executive_summary(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def executive_summary(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Give production, revenue, unit cost and carbon intensity, overall and per slicer value."""
     return pages.executive_summary(open_star(spark, data_dir), selection)
 
 
-def production_vs_price(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def production_vs_price(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Give each month's production and heavy crude price."""
     return pages.production_vs_price(open_star(spark, data_dir), selection)
 
 
-def operator_league(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def operator_league(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Rank the register's operators by production, with their wells and production per well."""
     return pages.operator_league(open_star(spark, data_dir), selection)
 
 
-def region_share(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def region_share(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Give each region's share per month and product. A region slicer doesn't narrow the total."""
     return pages.region_share(open_star(spark, data_dir), selection)
 
 
-def measure_rollup(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def measure_rollup(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Give the core measures by operator, year and month, with recomputed subtotals and total."""
     return pages.measure_rollup(open_star(spark, data_dir), selection)
 
 
-def well_summary(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def well_summary(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Give the counts of producing, active and abandoned wells, overall and per slicer value."""
     return pages.well_summary(open_star(spark, data_dir), selection)
 
 
-def production_trend(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def production_trend(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Give every month's production and its mean over the last three months with lines."""
     return pages.production_trend(open_star(spark, data_dir), selection)
 
@@ -127,16 +113,12 @@ def well_league(spark: SparkSession, data_dir: str, selection: Selection = EVERY
     return pages.well_league(open_star(spark, data_dir), selection)
 
 
-def well_map_points(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def well_map_points(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Give each producing well that has coordinates, with its attributes, volumes and revenue."""
     return pages.well_map_points(open_star(spark, data_dir), selection)
 
 
-def well_revenue_rank(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def well_revenue_rank(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Rank wells by revenue, overall and in their region. A well slicer doesn't change a rank."""
     return pages.well_revenue_rank(open_star(spark, data_dir), selection)
 
@@ -148,16 +130,12 @@ def spud_cohort_rolling_avg(
     return pages.spud_cohort_rolling_avg(open_star(spark, data_dir), selection)
 
 
-def cost_summary(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def cost_summary(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Give revenue, operating cost, unit cost and margin by region and year, with all totals."""
     return pages.cost_summary(open_star(spark, data_dir), selection)
 
 
-def opex_waterfall(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def opex_waterfall(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Stack the regions' operating costs, largest first, up to the total."""
     return pages.opex_waterfall(open_star(spark, data_dir), selection)
 
@@ -167,16 +145,12 @@ def esg_summary(spark: SparkSession, data_dir: str, selection: Selection = EVERY
     return pages.esg_summary(open_star(spark, data_dir), selection)
 
 
-def co2_by_region(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def co2_by_region(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Give all declared CO2 per region, which is more than the production fact carries."""
     return pages.co2_by_region(open_star(spark, data_dir), selection)
 
 
-def trend_summary(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
-) -> DataFrame:
+def trend_summary(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Give last month, run rate, yearly change and variability, overall and per status and year."""
     return pages.trend_summary(open_star(spark, data_dir), selection)
 

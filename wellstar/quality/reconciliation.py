@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from wellstar.constants import MAX_IDLE_WELL_CO2E_SHARE, MIN_CONSERVED_CO2E_SHARE, MIN_KEY_COVERAGE_PCT
 from wellstar.functions.sql import exprs, named, sums, total
-from wellstar.functions.text import well_key
 from wellstar.model.emissions import IS_FACILITY
 from wellstar.model.filings import WELL_MONTH
+from wellstar.model.wells import with_well_key
 from wellstar.operators.rows import append, key_presence, side_by_side
 from wellstar.operators.skew import unmatched
 from wellstar.quality.plausibility import flag_failures
@@ -38,9 +38,9 @@ def misspelt_wells(lines: DataFrame, wells: DataFrame) -> DataFrame:
     spellings = lines.groupBy("uwi").agg(
         *named(line_count="sum(line_count)", production_boe="sum(volume_boe)")
     )
-    known = wells.select(*named(well_key=well_key("uwi"), matched_uwi="uwi"), "region")
+    known = with_well_key(wells).selectExpr("well_key", "uwi AS matched_uwi", "region")
     return (
-        spellings.withColumns(exprs(well_key=well_key("uwi")))
+        with_well_key(spellings)
         .join(known, "well_key", "left")
         .where("NOT uwi <=> matched_uwi")
         .selectExpr("uwi", "matched_uwi", "region", "line_count", "production_boe")
@@ -50,8 +50,7 @@ def misspelt_wells(lines: DataFrame, wells: DataFrame) -> DataFrame:
 def unregistered_producers(lines: DataFrame, register: DataFrame) -> DataFrame:
     """The producing wells that the register lacks, under their smallest spelling."""
     spellings = lines.groupBy("uwi").agg(*named(first_key="min(date_key)"), *sums("volume_boe"))
-    keyed = spellings.withColumns(exprs(well_key=well_key("uwi")))
-    unknown = unmatched(keyed, register.selectExpr("uwi AS well_key"), "well_key")
+    unknown = unmatched(with_well_key(spellings), register.selectExpr("uwi AS well_key"), "well_key")
     totals = named(uwi="min(uwi)", first_key="min(first_key)", production_boe="sum(volume_boe)")
     return unknown.groupBy("well_key").agg(*totals).drop("well_key")
 

@@ -11,8 +11,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wellstar.functions.sql import exprs, named
-from wellstar.functions.text import well_key
-from wellstar.model.wells import REGION_OR_UNREGISTERED
+from wellstar.model.wells import REGION_OR_UNREGISTERED, with_well_key
 from wellstar.operators.rows import append, side_by_side
 from wellstar.reporting.contexts import ALL_MONTHS, OWN_GROUP, Context, Question
 from wellstar.reporting.dimensions import (
@@ -108,7 +107,7 @@ def _by_context(aggregates: Mapping[str, Aggregate]) -> dict[Context, dict[str,
 
 
 def _pre_aggregate(question: Question, keys: Collection[str], selection: Selection) -> DataFrame:
-    """The selected part of the production fact, totalled by `keys`."""
+    """The selected part of the production fact by `keys`. A well's spellings may stay apart."""
     star = question.star
     additives = {name: ADDITIVES[name] for name in question.additive}
     line_keys = sorted(LINE_DIMENSIONS.intersection(keys))
@@ -116,20 +115,22 @@ def _pre_aggregate(question: Question, keys: Collection[str], selection: Selecti
 
     fact = star.production(*(additive.fact_column for additive in additives.values()))
     values = {name: additive.per_row or additive.fact_column for name, additive in additives.items()}
-    rows = derive_dimensions(selection.on(LINE_DIMENSIONS).apply(fact), line_keys).withColumns(
-        exprs(well_key=well_key("uwi"), **values)
+    selected = selection.on(LINE_DIMENSIONS).apply(fact)
+    rows = derive_dimensions(selected, line_keys).withColumns(exprs(**values))
+    if not well_dimensions:
+        return question.total_by(with_well_key(rows), *sorted(keys))
+
+    # Unregistered wells have no attribute but their spelling, so the register mostly suffices.
+    wells = star.wells if "uwi" in well_dimensions else star.register
+    described = (
+        with_well_key(question.total_by(rows, "uwi", *line_keys))
+        .drop("uwi")
+        .join(with_well_key(wells), "well_key", "left")
+        .withColumns(exprs(region=REGION_OR_UNREGISTERED))
     )
-    if well_dimensions:
-        # Unregistered wells have no attribute but their spelling, so the register mostly suffices.
-        wells = star.wells if "uwi" in well_dimensions else star.register
-        described = (
-            question.total_by(rows, "well_key", *line_keys)
-            .join(wells.withColumns(exprs(well_key=well_key("uwi"))), "well_key", "left")
-            .withColumns(exprs(region=REGION_OR_UNREGISTERED))
-        )
-        rows = selection.on(WELL_DIMENSIONS).apply(derive_dimensions(described, well_dimensions))
-        if "well_key" in keys or "uwi" in keys:
-            return rows.selectExpr(*sorted(keys), *additives)
+    rows = selection.on(WELL_DIMENSIONS).apply(derive_dimensions(described, well_dimensions))
+    if "well_key" in keys or "uwi" in keys:
+        return rows.selectExpr(*sorted(keys), *additives)
     return question.total_by(rows, *sorted(keys))
 
 

@@ -150,9 +150,7 @@ def well_revenue_rank(star: Star, selection: Selection = EVERYTHING) -> DataFram
     )
 
 
-def revenue_trend(
-    star: Star, selection: Selection = EVERYTHING, spud_anchor: int | None = None
-) -> DataFrame:
+def revenue_trend(star: Star, selection: Selection = EVERYTHING, spud_anchor: int | None = None) -> DataFrame:
     measures = ["revenue_cad", "cohort_rolling_avg"]
     return evaluate(star, measures, ["date_key"], selection, spud_anchor)
 

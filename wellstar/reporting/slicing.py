@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from wellstar.constants import ROLE_REGIONS
 from wellstar.functions.sql import exprs
-from wellstar.functions.text import well_key
-from wellstar.model.wells import REGION_OR_UNREGISTERED
+from wellstar.model.wells import REGION_OR_UNREGISTERED, with_well_key
 from wellstar.operators.skew import lookup_join
 from wellstar.periods import MonthSpan
 from wellstar.reporting.dimensions import CALENDAR_DIMENSIONS, LINE_DIMENSIONS, WELL_DIMENSIONS
@@ -60,7 +59,7 @@ class SlicedStar(Star):
         if not on_wells.slicers:
             return rows
         described = lookup_join(
-            rows.withColumns(exprs(well_key=well_key("uwi"))),
+            with_well_key(rows),
             self._whole.register.withColumnRenamed("uwi", "well_key"),
             ["well_key"],
         ).withColumns(exprs(region=REGION_OR_UNREGISTERED))

@@ -24,9 +24,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. `settings` override the recommended ones."""
     conf = SparkConf().setAppName("wellstar")
     conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
