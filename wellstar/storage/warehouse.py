@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +13,8 @@ from wellstar.storage import files
 from wellstar.storage.scratch import new_folder
 from wellstar.tables import Table
 
+log = logging.getLogger(__name__)
+
 # Standard CSV: quotes are doubled, and padding is data.
 CSV_DIALECT = {
     "header": True,
@@ -30,7 +33,10 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
         """The warehouse in `root`, or a new one in the shared checkpoint folder."""
-        return cls(spark, root or new_folder(spark, "warehouse"))
+        if not root:
+            root = new_folder(spark, "warehouse")
+            log.info("No output folder was given; writing to %s.", root)
+        return cls(spark, root)
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
