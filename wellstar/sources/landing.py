@@ -19,6 +19,9 @@ from wellstar.sources import archives, feeds, register
 from wellstar.storage import files
 from wellstar.tables import Table
 
+# A stream works through a backlog in steps of this size, so that a stop loses no more than one.
+DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": 2**40}
+
 
 class Download(NamedTuple):
     file_name: str
@@ -69,10 +72,8 @@ class Landing:
         """Follow the Parquet files of an input as they land."""
         if not self.path(table).endswith(".parquet"):
             raise MissingInputError(f"A stream needs {table.name}.parquet in {self.root}.")
-        reader = self.spark.readStream.schema(table.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else DEFAULT_BATCH_LIMIT
         # By default a file is ignored if it is a week older than the newest; none is too late here.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(table.ddl).options(maxFileAge="36500d", **limit)
         # Written as a glob, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
