@@ -74,3 +74,4 @@ def test_merges_restate_from_the_first_month_affected(spark, land, output_dir, m
     assert merge() == 202501
     assert merge() is None
     assert merge(filing(None, "2025-09", "OIL", 1)) is None
+    assert merge(filing(SOUTH_WELL, "2025-01", "WATER", 1, filed="2025-10")) is None

@@ -79,25 +79,30 @@ def _league(rows: DataFrame, name: str) -> DataFrame:
 
 
 def executive_summary(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """The headline cards, unfiltered and for each product, region, operator and year with lines."""
     measures = ["production_boe", "revenue_cad", "opex_per_boe", "carbon_intensity"]
     return _cards_per_slicer(star, measures, ["product", "region", "operator", "year"], selection)
 
 
 def production_vs_price(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per month with lines."""
     return evaluate(star, ["production_boe", "mean_wcs_cad"], ["date_key"], selection)
 
 
 def operator_league(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per operator name on the register; wells without one are a group of their own."""
     measures = ["production_boe", "producing_wells", "production_per_well"]
     return _league(evaluate(star, measures, ["operator_name"], selection), "operator_name")
 
 
 def region_share(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per month, product and region with lines."""
     by = ["date_key", "product_type", "region"]
     return evaluate(star, ["production_boe", "region_share"], by, selection)
 
 
 def measure_rollup(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per group with lines, at four grains."""
     measures = [
         "production_boe", "revenue_cad", "opex_cad", "co2_tonnes", "co2eq_tonnes",
         "producing_wells", "production_per_well", "revenue_per_boe", "opex_per_boe",
@@ -116,19 +121,23 @@ def measure_rollup(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
 
 
 def well_summary(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """The well cards, unfiltered and for each operator, status and year, with lines or not."""
     measures = ["producing_wells", "production_per_well", "active_wells", "abandoned_wells"]
     return _cards_per_slicer(star, measures, ["operator", "status", "year"], selection)
 
 
 def production_trend(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per selected month, with lines or not."""
     return evaluate(star, ["production_boe", "production_ma3"], ["date_key"], selection)
 
 
 def well_league(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per well with lines, registered or not."""
     return _league(evaluate(star, ["production_boe"], ["uwi", "operator_name"], selection), "uwi")
 
 
 def well_map_points(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per registered well with lines."""
     attributes = [
         "uwi", "latitude", "longitude", "status", "operator_name", "area", "region", "field",
         "spud_year", "spud_month",
@@ -138,6 +147,7 @@ def well_map_points(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
 
 
 def well_revenue_rank(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per well with lines. Wells whose revenue agrees to the cent share a rank."""
     grains = {"overall": ["uwi"], "regional": ["uwi", "region"]}
     ranks = evaluate(star, ["revenue_cad", "revenue_rank"], grains, selection)
     return ranks.groupBy("uwi").agg(
@@ -151,11 +161,13 @@ def well_revenue_rank(star: Star, selection: Selection = EVERYTHING) -> DataFram
 
 
 def revenue_trend(star: Star, selection: Selection = EVERYTHING, spud_anchor: int | None = None) -> DataFrame:
+    """One row per month with lines. Revenue is that of all wells, not only of the cohort."""
     measures = ["revenue_cad", "cohort_rolling_avg"]
     return evaluate(star, measures, ["date_key"], selection, spud_anchor)
 
 
 def spud_cohort_rolling_avg(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per drilling month whose wells have lines."""
     measures = ["mean_cumulative_boe", "cohort_rolling_avg"]
     cohorts = evaluate(star, measures, ["spud_key"], selection.exclude(spud_key=None))
     return cohorts.withColumnRenamed("cohort_rolling_avg", "rolling_avg")
@@ -165,11 +177,13 @@ def spud_cohort_rolling_avg(star: Star, selection: Selection = EVERYTHING) -> Da
 
 
 def cost_summary(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per region and year with lines, and their totals. Capital cost is not included."""
     measures = ["revenue_cad", "opex_cad", "opex_per_boe", "operating_margin"]
     return _with_region_totals(star, measures, cube("region", "annee"), selection)
 
 
 def opex_waterfall(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One step per region, each starting where the last one ends, and then the total from zero."""
     steps = _with_region_totals(star, ["opex_cad"], rollup("region"), selection)
     is_total = f"region = '{TOTAL_LABEL}'"
     # At most five regions and their total pass through these windows.
@@ -187,11 +201,13 @@ def opex_waterfall(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
 
 
 def esg_summary(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per region and year with lines, and their totals. Only mass on those lines counts."""
     measures = ["co2_tonnes", "co2eq_tonnes", "carbon_intensity", "intensity_target", "target_gap"]
     return _with_region_totals(star, measures, cube("region", "annee"), selection)
 
 
 def co2_by_region(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per region of the emissions fact, which only month and region slicers reach."""
     declared = apply_slicers(star, selection).emissions_fact
     return declared.groupBy("region").agg(*named(co2_tonnes="sum(co2_tonnes)"))
 
@@ -200,6 +216,7 @@ def co2_by_region(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
 
 
 def trend_summary(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """The trend cards, unfiltered, for each status with lines, and as of the end of each year."""
     measures = [
         "last_month_boe", "run_rate_boe", "prior_12m_boe", "yoy_trend",
         "monthly_mean", "monthly_stddev", "monthly_cv",
@@ -208,5 +225,6 @@ def trend_summary(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
 
 
 def operator_trailing_windows(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+    """One row per operator with lines and selected month, with lines in it or not."""
     measures = ["production_boe", "production_ma3", "trailing_12m_boe", "prior_12m_boe", "yoy_trend"]
     return evaluate(star, measures, ["operator_name", "date_key"], selection)

@@ -27,10 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """File count, size and modification time of a file or folder, to notice a new delivery."""
+    """Figures of a file or folder that change with a new delivery."""
     file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    # Object stores give a folder no stable modification time.
+    modified = status.getModificationTime() if status.isFile() else 0
     return [content.getFileCount(), content.getLength(), modified]
 
 

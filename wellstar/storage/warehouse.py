@@ -15,6 +15,12 @@ from wellstar.tables import Table
 
 log = logging.getLogger(__name__)
 
+# What the methods below rely on, whatever the cluster's defaults are.
+WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
+
 # Standard CSV: quotes are doubled, and padding is data.
 CSV_DIALECT = {
     "header": True,
@@ -99,7 +105,8 @@ class Warehouse:
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = table.project(rows)
         if table.partition_by is None:
-            return rows.write.mode("overwrite")
-        # Rebalancing gives few files per partition, yet splits a hot partition over many tasks.
-        writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
-        return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer = rows.write
+        else:
+            # Rebalancing gives few files per partition, yet splits a hot partition over many tasks.
+            writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
+        return writer.mode("overwrite").options(**WRITE_OPTIONS)
