@@ -6,7 +6,8 @@ WITH totals AS (
     FROM (
         SELECT * FROM report_lines
         UNION ALL BY NAME
-        SELECT region, unnest((SELECT list({annee: annee, t: annee * 12 + mois}) FROM build_date_dim), recursive := true)
+        SELECT region, unnest(
+            (SELECT list({annee: annee, t: annee * 12 + mois}) FROM build_date_dim), recursive := true)
         FROM (SELECT DISTINCT region FROM report_lines)
         UNION ALL BY NAME
         SELECT DISTINCT region FROM ingest_well_register
@@ -16,8 +17,10 @@ WITH totals AS (
 )
 SELECT
     grain, region, annee, boe AS production_boe, producing_wells,
-    (SELECT count(*) FROM build_well_dim WHERE status = 'ACTIVE' AND region = coalesce(g.region, region)) AS active_wells,
-    boe / (SELECT nullif(sum(volume_boe), 0) FROM report_lines WHERE annee = coalesce(g.annee, annee)) AS region_share,
+    (SELECT count(*) FROM build_well_dim
+        WHERE status = 'ACTIVE' AND region = coalesce(g.region, region)) AS active_wells,
+    boe / (SELECT nullif(sum(volume_boe), 0) FROM report_lines
+        WHERE annee = coalesce(g.annee, annee)) AS region_share,
     (
         SELECT coalesce(sum(volume_boe) FILTER (age < 12), 0) / nullif(sum(volume_boe) FILTER (age >= 12), 0) - 1
         FROM (SELECT volume_boe, g.anchor - t AS age FROM report_lines WHERE region = coalesce(g.region, region))

@@ -1,27 +1,42 @@
-WITH cells AS (
-    SELECT 'stg_production' AS table_name, unnest(['uwi', 'date_key', 'volume_boe']) AS column_name,
-        unnest([uwi, date_key::VARCHAR, volume_boe::VARCHAR]) AS cell FROM ingest_filings
-    UNION ALL SELECT 'stg_wells', unnest(['uwi', 'latitude', 'longitude']),
-        unnest([uwi, latitude::VARCHAR, longitude::VARCHAR]) FROM ingest_well_register
-    UNION ALL SELECT 'stg_prices', unnest(['date_key', 'wcs_cad']),
-        unnest([date_key::VARCHAR, wcs_cad::VARCHAR]) FROM ingest_prices
-    UNION ALL SELECT 'stg_costs', unnest(['uwi', 'date_key']), unnest([uwi, date_key::VARCHAR]) FROM build_costs
-    UNION ALL SELECT 'stg_emissions', unnest(['uwi', 'date_key']),
-        unnest([uwi, date_key::VARCHAR]) FROM build_emissions
-    UNION ALL SELECT 'fact_production_enriched', unnest(['uwi', 'date_key']),
-        unnest([uwi, date_key::VARCHAR]) FROM build_production_fact
-    UNION ALL SELECT 'dim_date', unnest(['date_key', 'date']),
-        unnest([date_key::VARCHAR, date::VARCHAR]) FROM build_date_dim
-    UNION ALL SELECT 'dim_puits', 'uwi', uwi FROM build_well_dim
-    UNION ALL SELECT 'fact_kpis_mensuels', 'date_key', date_key::VARCHAR FROM build_monthly_kpis
-    UNION ALL SELECT 'fact_emissions_scope', 'date_key', date_key::VARCHAR FROM build_emissions_fact
+WITH nulls AS (
+    SELECT 'stg_production' AS table_name, count(*) - count(COLUMNS(['uwi', 'date_key', 'volume_boe']))
+    FROM ingest_filings
+    UNION ALL BY NAME
+    SELECT 'stg_wells' AS table_name, count(*) - count(COLUMNS(['uwi', 'latitude', 'longitude']))
+    FROM ingest_well_register
+    UNION ALL BY NAME
+    SELECT 'stg_prices' AS table_name, count(*) - count(COLUMNS(['date_key', 'wcs_cad'])) FROM ingest_prices
+    UNION ALL BY NAME
+    SELECT 'stg_costs' AS table_name, count(*) - count(COLUMNS(['uwi', 'date_key'])) FROM build_costs
+    UNION ALL BY NAME
+    SELECT 'stg_emissions' AS table_name, count(*) - count(COLUMNS(['uwi', 'date_key'])) FROM build_emissions
+    UNION ALL BY NAME
+    SELECT 'fact_production_enriched' AS table_name, count(*) - count(COLUMNS(['uwi', 'date_key']))
+    FROM build_production_fact
+    UNION ALL BY NAME
+    SELECT 'dim_date' AS table_name, count(*) - count(COLUMNS(['date_key', 'date'])) FROM build_date_dim
+    UNION ALL BY NAME
+    SELECT 'dim_puits' AS table_name, count(*) - count(uwi) AS uwi FROM build_well_dim
+    UNION ALL BY NAME
+    SELECT 'fact_kpis_mensuels' AS table_name, count(*) - count(date_key) AS date_key FROM build_monthly_kpis
+    UNION ALL BY NAME
+    SELECT 'fact_emissions_scope' AS table_name, count(*) - count(date_key) AS date_key
+    FROM build_emissions_fact
 )
-SELECT 'not_null' AS rule, table_name, column_name, count(*) - count(cell) AS failures FROM cells GROUP BY ALL
+SELECT 'not_null' AS rule, *
+FROM (UNPIVOT nulls ON COLUMNS(* EXCLUDE table_name) INTO NAME column_name VALUE failures)
 UNION ALL
-SELECT 'unique', table_name, column_name, count(*) FILTER (copies > 1)
-FROM (SELECT table_name, column_name, count(cell) AS copies FROM cells GROUP BY table_name, column_name, cell)
-WHERE table_name || '.' || column_name IN ('stg_wells.uwi', 'stg_prices.date_key', 'dim_date.date_key', 'dim_puits.uwi')
-GROUP BY ALL
+SELECT 'unique', 'stg_wells', 'uwi', count(*)
+FROM (SELECT uwi FROM ingest_well_register GROUP BY ALL HAVING count(uwi) > 1)
+UNION ALL
+SELECT 'unique', 'stg_prices', 'date_key', count(*)
+FROM (SELECT date_key FROM ingest_prices GROUP BY ALL HAVING count(date_key) > 1)
+UNION ALL
+SELECT 'unique', 'dim_date', 'date_key', count(*)
+FROM (SELECT date_key FROM build_date_dim GROUP BY ALL HAVING count(date_key) > 1)
+UNION ALL
+SELECT 'unique', 'dim_puits', 'uwi', count(*)
+FROM (SELECT uwi FROM build_well_dim GROUP BY ALL HAVING count(uwi) > 1)
 UNION ALL
 SELECT 'accepted_values', 'stg_production', 'product_type', count(DISTINCT product_type)
 FROM ingest_filings WHERE product_type NOT IN ('OIL', 'GAS', 'WATER', 'COND')

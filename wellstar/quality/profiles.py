@@ -81,6 +81,12 @@ def top_operators(filings: DataFrame, k: int) -> DataFrame:
     return _with_place(leaders, "production_boe", "operator_id")
 
 
+def _with_total_row(profile: DataFrame, group: str, count: str) -> DataFrame:
+    """Make sure that the total is listed, with a count of 0, even if there was nothing to profile."""
+    nothing = profile.sparkSession.sql(f"SELECT '{TOTAL_LABEL}' AS {group}, 0L AS {count}")
+    return side_by_side([profile, nothing], [group])
+
+
 def wells_profile(register: DataFrame) -> DataFrame:
     """Per region and for 'ALL': wells, fill rates, and the ranges of dates and coordinates."""
     filled = {
@@ -101,7 +107,7 @@ def wells_profile(register: DataFrame) -> DataFrame:
             max_longitude="max(longitude)",
         )
     )
-    return profile.fillna(TOTAL_LABEL, "region")
+    return _with_total_row(profile.fillna(TOTAL_LABEL, "region"), "region", "wells")
 
 
 def prices_profile(prices: DataFrame) -> DataFrame:
@@ -126,7 +132,7 @@ def unit_cost_distribution(costed_volumes: DataFrame) -> DataFrame:
     )
     groups = histogram.withColumns(exprs(product_type=f"explode(array(product_type, '{TOTAL_LABEL}'))"))
     spread = exact_percentiles(groups, "product_type", "unit_cost", "row_count", UNIT_COST_PERCENTILES)
-    return spread.selectExpr(
+    return _with_total_row(spread, "product_type", "row_count").selectExpr(
         "product_type",
         "row_count",
         *UNIT_COST_PERCENTILES,
