@@ -10,7 +10,7 @@ import pyarrow as pa
 BLOCK_EDGES = 1_000_000
 
 
-def _least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least node that each one is connected to."""
     root = np.arange(node_count)
     while (apart := root[left] != root[right]).any():
@@ -30,7 +30,7 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
 
     order = np.argsort(priority, kind="stable")
     left, right = np.split(np.argsort(order)[codes], 2)
-    root = order[_least_connected(len(order), left, right)]
+    root = order[least_connected(len(order), left, right)]
     nodes = encoded.dictionary
     return pa.RecordBatch.from_pydict(
         {"node": nodes.take(order), "root": nodes.take(root), "priority": priority[root]}

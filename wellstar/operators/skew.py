@@ -22,8 +22,8 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return lookup.selectExpr(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per key onto rows whose keys may be hot.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table with one or a few rows per key onto rows whose keys may be hot.
 
     Spark broadcasts the lookup if it measures below the broadcast threshold. Above it, adaptive
     execution splits a hot key over many tasks, but only if both sides come straight out of the
@@ -32,7 +32,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     """
     # Round-robin would do too, but could place recomputed sums elsewhere after an executor is lost.
     reshuffled = lookup.repartition(F.expr(f"xxhash64({', '.join(keys)})"))
-    return rows.join(reshuffled, list(keys), "left")
+    return rows.join(reshuffled, list(keys), how)
 
 
 def unmatched(totals: DataFrame, other: DataFrame, key: str) -> DataFrame:
