@@ -1,6 +1,7 @@
 """Reading inputs as downloaded, and storing tables."""
 
 import csv
+import json
 import io
 from pathlib import Path
 from types import SimpleNamespace
@@ -60,11 +61,21 @@ def test_a_downloaded_archive_takes_its_month_from_its_path(spark, downloads):
 def test_malformed_price_responses_give_no_rows(spark, land):
     good = oil_body(("2025-01", " wcs\xa0", "61.5"))
     malformed = [f"{good} and more", good[:-1], good[1:-1], good.replace('"', "'"), "", "null"]
+    malformed += [f"{good},{good}", f"{good}] <html>502", json.dumps([good[1:-1]]), json.dumps(good)]
     responses = [(number, "oil", body) for number, body in enumerate([good, *malformed])]
+    rates = basins.fx_body(("2025-01-02", "1.4"))
+    responses += [(50, "fx", f"{rates},{rates}"), (51, "fx", f"[{rates}]")]
     observations = read_price_feeds(spark, land(price_feeds=responses))
     assert rows_of(observations, "response_no", "series", "obs_value") == [(0, "WCS", 61.5)]
 
 
+def test_an_entry_that_is_no_object_is_skipped_but_counted(spark, land):
+    entry = {"Date": "2025-01-01", "Type": 'heavy "sour"', "Value": 50}
+    body = json.dumps([json.dumps(entry), [entry], None, 7, entry])
+    observations = read_price_feeds(spark, land(price_feeds=[(1, "oil", f" {body}\n")]))
+    assert rows_of(observations, "entry_no", "series") == [(4, 'HEAVY "SOUR"')]
+
+
 @pytest.mark.parametrize("job", ["read_price_feeds", "ingest_prices", "profile_prices"])
 def test_gas_priced_in_another_unit_stops_the_job(spark, land, job):
     responses = basins.worked_example()["price_feeds"]

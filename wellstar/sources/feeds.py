@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstar.functions.sql import exprs, named
+from wellstar.functions.sql import exprs, literal, named
 from wellstar.functions.text import parse_decimal, parse_iso_day, strip
 from wellstar.operators.rows import evaluate_once
 
@@ -23,10 +23,22 @@ def scan_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _document(schema: str) -> str:
-    """The body as one JSON value. The brackets make text after that value a parse error."""
+def _document(body: str, schema: str) -> str:
+    """The body, if all of it is one JSON value.
+
+    Spark ignores what follows the first value. So the body is first parsed inside an array with its
+    own hash behind it, which it cannot hold itself, and that hash must come out as the second element.
+    """
     options = "map('allowSingleQuotes', 'false')"
-    return f"get(from_json(concat('[', body, ']'), 'array<{schema}>', {options}), 0)"
+    sealed = f"""from_json(concat('[', {body}, ',"', md5({body}), '"]'), 'array<string>', {options})"""
+    value = f"get(from_json(concat('[', {body}, ']'), 'array<{schema}>', {options}), 0)"
+    return f"IF(get({sealed}, 1) = md5({body}), {value}, NULL)"
+
+
+def _elements(body: str) -> str:
+    return f"""CASE
+        WHEN feed IN ('oil', 'gas') THEN {_document(body, "array<string>")}
+        WHEN feed = 'fx' THEN {_document(body, "struct<observations: array<string>>")}.observations END"""
 
 
 def _member(name: str) -> str:
@@ -35,13 +47,15 @@ def _member(name: str) -> str:
 
 
 def _entries(responses: DataFrame) -> DataFrame:
-    """One row per array element. Each is parsed alone, so an odd one doesn't lose the rest."""
-    elements = f"""CASE
-        WHEN feed IN ('oil', 'gas') THEN {_document("array<string>")}
-        WHEN feed = 'fx' THEN {_document("struct<observations: array<string>>")}.observations END"""
-    entries = responses.selectExpr(
-        "response_no", "feed", f"posexplode_outer({elements}) AS (entry_no, entry)"
-    )
+    """One row per array element that is an object. Each is parsed alone, so an odd one loses no other.
+
+    Elements come out unquoted, so a string that holds an object looks like one. It takes escapes to
+    quote that object's keys, though, so it no longer does in a copy of the body without them.
+    """
+    unescaped = _elements(f"regexp_replace(body, {literal(r'\\.')}, '_')")
+    objects = f"""zip_with({_elements("body")}, {unescaped},
+        (entry, bare) -> IF(contains(bare, '"'), entry, NULL))"""
+    entries = responses.selectExpr("response_no", "feed", f"posexplode_outer({objects}) AS (entry_no, entry)")
     return entries.withColumns(exprs(members="map_entries(from_json(entry, 'map<string,string>'))"))
 
 
