@@ -76,15 +76,20 @@ def test_manifest_lists_every_archive_and_every_absent_month(spark, land):
 
 def test_nothing_is_written_if_no_archive_loads(spark, land, output_dir, caplog):
     only_broken = land(filing_archives=[archive for archive in ARCHIVES if archive[0] in BROKEN])
-    with caplog.at_level(logging.ERROR):
+    with caplog.at_level(logging.WARNING):
         assert ingest_filing_archives(spark, only_broken, output_dir).isEmpty()
     assert not Path(output_dir).exists()
     assert "No archive" in caplog.text
+    assert all(f"Skipped archive {number} of 2025-01" in caplog.text for number in BROKEN)
 
 
-@pytest.mark.parametrize("held_lines", [unzip.MAX_HELD_LINES, unzip.CHUNK_LINES])
-def test_an_archive_of_many_chunks_loads_whole_or_not_at_all(spark, land, monkeypatch, held_lines):
-    monkeypatch.setattr(unzip, "MAX_HELD_LINES", held_lines)
+def test_text_after_a_closing_quote_joins_its_cell(spark, land):
+    padded = archive_of(f'{HEADER}2025-01,"0012" ,PROD,OIL,{SOUTH_WELL},10,"a remark" ')
+    lines = ingest_filing_archives(spark, land(filing_archives=[(1, "2025-01", "padded.zip", padded)]))
+    assert rows_of(lines, "operator_id", "volume_brut") == [("0012 ", 10)]
+
+
+def test_an_archive_of_many_chunks_loads_whole_or_not_at_all(spark, land):
     count = 10 * unzip.CHUNK_LINES + 7
     text = HEADER + f"{LINE}\n" * count
     archives = [

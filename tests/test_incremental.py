@@ -1,39 +1,66 @@
 """Incremental loads equal a rebuild, touch only what they must, and can be repeated."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from tests import basins
-from tests.basins import NORTH_WELL, SOUTH_WELL, filing
-from tests.comparison import assert_same_rows, defined_result, rows_of
-from wellstar.etl.incremental import MERGED_FACT, WINDOW_FILINGS, FileLog, merge_files, window_table_name
-from wellstar.plans.publish import refresh_rolling_window
+from tests.basins import NORTH_WELL, SOUTH_WELL, UNREGISTERED_WELL, filing
+from tests.comparison import approx_rows, assert_same_rows, defined_result, rows_of
+from wellstar.etl.incremental import MERGED_FACT, merge_files
+from wellstar.etl.whole_files import AMENDED_FILINGS, FILING_CHANGES, WINDOW_FILINGS, amend_files
+from wellstar.plans.publish import apply_amended_files, merge_late_filings, refresh_rolling_window
 from wellstar.sources.landing import Landing
+from wellstar.storage.revisions import Revision
 from wellstar.storage.warehouse import Warehouse
-from wellstar.tables import RAW_FILINGS
+from wellstar.tables import CLEAN_FILINGS, RAW_FILINGS
 
 
-def files_of(warehouse, table, partition):
-    files = set(Path(warehouse.path(table), f"{table.partition_by}={partition}").iterdir())
+@pytest.fixture
+def warehouse(spark, output_dir):
+    return Warehouse(spark, output_dir)
+
+
+@pytest.fixture
+def deliver(tmp_path):
+    """Land the given files of filing lines, and no others, in a new folder."""
+    numbers = count()
+
+    def land(*files):
+        folder = basins.write(
+            tmp_path / f"delivery-{next(numbers)}", basins.worked_example() | {"filings": []}
+        )
+        for lines in files:
+            basins.write(folder, {"filings": lines})
+        return folder
+
+    return land
+
+
+def oil(month, *volumes):
+    return [filing(SOUTH_WELL, month, "OIL", volume) for volume in volumes]
+
+
+def files_of(warehouse, table, part):
+    files = set(Path(warehouse.path(table)).glob(f"part={part}@*/*"))
     assert files
     return files
 
 
 def stop_before_the_log_is_written(monkeypatch, action):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(FileLog, "commit", lambda *_: 1 / 0)
+        patch.setattr(Revision, "commit", lambda *_: 1 / 0)
         action()
 
 
-def test_the_window_takes_in_new_files_and_drops_expired_ones(spark, land, output_dir, monkeypatch):
+def test_the_window_takes_in_new_files_and_drops_expired_ones(spark, land, warehouse, monkeypatch):
     months = ["2023-01", "2023-02", "2024-12", "2025-01", "2025-02"]
     landing = land(filings=[filing(SOUTH_WELL, "2022-06", "OIL", 1, filed=month) for month in months])
-    warehouse = Warehouse(spark, output_dir)
 
     def run(run_date):
-        summary = refresh_rolling_window(spark, landing, output_dir, [run_date])
+        summary = refresh_rolling_window(spark, landing, warehouse.root, [run_date])
         return dict(rows_of(summary.groupBy("file_month").sum("line_count")))
 
     assert run(date(2025, 2, 1)) == {"2023-01": 1, "2023-02": 1, "2024-12": 1}
@@ -44,34 +71,92 @@ def test_the_window_takes_in_new_files_and_drops_expired_ones(spark, land, outpu
     moved = {"2023-02": 1, "2024-12": 2, "2025-01": 1}
     assert run(date(2025, 3, 1)) == moved
 
-    spark.sql(f"DROP TABLE {window_table_name(warehouse)}")
+    later_reader = Warehouse(spark.newSession(), warehouse.root).read_partitions(WINDOW_FILINGS)
+    assert dict(rows_of(later_reader.groupBy("file_month").count())) == moved
     assert run(date(2025, 3, 1)) == moved
     assert files_of(warehouse, WINDOW_FILINGS, "2023-02") == untouched
     assert run(date(2040, 1, 1)) == {}
 
 
-def test_merges_restate_from_the_first_month_affected(spark, land, output_dir, monkeypatch):
+def test_an_amended_file_of_the_same_size_reaches_the_window(spark, deliver, warehouse):
+    for volumes, stored in [((10, 20), [10, 20]), ((10, 99), [10, 99]), ((-1, -2), [])]:
+        refresh_rolling_window(spark, deliver(oil("2026-04", *volumes)), warehouse.root, [date(2026, 8, 1)])
+        assert rows_of(warehouse.read_partitions(WINDOW_FILINGS), "volume_brut") == [(v,) for v in stored]
+
+
+def test_merges_restate_only_the_rows_affected(spark, land, warehouse, monkeypatch):
     feeds = basins.worked_example()["price_feeds"]
     feeds.append((4, "oil", basins.oil_body(("2025-07", "WCS", 90))))
-    landing, warehouse = Landing(spark, land(price_feeds=feeds)), Warehouse(spark, output_dir)
+    landing = Landing(spark, land(price_feeds=feeds))
 
     def merge(*arriving):
         basins.write(landing.root, {"filings": list(arriving)})
-        start = merge_files(landing, warehouse, landing.read(RAW_FILINGS))
+        restatement = merge_files(landing, warehouse, landing.filings_by_file())
         rebuilt = defined_result(landing.root, "build_production_fact")
         assert_same_rows(warehouse.read_partitions(MERGED_FACT), rebuilt)
-        return start
+        return restatement
 
-    assert merge(filing(SOUTH_WELL, "2025-05", "OIL", 7)) == 202501
+    assert merge(filing(SOUTH_WELL, "2025-05", "OIL", 7)).months == [202501, 202504, 202505]
     untouched = files_of(warehouse, MERGED_FACT, 202504)
 
     # July's quote enters the period, so May's price is now interpolated instead of held.
-    assert merge(filing(NORTH_WELL, "2025-07", "OIL", 5)) == 202505
-    assert files_of(warehouse, MERGED_FACT, 202504) == untouched
+    assert merge(filing(NORTH_WELL, "2025-07", "OIL", 5)) == ([202505, 202507], 2, 0)
 
-    repeated_late_line = filing(NORTH_WELL, "2025-01", "OIL", 100, filed="2025-08")
+    # January's shares change for the operator's two wells, and July's cumulative volume for one.
+    repeated_late_line = filing(NORTH_WELL, "2025-01", "OIL", 100, filed="2025-07")
     stop_before_the_log_is_written(monkeypatch, lambda: merge(repeated_late_line))
-    assert merge() == 202501
-    assert merge() is None
-    assert merge(filing(None, "2025-09", "OIL", 1)) is None
-    assert merge(filing(SOUTH_WELL, "2025-01", "WATER", 1, filed="2025-10")) is None
+    assert merge() == ([202501, 202507], 2, 1)
+    assert merge(filing("0000009", "2025-01", "GAS", 4, "FUEL", "B002", filed="2025-08")) == ([202501], 2, 0)
+    assert files_of(warehouse, MERGED_FACT, 202504) == untouched
+
+    assert merge().months == []
+    assert merge(filing(None, "2025-09", "OIL", 1)).months == []
+    assert merge(filing(SOUTH_WELL, "2025-01", "WATER", 1, filed="2025-10")).months == []
+
+
+def test_deliveries_add_up_unless_they_are_known_or_replace(spark, deliver, warehouse):
+    def merged(*files, **options):
+        fact = merge_late_filings(spark, deliver(*files), warehouse.root, **options)
+        return rows_of(fact, "volume_brut", "round(production_cumulative_boe / 6.29)")
+
+    may = oil("2026-05", 1)
+    assert merged(oil("2026-04", 10, 20), may) == [(1, 31), (10, 30), (20, 30)]
+    with_second_part = [(1, 36), (5, 35), (10, 35), (20, 35)]
+    assert merged(oil("2026-04", 5)) == with_second_part
+    assert merged(oil("2026-04", 5), may) == with_second_part
+    assert merged(oil("2026-04", 20), oil("2026-04", 10)) == with_second_part
+    assert merged(oil("2026-04", 5, 20, 10), replace=True) == with_second_part
+
+    assert merged(oil("2026-04", 5, 10, 99), replace=True) == [(1, 115), (5, 114), (10, 114), (99, 114)]
+    assert merged(oil("2026-04", "***"), replace=True) == [(1, 1)]
+
+
+def test_amended_files_replace_their_stored_versions_and_are_logged(spark, deliver, warehouse, monkeypatch):
+    def amend(*files):
+        return amend_files(warehouse, Landing(spark, deliver(*files)).read(RAW_FILINGS))
+
+    assert amend(
+        oil("2025-01", 10, 10, 20), oil("2025-02", 1, "***"), oil("2025-03", 3), oil("2025-04", 4)
+    )[0] == 1
+    second = [oil("2025-01", 10, 99, 99), oil("2025-02", "1.0"), oil("2025-03", -3), oil("2025-05", 5)]
+    stop_before_the_log_is_written(monkeypatch, lambda: amend(*second))
+    statuses = {"2025-01": "amended", "2025-02": "unchanged", "2025-03": "amended", "2025-05": "new"}
+    assert amend(*second) == (2, statuses)
+    assert amend(sum(second, [])[::-1]) == (3, dict.fromkeys(statuses, "unchanged"))
+
+    assert rows_of(
+        warehouse.read_partitions(AMENDED_FILINGS), "volume_brut"
+    ) == [(1,), (4,), (5,), (10,), (99,), (99,)]
+    changes = warehouse.read_partitions(FILING_CHANGES).where("delivery > 1")
+    assert rows_of(changes, "volume_brut", "change") == [(3, -1), (5, 1), (10, -1), (20, -1), (99, 2)]
+
+
+def test_the_amendment_summary_counts_repeats_and_treats_null_as_an_operator(spark, deliver, warehouse):
+    anonymous = filing(UNREGISTERED_WELL, "2025-01", "OIL", 0.1, operator=None)
+    apply_amended_files(spark, deliver(oil("2025-01", 10, 10, 10, 20)), warehouse.root)
+    landing = deliver([*oil("2025-01", 10, 30), anonymous])
+    assert rows_of(apply_amended_files(spark, landing, warehouse.root)) == approx_rows(
+        [("2025-01", None, 0, 1, 0, 0, 0.629), ("2025-01", "A001", 1, 1, 3, 314.5, 251.6)]
+    )
+    stored = CLEAN_FILINGS.project(warehouse.read_partitions(AMENDED_FILINGS))
+    assert_same_rows(stored, defined_result(landing, "ingest_filings"))

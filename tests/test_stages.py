@@ -5,6 +5,8 @@ import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import basins
@@ -128,6 +130,25 @@ def test_a_refresh_continues_after_stops_and_crashes(spark, land, output_dir, mo
     assert_same_rows(totals, defined_result(landing.root, "full_refresh"))
 
 
+def test_a_refresh_starts_over_for_a_change_of_equal_size_or_another_run_date(spark, land, output_dir):
+    landing, warehouse = Landing(spark, land(filings=[])), Warehouse(spark, output_dir)
+    (file,) = Path(landing.path(tables.RAW_FILINGS)).iterdir()
+
+    def land_volume(volume):
+        line = dict(zip(tables.RAW_FILINGS.columns, filing(SOUTH_WELL, "2025-01", "OIL", volume)))
+        pq.write_table(pa.Table.from_pylist([line]), file, compression="none")
+        return file.stat().st_size
+
+    def first_stage(**options):
+        return refresh(landing, warehouse, stop_after="ingest_filings", **options)
+
+    size = land_volume(10)
+    assert first_stage() and not first_stage()
+    assert land_volume(99) == size and first_stage()
+    assert rows_of(warehouse.read(tables.CLEAN_FILINGS), "volume_brut") == [(99,)]
+    assert first_stage(run_date=date(2030, 1, 1))
+
+
 def test_publishing_again_doubles_nothing_and_reaches_other_sessions(
     spark, example_dir, example_warehouse, output_dir
 ):

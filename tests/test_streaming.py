@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import basins
-from tests.basins import NORTH_WELL, SOUTH_WELL, filing
+from tests.basins import NORTH_WELL, SOUTH_WELL, filing, register_line
 from tests.comparison import approx_rows, assert_same_rows, defined_result, rows_of
 from wellstar.jobs import JOBS
+from wellstar.storage.revisions import Revision
 from wellstar.storage.warehouse import Warehouse
 from wellstar.streaming.jobs import stream_emission_allocation, stream_filing_quality
-from wellstar.streaming.sinks import Upsert
-from wellstar.streaming.tables import QUARANTINE
+from wellstar.streaming.tables import QUARANTINE, VOLUMES, WELL_EMISSIONS
 
 STREAMED_INPUTS = {
     "stream_monthly_volumes": "filings",
@@ -23,16 +23,17 @@ STREAMED_INPUTS = {
 }
 
 
-def crash_after_writing(monkeypatch, run):
+def crash_after_writing(monkeypatch, run, committed=True):
     """Let a batch write everything, but stop the stream before it records the batch as done."""
-    apply = Upsert.apply
+    commit = Revision.commit
 
-    def apply_and_crash(*arguments):
-        apply(*arguments)
+    def crash(revision):
+        if committed:
+            commit(revision)
         raise ConnectionError("the machine went away")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
-        patch.setattr(Upsert, "apply", apply_and_crash)
+        patch.setattr(Revision, "commit", crash)
         run()
 
 
@@ -48,10 +49,49 @@ def test_shuffled_batches_with_a_crash(spark, tmp_path, output_dir, monkeypatch,
     run()
     for delivery in (rows[1::3], [], rows[2::3]):
         basins.write(landing, {streamed: delivery})
+    crash_after_writing(monkeypatch, run, committed=False)
     crash_after_writing(monkeypatch, run)
     assert_same_rows(run(), defined_result(landing, job))
 
 
+@pytest.mark.parametrize(
+    "job", ["stream_monthly_volumes", "stream_emission_allocation", "stream_well_register"]
+)
+def test_the_stored_rows_read_by_a_batch_do_not_grow_with_earlier_batches(spark, land, monkeypatch, job):
+    landing = land()
+    for batch in range(1, 20):
+        lines = [filing(f"{n:016}", "2025-01", "OIL", batch) for n in range(30)]
+        wells = [(100 * batch + n, register_line(f"00/01-{n + 1:02}-010-01W4/0")) for n in range(30)]
+        basins.write(landing, {"filings": lines, "well_register": wells})
+
+    rows_read, read = [0] * 20, Revision.read
+
+    def counted_read(revision, table, keys):
+        if revision.number <= len(rows_read):
+            rows_read[revision.number - 1] += sum(map(revision.sizes(table).get, keys))
+        return read(revision, table, keys)
+
+    monkeypatch.setattr(Revision, "read", counted_read)
+    assert_same_rows(JOBS[job](spark, landing, files_per_batch=1), defined_result(landing, job))
+    assert 0 < max(rows_read[5:]) <= max(rows_read[:5])
+
+
+@pytest.mark.parametrize(
+    ("job", "upserted"), [("stream_monthly_volumes", VOLUMES), ("stream_emission_allocation", WELL_EMISSIONS)]
+)
+def test_a_late_line_writes_its_own_rows_and_not_its_month(spark, land, output_dir, job, upserted):
+    landing = land(filings=[filing(f"{n:016}", "2025-01", "OIL", n, operator=f"{n:04}") for n in range(50)])
+    basins.write(landing, {"filings": [filing("0000001", "2025-01", "GAS", 1, "FUEL", operator="0000")]})
+    JOBS[job](spark, landing, output_dir)
+    basins.write(
+        landing, {"filings": [filing(f"{0:016}", "2025-01", "OIL", 5, operator="0000", filed="2026-01")]}
+    )
+
+    assert_same_rows(JOBS[job](spark, landing, output_dir), defined_result(landing, job))
+    snapshot, changes = Warehouse(spark, output_dir).revise(upserted.table).sizes(upserted.table).values()
+    assert snapshot >= 50 and changes <= 2
+
+
 def test_a_single_file_can_be_streamed(spark, sample_dir):
     job = "stream_monthly_volumes"
     assert_same_rows(JOBS[job](spark, sample_dir), defined_result(sample_dir, job))

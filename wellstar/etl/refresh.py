@@ -63,7 +63,7 @@ def refresh(
 
     Stages hand over through written tables only. One counts as finished if the progress file lists
     it, which happens after its last write, and its tables are whole. Once a stage has run, so do all
-    later ones. A changed delivery starts from the beginning.
+    later ones. If any input file or the run date has changed, the run starts from the beginning.
     """
     spark, stages = warehouse.spark, _stages(landing, warehouse, run_date)
     names = [stage.name for stage in stages]
@@ -71,7 +71,7 @@ def refresh(
         raise ValueError(f"Unknown stage {stop_after!r}; choose from {names}.")
 
     progress_file = f"{warehouse.root}/_refresh.json"
-    delivery = {path: files.fingerprint(spark, path) for path in map(landing.path, RAW_INPUTS)}
+    delivery = {"files": landing.fingerprint(*RAW_INPUTS), "run_date": run_date.isoformat()}
     progress = files.read_json(spark, progress_file)
     finished = progress["finished"] if progress.get("delivery") == delivery else []
 

@@ -18,7 +18,6 @@ from wellstar.model.emissions import emission_ledger, well_emissions
 from wellstar.model.filings import (
     CELL,
     CLEANING_RULES,
-    clean_filings,
     convert_to_boe,
     filter_filings,
     marketed_lines,
@@ -28,7 +27,7 @@ from wellstar.model.filings import (
 from wellstar.model.prices import monthly_prices
 from wellstar.model.well_months import to_well_months
 from wellstar.model.wells import describe_wells, filter_valid_wells, locate_lines
-from wellstar.operators.rows import persisted, preview
+from wellstar.operators.rows import preview
 from wellstar.operators.tally import Tally
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.quality.plausibility import IMPLAUSIBLE_UNIT_COST, price_band_breaches, required_prices
@@ -38,6 +37,7 @@ from wellstar.sources.feeds import price_observations
 from wellstar.sources.landing import Landing
 from wellstar.sources.register import parse_register
 from wellstar.star import SourcedStar
+from wellstar.storage.scratch import short_lived
 from wellstar.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,16 +67,15 @@ class SourceStages:
     def save_archived_filings(self) -> DataFrame:
         landed = self.landing.read(tables.FILING_ARCHIVES)
         wanted = archives.select_month_window(landed, MonthSpan.window(self.run_date))
-        with persisted(archives.unpack_archives(wanted)) as unpacked:
-            outcomes = ["count_if(status = 'ok')", "count_if(status = 'failed')", "min(reason)"]
-            loaded, failed, a_reason = archives.receipts(unpacked).selectExpr(*outcomes).first()
-            if failed:
-                log.warning("Skipped %d archives, for reasons such as %s", failed, a_reason)
-            if not loaded:
+        with short_lived():
+            lines, receipts = archives.load_archives(wanted)
+            rejected = tables.REJECTED_ARCHIVES.project(archives.rejected_archives(receipts))
+            for archive in rejected.toLocalIterator():
+                log.warning("Skipped archive %s of %s. %s", *archive)
+            if receipts.where("status = 'ok'").isEmpty():
                 log.error("No archive could be loaded, so nothing was written.")
-                return self.warehouse.empty(tables.ARCHIVED_FILINGS)
-            self.warehouse.write(tables.REJECTED_ARCHIVES, archives.rejected_archives(unpacked))
-            lines = clean_filings(archives.archive_lines(unpacked))
+                return tables.ARCHIVED_FILINGS.empty(self.warehouse.spark)
+            self.warehouse.write(tables.REJECTED_ARCHIVES, rejected)
             return self._save(tables.ARCHIVED_FILINGS, lines)
 
     def save_wells(self) -> DataFrame:

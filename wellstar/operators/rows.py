@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -57,10 +56,10 @@ def preview(rows: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     return rows.orderBy(*order_by).limit(n)
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions inside the block. Lost blocks are recomputed from their lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def content_digest(columns: Iterable[str]) -> str:
+    """An aggregate that changes with any cell or any repeat of a row, but not with their order.
+
+    It is a sum of positive row hashes, so the digests of parts add up to that of the whole.
+    """
+    cells = ", ".join(f"{column} IS NULL, {column}" for column in columns)
+    return f"sum(CAST(xxhash64({cells}) AS DECIMAL(27, 0)) + {2**64})"

@@ -8,10 +8,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wellstar.functions.sql import literals, named, one_of
+from wellstar.functions.sql import exprs, literals, named, one_of
+from wellstar.model.filings import convert_to_boe, normalize_filings, with_failed_rule
 from wellstar.periods import MonthSpan
 from wellstar.sources import unzip
-from wellstar.tables import WELL_REGISTER
+from wellstar.storage.scratch import materialize
+from wellstar.tables import ARCHIVED_FILINGS, WELL_REGISTER
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(unzip)
@@ -65,15 +67,28 @@ def receipts(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def rejected_archives(unpacked: DataFrame) -> DataFrame:
+def rejected_archives(outcomes: DataFrame) -> DataFrame:
     """The failed receipts, gathered so that they are not written as one file per task."""
-    return receipts(unpacked).where("status = 'failed'").hint("rebalance")
+    return outcomes.where("status = 'failed'").hint("rebalance")
+
+
+def _empty_as_null(unpacked: DataFrame) -> DataFrame:
+    return unpacked.withColumns(exprs(**{name: f"nullif({name}, '')" for name in unzip.CSV_COLUMNS.values()}))
 
 
 def archive_lines(unpacked: DataFrame) -> DataFrame:
     """The records of the archives that loaded, as raw filing lines. Empty cells are null."""
-    cells = {column: f"nullif({column}, '')" for column in unzip.CSV_COLUMNS.values()}
-    return unpacked.where("status IS NULL").select("archive_id", "file_month", *named(**cells))
+    return _empty_as_null(unpacked).where("status IS NULL").drop("status", "line_count", "reason")
+
+
+def load_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Unpack archives once, into the shared checkpoint folder, and return their clean lines and receipts."""
+    judged = with_failed_rule(normalize_filings(_empty_as_null(unpack_archives(archives))))
+    kept = convert_to_boe(judged.where("failed_rule IS NULL OR status IS NOT NULL"))
+    loaded = materialize(
+        kept.select(*ARCHIVED_FILINGS.columns, "file_month", "status", "line_count", "reason"), "archives"
+    )
+    return ARCHIVED_FILINGS.project(loaded.where("status IS NULL")), receipts(loaded)
 
 
 def manifest(archives: DataFrame, window: MonthSpan) -> DataFrame:

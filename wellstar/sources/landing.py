@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
 from wellstar.errors import MissingInputError
+from wellstar.operators.rows import content_digest
 from wellstar.sources import archives, feeds, register
 from wellstar.storage import files
 from wellstar.tables import Table
@@ -22,15 +23,20 @@ from wellstar.tables import Table
 # A stream works through a backlog in steps of this size, so that a stop loses no more than one.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": 2**40}
 
+SOURCE_FILE = "source_file"
+
 
 class Download(NamedTuple):
     file_name: str
     scan: Callable[[SparkSession, str], DataFrame]
 
 
+def _downloaded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.archive_lines(archives.unpack_archives(archives.scan_archive_files(spark, folder)))
+
+
 def _scan_filing_files(spark: SparkSession, folder: str) -> DataFrame:
-    unpacked = archives.unpack_archives(archives.scan_archive_files(spark, folder))
-    return tables.RAW_FILINGS.project(archives.archive_lines(unpacked))
+    return tables.RAW_FILINGS.project(_downloaded_lines(spark, folder))
 
 
 DOWNLOADS = {
@@ -68,6 +74,27 @@ class Landing:
             return self.spark.read.schema(table.ddl).parquet(path)
         return DOWNLOADS[table].scan(self.spark, path).toDF(*table.columns)
 
+    def read_if_landed(self, table: Table) -> DataFrame:
+        """Like `read`, but an input that has not landed is empty."""
+        try:
+            return self.read(table)
+        except MissingInputError:
+            return table.empty(self.spark)
+
+    def filings_by_file(self) -> DataFrame:
+        """The raw filings, with a `SOURCE_FILE` column that tells the landed files apart."""
+        path = self.path(tables.RAW_FILINGS)
+        if path.endswith(".parquet"):
+            lines, source = self.read(tables.RAW_FILINGS), "_metadata.file_path"
+        else:
+            lines, source = _downloaded_lines(self.spark, path), "string(archive_id)"
+        return lines.selectExpr(*tables.RAW_FILINGS.columns, f"{source} AS {SOURCE_FILE}")
+
+    def fingerprint(self, *inputs: Table) -> str:
+        """A digest of the path, length and modification time of every file of these inputs."""
+        listing = self.spark.read.load(list(map(self.path, inputs)), "binaryFile", recursiveFileLookup=True)
+        return str(listing.selectExpr(content_digest(["path", "length", "modificationTime"])).first()[0])
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Follow the Parquet files of an input as they land."""
         if not self.path(table).endswith(".parquet"):

@@ -20,9 +20,6 @@ import pyarrow as pa
 CHUNK_LINES = 10_000
 MAX_CELL_CHARACTERS = 2**31 - 1
 
-# An archive with more lines is read twice, to check it and to release it, instead of being held.
-MAX_HELD_LINES = 1_000_000
-
 # Header names in a monthly volume file, and the raw filing columns they stand for.
 CSV_COLUMNS = {
     "OperatorBAID": "operator_baid",
@@ -74,39 +71,54 @@ def _batch(size: int, cells: dict[str, Sequence], **constants: object) -> pa.Rec
     return pa.RecordBatch.from_arrays(columns, schema=UNPACKED)
 
 
-def _read_lines(content: bytes | None, **source: object) -> Iterator[pa.RecordBatch]:
-    """The records of the CSV inside a nested zip, a chunk at a time."""
+def _records(content: bytes | None) -> Iterator[list[str]]:
+    """The records of the CSV inside a nested zip, and then an empty one unless a quote is left open.
+
+    Text after a closing quote joins its cell, as in most CSV readers.
+    """
     if content is None:
         raise ValueError("the download is empty")
     member = _first_member(_first_member(content).read())
-    text = io.TextIOWrapper(member, encoding="iso-8859-1", newline="")
-    records = filter(None, csv.reader(text, strict=True))
-    header = next(records, [])
+    return csv.reader(chain(io.TextIOWrapper(member, encoding="iso-8859-1", newline=""), ["\n"]))
+
+
+def _validate(content: bytes | None) -> int:
+    """Read an archive to its end and count its lines. Raises one of `UNREADABLE` if it is bad."""
+    records = _records(content)
+    header = record = next(filter(None, records), [])
     if missing := [name for name in REQUIRED_CSV_COLUMNS if name not in header]:
         raise ValueError(f"the header lacks {' and '.join(missing)}")
+    line_count = 0
+    for record in records:
+        if len(record) > len(header):
+            raise ValueError("a record has more cells than the header")
+        line_count += bool(record)
+    if record:
+        raise ValueError("a quote is never closed")
+    return line_count
+
 
+def _lines(content: bytes, **source: object) -> Iterator[pa.RecordBatch]:
+    """The lines of a valid archive, a chunk at a time."""
+    records = filter(None, _records(content))
+    header = next(records)
     positions = {column: header.index(name) for name, column in CSV_COLUMNS.items() if name in header}
     while chunk := list(islice(records, CHUNK_LINES)):
         by_position = list(zip_longest(header, *chunk))
-        if len(by_position) > len(header):
-            raise ValueError("a record has more cells than the header")
         cells = {column: by_position[position][1:] for column, position in positions.items()}
         yield _batch(len(chunk), cells, **source)
 
 
 def _unpack(content: bytes | None, with_lines: bool, **source: object) -> Iterator[pa.RecordBatch]:
-    """An archive's receipt and its lines. No line is released before the last has been checked."""
-    line_count, held = 0, []
+    """An archive's receipt and its lines. It is read twice, so that no line is held while it is checked."""
     try:
-        for lines in _read_lines(content, **source):
-            line_count += lines.num_rows
-            held = [*held, lines] if line_count <= MAX_HELD_LINES else []
+        line_count = _validate(content)
     except UNREADABLE as error:
         yield _batch(1, {}, status="failed", reason=f"{type(error).__name__}: {error}", **source)
         return
     yield _batch(1, {}, status="ok", line_count=line_count, **source)
     if with_lines:
-        yield from held if line_count <= MAX_HELD_LINES else _read_lines(content, **source)
+        yield from _lines(content, **source)
 
 
 def unpack_filings(batches: Iterable[pa.RecordBatch], with_lines: bool) -> Iterator[pa.RecordBatch]:

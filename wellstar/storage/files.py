@@ -26,13 +26,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """Figures of a file or folder that change with a new delivery."""
-    file_system, location = _locate(spark, path)
-    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
-    # Object stores give a folder no stable modification time.
-    modified = status.getModificationTime() if status.isFile() else 0
-    return [content.getFileCount(), content.getLength(), modified]
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application has created."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:

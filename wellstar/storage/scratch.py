@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 They outlive any executor. Results are lazy and may still read them after a job function has
-returned, so they are kept until the application ends.
+returned, so they are kept until the application ends, unless they are made in a `short_lived` block.
 """
 
 from __future__ import annotations
@@ -9,11 +9,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar.storage import files
 
+_open_block: ContextVar[ExitStack | None] = ContextVar("open_block", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -42,4 +47,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     rows.write.mode("errorifexists").parquet(path)
     files.remove_at_exit(spark, path)
+    if block := _open_block.get():
+        block.callback(files.remove, spark, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove, when the block ends, the tables that this thread has materialized inside it."""
+    with ExitStack() as block:
+        block.callback(_open_block.reset, _open_block.set(block))
+        yield
+
+
+def materialize_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what `compute` returns, and remove the tables that it materialized on the way."""
+    outer_block = _open_block.get()
+    with short_lived():
+        rows = compute()
+        _open_block.set(outer_block)
+        return materialize(rows, purpose)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from wellstar.errors import MissingInputError
 from wellstar.functions.sql import literal
 from wellstar.storage import files
+from wellstar.storage.revisions import Revision
 from wellstar.storage.scratch import new_folder
 from wellstar.tables import Table
 
@@ -61,14 +62,16 @@ class Warehouse:
         return self._scan(table)
 
     def read_partitions(self, table: Table) -> DataFrame:
-        """Scan a table that grows partition by partition. It is empty before the first one."""
+        """Scan a table that grows by batches or revisions. It is empty before the first one."""
+        if table.log:
+            return self.revise(table).read(table)
         if files.exists(self.spark, self.path(table)):
             return self._scan(table)
-        return self.empty(table)
+        return table.empty(self.spark)
 
-    def empty(self, table: Table) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items()]
-        return self.spark.range(0).selectExpr(*nulls)
+    def revise(self, table: Table) -> Revision:
+        """Open the table, and those that share its log, as they were last committed."""
+        return Revision(self.spark, self.root, table.log)
 
     def write(self, table: Table, rows: DataFrame, csv_copy: bool = False) -> DataFrame:
         """Replace the table in full and return it as stored."""
@@ -78,16 +81,9 @@ class Warehouse:
             stored.write.mode("overwrite").options(**CSV_DIALECT).csv(self.csv_path(table))
         return stored
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in and leave the others untouched."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
-
-    def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Append a numbered batch and return it as stored. The same number again replaces it."""
-        folder = f"{self.path(table)}/batch_id={batch_id}"
-        self._writer(table, rows).parquet(folder)
-        return self._scan(table, folder)
+    def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Append a numbered batch. The same number again replaces it."""
+        self._writer(table, rows).parquet(f"{self.path(table)}/batch_id={batch_id}")
 
     def declare(self, table: Table, name: str) -> None:
         """Enter the table in the catalog as `name`. It is external: dropping it removes no file."""
@@ -98,8 +94,8 @@ class Warehouse:
             USING parquet {partitioning} LOCATION {location}"""
         )
 
-    def _scan(self, table: Table, folder: str | None = None) -> DataFrame:
-        return table.project(self.spark.read.schema(table.ddl).parquet(folder or self.path(table)))
+    def _scan(self, table: Table) -> DataFrame:
+        return table.project(self.spark.read.schema(table.ddl).parquet(self.path(table)))
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:

@@ -7,17 +7,20 @@ the batch jobs, so neither batching, order nor restarts change the result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar.model.emissions import ACTIVITY_GRAIN, producing_or_emitting
 from wellstar.model.filings import CELL, LINE_VOLUMES, clean_filings, marketed_lines
-from wellstar.operators.rows import persisted
+from wellstar.model.wells import registered_wells
 from wellstar.sources import archives
 from wellstar.sources.landing import Landing
 from wellstar.star import LiveStar
+from wellstar.storage.revisions import Revision
 from wellstar.storage.warehouse import Warehouse
 from wellstar.streaming import tables
-from wellstar.streaming.sinks import drain
+from wellstar.streaming.sinks import Upsert, drain, drain_in_revisions
 from wellstar.tables import FIELD_CODES, FILING_ARCHIVES, OPERATOR_CODES, RAW_FILINGS, WELL_REGISTER
 
 
@@ -26,6 +29,10 @@ def _marketed_stream(landing: Landing, files_per_batch: int | None) -> DataFrame
     return marketed_lines(clean_filings(raw)).selectExpr(*CELL, *LINE_VOLUMES)
 
 
+def _stored(upserted: Upsert, warehouse: Warehouse) -> DataFrame:
+    return upserted.read(warehouse.revise(upserted.table))
+
+
 def stream_ingest_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -33,13 +40,13 @@ def stream_ingest_archives(
     warehouse = Warehouse.at(spark, output_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with persisted(archives.unpack_archives(batch)) as unpacked:
-            lines = clean_filings(archives.archive_lines(unpacked))
-            warehouse.write_batch(tables.ARCHIVE_LINES, lines, batch_id)
-            warehouse.write_batch(tables.BAD_ARCHIVES, archives.rejected_archives(unpacked), batch_id)
+        lines, receipts = archives.load_archives(batch)
+        warehouse.write_batch(tables.ARCHIVE_LINES, lines, batch_id)
+        warehouse.write_batch(tables.BAD_ARCHIVES, archives.rejected_archives(receipts), batch_id)
 
     stream = Landing(spark, data_dir).stream(FILING_ARCHIVES, files_per_batch)
-    return drain(stream, warehouse, tables.ARCHIVE_LINES, load)
+    drain(stream, warehouse, tables.ARCHIVE_LINES, load)
+    return warehouse.read_partitions(tables.ARCHIVE_LINES)
 
 
 def stream_monthly_volumes(
@@ -47,7 +54,9 @@ def stream_monthly_volumes(
 ) -> DataFrame:
     """Keep marketed boe and line counts per well id, month and product up to date."""
     marketed = _marketed_stream(Landing(spark, data_dir), files_per_batch)
-    return tables.volumes().follow(marketed, Warehouse.at(spark, output_dir))
+    warehouse = Warehouse.at(spark, output_dir)
+    drain_in_revisions(marketed, warehouse, tables.VOLUMES.table, tables.VOLUMES.apply)
+    return _stored(tables.VOLUMES, warehouse)
 
 
 def stream_region_revenue(
@@ -57,10 +66,11 @@ def stream_region_revenue(
 
     The register and the prices are read once per run. A line keeps the region it got on arrival.
     """
-    landing = Landing(spark, data_dir)
+    landing, warehouse = Landing(spark, data_dir), Warehouse.at(spark, output_dir)
     static = LiveStar(landing).reuse("register", "prices")
-    revenue = tables.revenue(static.register, static.prices)
-    return revenue.follow(_marketed_stream(landing, files_per_batch), Warehouse.at(spark, output_dir))
+    revise = partial(tables.revise_revenue, register=static.register, prices=static.prices)
+    drain_in_revisions(_marketed_stream(landing, files_per_batch), warehouse, tables.REVENUE, revise)
+    return warehouse.read_partitions(tables.REVENUE)
 
 
 def stream_emission_allocation(
@@ -68,33 +78,40 @@ def stream_emission_allocation(
 ) -> DataFrame:
     """Keep emissions per id and month up to date.
 
-    Every month that a batch touches is allocated anew. So late production changes the shares of its
-    operator's other wells, and a facility's unplaced row goes once there is a well to take it.
+    Every operator's month that a batch touches is allocated anew. So late production changes the shares
+    of the operator's other wells, and a facility's unplaced row goes once there is a well to take it.
     """
     raw = Landing(spark, data_dir).stream(RAW_FILINGS, files_per_batch)
     lines = producing_or_emitting(clean_filings(raw)).selectExpr(*ACTIVITY_GRAIN, *LINE_VOLUMES)
-    return tables.emissions().follow(lines, Warehouse.at(spark, output_dir))
+    warehouse = Warehouse.at(spark, output_dir)
+    drain_in_revisions(lines, warehouse, tables.WELL_EMISSIONS.table, tables.revise_emissions)
+    return _stored(tables.WELL_EMISSIONS, warehouse).drop("revision")
 
 
 def stream_filing_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Quarantine each rejected filing line with its rule, and keep the counts per monthly file."""
-    warehouse, counts = Warehouse.at(spark, output_dir), tables.file_quality()
+    warehouse = Warehouse.at(spark, output_dir)
 
-    def sort_out(lines: DataFrame, batch_id: int) -> None:
-        warehouse.write_batch(tables.QUARANTINE, lines.where("rule IS NOT NULL"), batch_id)
-        counts.apply(warehouse, lines, batch_id)
+    def sort_out(revision: Revision, lines: DataFrame) -> None:
+        warehouse.write_batch(tables.QUARANTINE, lines.where("rule IS NOT NULL"), revision.notes["batch_id"])
+        tables.FILE_QUALITY.apply(revision, tables.count_lines(lines))
 
     raw = Landing(spark, data_dir).stream(RAW_FILINGS, files_per_batch)
-    return drain(tables.judge_lines(raw), warehouse, counts.table, sort_out)
+    drain_in_revisions(tables.judge_lines(raw), warehouse, tables.FILE_QUALITY.table, sort_out)
+    return _stored(tables.FILE_QUALITY, warehouse)
 
 
 def stream_well_register(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep one row per well up to date, from its valid register line with the highest number."""
-    landing = Landing(spark, data_dir)
-    wells = tables.wells(landing.read(OPERATOR_CODES), landing.read(FIELD_CODES))
-    lines = landing.stream(WELL_REGISTER, files_per_batch)
-    return wells.follow(lines, Warehouse.at(spark, output_dir)).drop("bucket")
+    landing, warehouse = Landing(spark, data_dir), Warehouse.at(spark, output_dir)
+    code_lists = landing.read(OPERATOR_CODES), landing.read(FIELD_CODES)
+
+    def revise(revision: Revision, lines: DataFrame) -> None:
+        tables.WELLS.apply(revision, registered_wells(lines, *code_lists))
+
+    drain_in_revisions(landing.stream(WELL_REGISTER, files_per_batch), warehouse, tables.WELLS.table, revise)
+    return _stored(tables.WELLS, warehouse)

@@ -1,67 +1,117 @@
-"""Exactly-once upserts from a stream into plain Parquet tables.
+"""Exactly-once upserts from a stream into Parquet tables.
 
 No line may be dropped for being late, so no watermark could ever expire a key, and a state store
-would grow into a second copy of the table. The state is therefore kept as tables. Each micro-batch
-is reduced to its changes, which are saved under the batch number; the partitions that they touch
-are then rebuilt from their saved changes. Both steps give the same result when a batch is replayed,
-wherever the first attempt stopped.
+would grow into a second copy of the table. The table is therefore its own state. Each of its
+partitions is a snapshot and a few ever smaller layers of changes, which readers combine. A batch
+writes its changes as one layer, into which it folds the layers that are not much larger. So a few late
+lines never rewrite their month, and a row is rewritten about once per doubling of its partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellstar.functions.sql import lookup
+from wellstar.storage.revisions import Revision
+from wellstar.storage.scratch import materialize, short_lived
 from wellstar.storage.warehouse import Warehouse
 from wellstar.tables import Table
 
-Transformation = Callable[[DataFrame], DataFrame]
+# A layer stays only while it has over this many times the rows of all that came after it.
+LAYER_RATIO = 2
 
 
 def drain(
     stream: DataFrame, warehouse: Warehouse, table: Table, handle_batch: Callable[[DataFrame, int], None]
-) -> DataFrame:
-    """Process all input that has landed since the last run, and return `table` as it then stands.
+) -> None:
+    """Process all input for `table` that has landed since the last run.
 
     The stream's progress is kept in the warehouse, so the next call carries on from there. Batches
     are read with every column of `stream`, so it should have no more than `handle_batch` uses.
     """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with short_lived():
+            handle_batch(batch, batch_id)
+
     (
-        stream.writeStream.foreachBatch(handle_batch)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{table.name}")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return warehouse.read_partitions(table)
+
+
+def drain_in_revisions(
+    stream: DataFrame, warehouse: Warehouse, table: Table, revise: Callable[[Revision, DataFrame], None]
+) -> None:
+    """Make one revision of `table` per batch. A batch that is replayed after its commit is skipped."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        revision = warehouse.revise(table)
+        last_id = revision.notes.get("batch_id", -1)
+        if batch_id < last_id:
+            raise RuntimeError(f"{table.name} holds batch {last_id}, but its checkpoint is at {batch_id}.")
+        if batch_id > last_id:
+            revision.notes["batch_id"] = batch_id
+            revise(revision, batch)
+            revision.commit()
+
+    drain(stream, warehouse, table, handle)
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """A table that is kept current from a stream."""
+    """A table that takes changes by key."""
 
     table: Table
-    reduce: Transformation
-    """From a micro-batch to its changes."""
-    combine: Transformation
-    """From all changes of some partitions to their rows."""
-    changes_ddl: str | None = None
-    """The columns of the changes, if they are not the table's own."""
-
-    def follow(self, stream: DataFrame, warehouse: Warehouse) -> DataFrame:
-        return drain(stream, warehouse, self.table, partial(self.apply, warehouse))
-
-    def apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        partition = self.table.partition_by
-        journal = Table(f"{self.table.name}_changes", self.changes_ddl or self.table.ddl, partition)
-        changes = warehouse.write_batch(journal, self.reduce(batch), batch_id)
-        history = warehouse.read_partitions(journal)
-        if partition is None:
-            warehouse.write(self.table, self.combine(history))
-        elif touched := [value for (value,) in changes.select(partition).distinct().collect()]:
-            rebuilt = self.combine(history.where(F.col(partition).isin(touched)))
-            warehouse.replace_partitions(self.table, rebuilt)
+    combine: Callable[[DataFrame], DataFrame]
+    """From any rows and changes to one row per key. It must not matter how they are bracketed."""
+    partition: str = "'all'"
+    """An expression over the key, with few values."""
+    listed: str = "true"
+    """Which rows readers see. The others only matter to later changes."""
+
+    def read(self, revision: Revision, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some. Only partitions with changes are shuffled."""
+        settled, layered = [], []
+        for partition, sizes in self._layers(revision).items():
+            if partitions is None or partition in partitions:
+                (settled if len(sizes) == 1 else layered).extend(_parts(partition, range(len(sizes))))
+        combined = self.combine(revision.read(self.table, layered))
+        return revision.read(self.table, settled).unionByName(combined).where(self.listed)
+
+    def apply(self, revision: Revision, changes: DataFrame) -> DataFrame:
+        """Take in rows with the table's columns, and return them combined, as stored for this batch."""
+        changes = materialize(self.combine(self.table.project(changes)), "changes")
+        layers, folded, new_part = self._layers(revision), [], {}
+        for partition, rows in changes.groupBy(F.expr(f"string({self.partition})")).count().collect():
+            sizes = layers[partition]
+            level = len(sizes)
+            while level and sizes[level - 1] <= LAYER_RATIO * rows:
+                level -= 1
+                rows += sizes[level]
+            folded += _parts(partition, range(level, len(sizes)))
+            (new_part[partition],) = _parts(partition, [level])
+        if new_part:
+            earlier = revision.read(self.table, folded)
+            layer = self.combine(changes.unionByName(earlier)) if folded else changes
+            revision.write(self.table, layer, F.expr(lookup(f"string({self.partition})", new_part)), folded)
+        return changes
+
+    def _layers(self, revision: Revision) -> dict[str, list[int]]:
+        """The sizes of each partition's layers, the snapshot first."""
+        layers = defaultdict(list)
+        for part, rows in sorted(revision.sizes(self.table).items()):
+            layers[part.rpartition("_")[0]].append(rows)
+        return layers
+
+
+def _parts(partition: str, levels: Collection[int]) -> list[str]:
+    return [f"{partition}_{level:02}" for level in levels]

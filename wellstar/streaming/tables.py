@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wellstar.functions.sql import exprs, lookup, named, sums
-from wellstar.model.emissions import activity_totals, emission_ledger, operator_pools, well_emissions
-from wellstar.model.filings import CELL, normalize_filings, with_failed_rule
+from wellstar.constants import EMISSION_SCOPE
+from wellstar.functions.sql import exprs, literal, lookup, named, sums
+from wellstar.model.emissions import ACTIVITY_GRAIN, POOL, emission_ledger, operator_pools
+from wellstar.model.filings import CELL, WELL_MONTH, normalize_filings, with_failed_rule
 from wellstar.model.prices import value_production
 from wellstar.model.well_months import to_cells, to_well_months
-from wellstar.model.wells import attribute_region, registered_wells
+from wellstar.model.wells import attribute_region
 from wellstar.operators.rows import latest_per_key
+from wellstar.operators.skew import lookup_join
+from wellstar.storage.revisions import Revision
 from wellstar.streaming.sinks import Upsert
 from wellstar.tables import (
     ARCHIVED_FILINGS,
@@ -21,61 +27,102 @@ from wellstar.tables import (
     Table,
 )
 
-# Tables that are only appended to.
-ARCHIVE_LINES = Table("streamed_filings", ARCHIVED_FILINGS.ddl)
-BAD_ARCHIVES = Table("streamed_rejected_archives", REJECTED_ARCHIVES.ddl)
-QUARANTINE = Table("quarantined_filings", f"{RAW_FILINGS.ddl}, rule string")
-
 # The name under which each cleaning rule's rejects are quarantined and counted.
 REJECTIONS = {"uwi": "no_id", "product": "bad_product", "activity": "bad_activity", "volume": "bad_volume"}
 
-# Wells have no month, so their table is split by a hash of the id. A stored table keeps its count.
-WELL_BUCKETS = 32
+_LINE_COUNTS = {
+    "line_count": "count(*)",
+    **{rule: f"count_if(rule = '{rule}')" for rule in REJECTIONS.values()},
+    "kept": "count_if(rule IS NULL)",
+    "undated": "count_if(rule IS NULL AND date_key IS NULL)",
+}
 
 
-def volumes() -> Upsert:
-    """From marketed lines. A cell without volume is not listed, but its lines count once it has some."""
+def _totals_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*keys).agg(*sums(*(name for name in rows.columns if name not in keys)))
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CELL).agg(*sums("volume_boe", "line_count"))
 
-    ddl = "uwi string, date_key int, product_type string, volume_boe double, line_count bigint"
-    return Upsert(
-        Table("streamed_volumes", ddl, partition_by="date_key"),
-        reduce=add_up,
-        combine=lambda changes: add_up(changes).where("volume_boe > 0"),
-    )
+# Tables that are only appended to.
+ARCHIVE_LINES = Table("streamed_filings", ARCHIVED_FILINGS.ddl)
+BAD_ARCHIVES = Table("streamed_rejected_archives", REJECTED_ARCHIVES.ddl)
+QUARANTINE = Table("quarantined_filings", f"{RAW_FILINGS.ddl}, rule string")
+
+# A cell without volume is not listed, but its lines count once it has some.
+VOLUMES = Upsert(
+    Table(
+        "streamed_volumes",
+        "uwi string, date_key int, product_type string, volume_boe double, line_count bigint",
+        log="volumes",
+    ),
+    _totals_by(*CELL),
+    partition="date_key",
+    listed="volume_boe > 0",
+)
 
+REGIONAL_VOLUMES = Upsert(
+    Table(
+        "streamed_regional_volumes",
+        "date_key int, region string, product_type string, volume_boe double",
+        log="revenue",
+    ),
+    _totals_by("date_key", "region", "product_type"),
+)
+REVENUE = Table(
+    "streamed_revenue",
+    "date_key int, region string, production_boe double, revenu_estime_cad double",
+    log="revenue",
+)
 
-def revenue(register: DataFrame, prices: DataFrame) -> Upsert:
-    """From marketed lines. Volumes are saved unvalued, so a revised price reaches earlier lines too."""
+ACTIVITY = Upsert(
+    Table(
+        "streamed_activity",
+        """operator_id string, uwi string, date_key int, product_type string, activity_type string,
+        volume_brut double, volume_boe double""",
+        log="emissions",
+    ),
+    _totals_by(*ACTIVITY_GRAIN),
+    partition="date_key",
+)
+# A row without mass supersedes what its id had before, and is not listed.
+WELL_EMISSIONS = Upsert(
+    Table("streamed_emissions", f"{EMISSIONS.ddl}, revision int", log="emissions"),
+    lambda rows: latest_per_key(rows, WELL_MONTH, "revision"),
+    partition="date_key",
+    listed="co2_tonnes IS NOT NULL",
+)
 
-    def regional_volumes(marketed: DataFrame) -> DataFrame:
-        cells = to_cells(attribute_region(to_well_months(marketed), register))
-        return cells.groupBy("date_key", "region", "product_type").agg(*sums("volume_boe"))
+FILE_QUALITY = Upsert(
+    Table(
+        "streamed_file_quality",
+        ", ".join(["file_month string", *(f"{count} bigint" for count in _LINE_COUNTS)]),
+        log="file_quality",
+    ),
+    _totals_by("file_month"),
+)
 
-    def value(changes: DataFrame) -> DataFrame:
-        totals = [*named(production_boe="sum(volume_boe)"), *sums("revenu_estime_cad")]
-        return value_production(changes, prices).groupBy("date_key", "region").agg(*totals)
+# The highest line number wins, whichever batch brought it.
+WELLS = Upsert(
+    Table("streamed_wells", f"{REGISTERED_WELLS.ddl}, line_no bigint", log="wells"),
+    lambda rows: latest_per_key(rows, ["uwi"], "line_no"),
+)
 
-    ddl = "date_key int, region string, production_boe double, revenu_estime_cad double"
-    return Upsert(
-        Table("streamed_revenue", ddl),
-        reduce=regional_volumes,
-        combine=value,
-        changes_ddl="date_key int, region string, product_type string, volume_boe double",
-    )
 
+def revise_revenue(revision: Revision, marketed: DataFrame, register: DataFrame, prices: DataFrame) -> None:
+    """Volumes are saved unvalued, so a revised price reaches earlier lines too."""
+    REGIONAL_VOLUMES.apply(revision, to_cells(attribute_region(to_well_months(marketed), register)))
+    valued = value_production(REGIONAL_VOLUMES.read(revision), prices).groupBy("date_key", "region")
+    totals = valued.agg(*named(production_boe="sum(volume_boe)"), *sums("revenu_estime_cad"))
+    revision.write(REVENUE, totals, F.lit("all"))
 
-def emissions() -> Upsert:
-    """From clean lines that produce or emit. Shares never cross a month, so each is allocated alone."""
-    return Upsert(
-        Table("streamed_emissions", EMISSIONS.ddl, partition_by="date_key"),
-        reduce=activity_totals,
-        combine=lambda changes: well_emissions(emission_ledger(changes, operator_pools(changes))),
-        changes_ddl="""operator_id string, uwi string, date_key int, product_type string,
-            activity_type string, volume_brut double, volume_boe double""",
-    )
+
+def revise_emissions(revision: Revision, lines: DataFrame) -> None:
+    """Allocate anew to every id that has a line in an operator's month that these clean lines touch."""
+    touched = ACTIVITY.apply(revision, lines).select(*POOL).distinct()
+    activity = ACTIVITY.read(revision, touched.selectExpr("collect_set(string(date_key))").first()[0])
+    affected = lookup_join(activity, touched, POOL, "left_semi").select(*WELL_MONTH)
+    ledger = emission_ledger(activity.join(affected, WELL_MONTH, "left_semi"), operator_pools(activity))
+    stamp = exprs(scope=literal(EMISSION_SCOPE), revision=literal(revision.number))
+    WELL_EMISSIONS.apply(revision, ledger.withColumns(stamp))
 
 
 def judge_lines(raw: DataFrame) -> DataFrame:
@@ -86,28 +133,6 @@ def judge_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def file_quality() -> Upsert:
-    """From `judge_lines`."""
-    counts = {
-        "line_count": "count(*)",
-        **{rule: f"count_if(rule = '{rule}')" for rule in REJECTIONS.values()},
-        "kept": "count_if(rule IS NULL)",
-        "undated": "count_if(rule IS NULL AND date_key IS NULL)",
-    }
-    ddl = ", ".join(["file_month string", *(f"{count} bigint" for count in counts)])
-    return Upsert(
-        Table("streamed_file_quality", ddl),
-        reduce=lambda lines: lines.groupBy("file_month").agg(*named(**counts)),
-        combine=lambda changes: changes.groupBy("file_month").agg(*sums(*counts)),
-    )
-
-
-def wells(operator_codes: DataFrame, field_codes: DataFrame) -> Upsert:
-    """From register lines. The highest line number wins, whichever batch brought it."""
-    bucket = exprs(bucket=f"int(pmod(xxhash64(uwi), {WELL_BUCKETS}))")
-    ddl = f"{REGISTERED_WELLS.ddl}, line_no bigint, bucket int"
-    return Upsert(
-        Table("streamed_wells", ddl, partition_by="bucket"),
-        reduce=lambda lines: registered_wells(lines, operator_codes, field_codes).withColumns(bucket),
-        combine=lambda changes: latest_per_key(changes, ["uwi"], "line_no"),
-    )
+def count_lines(judged: DataFrame) -> DataFrame:
+    """The changes to `FILE_QUALITY` that follow from `judge_lines`."""
+    return judged.groupBy("file_month").agg(*named(**_LINE_COUNTS))

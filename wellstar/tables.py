@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in DDL, and the column that its folders are split by, if any."""
+    """A table's name, its columns in DDL, and the column that its folders are split by, if any.
+
+    A table that is revised part by part names the `log` that lists its current parts instead.
+    """
 
     name: str
     ddl: str
     partition_by: str | None = None
+    log: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -27,6 +31,10 @@ class Table:
         """Keep this table's columns of `rows`, in the declared order."""
         return rows.selectExpr(*self.columns)
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.types.items()]
+        return spark.range(0).where("false").selectExpr(*nulls)
+
 
 # Raw inputs, as landed.
 
@@ -113,3 +121,8 @@ REJECTED_ARCHIVES = Table(
     "rejected_archives", "archive_id bigint, file_month string, reason string"
 )
 QUALITY_REPORT = Table("quality_report", "check_name string, failures bigint, status string")
+OPERATOR_HISTORY = Table(
+    "operator_history",
+    """well_key string, period_no int, operator_id string, previous_operator_id string,
+    first_key int, last_key int, months int, production_boe double, is_latest boolean""",
+)
