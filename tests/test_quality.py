@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests import basins
 from tests.basins import IDLE_WELL, NORTH_WELL, SOUTH_WELL, filing
 from tests.comparison import rows_of
-from wellstar.constants import UNREGISTERED_REGION
-from wellstar.plans import checks
+from wellstar.constants import BOE_PER_UNIT, UNREGISTERED_REGION
+from wellstar.plans import checks, publish
 from wellstar.quality import plausibility, reconciliation
 from wellstar.quality.rules import AcceptedValues, NotNull, References, Unique, count_failures
 from wellstar.star import open_star
@@ -41,6 +42,23 @@ def test_a_fault_in_gas_fails_gas_alone(star, check, column, faulty_gas_value):
     assert failing(check(faulty)) == ["GAS"]
 
 
+def test_a_broken_conversion_factor_fails_the_check_and_the_report(spark, example_dir, monkeypatch):
+    monkeypatch.setitem(BOE_PER_UNIT, "GAS", 0.005885)
+    assert failing(checks.check_boe_factor(spark, example_dir)) == ["GAS"]
+    assert ("check_boe_factor", 1, "error") in rows_of(publish.quality_report(spark, example_dir))
+
+
+def test_an_input_that_never_landed_is_reported(spark, tmp_path):
+    def errors():
+        return rows_of(
+            checks.check_required_inputs(spark, str(tmp_path)).where("status = 'error'"), "input_name"
+        )
+
+    assert errors() == [("EMITTING",), ("GAS_PRICE",), ("WCS",), ("WTI",)]
+    basins.write(tmp_path, {"filings": basins.worked_example()["filings"]})
+    assert errors() == [("GAS_PRICE",), ("WCS",), ("WTI",)]
+
+
 @pytest.mark.parametrize(("factor", "failed"), [(1, False), (1.5, False), (0.99, True), (2, True)])
 def test_co2_equivalent_on_another_base(spark, factor, failed):
     fact = spark.createDataFrame([(4.0, 4.0 * factor)], "co2_tonnes double, co2eq_tonnes double")

@@ -98,6 +98,8 @@ FIXED_DIFFERENTIAL_USD = 17.50
 ROLE_REGIONS = {"Nord": ("Nord",), "Sud": ("Sud",), "Admin": None}
 
 # Plausibility limits of the data checks. Bands include their bounds.
+# The expected ratios are stated apart from BOE_PER_UNIT on purpose: the check must catch a fault there.
+EXPECTED_BOE_RATIOS = {"OIL": 6.29, "GAS": 5.885, "COND": 6.29}
 BOE_FACTOR_TOLERANCE = 0.01
 UNIT_COST_BAND = (2.0, 60.0)
 PRODUCT_OPEX_BANDS = {"OIL": (15.0, 30.0), "GAS": (4.0, 10.0), "COND": (15.0, 30.0)}

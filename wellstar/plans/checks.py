@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar.model.emissions import emitting_lines
+from wellstar.model.filings import clean_filings
 from wellstar.quality import plausibility, reconciliation
 from wellstar.quality.rules import count_failures, violations
 from wellstar.quality.structure import INPUT_RULES, STAR_RULES, input_tables, star_tables
+from wellstar.sources.feeds import price_observations
 from wellstar.sources.landing import Landing
-from wellstar.star import LiveStar, open_star
+from wellstar.star import open_star
+from wellstar.tables import PRICE_FEEDS, RAW_FILINGS
 
 
 def check_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +26,12 @@ def raw_input_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell, without failing, whether a build would find its price series and emission pathways."""
-    star = LiveStar(Landing(spark, data_dir))
-    return plausibility.required_inputs(star.observations, emitting_lines(star.filings))
+    """Tell, without failing, whether a build would find its price series and emission pathways.
+
+    An input that has not landed at all counts as empty.
+    """
+    feeds, raw = map(Landing(spark, data_dir).read_if_landed, (PRICE_FEEDS, RAW_FILINGS))
+    return plausibility.required_inputs(price_observations(feeds), emitting_lines(clean_filings(raw)))
 
 
 def check_structure(spark: SparkSession, data_dir: str) -> DataFrame:

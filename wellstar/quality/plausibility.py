@@ -29,14 +29,27 @@ def flag_failures(figures: DataFrame, condition: str) -> DataFrame:
     return figures.withColumns(exprs(failed=f"({condition}) IS TRUE"))
 
 
+def product_figures(fact: DataFrame, *amounts: str) -> DataFrame:
+    """Per product, the extremes of boe per filed unit, and the sums of boe and of other `amounts`.
+
+    The checks that only add up the fact give the same verdict on these few rows.
+    """
+    ratio = "IF(volume_brut > 0, volume_boe / volume_brut, NULL)"
+    return fact.groupBy("product_type").agg(
+        *named(ratio_min=f"min({ratio})", ratio_max=f"max({ratio})"), *sums("volume_boe", *amounts)
+    )
+
+
 def boe_factor(fact: DataFrame) -> DataFrame:
     """Per product, the extremes of boe per filed unit against the expected constant."""
-    ratio = "volume_boe / volume_brut"
-    extremes = (
-        fact.where("volume_brut > 0")
-        .groupBy("product_type")
-        .agg(*named(ratio_min=f"min({ratio})", ratio_max=f"max({ratio})"))
-        .withColumns(exprs(expected=lookup("product_type", constants.BOE_PER_UNIT)))
+    return judge_boe_ratios(product_figures(fact))
+
+
+def judge_boe_ratios(figures: DataFrame) -> DataFrame:
+    """`boe_factor`, from `product_figures`."""
+    expected = lookup("product_type", constants.EXPECTED_BOE_RATIOS)
+    extremes = figures.where("ratio_min IS NOT NULL").selectExpr(
+        "product_type", "ratio_min", "ratio_max", f"{expected} AS expected"
     )
     deviation = "greatest(expected - ratio_min, ratio_max - expected)"
     return flag_failures(extremes, f"{deviation} > {constants.BOE_FACTOR_TOLERANCE}")

@@ -10,17 +10,20 @@ from wellstar.quality import plausibility, reconciliation
 from wellstar.quality.rules import RULE_KEY, References, count_failures
 from wellstar.quality.structure import STAR_RULES, star_tables
 from wellstar.star import SourcedStar
+from wellstar.storage.scratch import materialize
 from wellstar.tables import QUALITY_REPORT
 
 
 def _failing_rows(star: SourcedStar) -> dict[str, DataFrame]:
+    amounts = ("opex_cad", "revenu_estime_cad", "co2_tonnes", "co2eq_tonnes")
+    products = materialize(plausibility.product_figures(star.production(*amounts), *amounts), "products")
     flagged = {
-        "check_boe_factor": plausibility.boe_factor(star.lines),
-        "check_opex_band": plausibility.opex_band(star.production("opex_cad")),
-        "check_revenue_coverage": plausibility.revenue_coverage(star.production("revenu_estime_cad")),
+        "check_boe_factor": plausibility.judge_boe_ratios(products),
+        "check_opex_band": plausibility.opex_band(products),
+        "check_revenue_coverage": plausibility.revenue_coverage(products),
         "check_carbon_intensity": plausibility.carbon_intensity(star.kpis),
         "check_emission_scope": reconciliation.emission_scope(star.ledger),
-        "check_co2e_ratio": plausibility.co2e_ratio(star.production("co2_tonnes", "co2eq_tonnes")),
+        "check_co2e_ratio": plausibility.co2e_ratio(products),
         "check_gas_price": plausibility.gas_price(star.prices),
     }
     failing = {name: rows.where("failed") for name, rows in flagged.items()}
