@@ -8,9 +8,10 @@ from tests import basins
 from tests.basins import SOUTH_WELL, filing
 from tests.comparison import assert_same_rows, defined_result
 from wellstar.jobs import JOBS
-from wellstar.operators import skew
+from wellstar.operators import components, skew
 from wellstar.reporting import Selection, evaluate
 from wellstar.star import open_star
+from wellstar.storage.scratch import materialize
 
 
 def final_plan(rows):
@@ -73,6 +74,28 @@ def test_the_well_dimension_reuses_the_shuffle_of_a_report_by_well(spark, exampl
     assert sum("volume" in scan for scan in scans(final_plan(report))) == 1
 
 
+def test_subtotals_copy_only_rows_that_are_already_totalled_over_wells(spark, example_warehouse):
+    plan = JOBS["measure_rollup"](spark, example_warehouse)._jdf.queryExecution().optimizedPlan().toString()
+    _, below_the_copies = plan.split("Generate explode")
+    assert "well_key" not in re.search(r"Aggregate \[(.*?)\]", below_the_copies)[1]
+    assert "distinct" not in plan and plan.count("Window") == 1
+
+
+def test_roles_share_one_pass_over_the_facts(spark, example_warehouse):
+    assert all(
+        "production_boe" in scan
+        for scan in scans(final_plan(JOBS["role_scoped_star"](spark, example_warehouse)))
+    )
+
+
+def test_the_edges_of_a_hub_are_split_over_tasks(spark, as_if_large):
+    edges = spark.range(30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 'hub', string(-id)) AS a", "string(id) AS b"
+    )
+    labels = materialize(edges.selectExpr("a AS node", "a AS component").distinct(), "labels")
+    assert "SortMergeJoin(skew=true) [a#" in final_plan(components._contract(edges, labels))
+
+
 def test_a_year_slicer_prunes_partitions_of_the_published_fact(spark, example_warehouse):
     report = JOBS["production_vs_price"](spark, example_warehouse, Selection().include(annee=2025))
     assert re.search(r"PartitionFilters: \[[^\]]*date_key[^\]]*2025", final_plan(report))

@@ -17,13 +17,13 @@ from wellstar.operators.skew import lookup_join
 from wellstar.storage.scratch import materialize
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `block`, rising with the order, and `row_id`, consecutive within a block."""
+def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str], **derived: str) -> DataFrame:
+    """Add `block`, rising with the order, `row_id`, consecutive within a block, and columns `derived`."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ordered.withColumns(
         exprs(block="spark_partition_id()", row_id="monotonically_increasing_id()")
     )
-    return materialize(numbered, "sorted")
+    return materialize(numbered.select("*", *named(**derived)), "sorted")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -46,9 +46,8 @@ def dense_rank(rows: DataFrame, value: str, within: Sequence[str], identity: str
     """
     scope = f"struct({', '.join(within)})" if within else "0"
     scored = rows.withColumns(exprs(scope=scope, score=value))
-    blocks = _sorted_blocks(scored, ["scope", F.desc_nulls_last("score"), identity]).withColumns(
-        exprs(block_rank="dense_rank() OVER (PARTITION BY scope, block ORDER BY score DESC)")
-    )
+    block_rank = "dense_rank() OVER (PARTITION BY scope, block ORDER BY score DESC)"
+    blocks = _sorted_blocks(scored, ["scope", F.desc_nulls_last("score"), identity], block_rank=block_rank)
     in_order = "OVER (PARTITION BY scope ORDER BY block)"
     offsets = (
         blocks.groupBy("scope", "block")

@@ -15,11 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellstar.functions.months import month_index
-from wellstar.functions.sql import exprs, named
+from wellstar.functions.sql import exprs, literal, named
 from wellstar.operators.gaps import pad_months
 from wellstar.operators.ranking import dense_rank
 from wellstar.periods import index_of
-from wellstar.reporting.dimensions import CALENDAR_DIMENSIONS, DIMENSIONS, SPUD_DIMENSIONS, derive_dimensions
+from wellstar.reporting.dimensions import (
+    CALENDAR_DIMENSIONS,
+    DIMENSIONS,
+    LINE_DIMENSIONS,
+    SPUD_DIMENSIONS,
+    derive_dimensions,
+)
 from wellstar.reporting.grains import Grains
 from wellstar.reporting.selection import Selection
 from wellstar.star import Star
@@ -39,9 +45,9 @@ class Question:
     """The additive columns, each with the aggregate that combines it."""
     spud_anchor: int | None
 
-    def total_by(self, rows: DataFrame, *keys: str) -> DataFrame:
+    def total_by(self, rows: DataFrame, *keys: str, **further: str) -> DataFrame:
         combined = {column: f"{combine}({column})" for column, combine in self.additive.items()}
-        return rows.groupBy(*keys).agg(*named(**combined))
+        return rows.groupBy(*keys).agg(*named(**combined, **further))
 
     def peers(self, apart_from: Collection[str]) -> str:
         """A window partition of the groups that differ in these dimensions only."""
@@ -61,6 +67,27 @@ def _own_rows(fact: DataFrame, question: Question) -> DataFrame:
     return question.grains.label(question.open_slicers.apply(fact))
 
 
+def _well_rows(fact: DataFrame, question: Question) -> DataFrame:
+    """Each group's rows, with a count of `wells` that can be added up within its grain.
+
+    A well is marked on its first row in each group of each grain. The marks are totalled like any
+    amount, so only totals are copied per grain. Grains that refine each other share one sort.
+    """
+    grains = question.grains
+    varying = [name for name in grains.dimensions if name in LINE_DIMENSIONS]
+    marks, mark_of = {}, {}
+    for grain, grouping in grains.groupings.items():
+        own = [name for name in varying if name in grouping]
+        group, order = ", ".join(["well_key", *own]), ", ".join(dict.fromkeys(["well_key", *own, *varying]))
+        mark_of[grain] = "_".join(["first", *own])
+        before = f"lag(struct({group})) OVER (PARTITION BY well_key ORDER BY {order})"
+        marks[mark_of[grain]] = f"int(NOT struct({group}) <=> {before})"
+    marked = question.open_slicers.apply(fact).withColumns(exprs(**marks))
+    totals = question.total_by(marked, *grains.dimensions, **{mark: f"sum({mark})" for mark in marks})
+    cases = " ".join(f"WHEN {literal(grain)} THEN {mark}" for grain, mark in mark_of.items())
+    return grains.label(totals).withColumns(exprs(wells=f"CASE grain {cases} END"))
+
+
 def _monthly_rows(fact: DataFrame, question: Question) -> DataFrame:
     """Every selected month of every series, with the trailing windows that end in it.
 
@@ -145,7 +172,7 @@ def _cohort_rows(fact: DataFrame, question: Question) -> DataFrame:
 
 
 OWN_GROUP = Context(_own_rows)
-OWN_WELLS = Context(_own_rows, reads=frozenset({"well_key"}))
+OWN_WELLS = Context(_well_rows, reads=frozenset({"well_key"}))
 ALL_MONTHS = Context(_monthly_rows, reads=frozenset({"date_key"}), lifts=CALENDAR_DIMENSIONS)
 ALL_REGIONS = Context(_regional_rows, reads=frozenset({"region"}), lifts=frozenset({"region"}))
 ALL_WELLS = Context(_ranked_rows, reads=frozenset({"uwi"}), lifts=frozenset({"uwi"}))

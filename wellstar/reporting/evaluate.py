@@ -78,17 +78,21 @@ def _aggregate(
     combining = {name: ADDITIVES[name].combine for name in additives}
     question = Question(star, grains, selection.on(lifted), combining, spud_anchor)
 
-    kept_apart = {*grains.dimensions, *question.open_slicers.dimensions}
-    kept_apart.update(*(context.reads for context in contexts))
+    common = {*grains.dimensions, *question.open_slicers.dimensions}
+    kept_apart = common.union(*(context.reads for context in contexts))
     fact = _pre_aggregate(question, kept_apart, selection.without(lifted))
     if len(contexts) > 1:
         fact = materialize(fact, "report")
 
+    def coarsest_for(context: Context) -> DataFrame:
+        keys = common | context.reads
+        return fact if keys == kept_apart else question.total_by(fact, *sorted(keys))
+
     empty_groups = _empty_groups(
         star, grains, selection, months=list_wells or ALL_MONTHS in contexts, wells=list_wells
     )
     results = [
-        append([context.rows(fact, question), *empty_groups])
+        append([context.rows(coarsest_for(context), question), *empty_groups])
         .groupBy(*grains.keys())
         .agg(*named(**columns))
         for context, columns in contexts.items()

@@ -91,7 +91,7 @@ MEASURES: dict[str, Measure] = {
     "production_boe": _sum("volume_boe"),
     "volume_brut": _sum("volume_brut"),
     "fact_lines": Count("sum(line_count)"),
-    "producing_wells": Count("count(DISTINCT well_key)", context=OWN_WELLS),
+    "producing_wells": Count("sum(wells)", context=OWN_WELLS),
     "production_per_well": _ratio("production_boe", "producing_wells"),
     "region_share": Aggregate(
         "try_divide(sum(volume_boe), max(all_regions_boe))", ("volume_boe",), ALL_REGIONS

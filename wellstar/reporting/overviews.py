@@ -12,8 +12,9 @@ from wellstar.operators.rows import append
 from wellstar.reporting.dimensions import CALENDAR_DIMENSIONS
 from wellstar.reporting.evaluate import evaluate
 from wellstar.reporting.selection import Selection
-from wellstar.reporting.slicing import apply_role, apply_slicers
+from wellstar.reporting.slicing import apply_slicers, role_selection
 from wellstar.star import Star
+from wellstar.storage.scratch import materialize
 
 
 def _summary_facts(star: Star) -> list[DataFrame]:
@@ -47,25 +48,37 @@ def sliced_overview(star: Star, selection: Selection) -> DataFrame:
             *named(producing_wells=total("producing_wells")),
             *sums("kpi_boe", "emissions_co2", "abandoned_wells"),
         )
+        # Only the grid has this count. Unplaced emissions may lie in a region that the dimension lacks.
+        .where("abandoned_wells IS NOT NULL")
     )
 
 
 def role_overview(star: Star, roles: Iterable[str]) -> DataFrame:
-    """One row per role and region that it sees, measured on that role's own star."""
-    star.reuse("ledger", "register")
-
-    def seen_by(role: str) -> DataFrame:
-        scoped = apply_role(star, role)
-        produced = evaluate(scoped, ["fact_lines", "production_boe", "region_share"], ["region"])
-        wells = scoped.wells.selectExpr("region", "1 AS wells")
-        parts = append([scoped.regions, wells, produced, *_summary_facts(scoped)])
-        return parts.withColumns(exprs(role_name=literal(role)))
+    """One row per role and region of the dimension that it sees.
 
-    return (
-        append(map(seen_by, roles))
-        .groupBy("role_name", "region")
+    Roles are sets of regions, so every table is totalled by region once for all of them. The share,
+    which looks beyond its own region, is taken only after a role has scoped those totals.
+    """
+    selections = {role: role_selection(role) for role in roles}
+    star.reuse("ledger", "register")
+    parts = [
+        star.regions.selectExpr("region", "true AS listed"),
+        star.wells.selectExpr("region", "1 AS wells"),
+        evaluate(star, ["fact_lines", "production_boe"], ["region"]),
+        *_summary_facts(star),
+    ]
+    totals = (
+        append(parts)
+        .groupBy("region")
         .agg(
-            *named(wells=total("wells"), fact_lines=total("fact_lines")),
-            *sums("production_boe", "kpi_boe", "emissions_co2", "region_share"),
+            *named(listed="bool_or(listed)", wells=total("wells"), fact_lines=total("fact_lines")),
+            *sums("production_boe", "kpi_boe", "emissions_co2"),
         )
     )
+    regions = materialize(totals.where("listed").drop("listed"), "regions")
+    scoped = append(
+        selection.apply(regions).selectExpr(f"{literal(role)} AS role_name", "*")
+        for role, selection in selections.items()
+    )
+    all_seen = "sum(production_boe) OVER (PARTITION BY role_name)"
+    return scoped.withColumns(exprs(region_share=f"try_divide(production_boe, {all_seen})"))

@@ -75,13 +75,19 @@ def apply_slicers(star: Star, selection: Selection) -> Star:
     return SlicedStar(star, selection)
 
 
+def role_selection(role: str) -> Selection:
+    """The regions that a report role may see."""
+    if role not in ROLE_REGIONS:
+        raise ValueError(f"Unknown role {role!r}; choose from {sorted(ROLE_REGIONS)}.")
+    regions = ROLE_REGIONS[role]
+    return Selection() if regions is None else Selection().include(region=regions)
+
+
 def apply_role(star: Star, role: str) -> Star:
     """The part of the star that a report role may see.
 
     The other rows are not in the returned star, so no measure can lift the restriction. This scopes
     rows; deciding who holds which role is left to the platform.
     """
-    if role not in ROLE_REGIONS:
-        raise ValueError(f"Unknown role {role!r}; choose from {sorted(ROLE_REGIONS)}.")
-    regions = ROLE_REGIONS[role]
-    return star if regions is None else SlicedStar(star, Selection().include(region=regions))
+    selection = role_selection(role)
+    return SlicedStar(star, selection) if selection.slicers else star
