@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstar.analytics import forecasts, networks, sketches, studies
+from wellstar.analytics import forecasts, histories, networks, sketches, studies
 from wellstar.model.filings import clean_filings, marketed_lines, normalize_filings, well_series
 from wellstar.reporting import EVERYTHING, Selection
 from wellstar.sources.landing import Landing
@@ -104,3 +104,9 @@ def late_filing_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per operator and month how much production arrived after first publication."""
     raw = Landing(spark, data_dir).read(RAW_FILINGS)
     return studies.late_filings(marketed_lines(clean_filings(raw)))
+
+
+def production_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each region's monthly change in production among new, restarted, stopped and continuing wells."""
+    star = open_star(spark, data_dir)
+    return histories.change_bridge(star.lines, star.register, star.span)

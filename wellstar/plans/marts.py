@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar import tables
+from wellstar.analytics.histories import operator_periods
 from wellstar.model import filings
 from wellstar.model.calendars import daily_calendar
 from wellstar.model.emissions import MASSES, emitting_lines, operator_shares, unplaced_facilities
@@ -105,3 +106,9 @@ def build_date_dim(spark: SparkSession, data_dir: str, output_dir: str | None =
 def build_region_dim(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the list of regions that the wells and all three facts share."""
     return Warehouse.at(spark, output_dir).write(tables.REGION_DIM, _live(spark, data_dir).regions)
+
+
+def build_operator_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write who operated each well in which months, which shows the transfers that the register hides."""
+    periods = operator_periods(filings.marketed_lines(open_star(spark, data_dir).filings))
+    return Warehouse.at(spark, output_dir).write(tables.OPERATOR_HISTORY, periods)
