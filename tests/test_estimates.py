@@ -86,8 +86,11 @@ def test_senseless_options_are_refused(spark, options):
         forecasts(spark, {}, **options)
 
 
-def test_the_well_forecast_beats_repeating_the_last_month(spark, larger_sample_dir):
-    test = analyses.forecast_backtest(spark, larger_sample_dir).toPandas()
+@pytest.mark.parametrize("last_month", ["9999-12", "2025-12"], ids=["latest origin", "earlier origin"])
+def test_the_well_forecast_beats_repeating_the_last_month(spark, larger_sample_dir, tmp_path, last_month):
+    filings = spark.read.parquet(f"{larger_sample_dir}/filings.parquet")
+    filings.where(f"production_month <= '{last_month}'").write.parquet(f"{tmp_path}/filings.parquet")
+    test = analyses.forecast_backtest(spark, str(tmp_path)).toPandas()
     naive_error = (test.actual_boe - test.naive_boe).abs().sum()
     assert (test.actual_boe - test.forecast_boe).abs().sum() < naive_error
     assert test.actual_boe.between(test.lower_boe, test.upper_boe).mean() >= 0.9
