@@ -10,7 +10,7 @@ from datetime import date
 from typing import Any, get_args, get_origin
 
 from wellstar.errors import InputError
-from wellstar.jobs import JOBS
+from wellstar.jobs import JOBS, Jobs
 from wellstar.reporting import Selection
 from wellstar.session import build_session
 
@@ -51,10 +51,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wellstar", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -71,15 +71,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
+    options = vars(build_parser(jobs).parse_args(argv))
     job, rows_shown, order, save_to = (options.pop(name) for name in ("job", "show", "sort", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wellstar").setLevel(logging.INFO)
 
     spark = build_session()
     try:
-        result = JOBS[job](spark, **options)
+        result = jobs[job](spark, **options)
     except (InputError, ValueError) as error:
         log.error("%s", error)
         return 1

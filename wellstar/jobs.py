@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +21,19 @@ from wellstar.streaming import jobs as streams
 
 JOB_MODULES = (ingest, marts, publish, profiles, checks, reports, analyses, streams)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(*JOB_MODULES)
 
 
 @cache
@@ -47,11 +55,12 @@ def _relations(name: str) -> dict[str, str]:
     return found | {name: statement}
 
 
-def sql_definitions() -> dict[str, str]:
-    """One self-contained query for each job that SQL can define."""
+def sql_query(name: str) -> str:
+    """A statement with all that it reads from, as one self-contained query."""
+    steps = ",\n".join(f"{relation} AS (\n{sql})" for relation, sql in _relations(name).items())
+    return f"WITH {steps}\nSELECT * FROM {name}"
 
-    def query(name: str) -> str:
-        steps = ",\n".join(f"{relation} AS (\n{sql})" for relation, sql in _relations(name).items())
-        return f"WITH {steps}\nSELECT * FROM {name}"
 
-    return {name: query(name) for name in JOBS if name in _statements()}
+def sql_definitions() -> dict[str, str]:
+    """The query of each job that SQL can define."""
+    return {name: sql_query(name) for name in JOBS if name in _statements()}
