@@ -13,7 +13,8 @@ that is broadcast back, have at most `shards * (virtual_nodes * WAVES + 1) + WAV
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstar.functions.sql import exprs
+from wellstar.functions.sql import exprs, lookup
 from wellstar.llm.frames import stow, unstow
+from wellstar.operators.ranking import number_rows
+from wellstar.storage.scratch import materialize
 
 VIRTUAL_NODES = 256
 WAVES = 8
 
+# A cell is hot if it exceeds both. So there are fewer than a thousand hot cells.
+HOT_CELL_ROWS = 10_000
+HOT_CELL_SHARE = 0.001
+
 _PLAN = pa.schema(dict.fromkeys(["cell", "first_rank", "rows", "shard", "first_slot", "hops"], pa.int64()))
 
 
@@ -59,20 +66,22 @@ def assign_shards(
     def arc_of(keys: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(positions, keys.to_numpy()))
 
-    placed = (
-        stow(docs, "doc_id", "text")
-        .withColumns(exprs(position="IF(doc_id IS NULL, xxhash64(text), xxhash64(bigint(doc_id)))"))
-        .withColumn("cell", F.expr(f"pmod(position, {WAVES}) * {arcs}") + arc_of("position"))
+    def with_cell(rows: DataFrame, key: str) -> DataFrame:
+        wave = F.expr(f"pmod(position, {WAVES})")
+        return rows.withColumns(exprs(position=key)).withColumn("cell", wave * arcs + arc_of("position"))
+
+    rows = stow(docs, "doc_id", "text").withColumns(exprs(text_hash="xxhash64(text)"))
+    id_hash = "xxhash64(bigint(doc_id))"
+    # Counted apart, so that the count reads no text of a row that has an id.
+    counted = with_cell(rows.where("doc_id IS NOT NULL"), id_hash).unionByName(
+        with_cell(rows.where("doc_id IS NULL"), "text_hash")
     )
-    counts = placed.groupBy("cell").count().toArrow().sort_by("cell").to_pydict()
-    cells = ((cell, cell % arcs, rows) for cell, rows in zip(counts["cell"], counts["count"]))
-    walks = _walk(cells, owners.tolist(), _capacities(sum(counts["count"]), shards, slack))
+    counts = dict(zip(*counted.groupBy("cell").count().toArrow().sort_by("cell").to_pydict().values()))
+    walks = _walk(counts, owners.tolist(), _capacities(sum(counts.values()), shards, slack))
     plan = pa.Table.from_pylist([dict(zip(_PLAN.names, piece)) for piece in walks], _PLAN)
 
-    turn = "row_number() OVER (PARTITION BY cell ORDER BY position, doc_id, text_hash) - 1"
     assigned = (
-        placed.withColumns(exprs(text_hash="xxhash64(text)"))
-        .withColumns(exprs(rank=turn))
+        _with_rank(with_cell(rows, f"IF(doc_id IS NULL, text_hash, {id_hash})"), counts)
         .join(F.broadcast(docs.sparkSession.createDataFrame(plan)), "cell")
         .where("rank >= first_rank AND rank < first_rank + rows")
         .withColumns(exprs(shard="int(shard)", slot="first_slot + rank - first_rank", hops="int(hops)"))
@@ -86,18 +95,34 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.mode("errorifexists").partitionBy("shard").parquet(path)
 
 
+def _with_rank(placed: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Number each cell's rows from 0. The few cells with a hot key are range-sorted over many tasks."""
+    turn = ["position", "doc_id", "text_hash"]
+    too_many = max(HOT_CELL_ROWS, HOT_CELL_SHARE * sum(counts.values()))
+    hot = [cell for cell, rows in counts.items() if rows > too_many]
+    is_hot = F.col("cell").isin(hot)
+    in_turn = f"row_number() OVER (PARTITION BY cell ORDER BY {', '.join(turn)}) - 1L"
+    ranked = placed.where(~is_hot).withColumns(exprs(rank=in_turn))
+    if not hot:
+        return ranked
+    # Stored first, so that the numbers that part equal rows stay the same when a task is retried.
+    crowd = materialize(placed.where(is_hot).withColumn("tie", F.monotonically_increasing_id()), "hot_cells")
+    first_numbers = dict(zip(hot, accumulate(map(counts.get, hot), initial=1)))
+    numbered = number_rows(crowd, ["cell", *turn, "tie"], "rank").drop("tie")
+    return ranked.unionByName(numbered.withColumns(exprs(rank=f"rank - {lookup('cell', first_numbers)}")))
+
+
 def _capacities(rows: int, shards: int, slack: float) -> list[int]:
     if slack:
         return [math.ceil((1 + slack) * rows / shards)] * shards
     return [rows // shards + (shard < rows % shards) for shard in range(shards)]
 
 
-def _walk(
-    cells: Iterable[tuple[int, int, int]], owners: list[int], capacities: list[int]
-) -> Iterator[tuple[int, ...]]:
-    """Pour each (cell, first node, rows) clockwise into the shards that still have room."""
+def _walk(counts: Mapping[int, int], owners: list[int], capacities: list[int]) -> Iterator[tuple[int, ...]]:
+    """Pour the rows of each cell in turn clockwise into the shards that still have room."""
     loads = [0] * len(capacities)
-    for cell, node, rows in cells:
+    for cell, rows in counts.items():
+        node = cell % (len(owners) + 1)
         placed = hops = 0
         while placed < rows:
             shard = owners[(node + hops) % len(owners)]
