@@ -6,7 +6,8 @@ from typing import NamedTuple
 
 # A sentence without one of these stems is not about licensing. Every known sentence has one.
 LEGAL_STEMS = (
-    "licen[cs]|copyright|©|rights|permission|warrant|redistribut|public.domain|creative.?commons|cc.?by|cc0"
+    "licen[cs]|copyright|©|rights|permission|warrant|redistribut|public.domain|creative.?commons"
+    r"|cc.?by|cc0|\b[al]?gpl|bsd|under\W+(?:the\W+)?(?:mit|isc|mpl|apache)\b"
 )
 
 # Spellings that mean the same, once a sentence is down to lower-case words and numbers.
@@ -51,7 +52,10 @@ NAMED_LICENSES = {
     "Unlicense": ("public_domain", "unlicense"),
 }
 
-_GRANTS = "(?<!not |never |no longer )(?:licensed under|modify it under|subject to the terms of the|license(?: identifier)?)"
+_GRANTS = (
+    "(?<!not |never |no longer )"
+    "(?:licensed under|modify it under|subject to the terms of the|license(?: identifier)?)"
+)
 
 # Sentence identifiers, each with a pattern that its normalised sentence contains.
 SENTENCES = {
@@ -103,7 +107,11 @@ def _granted_by_name(name: str, category: str) -> list[Rule]:
 # Each rule uses up the sentences that it matches, and the first to match gives the main licence.
 RULES = (
     *(rule for name, (category, _) in NAMED_LICENSES.items() for rule in _granted_by_name(name, category)),
-    Rule("BSD-3-Clause", "permissive", "all_rights_reserved? bsd_permission bsd_source bsd_binary bsd_no_endorsement"),
+    Rule(
+        "BSD-3-Clause",
+        "permissive",
+        "all_rights_reserved? bsd_permission bsd_source bsd_binary bsd_no_endorsement",
+    ),
     Rule("BSD-2-Clause", "permissive", "all_rights_reserved? bsd_permission bsd_source bsd_binary bsd_as_is"),
     Rule("MIT", "permissive", "mit_permission mit_notice mit_as_is?"),
     Rule("ISC", "permissive", "isc_permission isc_as_is"),

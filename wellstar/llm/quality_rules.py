@@ -36,6 +36,7 @@ RATIOS = {
     "digit_share": ("n_digits", "word_chars"),
     "stop_word_share": ("n_stop_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
+    "echo_word_share": ("n_echo_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "bullet_line_share": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_share": ("n_ellipsis_lines", "n_lines"),
@@ -65,6 +66,7 @@ THRESHOLDS = (
     Threshold("digits", "digit_share", most=0.5),
     Threshold("no_stop_words", "stop_word_share", least=0.02, from_words=50),
     Threshold("repeated_words", "repeat_word_share", most=0.3),
+    Threshold("stuttering", "echo_word_share", most=0.4),
     Threshold("repeated_lines", "duplicate_line_share", most=0.5),
     Threshold("bullets", "bullet_line_share", most=0.9),
     Threshold("ellipses", "ellipsis_line_share", most=0.3, from_words=50),
@@ -119,6 +121,7 @@ def _counts(stop_words: Mapping[str, str], language: str) -> str:
         "n_digits": matches("[0-9]"),
         "n_stop_words": stop_word_count() if stop_words else "NULL",
         "n_repeat_words": _repeat_words(),
+        "n_echo_words": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_bullet_lines": f"size(filter(lines, line -> line RLIKE {literal(BULLET_LINE)}))",
