@@ -15,7 +15,6 @@ import logging
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
@@ -91,7 +90,9 @@ def _page_cells(docs: DataFrame, metadata: Sequence[str]) -> str:
     def fifths_of_lines(condition: str) -> str:
         return f"round(5 * size(filter(lines, line -> {condition})) / size(lines))"
 
-    numeric = {field.name for field in docs.select(*metadata).schema if isinstance(field.dataType, NumericType)}
+    numeric = {
+        field.name for field in docs.select(*metadata).schema if isinstance(field.dataType, NumericType)
+    }
     facts = [magnitude(f"`{name}`") if name in numeric else f"string(`{name}`)" for name in metadata]
     layout = [
         magnitude("size(lines)"),
@@ -100,7 +101,9 @@ def _page_cells(docs: DataFrame, metadata: Sequence[str]) -> str:
         fifths_of_lines("endswith(line, '.')"),
         fifths_of_lines("octet_length(line) < 30"),
     ]
-    layout = let("lines", "split(coalesce(text, ''), '\\n')", f"CAST(array({', '.join(layout)}) AS ARRAY<STRING>)")
+    layout = let(
+        "lines", "split(coalesce(text, ''), '\\n')", f"CAST(array({', '.join(layout)}) AS ARRAY<STRING>)"
+    )
     values = f"concat(array({', '.join(f'string({fact})' for fact in facts)}), {layout})"
     return f"transform({values}, (value, i) -> pmod(xxhash64(i, value), {views.METADATA_CELLS}))"
 
@@ -112,9 +115,10 @@ def _describe(docs: DataFrame, labels: DataFrame, metadata: Sequence[str]) -> Da
         .groupBy(*named(doc_id="bigint(doc_id)"))
         .agg(*named(sign="min(int(quality)) + max(int(quality)) - 1"))
     )
-    described = docs.select(
-        *named(doc_id="bigint(doc_id)", text_hash="xxhash64(text)", metadata=_page_cells(docs, metadata)), "text"
-    ).mapInArrow(views.describe_content, "doc_id bigint, text_hash bigint, metadata array<bigint>, content binary")
+    keys = named(doc_id="bigint(doc_id)", text_hash="xxhash64(text)", metadata=_page_cells(docs, metadata))
+    described = docs.select(*keys, "text").mapInArrow(
+        views.describe_content, "doc_id bigint, text_hash bigint, metadata array<bigint>, content binary"
+    )
     return lookup_join(described, signs, ["doc_id"]).withColumns(exprs(sign="coalesce(sign, 0)"))
 
 
@@ -126,7 +130,9 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
 def _fit(rows: DataFrame, previous: list[views.Classifier], confidence: float) -> list[views.Classifier]:
     cells = [size * (size + 1) for size in views.SIZES]
     totals = sum_over_tasks(
-        rows, lambda batches: views.normal_equations(batches, previous, confidence, PSEUDO_LABEL_WEIGHT), sum(cells)
+        rows,
+        lambda batches: views.normal_equations(batches, previous, confidence, PSEUDO_LABEL_WEIGHT),
+        sum(cells),
     )
     classifiers = []
     for flat, size, penalty in zip(np.split(totals, cells[:1]), views.SIZES, PENALTIES):
@@ -138,7 +144,8 @@ def _fit(rows: DataFrame, previous: list[views.Classifier], confidence: float) -
 
 def _score(rows: DataFrame, classifiers: list[views.Classifier]) -> DataFrame:
     return rows.mapInArrow(
-        lambda batches: views.score(batches, classifiers), "doc_id bigint, sign int, content double, metadata double"
+        lambda batches: views.score(batches, classifiers),
+        "doc_id bigint, sign int, content double, metadata double",
     )
 
 
@@ -146,7 +153,7 @@ def _calibrate(
     classifiers: list[views.Classifier], rows: DataFrame, most: int
 ) -> tuple[list[views.Classifier], np.ndarray, np.ndarray]:
     """The calibrated classifiers, their log-odds for the rows, and which rows are good."""
-    scored: pa.Table = _score(rows, classifiers).orderBy("doc_id", "content").limit(most).toArrow()
+    scored = _score(rows, classifiers).orderBy("doc_id", "content").limit(most).toArrow()
     good = scored["sign"].to_numpy() > 0
     calibrated, log_odds = [], []
     for classifier, view in zip(classifiers, ("content", "metadata")):

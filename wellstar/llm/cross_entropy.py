@@ -60,7 +60,9 @@ def cross_entropy_difference(
     target_tokens, tokens = members.selectExpr(total("target_tokens"), total("all_tokens")).first()
 
     buckets = max(order * tokens // BUCKET_NGRAMS, 2 * shuffle_partitions(docs))
-    models = ngrams.Models(order, len(known) + ngrams.FIRST_WORD, prior_weight, buckets, target_tokens, tokens)
+    models = ngrams.Models(
+        order, len(known) + ngrams.FIRST_WORD, prior_weight, buckets, target_tokens, tokens
+    )
     blocks = encoded.join(members.select("block", "targets"), "block")
     counted = "block bigint, bucket bigint, counts binary"
     answers = (

@@ -6,7 +6,6 @@ Each job runs one operator over all documents and returns a compact report on ev
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, one_of
 from wellstar.llm import (
@@ -20,7 +19,6 @@ from wellstar.llm import (
     sanitisation,
     sharding,
 )
-from wellstar.operators.ranking import number_rows
 from wellstar.sources.landing import Landing
 from wellstar.tables import Table
 
@@ -31,12 +29,6 @@ BENCHMARK = Table("benchmark", "item_id bigint, text string")
 SHARDS = 16
 
 
-def cyclic_weights(docs: DataFrame) -> DataFrame:
-    """The default mix: sources in code point order, null last, weigh 1, 2, 3, 1, 2, 3 and so on."""
-    numbered = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
-    return numbered.selectExpr("source", "(place - 1) % 3 + 1 AS weight")
-
-
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold every document to the quality rules. `base_failed` marks the short and the repetitive."""
     judged = quality_rules.apply_quality_rules(Landing(spark, data_dir).read(DOCUMENTS))
@@ -122,7 +114,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str, max_epochs: int = mixing.MAX_EPOCHS) -> DataFrame:
     """Plan a mix of the corpus's own size in which the sources weigh 1, 2 and 3 in turn."""
     docs = Landing(spark, data_dir).read(DOCUMENTS)
-    planned = mixing.plan_mix(docs, cyclic_weights(docs), max_epochs=max_epochs)
+    planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs), max_epochs=max_epochs)
     return planned.select("doc_id", *mixing.MIX_COLUMNS)
 
 

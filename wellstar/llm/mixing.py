@@ -9,9 +9,11 @@ sum into the source's. No source passes through one task, and no result depends
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, literal, named, total
 from wellstar.llm.frames import NON_SPACE, SPACE, shuffle_partitions, stow, unstow, words_of
+from wellstar.operators.ranking import number_rows
 from wellstar.storage.scratch import materialize
 
 MAX_EPOCHS = 3
@@ -21,6 +23,12 @@ RANGES_PER_PARTITION = 4
 MIX_COLUMNS = ("size", "source_size", "target", "taken")
 
 
+def cyclic_weights(docs: DataFrame) -> DataFrame:
+    """The default mix: sources in code point order, null last, weigh 1, 2, 3, 1, 2, 3 and so on."""
+    numbered = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
+    return numbered.selectExpr("source", "(place - 1) % 3 + 1 AS weight")
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -91,7 +99,9 @@ def _plan(
     return (
         keyed.join(offsets, ["source", "key_range"])
         .withColumns(exprs(before=f"offset + sum(size) OVER ({in_range}) - size"))
-        .withColumns(exprs(taken=f"({whole_epochs}) * size + least(greatest({last_epoch} - before, 0), size)"))
+        .withColumns(
+            exprs(taken=f"({whole_epochs}) * size + least(greatest({last_epoch} - before, 0), size)")
+        )
     )
 
 

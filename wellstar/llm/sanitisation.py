@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, literal, named, sums
-from wellstar.llm.frames import ROW_KEY, keyed_subset, stow, unstow
+from wellstar.llm.frames import ROW_KEY, stow, unstow
 from wellstar.llm.tasks import identifiers
-from wellstar.operators.skew import lookup_join
+from wellstar.operators.skew import fits_broadcast, lookup_join
 from wellstar.storage.scratch import materialize
 
 DIRECT_KINDS = ("email", "ip", "card", "phone")
@@ -76,13 +76,16 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     Spans count code points and exclude their end. Identifiers come first, by kind and then by start.
     """
     mentions = _mentions(docs, protection)
-    revealing = materialize(_revealing(docs, mentions, protection).select("term").distinct(), "revealing_terms")
-    unsafe = mentions.selectExpr("row_key", "explode(terms) AS term").join(revealing, "term")
-    unsafe = materialize(unsafe.groupBy("row_key").agg(*named(terms="collect_set(term)")), "unsafe_terms")
-
+    revealing = _revealing(docs, mentions, protection).select("term").distinct()
+    unsafe = (
+        mentions.selectExpr("row_key", "explode(terms) AS term")
+        .join(materialize(revealing, "revealing_terms"), "term")
+        .groupBy("row_key")
+        .agg(*named(terms="array_join(collect_set(term), ' ')"))
+    )
+    unsafe = materialize(unsafe, "unsafe_terms")
     keyed = stow(docs, "doc_id", "text").withColumn("row_key", F.expr(ROW_KEY))
-    with_terms = keyed_subset(keyed, unsafe).join(unsafe, "row_key")
-    rows = with_terms.unionByName(keyed_subset(keyed, unsafe, "left_anti"), allowMissingColumns=True)
+    rows = keyed.join(F.broadcast(unsafe) if fits_broadcast(unsafe) else unsafe, "row_key", "left")
     policy = protection.policy()
 
     @F.arrow_udf("spans array<struct<kind: string, start: bigint, end: bigint>>, text string")

@@ -45,6 +45,9 @@ class Policy(NamedTuple):
         terms = set(map(str.lower, words))
         return terms.union(*(self.broader[term] for term in self.broader.keys() & terms))
 
+    def has_protected_term(self, text: str) -> bool:
+        return bool(self.protected and self.protected & self.implied(_TERM.findall(text)))
+
 
 def _emails(text: str) -> Iterator[Span]:
     """Looks left from each domain, since a pattern that starts at the mailbox takes quadratic time."""
@@ -136,7 +139,7 @@ def find_mentions(batches: Iterable[pa.RecordBatch], policy: Policy, window: int
         rows, terms, mentions = [], [], []
         for row, text in enumerate(_texts(chunk["text"])):
             spans = direct_identifiers(text)
-            if not spans and not (policy.protected and policy.protected & policy.implied(_TERM.findall(text))):
+            if not spans and not policy.has_protected_term(text):
                 continue
             found = list(_TERM.finditer(_blanked(text, spans)))
             words, starts = [term[0] for term in found], [term.start() for term in found]
@@ -167,12 +170,12 @@ def _rewrite_text(text: str, revealing: Iterable[str], policy: Policy) -> tuple[
             chain = (term, *policy.broader.get(term, ()))
             # A term gives away everything above it, so only what lies above the last unsafe one will do.
             if safe_from := max((step + 1 for step, name in enumerate(chain) if name in unsafe), default=0):
-                kind, replacement = ("generalised", chain[safe_from]) if chain[safe_from:] else ("removed", REMOVED)
-                replacements.append((Span(kind, *found.span()), replacement))
+                kind = "generalised" if safe_from < len(chain) else "removed"
+                replacements.append((Span(kind, *found.span()), (*chain, REMOVED)[safe_from]))
     return [span for span, _ in replacements], _replace(text, replacements) if replacements else None
 
 
 def rewrite(texts: pa.Array, revealing: pa.Array, policy: Policy) -> pa.StructArray:
-    """Each text's spans, and the sanitised text unless it is unchanged."""
-    rewritten = (_rewrite_text(text, terms.as_py() or (), policy) for text, terms in zip(_texts(texts), revealing))
-    return pa.array(list(rewritten), _REWRITTEN)
+    """Each text's spans, and the sanitised text unless it is unchanged. Spaces part the terms."""
+    terms = map(str.split, _texts(revealing))
+    return pa.array([_rewrite_text(*pair, policy) for pair in zip(_texts(texts), terms)], _REWRITTEN)

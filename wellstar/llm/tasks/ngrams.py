@@ -29,7 +29,9 @@ class Models(NamedTuple):
 def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Words(chunk["text"], NON_SPACE)
-        yield pa.record_batch({"word": words.vocabulary_hashes().view(np.int64), "n": np.bincount(words.codes)})
+        yield pa.record_batch(
+            {"word": words.vocabulary_hashes().view(np.int64), "n": np.bincount(words.codes)}
+        )
 
 
 def encode_blocks(
@@ -87,7 +89,9 @@ def count_ngrams(batches: Iterable[pa.RecordBatch], models: Models) -> Iterator[
                 cells.append(pack(counted[:, first:end]))
             if cells:
                 block_ids = pa.repeat(batch["block"][number], len(cells))
-                yield pa.record_batch({"block": block_ids, "bucket": buckets.astype(np.int64), "counts": cells})
+                yield pa.record_batch(
+                    {"block": block_ids, "bucket": buckets.astype(np.int64), "counts": cells}
+                )
 
 
 def total_bucket(bucket: pa.Table) -> pa.Table:
@@ -116,15 +120,16 @@ def score_block(row: pa.Table, answers: pa.Table, models: Models) -> pa.Table:
     history = (sizes - trained_on * block.lengths[block.text_of]) * scale
     probability, prior_weight = 1 / (models.base - 1), models.base - 1
     for index in block.index:
-        _, same, own = np.unique(block.text_of * len(block.keys) + index, return_inverse=True, return_counts=True)
+        _, same, own = np.unique(
+            block.text_of * len(block.keys) + index, return_inverse=True, return_counts=True
+        )
         counts = (totals.take(index, axis=1) - trained_on * own[same]) * scale
         probability = (counts + prior_weight * probability) / (history + prior_weight)
         history, prior_weight = np.roll(counts, 1, axis=1), models.prior_weight
 
     is_word = block.keys[block.index[0]] != START
-    target, background = (
-        np.bincount(block.text_of, losses, len(block.lengths)).astype(float) for losses in -np.log2(probability) * is_word
-    )
+    losses = -np.log2(probability) * is_word
+    target, background = np.array([np.bincount(block.text_of, x, len(block.lengths)) for x in losses], float)
     return pa.table(
         {
             "doc_id": row["doc_ids"][0].values,

@@ -49,7 +49,9 @@ def describe_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         shares = np.column_stack(
             [
                 _shares(text_of, (words.hashes() % _WORD_CELLS).view(np.int64), texts, _WORD_CELLS),
-                _shares(np.arange(texts).repeat(np.diff(offsets)), np.minimum(data, 128), texts, _CHARACTER_CELLS),
+                _shares(
+                    np.arange(texts).repeat(np.diff(offsets)), np.minimum(data, 128), texts, _CHARACTER_CELLS
+                ),
                 np.bincount(pairs >> 32, minlength=texts) / lengths,
                 np.bincount(pairs >> 32, copies * (copies - 1), texts) / lengths**2,
             ]

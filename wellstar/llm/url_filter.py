@@ -15,8 +15,12 @@ from wellstar.llm.frames import record, stow, unstow
 from wellstar.operators.skew import lookup_join
 from wellstar.storage.scratch import materialize
 
-# Optional scheme and user, then the host (group 1), an optional port, and the path (group 2).
-_URL = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+(\[[^\]]*+\]|[^/?#:\s]*+)(?::\d*+)?(/[^?#\s]*+)?"
+# An optional scheme and user, then the host (group 1) with an optional port, then the path (group 2).
+_URL = (
+    r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+"
+    r"(\[[^\]]*+\]|[^/?#:\s]*+)(?::\d*+)?"
+    r"(/[^?#\s]*+)?"
+)
 _IP_ADDRESS = r"^(?:\[.*\]|[0-9.]+)$"
 
 VERDICT_COLUMNS = ("list_name", "entry", "valid_from", "valid_to")
@@ -92,14 +96,13 @@ def filter_urls(captures: DataFrame, changes: DataFrame) -> DataFrame:
     )
     keyed = stow(captures, "url", "fetched_at").withColumns(exprs(lookup=lookup))
 
+    domain = f"slice(lookup.labels, skipped + 1, {labels})"
     candidates = (
         keyed.select("lookup")
         .distinct()
         .selectExpr("lookup", "posexplode(lookup.labels) AS (skipped, label)")
         .selectExpr("lookup", "skipped", "explode(sequence(0, size(lookup.folders))) AS depth")
-        .withColumns(
-            exprs(entry=_entry(f"slice(lookup.labels, skipped + 1, {labels})", "slice(lookup.folders, 1, depth)"))
-        )
+        .withColumns(exprs(entry=_entry(domain, "slice(lookup.folders, 1, depth)")))
     )
     verdict = f"struct(kind, {', '.join(VERDICT_COLUMNS)})"
     verdicts = (
