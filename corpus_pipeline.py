@@ -8,17 +8,19 @@ id, language or source is a value like any other.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar.functions.sql import exprs
 from wellstar.llm.decontamination import drop_contaminated
 from wellstar.llm.jaccard_join import drop_near_duplicates
-from wellstar.llm.jobs import BENCHMARK, DOCUMENTS, SHARDS, cyclic_weights
-from wellstar.llm.mixing import mix_sources
+from wellstar.llm.jobs import BENCHMARK, DOCUMENTS, SHARDS
+from wellstar.llm.mixing import cyclic_weights, mix_sources
 from wellstar.llm.quality_rules import apply_quality_rules
 from wellstar.llm.sharding import assign_shards
 from wellstar.sources.landing import Landing
-from wellstar.storage.scratch import materialize
+from wellstar.storage.scratch import materialize_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, saving each result in the shared checkpoint folder."""
     docs = Landing(spark, sf_dir).read(DOCUMENTS)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(partial(stage, spark, docs, sf_dir), name)
     return docs
