@@ -20,7 +20,7 @@ from wellstar.star import LiveStar
 from wellstar.storage.revisions import Revision
 from wellstar.storage.warehouse import Warehouse
 from wellstar.streaming import tables
-from wellstar.streaming.sinks import Upsert, drain, drain_in_revisions
+from wellstar.streaming.sinks import drain, drain_in_revisions
 from wellstar.tables import FIELD_CODES, FILING_ARCHIVES, OPERATOR_CODES, RAW_FILINGS, WELL_REGISTER
 
 
@@ -29,10 +29,6 @@ def _marketed_stream(landing: Landing, files_per_batch: int | None) -> DataFrame
     return marketed_lines(clean_filings(raw)).selectExpr(*CELL, *LINE_VOLUMES)
 
 
-def _stored(upserted: Upsert, warehouse: Warehouse) -> DataFrame:
-    return upserted.read(warehouse.revise(upserted.table))
-
-
 def stream_ingest_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -56,7 +52,7 @@ def stream_monthly_volumes(
     marketed = _marketed_stream(Landing(spark, data_dir), files_per_batch)
     warehouse = Warehouse.at(spark, output_dir)
     drain_in_revisions(marketed, warehouse, tables.VOLUMES.table, tables.VOLUMES.apply)
-    return _stored(tables.VOLUMES, warehouse)
+    return tables.VOLUMES.current(warehouse)
 
 
 def stream_region_revenue(
@@ -85,7 +81,7 @@ def stream_emission_allocation(
     lines = producing_or_emitting(clean_filings(raw)).selectExpr(*ACTIVITY_GRAIN, *LINE_VOLUMES)
     warehouse = Warehouse.at(spark, output_dir)
     drain_in_revisions(lines, warehouse, tables.WELL_EMISSIONS.table, tables.revise_emissions)
-    return _stored(tables.WELL_EMISSIONS, warehouse).drop("revision")
+    return tables.WELL_EMISSIONS.current(warehouse).drop("revision")
 
 
 def stream_filing_quality(
@@ -100,7 +96,7 @@ def stream_filing_quality(
 
     raw = Landing(spark, data_dir).stream(RAW_FILINGS, files_per_batch)
     drain_in_revisions(tables.judge_lines(raw), warehouse, tables.FILE_QUALITY.table, sort_out)
-    return _stored(tables.FILE_QUALITY, warehouse)
+    return tables.FILE_QUALITY.current(warehouse)
 
 
 def stream_well_register(
@@ -114,4 +110,4 @@ def stream_well_register(
         tables.WELLS.apply(revision, registered_wells(lines, *code_lists))
 
     drain_in_revisions(landing.stream(WELL_REGISTER, files_per_batch), warehouse, tables.WELLS.table, revise)
-    return _stored(tables.WELLS, warehouse)
+    return tables.WELLS.current(warehouse)

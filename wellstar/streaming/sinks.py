@@ -78,8 +78,12 @@ class Upsert:
     listed: str = "true"
     """Which rows readers see. The others only matter to later changes."""
 
+    def current(self, warehouse: Warehouse) -> DataFrame:
+        """The table as its last committed batch left it."""
+        return self.read(warehouse.revise(self.table))
+
     def read(self, revision: Revision, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some. Only partitions with changes are shuffled."""
+        """A revision's rows, of all partitions or of some. Only partitions with changes are shuffled."""
         settled, layered = [], []
         for partition, sizes in self._layers(revision).items():
             if partitions is None or partition in partitions:
