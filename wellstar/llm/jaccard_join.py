@@ -19,6 +19,7 @@ in matrix products of bounded size that spread over the cluster. Exact copies co
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from wellstar.llm.vectors import sum_over_tasks
 from wellstar.operators.block_roots import least_connected
 from wellstar.operators.components import connected_components
 from wellstar.operators.skew import lookup_join
-from wellstar.storage.scratch import materialize
+from wellstar.storage.scratch import materialize, materialize_result
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -63,7 +64,8 @@ def jaccard_join(
     Returns, per input row, `doc_id`, `n_shingles`, `component_id` (the smallest non-null id that
     links reach, its own included) and `n_links` (the other rows that it links with directly).
     """
-    return _linked_rows(docs, shingle_words, threshold, sketch_cells).selectExpr(
+    link = partial(_linked_rows, docs, shingle_words, threshold, sketch_cells)
+    return materialize_result(link, "components").selectExpr(
         "row_key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links"
     )
 
@@ -163,12 +165,11 @@ def _filter_group_pairs(tokens: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _expand(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """Deal the sets on each side of a pair of blocks into parts of bounded size."""
-    members = lookup_join(sets, candidates, ["group_id", "size"], "inner")
+    members = materialize(lookup_join(sets, candidates, ["group_id", "size"], "inner"), "members")
     pair = ["block", "other_block"]
     sides = members.groupBy(*pair).agg(
         *named(parts=f"ceil(sum(least(greatest(size / {TILE_SHINGLES}, 1 / {TILE_SETS}), 1)))")
     )
-    sides = materialize(sides, "tile_sides")
     both_sides = sides.join(sides.toDF("other_block", "block", "other_parts"), pair)
     return materialize(lookup_join(members, both_sides, pair, "inner"), "tile_members")
 
@@ -186,8 +187,10 @@ def _verify(members: DataFrame, texts: DataFrame, width: int, threshold: Fractio
 
     own = record(block="block", part="pmod(xxhash64(digest), parts)")
     other = record(block="other_block", part="other_part")
+    # Repeated rows have one text. Dropping them by the join key lets the join reuse that shuffle.
+    wanted = keyed_subset(texts, members).dropDuplicates(["row_key"])
     tiles = (
-        members.join(keyed_subset(texts, members).distinct(), "row_key")
+        members.join(wanted, "row_key")
         .withColumns(exprs(other_part="explode(sequence(0L, other_parts - 1))"))
         .selectExpr(
             "digest",

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import xxhash
 
-from wellstar.llm.tasks.words import chunks
+from wellstar.llm.tasks.words import COUNTING_CHUNK_BYTES, chunks
 
 REMOVED = "[REDACTED]"
 
@@ -125,7 +125,7 @@ def _texts(column: pa.Array) -> Iterator[str]:
 
 def count_terms(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
     """The number of documents of each chunk that hold each term."""
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, COUNTING_CHUNK_BYTES):
         counts: Counter[str] = Counter()
         for text in _texts(chunk["text"]):
             counts.update(policy.implied(_TERM.findall(_blanked(text, direct_identifiers(text)))))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from wellstar.llm.tasks.packing import pack, unpack
-from wellstar.llm.tasks.words import NON_SPACE, Words, chunks, lists, spread
+from wellstar.llm.tasks.words import COUNTING_CHUNK_BYTES, NON_SPACE, Words, chunks, lists, spread
 
 START, UNKNOWN, FIRST_WORD = 1, 2, 3
 
@@ -27,7 +27,7 @@ class Models(NamedTuple):
 
 
 def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, COUNTING_CHUNK_BYTES):
         words = Words(chunk["text"], NON_SPACE)
         yield pa.record_batch(
             {"word": words.vocabulary_hashes().view(np.int64), "n": np.bincount(words.codes)}
@@ -42,7 +42,7 @@ def encode_blocks(
     Each text that has a word is preceded by `order - 1` start tokens.
     """
     known, numbers = np.append(known, 0), np.append(numbers, UNKNOWN)
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, COUNTING_CHUNK_BYTES):
         words = Words(chunk["text"], NON_SPACE)
         hashes = words.vocabulary_hashes().view(np.int64)
         places = np.searchsorted(known[:-1], hashes)

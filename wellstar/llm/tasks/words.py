@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# A task's working memory is a fixed multiple of this, or of its longest text.
-CHUNK_BYTES = 4 * 2**20
+# A task's working memory is a fixed multiple of its chunk, or of its longest text. Steps that count
+# take larger chunks, in which more repeats add up before the shuffle.
+CHUNK_BYTES = 2**20
+COUNTING_CHUNK_BYTES = 4 * 2**20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -25,11 +27,11 @@ NON_SPACE = _byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = _byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about `CHUNK_BYTES` of `text`."""
+def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about `size` bytes of `text`."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_BYTES, prepend=-1))
+        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
 
