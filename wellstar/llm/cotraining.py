@@ -55,6 +55,8 @@ def score_quality(
 
     Returns, per input row, `doc_id`, the `content_probability` and `metadata_probability` of being
     good, their combined `probability`, and `kept`, true from one half. Without labels all are a half.
+    A null text is empty, a null id is unlabelled, and repeated rows count each time. Texts of any
+    length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     if not 0.5 < confidence < 1 or exchanges < 0:
         raise ValueError("Confidence lies between a half and 1, and exchanges cannot be negative.")

@@ -36,7 +36,9 @@ def find_contamination(
 
     Returns, per input row, `doc_id`, `n_words`, `n_hit` (words inside an occurrence), `item_ids`
     (as sorted strings) and `passages`: the stretches of hit words in order, each with `start` and
-    exclusive `end` in code points and its `n_words`.
+    exclusive `end` in code points and its `n_words`. Repeated rows get equal answers, whatever their
+    id. Texts of any length are read whole, an empty table gives no rows, an empty benchmark no hits,
+    and other columns are ignored.
     """
     marked, hits = _hits(docs, benchmark, window_words, gram_words)
     return marked.join(_passages(hits), "row_key", "left").selectExpr(

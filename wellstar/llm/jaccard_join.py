@@ -63,6 +63,7 @@ def jaccard_join(
 
     Returns, per input row, `doc_id`, `n_shingles`, `component_id` (the smallest non-null id that
     links reach, its own included) and `n_links` (the other rows that it links with directly).
+    Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     link = partial(_linked_rows, docs, shingle_words, threshold, sketch_cells)
     return materialize_result(link, "components").selectExpr(

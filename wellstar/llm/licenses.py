@@ -35,7 +35,9 @@ def scan_licenses(
     - `license` and `category`: those of the first such rule. Both are "unknown" if there are
       licensing sentences but no rule matched, and null if there are none, as in a null text.
 
-    Case, punctuation, comment marks and line wrapping do not matter.
+    Case, punctuation, comment marks and line wrapping do not matter. Every row is scanned alone and
+    to the end of its text, so repeats stay and an empty table stays empty. The added columns replace
+    their namesakes.
     """
 
     def of_rule(field: str, number: str) -> str:

@@ -46,7 +46,8 @@ def plan_mix(
 
     Adds `size` (words between ASCII white space), `source_size`, the source's `target`, and `taken`,
     which counts repeats. A source's `taken` add up to its rounded target, and at most one of its
-    documents is taken in part.
+    documents is taken in part. A null id is an id, texts of any length are counted whole, an empty
+    table gives no rows, and the added columns replace their namesakes.
     """
     return unstow(_plan(docs, weights, total_words, max_epochs, seed), docs, *MIX_COLUMNS)
 

@@ -74,6 +74,8 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     "generalised" or "removed". All other documents stay as they are, and a null text stays null.
 
     Spans count code points and exclude their end. Identifiers come first, by kind and then by start.
+    Repeated rows get equal answers, whatever their id. Texts of any length are read whole, an empty
+    table gives no rows, and the added columns replace their namesakes.
     """
     mentions = _mentions(docs, protection)
     revealing = _revealing(docs, mentions, protection).select("term").distinct()

@@ -54,7 +54,8 @@ def assign_shards(
     counts are at most one apart. More slack means fewer hops, and fewer moves when shards are added.
 
     The key is `doc_id`, or the text where the id is null. Rows with one key take consecutive turns,
-    in the order of a hash of their text, and overflow like any others.
+    in the order of a hash of their text, and overflow like any others. A row counts as one whether its
+    text is null, empty or long. An empty table gives no rows; the added columns replace their namesakes.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("A ring needs a shard, a node per shard and a slack that is not negative.")

@@ -84,7 +84,8 @@ def filter_urls(captures: DataFrame, changes: DataFrame) -> DataFrame:
     before "block", then the first list by name. Days are those of the session's time zone. A capture
     without a time meets the lists as they last stood; one without a host matches nothing.
 
-    Adds `blocked`, and the deciding `list_name`, `entry`, `valid_from` and `valid_to`, if any.
+    Adds `blocked`, and the deciding `list_name`, `entry`, `valid_from` and `valid_to`, if any; these
+    replace their namesakes. Every capture stays, repeats included, and empty lists block nothing.
     """
     intervals = materialize(validity_intervals(changes), "validity_intervals")
     # No entry is deeper than this, so the rest of a long URL cannot matter.
