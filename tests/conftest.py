@@ -17,8 +17,7 @@ pytest.register_assert_rewrite("tests.comparison")
 QUICK_START_SETTINGS = {
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        " -Djdk.lang.Process.launchMechanism=vfork"
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
     ),
     # Without native libraries Hadoop starts a process for every file, checksum files included.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
