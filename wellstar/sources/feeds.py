@@ -23,22 +23,25 @@ def scan_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _document(body: str, schema: str) -> str:
-    """The body, if all of it is one JSON value.
+def _in_brackets(text: str, schema: str) -> str:
+    return f"from_json(concat('[', {text}, ']'), 'array<{schema}>', map('allowSingleQuotes', 'false'))"
 
-    Spark ignores what follows the first value. So the body is first parsed inside an array with its
-    own hash behind it, which it cannot hold itself, and that hash must come out as the second element.
+
+def _is_one_value(body: str) -> str:
+    """Whether all of the body is one JSON value.
+
+    Spark ignores what follows the first value. So the body is parsed inside an array with its own
+    hash behind it, which it cannot hold itself, and that hash must come out as the second element.
     """
-    options = "map('allowSingleQuotes', 'false')"
-    sealed = f"""from_json(concat('[', {body}, ',"', md5({body}), '"]'), 'array<string>', {options})"""
-    value = f"get(from_json(concat('[', {body}, ']'), 'array<{schema}>', {options}), 0)"
-    return f"IF(get({sealed}, 1) = md5({body}), {value}, NULL)"
+    sealed = _in_brackets(f"""{body}, ',"', md5({body}), '"' """, "string")
+    return f"get({sealed}, 1) = md5({body})"
 
 
 def _elements(body: str) -> str:
     return f"""CASE
-        WHEN feed IN ('oil', 'gas') THEN {_document(body, "array<string>")}
-        WHEN feed = 'fx' THEN {_document(body, "struct<observations: array<string>>")}.observations END"""
+        WHEN feed IN ('oil', 'gas') THEN get({_in_brackets(body, "array<string>")}, 0)
+        WHEN feed = 'fx'
+        THEN get({_in_brackets(body, "struct<observations: array<string>>")}, 0).observations END"""
 
 
 def _member(name: str) -> str:
@@ -53,8 +56,8 @@ def _entries(responses: DataFrame) -> DataFrame:
     quote that object's keys, though, so it no longer does in a copy of the body without them.
     """
     unescaped = _elements(f"regexp_replace(body, {literal(r'\\.')}, '_')")
-    objects = f"""zip_with({_elements("body")}, {unescaped},
-        (entry, bare) -> IF(contains(bare, '"'), entry, NULL))"""
+    objects = f"""CASE WHEN {_is_one_value("body")} THEN zip_with(
+        {_elements("body")}, {unescaped}, (entry, bare) -> IF(contains(bare, '"'), entry, NULL)) END"""
     entries = responses.selectExpr("response_no", "feed", f"posexplode_outer({objects}) AS (entry_no, entry)")
     return entries.withColumns(exprs(members="map_entries(from_json(entry, 'map<string,string>'))"))
 
