@@ -69,6 +69,12 @@ def test_fewer_rows_than_shards(spark, count):
     assert_even_and_gapless(rows, 16)
 
 
+@pytest.mark.parametrize("options", [{"shards": 0}, {"shards": 4, "slack": -1}, {"shards": 10_000}])
+def test_a_senseless_or_oversized_ring_is_refused(spark, options):
+    with pytest.raises(ValueError):
+        assign_shards(numbered(spark, 1), **options)
+
+
 def test_written_shards_read_back_in_slot_order(spark, tmp_path, many_partitions):
     write_shards(assign_shards(numbered(spark, 300), 3), str(tmp_path / "shards"))
     for shard in range(3):

@@ -30,6 +30,9 @@ from wellstar.storage.scratch import materialize
 VIRTUAL_NODES = 256
 WAVES = 8
 
+# Keeps the plan that is broadcast to about a million rows. Many shards need fewer virtual nodes.
+MAX_RING_NODES = 2**17
+
 # A cell is hot if it exceeds both. So there are fewer than a thousand hot cells.
 HOT_CELL_ROWS = 10_000
 HOT_CELL_SHARE = 0.001
@@ -59,6 +62,8 @@ def assign_shards(
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("A ring needs a shard, a node per shard and a slack that is not negative.")
+    if shards * virtual_nodes > MAX_RING_NODES:
+        raise ValueError(f"A ring holds at most {MAX_RING_NODES} nodes; use fewer virtual nodes.")
     positions, owners = ring(shards, virtual_nodes)
     # Keys beyond the last node belong to the first, but take their turn at the end of the wave.
     arcs = len(positions) + 1
