@@ -9,14 +9,13 @@ from tests.comparison import rows_of, run_sql
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, documents
 from wellstar.llm.cross_entropy import MAX_VOCABULARY, ORDER, PRIOR_WEIGHT, cross_entropy_difference
-from wellstar.llm.jaccard_join import drop_near_duplicates
 from wellstar.llm.jobs import DOCUMENTS, LABELS, cross_entropy_scores
 from wellstar.sources.landing import Landing
 
 
 def score_by_hand(rows, target_ids, order, prior_weight, max_vocabulary):
     texts = [corpora.split_words(corpora.ascii_lower(text)) for _, text in rows]
-    seen = Counter(word for words in texts for word in words)
+    seen = Counter(word for row, words in zip(rows, texts) if row[0] in target_ids for word in words)
     too_rare = max([1, *sorted(seen.values(), reverse=True)[max_vocabulary:]])
     symbols = sum(count > too_rare for count in seen.values()) + 2
     texts = [
@@ -83,11 +82,11 @@ def test_an_order_whose_keys_would_overflow_is_refused(spark):
         cross_entropy_difference(documents(spark, []), ids(spark, []), order=4)
 
 
-def test_after_deduplication_unseen_good_documents_rank_before_bad_ones(spark, larger_sample_dir):
+def test_good_documents_that_the_target_never_saw_rank_before_bad_ones(spark, larger_sample_dir):
     landing = Landing(spark, larger_sample_dir)
     labels = landing.read(LABELS).where("toxic = 0")
     in_target = "quality = 1 AND doc_id % 4 > 0"
-    scored = cross_entropy_difference(drop_near_duplicates(landing.read(DOCUMENTS)), labels.where(in_target))
+    scored = cross_entropy_difference(landing.read(DOCUMENTS), labels.where(in_target))
     unseen = scored.join(labels.where(f"NOT ({in_target})"), "doc_id").collect()
     bad, good = ([row.score for row in unseen if row.quality == quality] for quality in (0, 1))
     assert sum(a < b for a in good for b in bad) >= 0.9 * len(good) * len(bad) > 0

@@ -1,23 +1,26 @@
 """Scoring documents by the cross-entropy difference of a target and a background n-gram model.
 
 After Moore and Lewis, "Intelligent selection of language model training data" (2010). The models are
-matched: they have one vocabulary, one order and one smoothing (a Dirichlet prior on the next lower
-order, after MacKay and Peto, 1995), and the background counts are scaled to the target's size rather
-than sampled. Each document is scored with its own counts left out, so no model has seen it.
+matched: they have the target's vocabulary, one order and one smoothing (a Dirichlet prior on the next
+lower order, after MacKay and Peto, 1995), and the background counts are scaled to the target's size
+rather than sampled. Each document is scored with its own n-gram counts left out of both.
 
 The n-gram counts are exact, unpruned and never in one place. Documents are packed into blocks. Each
 block sends the counts of its distinct n-grams to hash buckets, whose number grows with the corpus;
-each bucket adds them up and sends the totals back. A frequent n-gram thus travels once per block.
+each bucket adds them up and sends the totals back. A frequent n-gram thus travels once per block, and
+a task holds one block or one bucket's totals at a time.
 """
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, named, total
 from wellstar.llm.frames import shuffle_partitions
 from wellstar.llm.tasks import ngrams
+from wellstar.operators.skew import fits_broadcast
 from wellstar.storage.scratch import materialize
 
 ORDER = 2
@@ -39,17 +42,21 @@ def cross_entropy_difference(
     """Score all `docs` against those whose id is in `target` (doc_id); the background is all of them.
 
     Tokens lie between ASCII white space and have A to Z in lower case. The vocabulary holds the words
-    seen at least twice, or at least as often as leaves `max_vocabulary` of them; all others are one
-    unknown token. Repeated rows count each time, and a null id is never in the target.
+    that the target has at least twice, or at least as often as leaves `max_vocabulary` of them; all
+    others are one unknown token. A null id is never in the target. Repeated rows and copies count each
+    time, and a model that holds a document's copy knows it by heart, so it is best to deduplicate first.
 
     Returns, per input row, `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per
     token, and `score`, their difference: the lower, the more like the target. All three are null
-    for a text without words. With an empty target every score is 0.
+    for a text without words. With an empty target every score is 0. Texts of any length are read
+    whole, an empty table gives no rows, and other columns are ignored.
     """
     if order < 1 or prior_weight <= 0 or (max_vocabulary + ngrams.FIRST_WORD) ** order >= 2**63:
         raise ValueError("The prior needs weight, and an n-gram one token or more that fit 63 bits.")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    known, numbers = _vocabulary(texts, max_vocabulary)
+    target = materialize(target.selectExpr("bigint(doc_id) AS doc_id").distinct(), "target")
+    ids = F.broadcast(target) if fits_broadcast(target) else target
+    known, numbers = _vocabulary(texts.join(ids, "doc_id", "left_semi"), max_vocabulary)
     vocabulary = docs.sparkSession.sparkContext.broadcast((known, numbers))
     encoded = texts.mapInArrow(
         lambda batches: ngrams.encode_blocks(batches, order, *vocabulary.value),
@@ -67,8 +74,10 @@ def cross_entropy_difference(
     counted = "block bigint, bucket bigint, counts binary"
     answers = (
         blocks.mapInArrow(lambda batches: ngrams.count_ngrams(batches, models), counted)
-        .groupBy("bucket")
-        .applyInArrow(ngrams.total_bucket, counted)
+        .repartition("bucket")
+        .selectExpr("*", "explode(array(false, true)) AS asking")
+        .sortWithinPartitions("bucket", "asking")
+        .mapInArrow(ngrams.total_buckets, counted)
     )
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return scored.applyInArrow(
@@ -102,11 +111,10 @@ def _vocabulary(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _target_members(blocks: DataFrame, target: DataFrame) -> DataFrame:
     """Per block, the places of its target documents, and the tokens of those and of all."""
-    wanted = target.selectExpr("bigint(doc_id) AS doc_id", "true AS wanted").distinct()
     return (
         blocks.selectExpr("block", "posexplode(arrays_zip(doc_ids, lengths)) AS (place, member)")
         .selectExpr("block", "place", "member.doc_ids AS doc_id", "member.lengths AS length")
-        .join(wanted, "doc_id", "left")
+        .join(target.withColumns(exprs(wanted="true")), "doc_id", "left")
         .groupBy("block")
         .agg(
             *named(targets="collect_list(place) FILTER (WHERE wanted)"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -94,16 +94,31 @@ def count_ngrams(batches: Iterable[pa.RecordBatch], models: Models) -> Iterator[
                 )
 
 
-def total_bucket(bucket: pa.Table) -> pa.Table:
-    """Answer each block with the corpus-wide counts of the n-grams that it sent, in their order."""
-    sent = [unpack(cell.as_py()).reshape(3, -1) for cell in bucket["counts"]]
-    _, index = np.unique(np.concatenate([np.cumsum(part[0]) for part in sent]), return_inverse=True)
-    totals = np.stack(
-        [np.bincount(index, np.concatenate([part[model] for part in sent])) for model in (1, 2)]
-    ).astype(np.int64)
-    parts = np.split(index, np.cumsum([part.shape[1] for part in sent])[:-1])
-    answers = pa.array([pack(totals.take(part, axis=1)) for part in parts])
-    return bucket.drop_columns("counts").append_column("counts", answers)
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever `bucket` or `asking` changes."""
+    for batch in batches:
+        steps = 2 * batch["bucket"].to_numpy() + batch["asking"].to_numpy(zero_copy_only=False)
+        for first, end in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)), len(batch)]):
+            yield batch.slice(first, end - first)
+
+
+def total_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each block with the corpus-wide counts of the n-grams that it sent, in their order.
+
+    A bucket's rows stream by twice, to be added up and then `asking`, so only its totals are held.
+    """
+    for _, runs in groupby(_runs(batches), lambda run: run["bucket"][0]):
+        keys, totals = np.empty(0, np.int64), np.empty((2, 0), np.int64)
+        for run in runs:
+            sent = [unpack(cell.as_py()).reshape(3, -1) for cell in run["counts"]]
+            sent_keys = [np.cumsum(part[0]) for part in sent]
+            if run["asking"][0].as_py():
+                answers = [pack(totals.take(np.searchsorted(keys, asked), axis=1)) for asked in sent_keys]
+                yield run.select(["block", "bucket"]).append_column("counts", pa.array(answers))
+            else:
+                keys, index = np.unique(np.concatenate([keys, *sent_keys]), return_inverse=True)
+                counts = np.hstack([totals, *(part[1:] for part in sent)])
+                totals = np.array([np.bincount(index, of_model) for of_model in counts], np.int64)
 
 
 def score_block(row: pa.Table, answers: pa.Table, models: Models) -> pa.Table:
