@@ -84,6 +84,9 @@ def apply_quality_rules(
     bound passes. A null or empty text has counts of 0 and null ratios, and a null fails no rule.
     The stop words of all languages count in any text; their share is null where a `lang` column
     names a language that `stop_words` lacks.
+
+    Every row is judged alone and on its whole text, so repeats stay and an empty table stays empty.
+    The added columns replace their namesakes.
     """
     has_language = "lang" in map(str.lower, docs.columns)
     work = stow(docs, "text", "lang") if has_language else stow(docs, "text")
@@ -132,14 +135,28 @@ def _counts(stop_words: Mapping[str, str], language: str) -> str:
     return let("words", words_of("text"), let("lines", lines, as_longs))
 
 
+def _window_hashes() -> str:
+    """A hash of every window, by doubling: of pairs of words, then of pairs of pairs, and so on."""
+    hashes, width = "transform(words, word -> xxhash64(word))", 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        halves = f"slice(h, 1, size(h) - {step}), slice(h, {step + 1}, size(h))"
+        hashes = let("h", hashes, f"zip_with({halves}, (a, b) -> shiftleft(a, {step}) ^ b)")
+        width += step
+    return hashes
+
+
 def _repeat_words() -> str:
-    """The words inside a window that occurs more than once. Sorting brings equal windows together."""
+    """The words inside a window that occurs more than once.
+
+    Sorting brings equal windows together. Most texts are spared that, since all their hashes differ.
+    """
+    last = f"size(words) - {REPEAT_WINDOW}"
     window = f"concat_ws(' ', {', '.join(f'words[i + {shift}]' for shift in range(REPEAT_WINDOW))})"
-    windows = f"transform(sequence(0, size(words) - {REPEAT_WINDOW}), i -> {window})"
-    in_order = f"sort_array(transform(windows, (w, i) -> {record(words='w', start='i')}))"
+    in_order = f"sort_array(transform(sequence(0, {last}), i -> {record(words=window, start='i')}))"
     repeated = "filter(sorted, (w, i) -> w.words IN (get(sorted, i - 1).words, get(sorted, i + 1).words))"
     starts = let("sorted", in_order, f"sort_array({repeated}.start)")
     newly_covered = f"transform(starts, (s, i) -> least(s - get(starts, i - 1), {REPEAT_WINDOW}))"
     covered = let("starts", starts, f"aggregate({newly_covered}, 0, (total, more) -> total + more)")
-    unless_all_differ = f"IF(size(array_distinct(windows)) = size(windows), 0, {covered})"
-    return f"IF(size(words) <= {REPEAT_WINDOW}, 0, {let('windows', windows, unless_all_differ)})"
+    all_differ = f"size(array_distinct({_window_hashes()})) > {last}"
+    return f"CASE WHEN {last} < 1 THEN 0 WHEN {all_differ} THEN 0 ELSE {covered} END"
