@@ -14,6 +14,9 @@ from wellstar.llm.tasks.words import COUNTING_CHUNK_BYTES, NON_SPACE, Words, chu
 
 START, UNKNOWN, FIRST_WORD = 1, 2, 3
 
+# This many neighbouring keys share a bucket, which keeps the steps between them small to pack.
+_RUN_KEYS = 1024
+
 
 class Models(NamedTuple):
     """What the two models share. An n-gram's key has its tokens as digits in base `base`."""
@@ -71,7 +74,7 @@ class _Block:
             grams.append(np.roll(grams[-1], 1) * models.base + grams[0])
         keys, index = np.unique(np.concatenate(grams), return_inverse=True)
         self.keys, self.index = keys, index.reshape(models.order, -1)
-        self.buckets = spread(keys, models.buckets).astype(np.min_scalar_type(models.buckets))
+        self.buckets = spread(keys // _RUN_KEYS, models.buckets).astype(np.min_scalar_type(models.buckets))
         self.by_bucket = np.argsort(self.buckets, kind="stable")
 
 
