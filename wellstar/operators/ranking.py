@@ -44,21 +44,40 @@ def dense_rank(rows: DataFrame, value: str, within: Sequence[str], identity: str
 
     `identity` is a column that differs between rows, so that a long tie can span several blocks.
     """
-    scope = f"struct({', '.join(within)})" if within else "0"
-    scored = rows.withColumns(exprs(scope=scope, score=value))
-    block_rank = "dense_rank() OVER (PARTITION BY scope, block ORDER BY score DESC)"
-    blocks = _sorted_blocks(scored, ["scope", F.desc_nulls_last("score"), identity], block_rank=block_rank)
+    return dense_ranks(rows, value, identity, {name: within})
+
+
+def dense_ranks(rows: DataFrame, value: str, identity: str, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add a `dense_rank` under each name of `scopes`, within its columns, all from one sort.
+
+    The sort leads with the columns that all scopes share. Any other column multiplies the summary of
+    the blocks by its number of values, so it should have few.
+    """
+    shared = sorted(set.intersection(*map(set, scopes.values())))
+    block_ranks = {
+        name: f"dense_rank() OVER (PARTITION BY {', '.join(['block', *within])} ORDER BY score DESC)"
+        for name, within in scopes.items()
+    }
+    scored = rows.withColumns(exprs(score=value))
+    ranked = blocks = _sorted_blocks(scored, [*shared, F.desc_nulls_last("score"), identity], **block_ranks)
+    for name, within in scopes.items():
+        # Joins treat nulls in a struct as equal.
+        scope = exprs(scope=f"struct({', '.join(within)})" if within else "0")
+        offsets = _rank_offsets(blocks.withColumns(scope), name)
+        ranked = lookup_join(ranked.withColumns(scope), offsets, ["scope", "block"])
+        ranked = ranked.withColumn(name, F.expr(f"{name} + block_offset")).drop("block_offset")
+    return ranked.selectExpr(*rows.columns, *scopes)
+
+
+def _rank_offsets(blocks: DataFrame, block_rank: str) -> DataFrame:
+    """Per scope and block, the ranks that earlier blocks use up. A tie across two blocks is one rank."""
     in_order = "OVER (PARTITION BY scope ORDER BY block)"
-    offsets = (
+    return (
         blocks.groupBy("scope", "block")
-        .agg(*named(ranks="max(block_rank)", top="max(score)", bottom="max_by(score, row_id)"))
-        .withColumns(
-            exprs(tied=f"lag(block) {in_order} IS NOT NULL AND lag(bottom) {in_order} <=> top")
-        )
+        .agg(*named(ranks=f"max({block_rank})", top="max(score)", bottom="max_by(score, row_id)"))
+        .withColumns(exprs(tied=f"lag(block) {in_order} IS NOT NULL AND lag(bottom) {in_order} <=> top"))
         .selectExpr("scope", "block", f"sum(ranks - int(tied)) {in_order} - ranks AS block_offset")
     )
-    ranked = lookup_join(blocks, offsets, ["scope", "block"])
-    return ranked.selectExpr(*rows.columns, f"block_rank + block_offset AS {name}")
 
 
 def exact_percentiles(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wellstar.constants import TOTAL_LABEL
 from wellstar.functions.months import month_label
 from wellstar.functions.sql import exprs, named
-from wellstar.operators.ranking import number_rows
+from wellstar.operators.ranking import dense_ranks, number_rows
 from wellstar.operators.rows import append
 from wellstar.reporting.evaluate import evaluate
 from wellstar.reporting.grains import cube, rollup
@@ -148,16 +148,9 @@ def well_map_points(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
 
 def well_revenue_rank(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """One row per well with lines. Wells whose revenue agrees to the cent share a rank."""
-    grains = {"overall": ["uwi"], "regional": ["uwi", "region"]}
-    ranks = evaluate(star, ["revenue_cad", "revenue_rank"], grains, selection)
-    return ranks.groupBy("uwi").agg(
-        *named(
-            region="max(region)",
-            revenue_cad="max(revenue_cad)",
-            revenue_rank="max(IF(grain = 'overall', revenue_rank, NULL))",
-            region_rank="max(IF(grain = 'regional', revenue_rank, NULL))",
-        )
-    )
+    wells = evaluate(star, ["revenue_cad"], ["uwi", "region"], selection.without({"uwi"}))
+    scopes = {"revenue_rank": [], "region_rank": ["region"]}
+    return selection.on({"uwi"}).apply(dense_ranks(wells, "round(revenue_cad, 2)", "uwi", scopes))
 
 
 def revenue_trend(star: Star, selection: Selection = EVERYTHING, spud_anchor: int | None = None) -> DataFrame:
