@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import approx_rows, rows_of
@@ -8,6 +9,7 @@ from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, prose
 from wellstar.llm.jobs import source_mix
 from wellstar.llm.mixing import cyclic_weights, mix_sources, plan_mix
+from wellstar.operators import skew
 
 SOURCES = ["hot", "hot", "b", "hot", None, "c"]
 CORPUS = [(n, prose(n, n * 7 % 53), SOURCES[n % 6]) for n in range(240)] + [(240, prose(1, 9), "tiny")]
@@ -43,17 +45,30 @@ def test_what_exhausted_sources_cannot_give_is_shared_again(spark):
     )
 
 
-def test_the_cut_is_that_of_reading_each_source_in_key_order(spark, many_partitions):
-    docs = sourced(spark, CORPUS)
+@pytest.mark.parametrize(("copies", "broadcast_bytes"), [(1, 2**20), (3, 0)])
+def test_the_cut_is_that_of_reading_each_source_in_key_order(
+    spark, many_partitions, monkeypatch, copies, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    docs = sourced(spark, CORPUS * copies + [(241, None, "wordless")] * copies)
     planned = plan_mix(docs, cyclic_weights(docs), seed=5)
     rows = planned.orderBy(F.expr("shiftrightunsigned(xxhash64(5L, doc_id, text), 1)")).collect()
     left, taken = {row.source: int(row.target + 0.5) for row in rows}, Counter()
-    for row in rows * 3:
+    for number, row in [*enumerate(rows)] * 3:
         words = min(left[row.source], len(corpora.split_words(row.text)))
-        taken[row.doc_id] += words
+        taken[number] += words
         left[row.source] -= words
-    assert not any(left.values())
-    assert {row.doc_id: row.taken for row in rows} == taken
+    assert len(rows) == docs.count() and not any(left.values())
+    expected = sorted((row.doc_id, taken[number]) for number, row in enumerate(rows))
+    assert sorted((row.doc_id, row.taken) for row in rows) == expected
+
+
+def test_a_cut_inside_a_much_repeated_row_is_exact(spark, many_partitions):
+    docs = spark.range(30_000, numPartitions=6).selectExpr(
+        "bigint(NULL) AS doc_id", "'one two three four' AS text", "'hot' AS source", "NULL AS untyped"
+    )
+    planned = plan_mix(docs, weighted(spark, [("hot", 1)]), 4 * 30_000 + 4 * 12_345 + 3)
+    assert rows_of(planned.groupBy("taken").count()) == [(4, 17_654), (7, 1), (8, 12_345)]
 
 
 def test_the_plan_depends_on_the_seed_but_not_on_the_partitioning(spark, configure):
@@ -93,9 +108,9 @@ def test_an_empty_table_gives_no_rows(spark):
     assert mix_sources(docs, cyclic_weights(docs)).isEmpty()
 
 
-def test_the_job_shares_all_words_without_python(spark, sample_dir):
+def test_the_job_shares_all_words_without_python_or_a_shuffle_of_texts(spark, sample_dir):
     planned = source_mix(spark, sample_dir)
-    assert not re.search(f"SinglePartition|{corpora.PYTHON_STEPS}", corpora.plan_of(planned))
+    assert not re.search(rf"\bExchange|{corpora.PYTHON_STEPS}", corpora.plan_of(planned))
     words, taken, within_epochs = planned.selectExpr(
         "sum(size)", "sum(taken)", "every(taken <= 3 * size)"
     ).first()

@@ -4,6 +4,9 @@ Every document gets a hash-random key. Each source is sorted by that key and rea
 until its budget is met. The keys are uniform, so fixed key ranges cut a source into even parts
 without sampling: each range is sorted alone, and the totals of the ranges before it turn its running
 sum into the source's. No source passes through one task, and no result depends on the partitioning.
+
+Only keys and sizes are sorted, and repeated rows enter the sort as one. The prefix sums give one cut
+per source, with which every document compares its own key, so the texts stay where they are.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, literal, named, total
 from wellstar.llm.frames import NON_SPACE, SPACE, shuffle_partitions, stow, unstow, words_of
-from wellstar.operators.ranking import number_rows
+from wellstar.operators.ranking import dense_rank, number_rows
+from wellstar.operators.skew import fits_broadcast, lookup_join
 from wellstar.storage.scratch import materialize
 
 MAX_EPOCHS = 3
@@ -22,6 +26,11 @@ RANGES_PER_PARTITION = 4
 
 MIX_COLUMNS = ("size", "source_size", "target", "taken")
 
+_RANGE = ["source", "key_range"]
+
+# A row's place in its source's order. Rows of one place are equally long, so any order of them will do.
+_PLACE = "struct(key, size)"
+
 
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """The default mix: sources in code point order, null last, weigh 1, 2, 3, 1, 2, 3 and so on."""
@@ -89,21 +98,50 @@ def _plan(
         .withColumns(exprs(key=f"shiftrightunsigned(xxhash64({seed}L, bigint(doc_id), text), 1)"))
         .withColumns(exprs(key_range=f"key DIV {range_width}"))
     )
-    ranges = materialize(keyed.groupBy("source", "key_range").agg(*named(size="sum(size)")), "key_ranges")
+    keys = materialize(keyed.groupBy(*_RANGE, "key", "size").agg(*named(copies="count(*)")), "keys")
+    ranges = materialize(keys.groupBy(*_RANGE).agg(*named(size="sum(size * copies)")), "key_ranges")
+    cuts = materialize(_cuts(keys, ranges, _targets(ranges, weights, total_words, max_epochs)), "cuts")
+
+    last_epoch = f"""CASE WHEN {_PLACE} < cut THEN size
+        WHEN {_PLACE} = cut THEN least(greatest(rest - (turn - 1) * size, 0), size) ELSE 0 END"""
+    rows = _with_turn(_with_cut(keyed, cuts, ranges), cuts)
+    return rows.withColumns(exprs(taken=f"(budget DIV greatest(source_size, 1)) * size + {last_epoch}"))
+
+
+def _cuts(keys: DataFrame, ranges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to each source the place where its last epoch is `cut`; a source without words has none.
+
+    That place has `copies` rows, which together give the `rest` of the budget.
+    """
     offsets = ranges.selectExpr(
-        "source", "key_range", "sum(size) OVER (PARTITION BY source ORDER BY key_range) - size AS offset"
-    ).join(_targets(ranges, weights, total_words, max_epochs), "source")
-
-    in_range = "PARTITION BY source, key_range ORDER BY key, doc_id ROWS UNBOUNDED PRECEDING"
-    whole_epochs = "budget DIV greatest(source_size, 1)"
-    last_epoch = "budget % greatest(source_size, 1)"
-    return (
-        keyed.join(offsets, ["source", "key_range"])
-        .withColumns(exprs(before=f"offset + sum(size) OVER ({in_range}) - size"))
-        .withColumns(
-            exprs(taken=f"({whole_epochs}) * size + least(greatest({last_epoch} - before, 0), size)")
-        )
+        *_RANGE, "sum(size) OVER (PARTITION BY source ORDER BY key_range) - size AS offset"
+    ).join(targets, "source")
+    reached = "offset + sum(size * copies) OVER (PARTITION BY source, key_range ORDER BY key, size)"
+    cuts = (
+        keys.join(offsets, _RANGE)
+        .withColumns(exprs(rest=f"budget % greatest(source_size, 1) - ({reached} - size * copies)"))
+        .where("rest >= 0 AND rest < size * copies")
+        .selectExpr("source", f"{_PLACE} AS cut", "copies", "rest")
     )
+    return targets.join(cuts, "source", "left")
+
+
+def _with_cut(keyed: DataFrame, cuts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Give each row its source's cut. If the sources are too many to broadcast, key ranges salt the join."""
+    if fits_broadcast(cuts.withColumns(exprs(source="string(source)"))):
+        return keyed.join(F.broadcast(cuts), "source")
+    return lookup_join(keyed, ranges.select(*_RANGE).join(cuts, "source"), _RANGE)
+
+
+def _with_turn(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Number from 1, over many tasks, the repeated rows that stand on a cut. All others have `turn` 1."""
+    single = rows.withColumns(exprs(turn="1L"))
+    if cuts.where("copies > 1").isEmpty():
+        return single
+    is_tied = F.expr(f"{_PLACE} <=> cut AND copies > 1")
+    # Stored first, so that the numbers that part equal rows stay the same when a task is retried.
+    tied = materialize(rows.where(is_tied).withColumn("tie", F.monotonically_increasing_id()), "tied_rows")
+    return single.where(~is_tied).unionByName(dense_rank(tied, "tie", ["source"], "tie", "turn").drop("tie"))
 
 
 def _targets(ranges: DataFrame, weights: DataFrame, total_words: int | None, max_epochs: int) -> DataFrame:
