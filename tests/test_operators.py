@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import approx_rows, rows_of
 from wellstar.operators.components import connected_components
 from wellstar.operators.gaps import fill_gaps, month_bounds, pad_months
-from wellstar.operators.ranking import dense_rank, exact_percentiles, number_rows
+from wellstar.operators.ranking import dense_rank, dense_ranks, exact_percentiles, number_rows
 from wellstar.operators.rows import latest_per_key, preview, side_by_side
 from wellstar.periods import index_of
 
@@ -70,6 +70,14 @@ def test_dense_rank_matches_the_window_function(spark, scores, within):
     assert rows_of(ranked, "id", "place") == rows_of(rows, "id", f"dense_rank() OVER ({window})")
 
 
+def test_several_rankings_share_one_sort(spark, scores, many_partitions):
+    rows = spark.createDataFrame(scores, "id int, team string, value double")
+    ranked = dense_ranks(rows, "value", "id", {"overall": [], "in_team": ["team"]})
+    rank = "dense_rank() OVER ({} ORDER BY value DESC NULLS LAST)".format
+    expected = rows_of(rows, "id", rank(""), rank("PARTITION BY team"))
+    assert rows_of(ranked, "id", "overall", "in_team") == expected
+
+
 def test_exact_percentiles_match_numpy(spark):
     chance = random.Random(3)
     histogram = [("wide", chance.random(), chance.randrange(1, 4)) for _ in range(500)]
