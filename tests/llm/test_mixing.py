@@ -8,7 +8,7 @@ from tests.comparison import approx_rows, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, prose
 from wellstar.llm.jobs import source_mix
-from wellstar.llm.mixing import cyclic_weights, mix_sources, plan_mix
+from wellstar.llm.mixing import MIX_COLUMNS, cyclic_weights, mix_manifest, mix_sources, plan_mix
 from wellstar.operators import skew
 
 SOURCES = ["hot", "hot", "b", "hot", None, "c"]
@@ -95,6 +95,22 @@ def test_the_mix_holds_exactly_the_planned_words(spark):
     corpora.assert_clashing_columns_survive(mixed)
 
 
+def test_the_manifest_and_the_mix_follow_the_plan_on_odd_and_repeated_rows(spark):
+    rows = 2 * (CORPUS + [(*row, "odd") for row in ODD_DOCUMENTS] + [(241, " ", "wordless")])
+    docs = corpora.with_clashing_columns(sourced(spark, rows), "size", "key", "cut")
+    weights = weighted(spark, [("hot", 2), (None, 1), ("odd", 3), ("wordless", 1)])
+    planned = rows_of(plan_mix(docs, weights, 150_001), "doc_id", *MIX_COLUMNS)
+    assert rows_of(mix_manifest(docs, weights, 150_001)) == planned
+
+    owed = Counter()
+    for doc_id, *_, taken in planned:
+        owed[doc_id] += taken
+    for row in mix_sources(docs, weights, 150_001).collect():
+        assert (words := corpora.split_words(row.text))
+        owed[row.doc_id] -= len(words)
+    assert not any(owed.values())
+
+
 def test_a_mix_larger_than_all_epochs_takes_them_all(spark):
     docs = sourced(spark, [(*row, None) for row in ODD_DOCUMENTS])
     sizes = corpora.in_order((doc_id, 2 * len(corpora.split_words(text))) for doc_id, text in ODD_DOCUMENTS)
@@ -105,7 +121,8 @@ def test_a_mix_larger_than_all_epochs_takes_them_all(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     docs = sourced(spark, [])
-    assert mix_sources(docs, cyclic_weights(docs)).isEmpty()
+    weights = cyclic_weights(docs)
+    assert mix_sources(docs, weights).isEmpty() and mix_manifest(docs, weights).isEmpty()
 
 
 def test_the_job_shares_all_words_without_python_or_a_shuffle_of_texts(spark, sample_dir):

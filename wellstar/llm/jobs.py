@@ -114,8 +114,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str, max_epochs: int = mixing.MAX_EPOCHS) -> DataFrame:
     """Plan a mix of the corpus's own size in which the sources weigh 1, 2 and 3 in turn."""
     docs = Landing(spark, data_dir).read(DOCUMENTS)
-    planned = mixing.plan_mix(docs, mixing.cyclic_weights(docs), max_epochs=max_epochs)
-    return planned.select("doc_id", *mixing.MIX_COLUMNS)
+    return mixing.mix_manifest(docs, mixing.cyclic_weights(docs), max_epochs=max_epochs)
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:

@@ -6,7 +6,8 @@ without sampling: each range is sorted alone, and the totals of the ranges befor
 sum into the source's. No source passes through one task, and no result depends on the partitioning.
 
 Only keys and sizes are sorted, and repeated rows enter the sort as one. The prefix sums give one cut
-per source, with which every document compares its own key, so the texts stay where they are.
+per source, with which every document compares its own key, so the texts stay where they are. Counting
+words is the costly step; `mix_manifest` and `mix_sources` make one pass for it, `plan_mix` two.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ MIX_COLUMNS = ("size", "source_size", "target", "taken")
 
 _RANGE = ["source", "key_range"]
 
+_WORD_COUNT = f"bigint(size({words_of('text')}))"
+
 # A row's place in its source's order. Rows of one place are equally long, so any order of them will do.
 _PLACE = "struct(key, size)"
 
@@ -58,7 +61,23 @@ def plan_mix(
     documents is taken in part. A null id is an id, texts of any length are counted whole, an empty
     table gives no rows, and the added columns replace their namesakes.
     """
-    return unstow(_plan(docs, weights, total_words, max_epochs, seed), docs, *MIX_COLUMNS)
+    sized = _keyed(docs, seed).withColumns(exprs(size=_WORD_COUNT))
+    cuts, ranges = _plan(sized, weights, total_words, max_epochs)
+    return unstow(_with_taken(_with_cut(sized, cuts, ranges), cuts), docs, *MIX_COLUMNS)
+
+
+def mix_manifest(
+    docs: DataFrame,
+    weights: DataFrame,
+    total_words: int | None = None,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of `plan_mix` with only `doc_id` and the added columns, from one pass over the texts."""
+    sized = _keyed(docs, seed).selectExpr("doc_id", *_RANGE, "key", f"{_WORD_COUNT} AS size")
+    sized = materialize(sized, "sizes")
+    cuts, ranges = _plan(sized, weights, total_words, max_epochs)
+    return _with_taken(_with_cut(sized, cuts, ranges), cuts).select("doc_id", *MIX_COLUMNS)
 
 
 def mix_sources(
@@ -75,8 +94,12 @@ def mix_sources(
     """
     word_end = literal(f"(?<={NON_SPACE})(?={SPACE})")
     first_words = f"array_join(slice(split(text, {word_end}), 1, taken % size), '')"
+    keyed = _keyed(docs, seed)
+    cuts, ranges = _plan(keyed.withColumns(exprs(size=_WORD_COUNT)), weights, total_words, max_epochs)
+    # Away from the cut a text is taken whole or not at all, so it may as well count as one word.
+    size = f"IF(key = cut.key, {_WORD_COUNT}, IF(text RLIKE {literal(NON_SPACE)}, 1L, 0L))"
     copies = (
-        _plan(docs, weights, total_words, max_epochs, seed)
+        _with_taken(_with_cut(keyed, cuts, ranges).withColumns(exprs(size=size)), cuts)
         .where("taken > 0")
         .withColumns(exprs(epoch="explode(sequence(0, int((taken - 1) DIV greatest(size, 1))))"))
         .withColumns(exprs(truncated="taken < (epoch + 1) * size"))
@@ -85,27 +108,35 @@ def mix_sources(
     return unstow(copies, docs, "text", "epoch", "truncated")
 
 
-def _plan(
-    docs: DataFrame, weights: DataFrame, total_words: int | None, max_epochs: int, seed: int
-) -> DataFrame:
-    if max_epochs < 1 or (total_words or 0) < 0:
-        raise ValueError("A mix needs at least one epoch and a size that is not negative.")
+def _keyed(docs: DataFrame, seed: int) -> DataFrame:
     range_width = 2**63 // (RANGES_PER_PARTITION * shuffle_partitions(docs))
-    keyed = (
+    return (
         stow(docs, "doc_id", "text", "source")
         # Joins treat nulls in a struct as equal.
-        .withColumns(exprs(source="struct(source)", size=f"bigint(size({words_of('text')}))"))
+        .withColumns(exprs(source="struct(source)"))
         .withColumns(exprs(key=f"shiftrightunsigned(xxhash64({seed}L, bigint(doc_id), text), 1)"))
         .withColumns(exprs(key_range=f"key DIV {range_width}"))
     )
-    keys = materialize(keyed.groupBy(*_RANGE, "key", "size").agg(*named(copies="count(*)")), "keys")
+
+
+def _plan(
+    sized: DataFrame, weights: DataFrame, total_words: int | None, max_epochs: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored `_cuts` of the sources, and the size of each of their key ranges."""
+    if max_epochs < 1 or (total_words or 0) < 0:
+        raise ValueError("A mix needs at least one epoch and a size that is not negative.")
+    keys = materialize(sized.groupBy(*_RANGE, "key", "size").agg(*named(copies="count(*)")), "keys")
     ranges = materialize(keys.groupBy(*_RANGE).agg(*named(size="sum(size * copies)")), "key_ranges")
-    cuts = materialize(_cuts(keys, ranges, _targets(ranges, weights, total_words, max_epochs)), "cuts")
+    targets = _targets(ranges, weights, total_words, max_epochs)
+    return materialize(_cuts(keys, ranges, targets), "cuts"), ranges
+
 
+def _with_taken(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add the words that a row gives in its source's full epochs and in the last, which is cut."""
     last_epoch = f"""CASE WHEN {_PLACE} < cut THEN size
         WHEN {_PLACE} = cut THEN least(greatest(rest - (turn - 1) * size, 0), size) ELSE 0 END"""
-    rows = _with_turn(_with_cut(keyed, cuts, ranges), cuts)
-    return rows.withColumns(exprs(taken=f"(budget DIV greatest(source_size, 1)) * size + {last_epoch}"))
+    taken = f"(budget DIV greatest(source_size, 1)) * size + {last_epoch}"
+    return _with_turn(rows, cuts).withColumns(exprs(taken=taken))
 
 
 def _cuts(keys: DataFrame, ranges: DataFrame, targets: DataFrame) -> DataFrame:
