@@ -8,18 +8,17 @@ import pytest
 from tests.comparison import rows_of, run_sql
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, documents
-from wellstar.llm.cross_entropy import MAX_VOCABULARY, ORDER, PRIOR_WEIGHT, cross_entropy_difference
+from wellstar.llm.cross_entropy import ORDER, PRIOR_WEIGHT, cross_entropy_difference
 from wellstar.llm.jobs import DOCUMENTS, LABELS, cross_entropy_scores
 from wellstar.sources.landing import Landing
 
 
-def score_by_hand(rows, target_ids, order, prior_weight, max_vocabulary):
+def score_by_hand(rows, target_ids, order, prior_weight):
     texts = [corpora.split_words(corpora.ascii_lower(text)) for _, text in rows]
     seen = Counter(word for row, words in zip(rows, texts) if row[0] in target_ids for word in words)
-    too_rare = max([1, *sorted(seen.values(), reverse=True)[max_vocabulary:]])
-    symbols = sum(count > too_rare for count in seen.values()) + 2
+    symbols = sum(count > 1 for count in seen.values()) + 2
     texts = [
-        [" start"] * (order - 1) * bool(words) + [w if seen[w] > too_rare else " rare" for w in words]
+        [" start"] * (order - 1) * bool(words) + [w if seen[w] > 1 else " rare" for w in words]
         for words in texts
     ]
     own = [
@@ -56,17 +55,17 @@ def ids(spark, values):
     return corpora.frame(spark, [(value,) for value in values], "doc_id bigint")
 
 
-@pytest.mark.parametrize(("order", "max_vocabulary"), [(1, 5000), (2, 5000), (3, 5)])
-def test_losses_match_models_built_by_hand(spark, order, max_vocabulary):
+@pytest.mark.parametrize(("order", "broadcast_words"), [(1, 5000), (2, 5000), (3, 5), (2, 0)])
+def test_losses_match_models_built_by_hand(spark, order, broadcast_words):
     draw = random.Random(order)
     rows = [(n, " ".join(draw.choices(["the", "Of", "of", "x", f"rare{n}"], k=n % 17))) for n in range(60)]
     rows += ODD_DOCUMENTS
     target = {*range(0, 60, 3), 901, 905, 5000}
     docs = corpora.with_clashing_columns(documents(spark, rows, 5), "block", "score")
     scored = rows_of(
-        cross_entropy_difference(docs, ids(spark, [*target, 3, None]), order, 7.0, max_vocabulary)
+        cross_entropy_difference(docs, ids(spark, [*target, 3, None]), order, 7.0, broadcast_words)
     )
-    expected = score_by_hand(rows, target, order, 7.0, max_vocabulary)
+    expected = score_by_hand(rows, target, order, 7.0)
     assert [row[:4] for row in scored] == [pytest.approx(row) for row in expected]
     assert all(score == pytest.approx(a - b) if n else score is None for _, n, a, b, score in scored)
 
@@ -77,9 +76,20 @@ def test_an_empty_target_scores_nothing_apart_and_an_empty_corpus_has_no_rows(sp
     assert cross_entropy_difference(documents(spark, []), ids(spark, [1])).isEmpty()
 
 
-def test_an_order_whose_keys_would_overflow_is_refused(spark):
+@pytest.mark.parametrize("order", [2, 7], ids=["digit_keys", "hashed_keys"])
+def test_rare_target_words_beyond_the_broadcast_keep_their_own_counts(spark, order):
+    rare, junk = (" ".join(f"{stem}{n}" for n in range(3000)) for stem in ("rare", "junk"))
+    rows = [(1, f"the the {rare}"), (2, f"the the {rare} once"), (3, rare), (4, junk), (5, junk), (6, None)]
+    scored = rows_of(cross_entropy_difference(documents(spark, rows, 6), ids(spark, [1, 2]), order, 7.0, 1))
+    expected = score_by_hand(rows, {1, 2}, order, 7.0)
+    assert [row[:4] for row in scored] == [pytest.approx(row) for row in expected]
+    assert scored[2][4] < 0 < scored[3][4]
+
+
+@pytest.mark.parametrize(("order", "prior_weight"), [(0, 1.0), (2, 0.0)])
+def test_a_model_without_an_order_or_a_prior_is_refused(spark, order, prior_weight):
     with pytest.raises(ValueError):
-        cross_entropy_difference(documents(spark, []), ids(spark, []), order=4)
+        cross_entropy_difference(documents(spark, []), ids(spark, []), order, prior_weight)
 
 
 def test_good_documents_that_the_target_never_saw_rank_before_bad_ones(spark, larger_sample_dir):
@@ -97,7 +107,7 @@ def test_the_job_takes_the_good_and_harmless_documents_as_its_target(spark, samp
     target = run_sql(
         sample_dir, "SELECT doc_id FROM labels WHERE quality = 1 AND toxic = 0"
     )["doc_id"].to_pylist()
-    expected = score_by_hand(rows, set(target), ORDER, PRIOR_WEIGHT, MAX_VOCABULARY)
+    expected = score_by_hand(rows, set(target), ORDER, PRIOR_WEIGHT)
     assert rows_of(
         cross_entropy_scores(spark, sample_dir).drop("score")
     ) == [pytest.approx(row) for row in expected]

@@ -9,6 +9,9 @@ The n-gram counts are exact, unpruned and never in one place. Documents are pack
 block sends the counts of its distinct n-grams to hash buckets, whose number grows with the corpus;
 each bucket adds them up and sends the totals back. A frequent n-gram thus travels once per block, and
 a task holds one block or one bucket's totals at a time.
+
+The vocabulary has no size limit either. Its frequent head is broadcast, and each block finds its other
+words in the tail by a join on their hashes.
 """
 
 from __future__ import annotations
@@ -26,51 +29,62 @@ from wellstar.storage.scratch import materialize
 ORDER = 2
 PRIOR_WEIGHT = 500.0
 
-# The vocabulary is broadcast at 16 bytes a word.
-MAX_VOCABULARY = 2_000_000
+# The head of the vocabulary is broadcast at 16 bytes a word.
+BROADCAST_WORDS = 2_000_000
 
 BUCKET_NGRAMS = 2**20
 
+# The tail is numbered in hash groups of about this many words.
+_GROUP_WORDS = 1024
+
 
 def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
     order: int = ORDER,
     prior_weight: float = PRIOR_WEIGHT,
-    max_vocabulary: int = MAX_VOCABULARY,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
     """Score all `docs` against those whose id is in `target` (doc_id); the background is all of them.
 
     Tokens lie between ASCII white space and have A to Z in lower case. The vocabulary holds the words
-    that the target has at least twice, or at least as often as leaves `max_vocabulary` of them; all
-    others are one unknown token. A null id is never in the target. Repeated rows and copies count each
-    time, and a model that holds a document's copy knows it by heart, so it is best to deduplicate first.
+    that the target has at least twice; all others are one unknown token. At most `broadcast_words` of
+    them are broadcast, which has no bearing on the scores. A null id is never in the target. Repeated
+    rows and copies count each time, and a model that holds a document's copy knows it by heart, so it
+    is best to deduplicate first.
 
     Returns, per input row, `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per
     token, and `score`, their difference: the lower, the more like the target. All three are null
     for a text without words. With an empty target every score is 0. Texts of any length are read
     whole, an empty table gives no rows, and other columns are ignored.
     """
-    if order < 1 or prior_weight <= 0 or (max_vocabulary + ngrams.FIRST_WORD) ** order >= 2**63:
-        raise ValueError("The prior needs weight, and an n-gram one token or more that fit 63 bits.")
+    if order < 1 or prior_weight <= 0:
+        raise ValueError("The prior needs weight, and an n-gram one token or more.")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     target = materialize(target.selectExpr("bigint(doc_id) AS doc_id").distinct(), "target")
     ids = F.broadcast(target) if fits_broadcast(target) else target
-    known, numbers = _vocabulary(texts.join(ids, "doc_id", "left_semi"), max_vocabulary)
-    vocabulary = docs.sparkSession.sparkContext.broadcast((known, numbers))
+    words = _vocabulary(texts.join(ids, "doc_id", "left_semi"))
+    known, numbers, tail = _split_head(words, broadcast_words)
+    tail_words = tail.count()
+    head = docs.sparkSession.sparkContext.broadcast((known, numbers))
     encoded = texts.mapInArrow(
-        lambda batches: ngrams.encode_blocks(batches, order, *vocabulary.value),
-        "doc_ids array<bigint>, lengths array<bigint>, tokens binary",
+        lambda batches: ngrams.encode_blocks(batches, order, *head.value, has_tail=tail_words > 0),
+        "doc_ids array<bigint>, lengths array<bigint>, tokens binary, pending array<bigint>",
     )
     encoded = materialize(encoded.withColumns(exprs(block="monotonically_increasing_id()")), "token_blocks")
     members = materialize(_target_members(encoded, target), "target_members")
     target_tokens, tokens = members.selectExpr(total("target_tokens"), total("all_tokens")).first()
 
+    blocks = encoded.drop("pending").join(members.select("block", "targets"), "block")
+    base = first_tail = len(known) + ngrams.FIRST_WORD
+    if tail_words:
+        tail = materialize(_numbered(tail, tail_words, first_tail), "tail_words")
+        base = tail.selectExpr("max(number) + 1").first()[0]
+        blocks = blocks.join(materialize(_tail_numbers(encoded, tail), "tail_numbers"), "block", "left")
+
     buckets = max(order * tokens // BUCKET_NGRAMS, 2 * shuffle_partitions(docs))
-    models = ngrams.Models(
-        order, len(known) + ngrams.FIRST_WORD, prior_weight, buckets, target_tokens, tokens
-    )
-    blocks = encoded.join(members.select("block", "targets"), "block")
+    symbols = first_tail - ngrams.START + tail_words
+    models = ngrams.Models(order, symbols, first_tail, base, prior_weight, buckets, target_tokens, tokens)
     counted = "block bigint, bucket bigint, counts binary"
     answers = (
         blocks.mapInArrow(lambda batches: ngrams.count_ngrams(batches, models), counted)
@@ -92,10 +106,14 @@ def cross_entropy_difference(
     )
 
 
-def _vocabulary(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of at most `limit` words, and their token numbers, low for frequent words."""
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """The hash and count of every word that the texts have at least twice."""
     counts = texts.select("text").mapInArrow(ngrams.count_words, "word bigint, n bigint")
-    counts = materialize(counts.groupBy("word").agg(*named(n="sum(n)")).where("n > 1"), "word_counts")
+    return materialize(counts.groupBy("word").agg(*named(n="sum(n)")).where("n > 1"), "word_counts")
+
+
+def _split_head(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The sorted hashes of at most `limit` words, their numbers, low for frequent ones, and the rest."""
     # N tokens have fewer than sqrt(2 N) different counts, so this window stays small.
     admitted = (
         counts.groupBy("n")
@@ -106,7 +124,26 @@ def _vocabulary(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     least = admitted.selectExpr("min(n)").scalar()
     words = counts.where(counts["n"] >= least).toArrow().sort_by("word")
     ranks = np.argsort(np.argsort(-words["n"].to_numpy(), kind="stable"))
-    return words["word"].to_numpy(), ranks + ngrams.FIRST_WORD
+    tail = counts.where(f"n < {words['n'].to_numpy().min()}") if len(words) else counts
+    return words["word"].to_numpy(), ranks + ngrams.FIRST_WORD, tail
+
+
+def _numbered(tail: DataFrame, size: int, first: int) -> DataFrame:
+    """Give each word its own number from `first` on. Hash groups take turns, which leaves few gaps."""
+    groups = size // _GROUP_WORDS + 1
+    group = f"pmod(word, {groups})"
+    turn = f"bigint(row_number() OVER (PARTITION BY {group} ORDER BY n DESC, word) - 1)"
+    return tail.selectExpr("word", f"{first} + {turn} * {groups} + {group} AS number")
+
+
+def _tail_numbers(blocks: DataFrame, tail: DataFrame) -> DataFrame:
+    """Per block, the places and token numbers of those pending words that are in the tail."""
+    return (
+        blocks.selectExpr("block", "posexplode(pending) AS (place, word)")
+        .join(tail, "word")
+        .groupBy("block")
+        .agg(*named(tail="collect_list(struct(place, number))"))
+    )
 
 
 def _target_members(blocks: DataFrame, target: DataFrame) -> DataFrame:

@@ -19,9 +19,15 @@ _RUN_KEYS = 1024
 
 
 class Models(NamedTuple):
-    """What the two models share. An n-gram's key has its tokens as digits in base `base`."""
+    """What the two models share. There are `symbols` tokens, all below `base`.
+
+    An n-gram's key has its tokens as digits in that base, which packs best, or is a 64-bit hash of them
+    where the digits would not fit.
+    """
 
     order: int
+    symbols: int
+    first_tail: int
     base: int
     prior_weight: float
     buckets: int
@@ -38,28 +44,54 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encode_blocks(
-    batches: Iterable[pa.RecordBatch], order: int, known: np.ndarray, numbers: np.ndarray
+    batches: Iterable[pa.RecordBatch], order: int, known: np.ndarray, numbers: np.ndarray, has_tail: bool
 ) -> Iterator[pa.RecordBatch]:
     """One row per chunk. The sorted `known` word hashes have the token `numbers`.
 
-    Each text that has a word is preceded by `order - 1` start tokens.
+    Each text that has a word is preceded by `order - 1` start tokens. If the vocabulary `has_tail`, the
+    hashes of all other words are `pending`, and the numbers after the known ones stand in for them.
     """
+    first_tail = len(known) + FIRST_WORD
     known, numbers = np.append(known, 0), np.append(numbers, UNKNOWN)
     for chunk in chunks(batches, COUNTING_CHUNK_BYTES):
         words = Words(chunk["text"], NON_SPACE)
         hashes = words.vocabulary_hashes().view(np.int64)
         places = np.searchsorted(known[:-1], hashes)
-        tokens = np.where(known[places] == hashes, numbers[places], UNKNOWN)[words.codes]
+        tokens = np.where(known[places] == hashes, numbers[places], UNKNOWN)
+        pending = np.flatnonzero((tokens == UNKNOWN) & has_tail)
+        tokens[pending] = first_tail + np.arange(len(pending))
+        tokens = tokens[words.codes]
         tokens = np.insert(tokens, np.repeat(words.bounds[:-1][words.counts > 0], order - 1), START)
         yield pa.record_batch(
             {
                 "doc_ids": lists([len(chunk)], chunk["doc_id"]),
                 "lengths": lists([len(chunk)], words.counts + (words.counts > 0) * (order - 1)),
                 "tokens": [pack(tokens)],
+                "pending": lists([len(pending)], hashes[pending]),
             }
         )
 
 
+def _tokens(row: pa.RecordBatch | pa.Table, models: Models) -> np.ndarray:
+    """A block's tokens, with each pending word as its number in the tail, or else unknown."""
+    tokens = unpack(row["tokens"][0].as_py())
+    pending = np.flatnonzero(tokens >= models.first_tail)
+    if len(pending):
+        numbers = np.full(len(pending), UNKNOWN)
+        if (found := row["tail"][0]).is_valid:
+            numbers[found.values.field("place").to_numpy()] = found.values.field("number").to_numpy()
+        tokens[pending] = numbers[tokens[pending] - models.first_tail]
+    return tokens
+
+
+def _scrambled(keys: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, a one-to-one hash of 64 bits."""
+    bits = keys.view(np.uint64)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ (bits >> 31)).view(np.int64)
+
+
 class _Block:
     """A block's distinct n-gram `keys`, and in `index[k]` that of the (k + 1)-gram ending at each token."""
 
@@ -69,9 +101,11 @@ class _Block:
         in_target = np.isin(np.arange(len(self.lengths)), row["targets"][0].as_py() or [])
         self.in_target = in_target[self.text_of]
 
-        grams = [unpack(row["tokens"][0].as_py())]
-        for _ in range(1, models.order):
-            grams.append(np.roll(grams[-1], 1) * models.base + grams[0])
+        grams = [_tokens(row, models)]
+        for width in range(2, models.order + 1):
+            history = np.roll(grams[-1], 1)
+            fits = models.base**width < 2**63
+            grams.append((history * models.base if fits else _scrambled(history)) + grams[0])
         keys, index = np.unique(np.concatenate(grams), return_inverse=True)
         self.keys, self.index = keys, index.reshape(models.order, -1)
         self.buckets = spread(keys // _RUN_KEYS, models.buckets).astype(np.min_scalar_type(models.buckets))
@@ -136,7 +170,7 @@ def score_block(row: pa.Table, answers: pa.Table, models: Models) -> pa.Table:
     sizes = np.array([[models.target_tokens], [models.background_tokens]])
     scale = models.target_tokens / np.maximum(sizes, 1)
     history = (sizes - trained_on * block.lengths[block.text_of]) * scale
-    probability, prior_weight = 1 / (models.base - 1), models.base - 1
+    probability, prior_weight = 1 / models.symbols, models.symbols
     for index in block.index:
         _, same, own = np.unique(
             block.text_of * len(block.keys) + index, return_inverse=True, return_counts=True
