@@ -2,8 +2,11 @@
 
 import hashlib
 import math
+import random
 import re
 import time
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -74,11 +77,48 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert rows_of(found.drop("entity")) == approx_rows(
         [
             ("harbour", 3, 4, 9, math.log(70 * 3 / (4 * 9)) / information),
-            ("lighthouse", 3, 4, 4, math.log(70 * 3 / (4 * 4)) / information),
+            ("lighthouse", 4, 4, 4, 1.0),
         ]
     )
 
 
+def test_a_name_in_the_header_gives_away_the_address_in_the_footer(spark):
+    letters = [(n, f"Quillfeather {'the office ' * 100 * n}ann@example.com") for n in (1, 2)]
+    sanitised = sanitise(documents(spark, letters + BYSTANDERS)).where("size(spans) > 0")
+    assert rows_of(sanitised, "doc_id", "sanitised_text") == [
+        (n, f"[REDACTED] {'the office ' * 100 * n}[EMAIL]") for n in (1, 2)
+    ]
+
+
+@pytest.mark.parametrize(("limit", "min_texts"), [(0.9, 2), (0.45, 1), (0.7, 3)])
+def test_revealing_terms_are_those_of_counting_all_pairs(spark, limit, min_texts):
+    draw = random.Random(min_texts)
+
+    def letter():
+        people = draw.sample(range(40), draw.randrange(3))
+        names = [f"name{n}" for n in people if draw.random() < 0.9]
+        body = [f"word{draw.randrange(900)}" for _ in range(40)]
+        return (*names, *body, *(f"p{n}@example.com" for n in people if draw.random() < 0.8))
+
+    texts = [letter() for _ in range(150)]
+    texts += texts[:20] * 2
+    n = Counter(word for text in texts for word in set(text))
+    pairs = defaultdict(list)
+    for text in texts:
+        for term, entity in product(set(text), repeat=2):
+            if "@" in entity and "@" not in term:
+                pairs[term, entity].append(text)
+    expected = []
+    for (term, entity), both in pairs.items():
+        disclosure = 1 + math.log(len(both) / n[term], len(texts) / n[entity])
+        if disclosure >= limit and len(set(both)) >= min_texts:
+            expected.append((term, len(both), n[entity], n[term]))
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = revealing_terms(docs, Protection(max_disclosure=limit, min_texts=min_texts))
+    assert expected and rows_of(found, "term", "n_both", "n_entity", "n_term") == sorted(expected)
+
+
 def test_identifiers_and_revealing_terms_go_and_other_documents_stay(spark):
     exposed = {
         "𝔘 write to ann@example.com about the Lighthouse": "𝔘 write to [EMAIL] about the [REDACTED]",

@@ -31,7 +31,7 @@ class Protection:
     - `protected_terms` are entities besides the direct identifiers, such as names or diagnoses.
     - `taxonomy` gives a term's next broader term. Both it and `protected_terms` travel with the tasks.
     - A term may disclose less than `max_disclosure` of an entity's information.
-    - It co-occurs with an entity when it is at most `window_words` away.
+    - It co-occurs with an entity in every document that holds both, however far apart.
     - It must do so in `min_texts` different texts, since any rare word seems to reveal what stood
       beside it once.
     """
@@ -39,7 +39,6 @@ class Protection:
     protected_terms: Collection[str] = ()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
     max_disclosure: float = 0.9
-    window_words: int = 25
     min_texts: int = 2
 
     def policy(self) -> identifiers.Policy:
@@ -101,31 +100,54 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
 
 
 def _mentions(docs: DataFrame, protection: Protection) -> DataFrame:
-    policy, window = protection.policy(), protection.window_words
+    policy = protection.policy()
     found = docs.selectExpr(f"{ROW_KEY} AS row_key", "text").mapInArrow(
-        lambda batches: identifiers.find_mentions(batches, policy, window),
-        "row_key struct<doc_id: bigint, text_hash: bigint>, terms array<string>, "
-        "mentions array<struct<entity: bigint, nearby: array<string>>>",
+        lambda batches: identifiers.find_mentions(batches, policy),
+        "row_key struct<doc_id: bigint, text_hash: bigint>, terms array<string>, entities array<bigint>",
     )
     return materialize(found, "mentions")
 
 
+def _recurring_entities(mentions: DataFrame, min_texts: int, documents: str) -> DataFrame:
+    """The entities that a term could reveal, once per distinct text, with that text's `copies`."""
+    held = (
+        mentions.selectExpr("row_key.text_hash", "explode(entities) AS entity")
+        .groupBy("text_hash", "entity")
+        .agg(*named(copies="count(*)"))
+    )
+    recurring = (
+        held.groupBy("entity")
+        .agg(*named(n_entity="sum(copies)", n_texts="count(*)"))
+        .where(f"n_texts >= {min_texts} AND n_entity < {documents}")
+        .drop("n_texts")
+    )
+    return materialize(lookup_join(held, recurring, ["entity"], "inner"), "recurring_entities")
+
+
 def _revealing(docs: DataFrame, mentions: DataFrame, protection: Protection) -> DataFrame:
+    """Pairs each entity with all terms of its texts, but for those that cannot reach the limits."""
     policy, documents = protection.policy(), literal(float(docs.count()))
     terms = docs.select("text").mapInArrow(
         lambda batches: identifiers.count_terms(batches, policy), "term string, n_term bigint"
     )
-    mentioned = mentions.selectExpr("row_key.text_hash", "inline(mentions)")
-    pairs = (
-        mentioned.selectExpr("text_hash", "entity", "explode(nearby) AS term")
-        .groupBy("entity", "term")
-        .agg(*named(n_both="count(*)", n_texts="count(DISTINCT text_hash)"))
-        .where(f"n_texts >= {protection.min_texts}")
+    terms = terms.groupBy("term").agg(*sums("n_term")).where(f"n_term >= {protection.min_texts}")
+    entities = _recurring_entities(mentions, protection.min_texts, documents)
+    beside = (
+        mentions.select("row_key.text_hash", "terms")
+        .join(entities, "text_hash", "left_semi")
+        .selectExpr("text_hash", "explode(terms) AS term")
+        .distinct()
     )
-    pairs = lookup_join(pairs, mentioned.groupBy("entity").agg(*named(n_entity="count(*)")), ["entity"])
+    # A commoner term stays under the limit even if n_both = n_entity. The 1 allows for rounding.
+    commonest = f"n_entity * pow({documents} / n_entity, {literal(1.0 - protection.max_disclosure)}) + 1"
     mutual_information = f"log2({documents} / n_entity * (n_both / n_term))"
     return (
-        lookup_join(pairs, terms.groupBy("term").agg(*sums("n_term")), ["term"])
+        lookup_join(beside, terms, ["term"], "inner")
+        .join(entities, "text_hash")
+        .where(f"n_term <= {commonest}")
+        .groupBy("entity", "term", "n_entity", "n_term")
+        .agg(*named(n_both="sum(copies)", n_texts="count(*)"))
+        .where(f"n_texts >= {protection.min_texts}")
         .withColumns(exprs(disclosure=f"try_divide({mutual_information}, log2({documents} / n_entity))"))
         .where(f"disclosure >= {literal(protection.max_disclosure)}")
         .select("term", "entity", "n_both", "n_entity", "n_term", "disclosure")

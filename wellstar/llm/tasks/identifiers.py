@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -25,7 +24,6 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _REWRITTEN = pa.struct({"spans": pa.list_(_SPAN), "text": pa.string()})
-_MENTIONS = pa.list_(pa.struct({"entity": pa.int64(), "nearby": pa.list_(pa.string())}))
 
 
 class Span(NamedTuple):
@@ -133,30 +131,25 @@ def count_terms(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[p
             yield pa.record_batch({"term": list(counts), "n_term": list(counts.values())})
 
 
-def find_mentions(batches: Iterable[pa.RecordBatch], policy: Policy, window: int) -> Iterator[pa.RecordBatch]:
-    """For each document with a protected entity: all its terms, and those near each entity."""
+def find_mentions(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    """For each document with a protected entity: all its terms and entities, each once."""
     for chunk in chunks(batches):
-        rows, terms, mentions = [], [], []
+        rows, terms, entities = [], [], []
         for row, text in enumerate(_texts(chunk["text"])):
             spans = direct_identifiers(text)
             if not spans and not policy.has_protected_term(text):
                 continue
             found = list(_TERM.finditer(_blanked(text, spans)))
-            words, starts = [term[0] for term in found], [term.start() for term in found]
             spans += [Span("term", *term.span()) for term in found if term[0].lower() in policy.protected]
-            nearby = defaultdict(set)
-            for span in spans:
-                first, end = bisect_left(starts, span.start), bisect_left(starts, span.end)
-                nearby[_entity(text, span)].update(words[max(first - window, 0) : end + window])
             rows.append(row)
-            terms.append(list(policy.implied(words)))
-            mentions.append([(entity, list(policy.implied(near))) for entity, near in nearby.items()])
+            terms.append(list(policy.implied(term[0] for term in found)))
+            entities.append(list({_entity(text, span) for span in spans}))
         if rows:
             yield pa.record_batch(
                 {
                     "row_key": chunk["row_key"].take(rows),
                     "terms": pa.array(terms, pa.list_(pa.string())),
-                    "mentions": pa.array(mentions, _MENTIONS),
+                    "entities": pa.array(entities, pa.list_(pa.int64())),
                 }
             )
 
