@@ -59,6 +59,39 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert rows_of(scanned, "doc_id", "licenses", "license") == expected
 
 
+def test_notices_need_no_word_for_licence_and_may_break_anywhere(spark):
+    notices = {
+        "Distributed under the terms of the Apache 2.0": "Apache-2.0",
+        "Provided under the terms and conditions of MIT": "MIT",
+        "Offered under an ISC grant": "ISC",
+        "Subject to the terms of the MPL 2.0": "MPL-2.0",
+        "Released under LGPLv3": "LGPL-3.0-only",
+        "Released under GPLv2! Or at your option any later version": "GPL-2.0-or-later",
+        "Available under CC BY 4.0": "CC-BY-4.0",
+        "Published under Creative Commons Attribution 3.0": "CC-BY-3.0",
+        "This is free and unencumbered software released into the public domain": "Unlicense",
+    }
+    gaps = [" ", "\n * ", "\r\n// ", "_", " — "]
+    expected = [(text.replace(" ", gap), name) for text, name in notices.items() for gap in gaps]
+    scanned = scan_licenses(documents(spark, [(None, text) for text, _ in expected]))
+    assert rows_of(scanned, "text", "license") == sorted(expected)
+
+
+def test_everyday_uses_of_licence_words_are_not_about_licensing(spark):
+    texts = ["Kaffee mit Milch.", "Sooner or later it rains.", "An Apache server at MIT.", "An eggplant."]
+    assert rows_of(scan_licenses(documents(spark, enumerate(texts))), "license") == [(None,)] * len(texts)
+
+
+def test_own_sentences_need_no_legal_stem(spark):
+    docs = documents(spark, [(1, "Hello. Do what\n# you like!"), (2, "Hello."), (3, None)])
+    scanned = scan_licenses(docs, {"free": "do what you like"}, [Rule("House-2.0", "permissive", "free")])
+    assert rows_of(scanned, "doc_id", "sentence_ids", "license") == [
+        (1, ["free"], "House-2.0"),
+        (2, [], None),
+        (3, [], None),
+    ]
+
+
 def test_texts_without_a_licensing_sentence_have_no_licence(spark):
     scanned = scan_licenses(corpora.with_clashing_columns(documents(spark, ODD_DOCUMENTS), "License", "ids"))
     expected = corpora.in_order((doc_id, [], [], None, None) for doc_id, _ in ODD_DOCUMENTS)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-# A sentence without one of these stems is not about licensing. Every known sentence has one.
+# A sentence without one of these stems is not about licensing. Every known sentence has one, however it
+# is spelt; a bare "or later" is only a clause, and needs one beside it. The stems meet the raw text, so a
+# space stands for all that normalising turns into one.
 LEGAL_STEMS = (
-    "licen[cs]|copyright|©|rights|permission|warrant|redistribut|public.domain|creative.?commons"
-    r"|cc.?by|cc0|\b[al]?gpl|bsd|under\W+(?:the\W+)?(?:mit|isc|mpl|apache)\b"
-)
+    "licen[cs]|copyright|©|rights|permission|warrant|redistribut|public domain|creative(?: )?commons"
+    "|cc(?: )?by|cc0|gpl(?<=(?<![a-z0-9])[al]?gpl)|bsd|endorse or promote products"
+    "|your option (?:any )?later|(?:under (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    "|subject to the terms of the )(?:mit|isc|mpl|apache)(?![a-z0-9])"
+).replace(" ", r"[\W_]++")
 
 # Spellings that mean the same, once a sentence is down to lower-case words and numbers.
 EQUIVALENTS = {

@@ -65,8 +65,15 @@ def _normalised(sentence: str) -> str:
 
 def _sentence_ids(sentences: Mapping[str, str]) -> str:
     """Headings and list items end without a stop, so one sentence may hold several known ones."""
-    is_legal = f"RLIKE {literal(f'(?is){LEGAL_STEMS}')}"
-    legal = f"filter(split(text, {literal(_SENTENCE_BREAK)}), sentence -> sentence {is_legal})"
+    # The stems only vouch for the built-in sentences, so any others are looked for everywhere.
+    own = [rf"\b{pattern}\b" for pattern in sentences.values() if pattern not in SENTENCES.values()]
+    has_stem = f"RLIKE {literal(f'(?is){LEGAL_STEMS}')}"
+    is_legal, may_be_legal = f"sentence {has_stem}", f"text {has_stem}"
+    if own:
+        is_own = " OR ".join(f"normal RLIKE {literal(pattern)}" for pattern in own)
+        is_legal += f" OR {let('normal', _normalised('sentence'), is_own)}"
+        may_be_legal = "text IS NOT NULL"
+    legal = f"filter(split(text, {literal(_SENTENCE_BREAK)}), sentence -> {is_legal})"
     places = ", ".join(
         record(place=f"regexp_instr(normal, {literal(rf'\b{pattern}\b')})", id=literal(identifier))
         for identifier, pattern in sentences.items()
@@ -74,7 +81,7 @@ def _sentence_ids(sentences: Mapping[str, str]) -> str:
     known = f"sort_array(filter(array({places}), found -> found.place > 0)).id"
     identified = let("known", known, f"IF(size(known) = 0, array('{UNKNOWN}'), known)")
     each = let("normal", _normalised("sentence"), identified)
-    return f"IF(text {is_legal}, flatten(transform({legal}, sentence -> {each})), array())"
+    return f"IF({may_be_legal}, flatten(transform({legal}, sentence -> {each})), array())"
 
 
 def _matched_rules(rules: Sequence[Rule], sentences: Mapping[str, str]) -> str:
