@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellstar.functions.sql import literal
+from wellstar.operators.rows import evaluate_once
 
 SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
@@ -50,6 +53,14 @@ def unstow(work: DataFrame, original: DataFrame, *added: str) -> DataFrame:
     return work.select(*kept, *added)
 
 
+def with_computed(rows: DataFrame, name: str, of_text: Callable[[str], Column]) -> DataFrame:
+    """The stowed rows, and under `name` what a Python function makes of their `text`.
+
+    The text is settled first, as Spark fails on a Python call whose argument has nested lambdas.
+    """
+    return evaluate_once(stow(rows, "text"), "text").withColumn(name, of_text("text"))
+
+
 def keyed_subset(rows: DataFrame, stored: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose `row_key` is in a stored table, or with "left_anti" those whose key is not.
 

@@ -19,12 +19,12 @@ COUNTING_CHUNK_BYTES = 4 * 2**20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _byte_class(pattern: bytes) -> np.ndarray:
+def byte_class(pattern: bytes) -> np.ndarray:
     return np.array([re.fullmatch(pattern, bytes([byte])) is not None for byte in range(256)])
 
 
-NON_SPACE = _byte_class(rb"[^\x20\x09-\x0D]")
-ALPHANUMERIC = _byte_class(rb"[0-9A-Za-z\x80-\xFF]")
+NON_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
+ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -46,13 +46,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of one or more texts, end to end, with A to Z in lower case.
+    """The words of one or more texts, end to end, with A to Z in lower case unless they `keep_case`.
 
     Word `i` is `vocabulary[codes[i]]`, and text `t` has the words from `bounds[t]` to `bounds[t + 1]`.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: np.ndarray) -> None:
-        self._data, self._offsets = text_bytes(pc.ascii_lower(texts))
+    def __init__(self, texts: pa.Array, word_bytes: np.ndarray, keep_case: bool = False) -> None:
+        self._data, self._offsets = text_bytes(texts if keep_case else pc.ascii_lower(texts))
         self._edges = np.flatnonzero(np.diff(word_bytes[self._data], prepend=False))
         cuts = np.append(self._edges, len(self._data))
         words_and_gaps = pa.LargeStringArray.from_buffers(
@@ -75,6 +75,12 @@ class Words:
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def piece_numbers(self, separators: np.ndarray) -> np.ndarray:
+        """For each word a number that rises with every text and every byte of `separators`."""
+        cuts = np.flatnonzero(separators[self._data])
+        next_words = np.append(np.searchsorted(self._edges[::2], cuts), self.bounds)
+        return np.cumsum(np.bincount(next_words))[:-1]
+
     def character_spans(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the given words start and end in their own texts, in code points."""
         continuations = np.flatnonzero(self._data >> 6 == 2)
@@ -94,6 +100,19 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return grams
 
 
+def scrambled(bits: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, a one-to-one hash of unsigned 64-bit numbers."""
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return bits ^ (bits >> 31)
+
+
+def has_bit(bit_set: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in a `vectors.bit_set`. All that were put in are."""
+    bits = hashes.view(np.int64) & (64 * len(bit_set) - 1)
+    return bit_set[bits >> 6] >> (bits & 63) & 1 == 1
+
+
 def spread(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Deal 8-byte integers evenly into buckets, however regular they are."""
     return ((keys.view(np.uint64) * _ODD_MULTIPLIER) >> 32).view(np.int64) % buckets

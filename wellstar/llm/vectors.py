@@ -1,4 +1,4 @@
-"""Adding up one fixed-size vector per task, such as a sketch or a model's sufficient statistics."""
+"""Summaries of a fixed size, whatever the input: sketches, a model's sufficient statistics, bit sets."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellstar.functions.sql import named
 from wellstar.llm.tasks import packing
 
 # No task of the first adding step receives the same slice from more tasks than this.
@@ -33,3 +34,16 @@ def sum_over_tasks(
     for start, cells in totals.collect():
         vector[start : start + packing.SLICE_CELLS] = packing.unpack(cells, np.float64)
     return vector
+
+
+def bit_set(rows: DataFrame, hashed: str, bits: int) -> np.ndarray:
+    """One of `bits`, a power of two from 64 up, for each value of a 64-bit hash column."""
+    cells = (
+        rows.selectExpr(f"int({hashed} & {bits - 1}) AS bit")
+        .groupBy(*named(cell="shiftright(bit, 6)"))
+        .agg(*named(bits="bit_or(shiftleft(1L, bit & 63))"))
+        .toArrow()
+    )
+    vector = np.zeros(bits // 64, np.int64)
+    vector[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return vector
