@@ -1,20 +1,23 @@
 """The corpus operators as jobs on a folder with the tables `documents`, `labels` and `benchmark`.
 
-Each job runs one operator over all documents and returns a compact report on every one of them.
+Each job runs one operator over all documents and returns a compact report.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstar.functions.sql import exprs, one_of
+from wellstar.functions.sql import exprs, named, one_of
 from wellstar.llm import (
+    collocations,
     cotraining,
     cross_entropy,
     decontamination,
+    fingerprints,
     jaccard_join,
     licenses,
     mixing,
+    periodic_runs,
     quality_rules,
     sanitisation,
     sharding,
@@ -129,3 +132,38 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     return sharding.assign_shards(measured, shards).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "hops"
     )
+
+
+def top_collocations(
+    spark: SparkSession,
+    data_dir: str,
+    per_language: int = 2000,
+    max_words: int = collocations.MAX_WORDS,
+    min_count: int = collocations.MIN_COUNT,
+) -> DataFrame:
+    """List each language's strongest collocations.
+
+    A phrase occurs `a` times, the parts at its weakest cut `l` and `r` times, and its language has `n` words.
+    """
+    ranked = collocations.mine_collocations(Landing(spark, data_dir).read(DOCUMENTS), max_words, min_count)
+    counts = named(a="occurrences", l="left_occurrences", r="right_occurrences", n="lang_words")
+    return ranked.where(f"rank <= {per_language}").select("lang", "rank", "phrase", *counts, "score")
+
+
+def looping_passages(
+    spark: SparkSession,
+    data_dir: str,
+    min_words: int = periodic_runs.MIN_WORDS,
+    min_repeats: int = periodic_runs.MIN_REPEATS,
+) -> DataFrame:
+    """Count the periodic runs of every document, and show its longest."""
+    docs = Landing(spark, data_dir).read(DOCUMENTS)
+    return periodic_runs.summarise_runs(periodic_runs.find_periodic_runs(docs, min_words, min_repeats))
+
+
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, components: int = fingerprints.COMPONENTS
+) -> DataFrame:
+    """Give every document a fingerprint by which later versions of it can be recognised."""
+    docs = Landing(spark, data_dir).read(DOCUMENTS)
+    return fingerprints.fingerprint_documents(docs, components=components).select("doc_id", "fingerprint")
