@@ -3,13 +3,16 @@ import random
 from collections import Counter
 from itertools import compress
 
+import numpy as np
 import pytest
 
 from tests.comparison import rows_of, run_sql
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, documents
+from wellstar.llm import totals
 from wellstar.llm.cross_entropy import ORDER, PRIOR_WEIGHT, cross_entropy_difference
 from wellstar.llm.jobs import DOCUMENTS, LABELS, cross_entropy_scores
+from wellstar.llm.tasks import cells
 from wellstar.sources.landing import Landing
 
 
@@ -70,13 +73,30 @@ def test_losses_match_models_built_by_hand(spark, order, broadcast_words):
     assert all(score == pytest.approx(a - b) if n else score is None for _, n, a, b, score in scored)
 
 
+def test_counts_added_up_over_three_levels_without_a_broadcast_give_the_same_losses(
+    spark, monkeypatch, nothing_fits_a_broadcast
+):
+    monkeypatch.setattr(totals, "FAN", 3)
+    rows = [(n, corpora.prose(n % 25, 5 * n)) for n in range(40)] + [(40, None)] * 20
+    target = set(range(0, 40, 2))
+    scored = rows_of(cross_entropy_difference(documents(spark, rows, 20), ids(spark, target), 2, 7.0))
+    assert [row[:4] for row in scored] == [pytest.approx(row) for row in score_by_hand(rows, target, 2, 7.0)]
+
+
+def test_a_block_sends_a_fixed_number_of_even_cells():
+    keys = np.unique(np.random.default_rng(0).integers(0, 2**64, 500_000, np.uint64))
+    sent = cells.deal(7, keys, np.ones((2, len(keys)), np.int64), totals.FAN)
+    assert len(sent) == totals.FAN and max(sent["keys"].to_pylist()) < 1.2 * len(keys) / totals.FAN
+    assert sent["cell"].nbytes < 7 * len(keys)
+
+
 def test_an_empty_target_scores_nothing_apart_and_an_empty_corpus_has_no_rows(spark):
     scored = cross_entropy_difference(documents(spark, [(1, "a b a"), (2, None)]), ids(spark, []))
     assert rows_of(scored, "doc_id", "score") == [(1, 0.0), (2, None)]
     assert cross_entropy_difference(documents(spark, []), ids(spark, [1])).isEmpty()
 
 
-@pytest.mark.parametrize("order", [2, 7], ids=["digit_keys", "hashed_keys"])
+@pytest.mark.parametrize("order", [2, 7])
 def test_rare_target_words_beyond_the_broadcast_keep_their_own_counts(spark, order):
     rare, junk = (" ".join(f"{stem}{n}" for n in range(3000)) for stem in ("rare", "junk"))
     rows = [(1, f"the the {rare}"), (2, f"the the {rare} once"), (3, rare), (4, junk), (5, junk), (6, None)]

@@ -5,10 +5,9 @@ matched: they have the target's vocabulary, one order and one smoothing (a Diric
 lower order, after MacKay and Peto, 1995), and the background counts are scaled to the target's size
 rather than sampled. Each document is scored with its own n-gram counts left out of both.
 
-The n-gram counts are exact, unpruned and never in one place. Documents are packed into blocks. Each
-block sends the counts of its distinct n-grams to hash buckets, whose number grows with the corpus;
-each bucket adds them up and sends the totals back. A frequent n-gram thus travels once per block, and
-a task holds one block or one bucket's totals at a time.
+The n-gram counts are unpruned and never in one place. Documents are packed into blocks, and each block
+learns the corpus-wide counts of its own n-grams (see `totals`). At every size an n-gram is known by a
+64-bit hash, which among a trillion distinct ones it shares with another once in 18 million.
 
 The vocabulary has no size limit either. Its frequent head is broadcast, and each block finds its other
 words in the tail by a join on their hashes.
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, named, total
-from wellstar.llm.frames import shuffle_partitions
+from wellstar.llm import totals
 from wellstar.llm.tasks import ngrams
 from wellstar.operators.skew import fits_broadcast
 from wellstar.storage.scratch import materialize
@@ -32,8 +31,6 @@ PRIOR_WEIGHT = 500.0
 # The head of the vocabulary is broadcast at 16 bytes a word.
 BROADCAST_WORDS = 2_000_000
 
-BUCKET_NGRAMS = 2**20
-
 # The tail is numbered in hash groups of about this many words.
 _GROUP_WORDS = 1024
 
@@ -73,29 +70,21 @@ def cross_entropy_difference(
     )
     encoded = materialize(encoded.withColumns(exprs(block="monotonically_increasing_id()")), "token_blocks")
     members = materialize(_target_members(encoded, target), "target_members")
-    target_tokens, tokens = members.selectExpr(total("target_tokens"), total("all_tokens")).first()
+    n_blocks, *sizes = members.selectExpr("count(*)", total("target_tokens"), total("all_tokens")).first()
 
     blocks = encoded.drop("pending").join(members.select("block", "targets"), "block")
-    base = first_tail = len(known) + ngrams.FIRST_WORD
+    first_tail = len(known) + ngrams.FIRST_WORD
     if tail_words:
         tail = materialize(_numbered(tail, tail_words, first_tail), "tail_words")
-        base = tail.selectExpr("max(number) + 1").first()[0]
         blocks = blocks.join(materialize(_tail_numbers(encoded, tail), "tail_numbers"), "block", "left")
 
-    buckets = max(order * tokens // BUCKET_NGRAMS, 2 * shuffle_partitions(docs))
-    symbols = first_tail - ngrams.START + tail_words
-    models = ngrams.Models(order, symbols, first_tail, base, prior_weight, buckets, target_tokens, tokens)
-    counted = "block bigint, bucket bigint, counts binary"
-    answers = (
-        blocks.mapInArrow(lambda batches: ngrams.count_ngrams(batches, models), counted)
-        .repartition("bucket")
-        .selectExpr("*", "explode(array(false, true)) AS asking")
-        .sortWithinPartitions("bucket", "asking")
-        .mapInArrow(ngrams.total_buckets, counted)
-    )
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    models = ngrams.Models(order, first_tail - ngrams.START + tail_words, first_tail, prior_weight, *sizes)
+    buckets = totals.FAN
+    counts = blocks.mapInArrow(lambda batches: ngrams.count_ngrams(batches, models, buckets), totals.CELLS)
+    answers = totals.answer_with_totals(counts, n_blocks, buckets)
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
     return scored.applyInArrow(
-        lambda block, totals: ngrams.score_block(block, totals, models),
+        lambda block, answered: ngrams.score_block(block, answered, models),
         "doc_id bigint, n_tokens bigint, target_bits double, background_bits double",
     ).selectExpr(
         "doc_id",

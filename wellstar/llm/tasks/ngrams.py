@@ -3,34 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from wellstar.llm.tasks.cells import deal, gather
 from wellstar.llm.tasks.packing import pack, unpack
-from wellstar.llm.tasks.words import COUNTING_CHUNK_BYTES, NON_SPACE, Words, chunks, lists, spread
+from wellstar.llm.tasks.words import COUNTING_CHUNK_BYTES, NON_SPACE, Words, chunks, lists, scrambled
 
 START, UNKNOWN, FIRST_WORD = 1, 2, 3
 
-# This many neighbouring keys share a bucket, which keeps the steps between them small to pack.
-_RUN_KEYS = 1024
-
 
 class Models(NamedTuple):
-    """What the two models share. There are `symbols` tokens, all below `base`.
-
-    An n-gram's key has its tokens as digits in that base, which packs best, or is a 64-bit hash of them
-    where the digits would not fit.
-    """
+    """What the two models share. There are `symbols` tokens; those from `first_tail` on are looked up."""
 
     order: int
     symbols: int
     first_tail: int
-    base: int
     prior_weight: float
-    buckets: int
     target_tokens: int
     background_tokens: int
 
@@ -84,16 +75,8 @@ def _tokens(row: pa.RecordBatch | pa.Table, models: Models) -> np.ndarray:
     return tokens
 
 
-def _scrambled(keys: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser, a one-to-one hash of 64 bits."""
-    bits = keys.view(np.uint64)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (bits ^ (bits >> 31)).view(np.int64)
-
-
 class _Block:
-    """A block's distinct n-gram `keys`, and in `index[k]` that of the (k + 1)-gram ending at each token."""
+    """A block's sorted n-gram hashes, and in `index[k]` that of the (k + 1)-gram ending at each token."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table, models: Models) -> None:
         self.lengths = row["lengths"][0].values.to_numpy()
@@ -101,70 +84,28 @@ class _Block:
         in_target = np.isin(np.arange(len(self.lengths)), row["targets"][0].as_py() or [])
         self.in_target = in_target[self.text_of]
 
-        grams = [_tokens(row, models)]
-        for width in range(2, models.order + 1):
-            history = np.roll(grams[-1], 1)
-            fits = models.base**width < 2**63
-            grams.append((history * models.base if fits else _scrambled(history)) + grams[0])
+        self.tokens = _tokens(row, models).view(np.uint64)
+        grams = [scrambled(self.tokens)]
+        while len(grams) < models.order:
+            grams.append(scrambled(np.roll(grams[-1], 1) + self.tokens))
         keys, index = np.unique(np.concatenate(grams), return_inverse=True)
         self.keys, self.index = keys, index.reshape(models.order, -1)
-        self.buckets = spread(keys // _RUN_KEYS, models.buckets).astype(np.min_scalar_type(models.buckets))
-        self.by_bucket = np.argsort(self.buckets, kind="stable")
 
 
-def count_ngrams(batches: Iterable[pa.RecordBatch], models: Models) -> Iterator[pa.RecordBatch]:
-    """Per block and bucket: the steps between its sorted keys, and their counts in each model."""
+def count_ngrams(batches: Iterable[pa.RecordBatch], models: Models, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams with their counts in both models, dealt into cells."""
     for batch in batches:
-        for number in range(len(batch)):
+        for number, name in enumerate(batch["block"].to_pylist()):
             block = _Block(batch.slice(number, 1), models)
             target = np.bincount(block.index[:, block.in_target].ravel(), minlength=len(block.keys))
-            counted = np.stack([block.keys, target, np.bincount(block.index.ravel())])[:, block.by_bucket]
-            buckets, firsts = np.unique(block.buckets[block.by_bucket], return_index=True)
-            cells = []
-            for first, end in pairwise([*firsts, len(block.keys)]):
-                counted[0, first + 1 : end] = np.diff(counted[0, first:end])
-                cells.append(pack(counted[:, first:end]))
-            if cells:
-                block_ids = pa.repeat(batch["block"][number], len(cells))
-                yield pa.record_batch(
-                    {"block": block_ids, "bucket": buckets.astype(np.int64), "counts": cells}
-                )
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches wherever `bucket` or `asking` changes."""
-    for batch in batches:
-        steps = 2 * batch["bucket"].to_numpy() + batch["asking"].to_numpy(zero_copy_only=False)
-        for first, end in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)), len(batch)]):
-            yield batch.slice(first, end - first)
-
-
-def total_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer each block with the corpus-wide counts of the n-grams that it sent, in their order.
-
-    A bucket's rows stream by twice, to be added up and then `asking`, so only its totals are held.
-    """
-    for _, runs in groupby(_runs(batches), lambda run: run["bucket"][0]):
-        keys, totals = np.empty(0, np.int64), np.empty((2, 0), np.int64)
-        for run in runs:
-            sent = [unpack(cell.as_py()).reshape(3, -1) for cell in run["counts"]]
-            sent_keys = [np.cumsum(part[0]) for part in sent]
-            if run["asking"][0].as_py():
-                answers = [pack(totals.take(np.searchsorted(keys, asked), axis=1)) for asked in sent_keys]
-                yield run.select(["block", "bucket"]).append_column("counts", pa.array(answers))
-            else:
-                keys, index = np.unique(np.concatenate([keys, *sent_keys]), return_inverse=True)
-                counts = np.hstack([totals, *(part[1:] for part in sent)])
-                totals = np.array([np.bincount(index, of_model) for of_model in counts], np.int64)
+            counts = np.stack([target, np.bincount(block.index.ravel())])
+            yield from deal(name, block.keys, counts, buckets).to_batches()
 
 
 def score_block(row: pa.Table, answers: pa.Table, models: Models) -> pa.Table:
     """Each document's summed loss in bits under both models, with its own counts left out of them."""
     block = _Block(row, models)
-    totals = np.zeros((2, len(block.keys)))
-    if len(answers):
-        cells = answers.sort_by("bucket")["counts"]
-        totals[:, block.by_bucket] = np.hstack([unpack(cell.as_py()).reshape(2, -1) for cell in cells])
+    totals = gather(answers) if len(answers) else np.zeros((2, 0))
 
     trained_on = np.stack([block.in_target, np.ones_like(block.in_target)])
     sizes = np.array([[models.target_tokens], [models.background_tokens]])
@@ -179,8 +120,7 @@ def score_block(row: pa.Table, answers: pa.Table, models: Models) -> pa.Table:
         probability = (counts + prior_weight * probability) / (history + prior_weight)
         history, prior_weight = np.roll(counts, 1, axis=1), models.prior_weight
 
-    is_word = block.keys[block.index[0]] != START
-    losses = -np.log2(probability) * is_word
+    losses = -np.log2(probability) * (block.tokens != START)
     target, background = np.array([np.bincount(block.text_of, x, len(block.lengths)) for x in losses], float)
     return pa.table(
         {

@@ -27,10 +27,12 @@ NON_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 
 
-def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about `size` bytes of `text`."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about `size` bytes in `column`."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
@@ -113,11 +115,6 @@ def has_bit(bit_set: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bit_set[bits >> 6] >> (bits & 63) & 1 == 1
 
 
-def spread(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Deal 8-byte integers evenly into buckets, however regular they are."""
-    return ((keys.view(np.uint64) * _ODD_MULTIPLIER) >> 32).view(np.int64) % buckets
-
-
 def lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Consecutive runs of `values` as a list column."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
