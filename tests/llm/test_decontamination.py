@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -85,7 +86,18 @@ def test_winnowing_keeps_a_gram_of_every_window_and_about_a_third_of_all():
     assert len(positions) == pytest.approx(10_000, rel=0.03)
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+def test_a_template_that_all_documents_and_items_share_pairs_none_of_them(spark):
+    template, count = "which of the following is the best answer to", 10_000
+    items = [(n, f"{template} riddle{n} today") for n in range(count)]
+    rows = [(n, f"ask{n} {template} {'question' if n % 100 else 'riddle'}{n}") for n in range(count)]
+    began = time.monotonic()
+    found = rows_of(find_contamination(documents(spark, rows), benchmark(spark, items)).drop("passages"))
+    # Comparing each document with each item takes over seven minutes.
+    assert time.monotonic() - began < 120
+    assert found == search_every_window(rows, items, 10)
+
+
+def test_only_contaminated_rows_are_dropped(spark, either_join):
     leaks = [(905, f"{prose(1, 30)} {QUESTION}"), (None, QUESTION), (None, QUESTION)]
     docs = corpora.with_clashing_columns(documents(spark, leaks + ODD_DOCUMENTS))
     kept = drop_contaminated(docs, benchmark(spark, [(1, QUESTION)]))

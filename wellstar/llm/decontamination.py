@@ -3,18 +3,21 @@
 After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting"
 (2003). Of the grams within every window of words, the one with the least hash is a fingerprint. Two
 texts that share a whole window therefore share a fingerprint inside it. Fingerprints of both sides
-are joined, and each hit is extended word by word, so no window is missed and no hash is trusted.
+are joined, and each hit is extended to the few whole windows around its gram, whose words are looked up
+among those of the items. So no window is missed and no fingerprint is trusted. Items that share a
+window are one row, so documents never meet items one by one, however common a phrase is in both.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, named
 from wellstar.llm.frames import ROW_KEY, keyed_subset, stow, unstow
 from wellstar.llm.tasks import winnowing
+from wellstar.llm.vectors import bit_set
+from wellstar.operators.skew import lookup_join
 from wellstar.storage.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -40,8 +43,11 @@ def find_contamination(
     id. Texts of any length are read whole, an empty table gives no rows, an empty benchmark no hits,
     and other columns are ignored.
     """
-    marked, hits = _hits(docs, benchmark, window_words, gram_words)
-    return marked.join(_passages(hits), "row_key", "left").selectExpr(
+    windows = _item_windows(benchmark, window_words, gram_words)
+    marked, hits = _hits(docs, windows, window_words, gram_words)
+    hits = materialize(hits.distinct(), "hits")
+    found = _passages(hits).join(_items_hit(hits, windows), "row_key")
+    return lookup_join(marked, found, ["row_key"]).selectExpr(
         "row_key.doc_id",
         "n_words",
         "coalesce(n_hit, 0) AS n_hit",
@@ -54,74 +60,63 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds nothing."""
-    _, hits = _hits(docs, benchmark, window_words, gram_words)
+    _, hits = _hits(docs, _item_windows(benchmark, window_words, gram_words), window_words, gram_words)
     contaminated = materialize(hits.select("row_key").distinct(), "contaminated")
     keyed = stow(docs, "doc_id", "text").withColumn("row_key", F.expr(ROW_KEY))
     return unstow(keyed_subset(keyed, contaminated, "left_anti"), docs)
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
-    """All documents with their word counts, and the stretches that they share with an item."""
-    if not 1 <= gram <= window:
-        raise ValueError("A gram needs at least one word, and at most as many as the window.")
-    items = _item_fingerprints(benchmark, window, gram)
-    short_items = items.where(f"span < {window}").agg(F.collect_set("span")).first()[0]
-    wanted = docs.sparkSession.sparkContext.broadcast(_bit_set(items))
-    marked = docs.selectExpr(f"{ROW_KEY} AS row_key", "text").mapInArrow(
-        lambda batches: winnowing.mark_documents(batches, window, gram, short_items, wanted.value),
-        f"row_key struct<doc_id: bigint, text_hash: bigint>, n_words bigint, marks {winnowing.MARKS}",
-    )
-    marked = materialize(marked, "fingerprints")
-    matches = marked.selectExpr("row_key", "inline(marks)").join(items, ["fingerprint", "span"])
-    return marked, _extend(matches.withColumns(exprs(gram=f"IF(span < {window}, span, {gram})")))
+def _windows_around(marks: DataFrame) -> DataFrame:
+    """Extend each fingerprint to every whole `window` that holds its gram, `shift` words into the mark."""
+    shifted = marks.withColumns(exprs(shift="explode(sequence(0, size(words) - span))"))
+    return shifted.withColumns(exprs(window="array_join(slice(words, shift + 1, span), ' ')"))
 
 
-def _item_fingerprints(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each distinct fingerprint and window around it, with its `item_ids` and their digest `item_set`."""
+    if not 1 <= gram <= window:
+        raise ValueError("A gram needs at least one word, and at most as many as the window.")
     marked = benchmark.selectExpr("string(item_id) AS item_id", "text").mapInArrow(
         lambda batches: winnowing.mark_items(batches, window, gram),
         f"item_id string, marks {winnowing.MARKS}",
     )
-    fingerprints = marked.selectExpr("item_id", "inline(marks)").selectExpr(
-        "item_id", "fingerprint", "span", "lead AS item_lead", "words AS item_words"
+    windows = (
+        _windows_around(marked.selectExpr("item_id", "inline(marks)"))
+        .groupBy("fingerprint", "span", "window")
+        .agg(*named(item_ids="sort_array(collect_set(item_id))"))
     )
-    return materialize(fingerprints.distinct(), "item_fingerprints")
+    return materialize(windows.withColumns(exprs(item_set="md5(to_json(item_ids))")), "item_windows")
 
 
-def _bit_set(items: DataFrame) -> np.ndarray:
-    cells = (
-        items.selectExpr(f"int(pmod(fingerprint, {FILTER_BITS})) AS bit")
-        .groupBy(*named(cell="bit DIV 64"))
-        .agg(*named(bits="bit_or(shiftleft(1L, bit % 64))"))
-        .toArrow()
+def _hits(docs: DataFrame, windows: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """All documents with their word counts, and the windows that they share with an item."""
+    short_items = windows.where(f"span < {window}").agg(F.collect_set("span")).first()[0]
+    wanted = docs.sparkSession.sparkContext.broadcast(bit_set(windows, "fingerprint", FILTER_BITS))
+    marked = docs.selectExpr(f"{ROW_KEY} AS row_key", "text").mapInArrow(
+        lambda batches: winnowing.mark_documents(batches, window, gram, short_items, wanted.value),
+        f"row_key struct<doc_id: bigint, text_hash: bigint>, n_words bigint, marks {winnowing.MARKS}",
+    )
+    marked = materialize(marked, "fingerprints")
+    marks = marked.selectExpr("row_key", "inline(marks)")
+    shared = lookup_join(marks, windows.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
+    hits = _windows_around(shared).join(windows.drop("span"), ["fingerprint", "window"])
+    return marked, hits.selectExpr(
+        "row_key",
+        "item_set",
+        "first + shift AS first_word",
+        "first + shift + span AS end_word",
+        "starts[shift] AS start",
+        "ends[shift + span - 1] AS end",
     )
-    bit_set = np.zeros(FILTER_BITS // 64, np.int64)
-    bit_set[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return bit_set
-
-
-def _extend(matches: DataFrame) -> DataFrame:
-    """Grow each match both ways while the words agree, and keep it if it reaches its span."""
 
-    def agreeing(ours: str, theirs: str) -> str:
-        same = f"zip_with({ours}, {theirs}, (a, b) -> a <=> b)"
-        return f"array_position(array_append({same}, false), false) - 1"
 
+def _items_hit(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each document's items. A set of them is fetched once, however many windows lead to it."""
+    item_sets = windows.select("item_set", "item_ids").dropDuplicates(["item_set"])
     return (
-        matches.withColumns(
-            exprs(
-                back=agreeing("reverse(slice(words, 1, lead))", "reverse(slice(item_words, 1, item_lead))"),
-                ahead=agreeing("slice(words, lead + 1, span)", "slice(item_words, item_lead + 1, span)"),
-            )
-        )
-        .where("ahead >= gram AND back + ahead >= span")
-        .selectExpr(
-            "row_key",
-            "item_id",
-            "first + lead - back AS first_word",
-            "first + lead + ahead AS end_word",
-            "starts[lead - back] AS start",
-            "ends[lead + ahead - 1] AS end",
-        )
+        lookup_join(hits.select("row_key", "item_set").distinct(), item_sets, ["item_set"])
+        .groupBy("row_key")
+        .agg(*named(item_ids="sort_array(array_distinct(flatten(collect_list(item_ids))))"))
     )
 
 
@@ -129,20 +124,11 @@ def _passages(hits: DataFrame) -> DataFrame:
     """Merge each document's overlapping or touching hits."""
     in_order = "PARTITION BY row_key ORDER BY first_word, end_word"
     reached = f"max(end_word) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    all_items = "sort_array(array_distinct(flatten(collect_set(item_ids))))"
     return (
-        hits.groupBy("row_key", "first_word", "end_word", "start", "end")
-        .agg(*named(item_ids="sort_array(collect_set(item_id))"))
-        .withColumns(exprs(opens=f"coalesce(first_word > {reached}, true)"))
+        hits.withColumns(exprs(opens=f"coalesce(first_word > {reached}, true)"))
         .withColumns(exprs(passage=f"count_if(opens) OVER ({in_order})"))
         .groupBy("row_key", "passage")
-        .agg(
-            *named(start="min(start)", end="max(end)", n_words="max(end_word) - min(first_word)"),
-            *named(item_ids=all_items),
-        )
+        .agg(*named(start="min(start)", end="max(end)", n_words="max(end_word) - min(first_word)"))
         .groupBy("row_key")
-        .agg(
-            *named(n_hit="sum(n_words)", item_ids=all_items),
-            *named(passages="sort_array(collect_list(struct(start, end, n_words)))"),
-        )
+        .agg(*named(n_hit="sum(n_words)", passages="sort_array(collect_list(struct(start, end, n_words)))"))
     )

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from wellstar.llm.tasks.words import ALPHANUMERIC, Words, chunks, gram_hashes, lists
+from wellstar.llm.tasks.words import ALPHANUMERIC, Words, chunks, gram_hashes, has_bit, lists
 
 # `words` starts at word `first` of the text, and has `lead` words before the fingerprinted gram.
 MARKS = (
@@ -80,7 +80,6 @@ def mark_documents(
         chosen = []
         for span, width in [(window, gram), *zip(short_items, short_items)]:
             found = winnow(hashes, text_of, span, width)
-            bit = found[:, 1] % (64 * len(wanted))
-            chosen.append(found[wanted[bit // 64] >> (bit % 64) & 1 == 1])
+            chosen.append(found[has_bit(wanted, found[:, 1])])
         marks = _marks(words, text_of, np.concatenate(chosen))
         yield pa.record_batch({"row_key": chunk["row_key"], "n_words": words.counts, "marks": marks})
