@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from tests.comparison import approx_rows, rows_of, run_sql
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, documents
+from wellstar.llm import sanitisation
 from wellstar.llm.jobs import personal_data_spans
 from wellstar.llm.sanitisation import Protection, revealing_terms, sanitise
 from wellstar.llm.tasks.identifiers import direct_identifiers
@@ -90,8 +91,23 @@ def test_a_name_in_the_header_gives_away_the_address_in_the_footer(spark):
     ]
 
 
-@pytest.mark.parametrize(("limit", "min_texts"), [(0.9, 2), (0.45, 1), (0.7, 3)])
-def test_revealing_terms_are_those_of_counting_all_pairs(spark, limit, min_texts):
+def test_two_copies_of_a_long_address_list_cost_one_pair_per_term_and_copy(spark, monkeypatch):
+    pairs, counted = sanitisation._pairs, []
+
+    def counting(*tables):
+        counted.append(pairs(*tables).count())
+        return pairs(*tables)
+
+    monkeypatch.setattr(sanitisation, "_pairs", counting)
+    entries = " ".join(f"name{n} p{n}@example.com" for n in range(20_000))
+    sanitised = sanitise(documents(spark, [(1, entries), (2, f"{entries} office"), *BYSTANDERS]))
+    assert rows_of(sanitised.where("size(spans) > 0"), "size(spans)") == [(40_000,)] * 2
+    assert counted == [40_001]
+
+
+@pytest.mark.parametrize(("limit", "min_texts", "per_part"), [(0.9, 2, 2**18), (0.45, 1, 16), (0.7, 3, 50)])
+def test_revealing_terms_are_those_of_counting_all_pairs(spark, monkeypatch, limit, min_texts, per_part):
+    monkeypatch.setattr(sanitisation, "PAIRS_PER_PART", per_part)
     draw = random.Random(min_texts)
 
     def letter():
@@ -119,7 +135,7 @@ def test_revealing_terms_are_those_of_counting_all_pairs(spark, limit, min_texts
     assert expected and rows_of(found, "term", "n_both", "n_entity", "n_term") == sorted(expected)
 
 
-def test_identifiers_and_revealing_terms_go_and_other_documents_stay(spark):
+def test_identifiers_and_revealing_terms_go_and_other_documents_stay(spark, either_join):
     exposed = {
         "𝔘 write to ann@example.com about the Lighthouse": "𝔘 write to [EMAIL] about the [REDACTED]",
         "lighthouse: ask ann@example.com or +1 (555) 010-9999": "[REDACTED]: ask [EMAIL] or [PHONE]",
@@ -176,3 +192,12 @@ def test_the_job_reports_all_identifiers_and_leaves_other_documents_alone(spark,
         assert row[1:5] == tuple(listed.count(kind) for kind in ("email", "ip", "card", "phone"))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.spans.startswith(listed) and bool(row.spans) == bool(spans)
+
+
+def test_the_job_adds_the_spans_of_revealing_terms(spark, tmp_path):
+    letters = [(1, "Quillfeather: ann@example.com"), (2, "ask ann@example.com about quillfeather")]
+    documents(spark, letters + BYSTANDERS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(personal_data_spans(spark, str(tmp_path)).where("spans <> ''"), "doc_id", "spans") == [
+        (1, "email:14:29,removed:0:12"),
+        (2, "email:4:19,removed:26:38"),
+    ]

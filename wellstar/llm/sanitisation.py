@@ -4,6 +4,10 @@ After Sánchez and Batet, "C-sanitized: a privacy model for document redaction a
 An entity that n of N documents mention carries log(N / n) bits. A term discloses as many of those as
 its pointwise mutual information with the entity, which the corpus itself estimates. Terms that
 disclose too large a share are replaced by a broader term that does not, or else removed.
+
+Entities that stand in exactly the same texts are revealed by the same terms, so only one of each such
+class is paired with terms. An address list thus costs no more than a single address, and a text that
+still has many classes is paired over several tasks.
 """
 
 from __future__ import annotations
@@ -16,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, literal, named, sums
-from wellstar.llm.frames import ROW_KEY, stow, unstow
+from wellstar.llm.frames import ROW_KEY, shuffle_partitions, stow, unstow
 from wellstar.llm.tasks import identifiers
 from wellstar.operators.skew import fits_broadcast, lookup_join
 from wellstar.storage.scratch import materialize
 
 DIRECT_KINDS = ("email", "ip", "card", "phone")
 
+# A text with more pairs of a term and a class of entities than this is split.
+PAIRS_PER_PART = 2**18
+
 
 @dataclass(frozen=True)
 class Protection:
@@ -62,7 +69,9 @@ def revealing_terms(docs: DataFrame, protection: Protection = Protection()) -> D
     `n_both`, `n_entity` and `n_term` are the numbers of rows behind the estimate, repeats included.
     An entity that every document mentions carries no information, so nothing reveals it.
     """
-    return _revealing(docs, _mentions(docs, protection), protection)
+    revealing, entities = _revealing(docs, _mentions(docs, protection), protection)
+    pairs = revealing.join(entities.drop("n_entity"), "entity_class")
+    return pairs.select("term", "entity", "n_both", "n_entity", "n_term", "disclosure")
 
 
 def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFrame:
@@ -77,7 +86,7 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     table gives no rows, and the added columns replace their namesakes.
     """
     mentions = _mentions(docs, protection)
-    revealing = _revealing(docs, mentions, protection).select("term").distinct()
+    revealing = _revealing(docs, mentions, protection)[0].select("term").distinct()
     unsafe = (
         mentions.selectExpr("row_key", "explode(terms) AS term")
         .join(materialize(revealing, "revealing_terms"), "term")
@@ -105,50 +114,66 @@ def _mentions(docs: DataFrame, protection: Protection) -> DataFrame:
         lambda batches: identifiers.find_mentions(batches, policy),
         "row_key struct<doc_id: bigint, text_hash: bigint>, terms array<string>, entities array<bigint>",
     )
-    return materialize(found, "mentions")
+    return materialize(found.withColumns(exprs(n_terms="size(terms)")), "mentions")
 
 
-def _recurring_entities(mentions: DataFrame, min_texts: int, documents: str) -> DataFrame:
-    """The entities that a term could reveal, once per distinct text, with that text's `copies`."""
-    held = (
-        mentions.selectExpr("row_key.text_hash", "explode(entities) AS entity")
-        .groupBy("text_hash", "entity")
-        .agg(*named(copies="count(*)"))
-    )
+def _recurring_entities(held: DataFrame, min_texts: int, documents: str) -> DataFrame:
+    """The entities that a term could reveal. `entity_class` is a 128-bit digest of the texts of each."""
+    texts = "struct(bit_xor(text_hash) AS low, bit_xor(xxhash64(text_hash)) AS high)"
     recurring = (
         held.groupBy("entity")
-        .agg(*named(n_entity="sum(copies)", n_texts="count(*)"))
+        .agg(*named(n_entity="sum(copies)", n_texts="count(*)", entity_class=texts))
         .where(f"n_texts >= {min_texts} AND n_entity < {documents}")
-        .drop("n_texts")
     )
-    return materialize(lookup_join(held, recurring, ["entity"], "inner"), "recurring_entities")
+    return materialize(recurring.drop("n_texts"), "recurring_entities")
 
 
-def _revealing(docs: DataFrame, mentions: DataFrame, protection: Protection) -> DataFrame:
-    """Pairs each entity with all terms of its texts, but for those that cannot reach the limits."""
+def _classes_by_text(held: DataFrame, entities: DataFrame) -> DataFrame:
+    one_each = entities.groupBy("entity_class", "n_entity").agg(*named(entity="min(entity)"))
+    return materialize(lookup_join(held, one_each, ["entity"], "inner").drop("entity"), "entity_classes")
+
+
+def _pairs(mentions: DataFrame, terms: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per distinct text, each of its `terms` with each of its `classes`."""
+    parts = classes.groupBy("text_hash").agg(*named(parts=f"sum(n_terms) DIV {PAIRS_PER_PART} + 1"))
+    beside = (
+        lookup_join(mentions.select("row_key.text_hash", "terms"), parts, ["text_hash"], "inner")
+        .selectExpr("text_hash", "parts", "explode(terms) AS term")
+        .selectExpr("text_hash", "term", "pmod(xxhash64(term), parts) AS part")
+        .distinct()
+    )
+    in_each_part = classes.join(parts, "text_hash").selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    # Both sides are small beside their product, so adaptive execution must not size these tasks.
+    left, right = (
+        side.repartition(shuffle_partitions(mentions), "text_hash", "part")
+        for side in (lookup_join(beside, terms, ["term"], "inner"), in_each_part)
+    )
+    return left.join(right.hint("merge"), ["text_hash", "part"])
+
+
+def _revealing(docs: DataFrame, mentions: DataFrame, protection: Protection) -> tuple[DataFrame, DataFrame]:
+    """The pairs of a term and an `entity_class` that reach the limits, and the entities of each class."""
     policy, documents = protection.policy(), literal(float(docs.count()))
     terms = docs.select("text").mapInArrow(
         lambda batches: identifiers.count_terms(batches, policy), "term string, n_term bigint"
     )
     terms = terms.groupBy("term").agg(*sums("n_term")).where(f"n_term >= {protection.min_texts}")
-    entities = _recurring_entities(mentions, protection.min_texts, documents)
-    beside = (
-        mentions.select("row_key.text_hash", "terms")
-        .join(entities, "text_hash", "left_semi")
-        .selectExpr("text_hash", "explode(terms) AS term")
-        .distinct()
+    held = (
+        mentions.selectExpr("row_key.text_hash", "n_terms", "explode(entities) AS entity")
+        .groupBy("text_hash", "n_terms", "entity")
+        .agg(*named(copies="count(*)"))
     )
+    entities = _recurring_entities(held, protection.min_texts, documents)
     # A commoner term stays under the limit even if n_both = n_entity. The 1 allows for rounding.
     commonest = f"n_entity * pow({documents} / n_entity, {literal(1.0 - protection.max_disclosure)}) + 1"
     mutual_information = f"log2({documents} / n_entity * (n_both / n_term))"
-    return (
-        lookup_join(beside, terms, ["term"], "inner")
-        .join(entities, "text_hash")
+    revealing = (
+        _pairs(mentions, terms, _classes_by_text(held, entities))
         .where(f"n_term <= {commonest}")
-        .groupBy("entity", "term", "n_entity", "n_term")
+        .groupBy("entity_class", "term", "n_entity", "n_term")
         .agg(*named(n_both="sum(copies)", n_texts="count(*)"))
         .where(f"n_texts >= {protection.min_texts}")
         .withColumns(exprs(disclosure=f"try_divide({mutual_information}, log2({documents} / n_entity))"))
         .where(f"disclosure >= {literal(protection.max_disclosure)}")
-        .select("term", "entity", "n_both", "n_entity", "n_term", "disclosure")
     )
+    return revealing, entities
