@@ -1,4 +1,6 @@
+import random
 import re
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -6,7 +8,7 @@ from tests.comparison import rows_of, run_sql
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 from wellstar.llm.jobs import document_licenses
-from wellstar.llm.license_rules import Rule
+from wellstar.llm.license_rules import DOUBTS, FREE_CATEGORIES, RULES, Rule
 from wellstar.llm.licenses import scan_licenses
 
 # Standard notices, shortened, with a made-up copyright holder.
@@ -29,12 +31,22 @@ GNU = """// This library is free software; you can redistribute it and/or modify
 // version 2.1 of the License, or (at your option) any later version.
 //
 // This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."""
+NO_LIABILITY = "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM."
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at the usual address."""
+ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by Example Works, Inc. and friends."""
 
 NOTICES = {
     "\n# ".join(MIT): ["MIT"],
     " ".join(MIT[::-1]): [],
-    f"{MIT[0]} No license is given for military use. {MIT[1]}": [],
-    f"{MIT[0]} The weather was fine. {MIT[1]}": ["MIT"],
+    f"{MIT[0]} No license is given for military use. {MIT[1]}": ["Restricted-Terms"],
+    f"{MIT[0]} {MIT[1]} The Software shall be used for Good, not Evil. {MIT[2]}": [],
+    f"The weather was fine. {' '.join(MIT)} {NO_LIABILITY} It rained.": ["MIT"],
+    APACHE: ["Apache-2.0"],
+    "Licensed under either the Apache License 2.0 or the MIT license, at your option.": ["Apache-2.0", "MIT"],
+    "Released under the MIT License. See the LICENSE file for details.": ["MIT"],
+    "Kaffee mit Milch\nLicense: GPL-3.0-only\nTee mit Zitrone": ["GPL-3.0-only"],
     "\n * ".join(BSD): ["BSD-3-Clause"],
     "\n".join(BSD[:4] + BSD[5:]): ["BSD-2-Clause"],
     GNU: ["LGPL-2.1-or-later"],
@@ -59,6 +71,93 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert rows_of(scanned, "doc_id", "licenses", "license") == expected
 
 
+def test_no_restricted_text_is_called_free(spark):
+    def mit_with(sentence):
+        return f"{MIT[0]} {MIT[1]} {sentence} {MIT[2]}"
+
+    noncommercial, unknown = ("Noncommercial-Terms", "noncommercial"), ("unknown", "unknown")
+    gpl = ("GPL-3.0-only", "copyleft")
+    expected = {
+        "SPDX-License-Identifier: MIT AND GPL-3.0-only": gpl,
+        "Licensed under the MIT License and the GNU General Public License version 3.": gpl,
+        "This code isn't licensed under the MIT License.": unknown,
+        "This file may not be distributed under the MIT License.": unknown,
+        mit_with("The Software may not be used for commercial purposes."): noncommercial,
+        mit_with("No license is given for commercial use."): noncommercial,
+        "\n".join([*BSD[:4], ADVERTISING, *BSD[4:]]): ("BSD-4-Clause", "advertising_clause"),
+        "Licensed under the Apache License 2.0 with the Commons Clause.": ("Commons-Clause", "noncommercial"),
+        "SPDX-License-Identifier: GPL-2.0+": ("GPL-2.0-or-later", "copyleft"),
+        "SPDX-License-Identifier: MIT AND LicenseRef-House": unknown,
+        "License: MIT, LGPL": ("GPL-Family", "copyleft"),
+        "Nothing here is released under MIT or Apache 2.0.": unknown,
+        "Licensed under the MIT License, except for the images.": unknown,
+        "Licensed under the MIT License. Licensees owe a yearly fee.": unknown,
+        "Licensed under the MIT License for non-commercial projects.": noncommercial,
+        f"License: MIT.\n\n{mit_with('Send us a postcard.')}": unknown,
+        f"{' '.join(MIT)} It rained. Use for training is strictly prohibited.": ("Restricted-Terms", "restricted"),
+    }
+    scanned = scan_licenses(documents(spark, enumerate(expected)))
+    assert {text: tuple(found) for text, *found in rows_of(scanned, "text", "license", "category")} == expected
+
+
+def match_plainly(ids):
+    """The columns of the scan, from identifiers that are known beforehand."""
+    ids = [name for name, run in groupby(ids) for _ in ([name] if name == "other" else run)]
+    ids = [name for place, name in enumerate(ids) if name != "other" or 0 < place < len(ids) - 1]
+    left = list(ids)
+    for rule in RULES:
+        start = 0
+        while start < len(left):
+            end = start
+            for step in rule.sentences.split():
+                if left[end : end + 1] == [step.rstrip("?")]:
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                left[start:end] = [rule]
+            start += 1
+    matched = [rule for rule in RULES if rule in left]
+    in_doubt = set(left) & set(DOUBTS) or any(a in RULES and b == "unknown" for a, b in pairwise(left))
+    main = ("unknown",) * 2 if ids else (None,) * 2
+    if matched and not (in_doubt and matched[0].category in FREE_CATEGORIES):
+        main = matched[0][:2]
+    return ids, [rule.license for rule in matched], *main
+
+
+def test_random_sequences_of_sentences_agree_with_a_plain_matcher(spark):
+    mit = list(zip(MIT, ["mit_permission", "mit_notice", "mit_as_is"]))
+    clauses = ["bsd_permission", "bsd_source", "bsd_binary", "bsd_no_endorsement", "bsd_as_is"]
+    bsd = list(zip(BSD, ["copyright all_rights_reserved", *clauses]))
+    loose = [
+        (ADVERTISING, "bsd_advertising bsd_acknowledgement"),
+        (NO_LIABILITY, "no_liability"),
+        (APACHE, "grants_Apache-2.0 apache_compliance apache_copy"),
+        (GNU, "grants_LGPL-2.1 or_later gnu_no_warranty"),
+        ("SPDX-License-Identifier: ISC OR GPL-2.0+", "grants_ISC grants_GPL-2.0 or_later"),
+        ("Released under CC0, but ask first.", "grants_CC0-1.0 qualifies_grant"),
+        ("It wasn't offered under the ISC licence.", "denies_grant"),
+        ("Commercial use requires a licence.", "no_commercial_use"),
+        ("Ask us about licensing.", "unknown"),
+        ("The river rose. Dogs are allowed.", "other other"),
+    ]
+    draw, rows, expected = random.Random(0), [], []
+    for number in range(600):
+        notices = draw.choices([mit, bsd, bsd[:4] + bsd[5:], bsd[:4] + loose[:1] + bsd[4:]], k=number % 3)
+        parts = [part for notice in notices for part in notice if draw.random() < 0.95]
+        for part in draw.choices(loose, k=draw.randrange(4)):
+            parts.insert(draw.randint(0, len(parts)), part)
+        rows.append((number, "\n#\n".join(draw.choice([str, str.upper])(text) for text, _ in parts)))
+        expected.append((number, *match_plainly(name for _, ids in parts for name in ids.split())))
+    assert len({row[3] for row in expected}) > 10
+    assert rows_of(scan_licenses(documents(spark, rows)).drop("text")) == expected
+
+
+def test_a_sentence_of_any_length_is_read_to_its_end(spark):
+    text = "Licensed under MIT" + " and the Apache 2.0 license" * 20_000 + " and not for commercial use"
+    assert rows_of(scan_licenses(documents(spark, [(1, text)])), "category") == [("noncommercial",)]
+
+
 def test_notices_need_no_word_for_licence_and_may_break_anywhere(spark):
     notices = {
         "Distributed under the terms of the Apache 2.0": "Apache-2.0",

@@ -10,10 +10,16 @@ from typing import NamedTuple
 LEGAL_STEMS = (
     "licen[cs]|copyright|©|rights|permission|warrant|redistribut|public domain|creative(?: )?commons"
     "|cc(?: )?by|cc0|gpl(?<=(?<![a-z0-9])[al]?gpl)|bsd|endorse or promote products"
+    "|advertising materials mentioning|includes software developed by|commons clause"
     "|your option (?:any )?later|(?:under (?:the terms (?:and conditions )?of )?(?:the |an? )?"
     "|subject to the terms of the )(?:mit|isc|mpl|apache)(?![a-z0-9])"
 ).replace(" ", r"[\W_]++")
 
+# Beside a licensing sentence, one with any of these stems may restrict the grant.
+RESTRICTION_STEMS = (
+    "commercial|(?:may|must|shall) not|prohibited|forbidden|allowed|permitted|(?:use|purposes) only"
+).replace(" ", r"[\W_]++")
+
 # Spellings that mean the same, once a sentence is down to lower-case words and numbers.
 EQUIVALENTS = {
     "licenc": "licens",
@@ -25,11 +31,15 @@ EQUIVALENTS = {
     r"\b(?:gnu )?([al]?gpl)v?(?=\d|\b) ?": "$1 ",
     r"\b(?:as published by the free software foundation )?(?:either )?(?:version |v ?)(?=\d)": "",
     r"\bcreative commons attribution\b": "cc by",
-    r"\bnon ?commercial\b": "nc",
+    r"\bnon commercial": "noncommercial",
+    r"\bcc by noncommercial\b": "cc by nc",
     r"\bshare ?alike\b": "sa",
     r"\bno ?deriv(?:ative)?s\b": "nd",
 }
 
+# These words put a name that is also an everyday word or abbreviation into a list of licences.
+_LISTED = r"(?<=\b(?:under|license|identifier|the|and|or|either|both|0) )"
+
 # Licences that one sentence can grant by name: their category and their name as normalised.
 # The most restrictive come first.
 NAMED_LICENSES = {
@@ -50,20 +60,34 @@ NAMED_LICENSES = {
     "CC-BY-3.0": ("permissive", "cc by 3"),
     "BSD-3-Clause": ("permissive", "(?:bsd 3 clause|3 clause bsd|new bsd)"),
     "BSD-2-Clause": ("permissive", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
-    "MIT": ("permissive", "mit"),
-    "ISC": ("permissive", "isc"),
+    "MIT": ("permissive", f"{_LISTED}mit"),
+    "ISC": ("permissive", f"{_LISTED}isc"),
     "CC0-1.0": ("public_domain", "cc0"),
     "Unlicense": ("public_domain", "unlicense"),
 }
 
-_GRANTS = (
-    "(?<!not |never |no longer )"
+GRANT_PREFIX = "grants_"
+
+_WORD = "(?: [a-z0-9]++)"
+_NOT = "not|never|cannot|[a-z]{1,5}n t|neither|nor|none|nothing"
+_GRANT = (
     "(?:licensed under|modify it under|subject to the terms of the|license(?: identifier)?)"
+    f"(?: (?:either|both|of|the))*+ (?:{'|'.join(spelling for _, spelling in NAMED_LICENSES.values())})"
 )
+_DENIAL = f"(?:{_NOT}|no (?:longer|part|portion|file|code)s?|formerly|previously){_WORD}{{0,6}}? {_GRANT}"
+
+# A sentence that matches this grants every licence that it names.
+GRANTING = rf"^(?!.*\b{_DENIAL}\b).*\b{_GRANT}\b"
+
+# What stands for a licence's name once it is recognised, so that later patterns can look for it.
+NAME_MARK = "NAME"
 
-# Sentence identifiers, each with a pattern that its normalised sentence contains.
+_FORBIDDEN = "(?:prohibited|forbidden|not (?:allowed|permitted))"
+
+# Sentence identifiers, each with a pattern that its normalised sentence contains. A pattern uses up
+# the words that it matches, so those of standard notices come before names, and names before warnings.
 SENTENCES = {
-    **{f"grants_{name}": f"{_GRANTS} {spelling}" for name, (_, spelling) in NAMED_LICENSES.items()},
+    "denies_grant": _DENIAL,
     "copyright": r"copyright (?:c )?\d{4}",
     "all_rights_reserved": "all rights reserved",
     "or_later": "or (?:at your option )?(?:any later version|later)",
@@ -82,11 +106,40 @@ SENTENCES = {
     "bsd_permission": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
+    "bsd_advertising": "all advertising materials mentioning features or use of this software",
+    "bsd_acknowledgement": "this product includes software developed by",
     "bsd_no_endorsement": "may (?:not )?be used to endorse or promote products derived from this software",
     "bsd_as_is": "as is and any express(?:ed)? or implied warranties",
     "unencumbered": "free and unencumbered software released into the public domain",
+    "any_purpose": "for any purpose commercial or noncommercial",
+    "no_liability": f"in no event shall{_WORD}{{1,8}}? be liable",
+    "see_license_file": f"see{_WORD}{{0,3}}? license(?: txt| md)? (?:file|for (?:more )?details)",
+    **{f"{GRANT_PREFIX}{name}": spelling for name, (_, spelling) in NAMED_LICENSES.items()},
+    f"{GRANT_PREFIX}GPL": "[al]?gpl",
+    "commons_clause": "commons clause",
+    "no_commercial_use": (
+        f"noncommercial(?:ly)?|cc by nc|(?:{_NOT}|no){_WORD}{{0,8}}? commercial(?:ly)?"
+        f"|commercial{_WORD}{{1,5}}? (?:{_FORBIDDEN}|requires?)"
+    ),
+    "restricts_use": (
+        "(?:may|must|shall) not (?:be )?(?:used?|(?:re)?s(?:ell|old)|cop(?:y|ied)|modif(?:y|ied)"
+        "|(?:re)?distributed?|reproduced?)|no (?:license|permission|rights?) (?:is|are) (?:given|granted)"
+        f"|(?:use|(?:re)?distribution|copying|reproduction|training){_WORD}{{0,9}}? {_FORBIDDEN}"
+        "|(?:personal|research|academic|educational|evaluation|internal) (?:use|purposes) only"
+    ),
+    # A name goes on with a condition, or with a licence that has no entry here.
+    "qualifies_grant": (
+        f"(?<={NAME_MARK})(?: (?:0|licenses?|international|unported|universal))*+ "
+        f"(?:(?:and|or)(?: (?:and|or|the|an?|under|also|at your option)\\b)*+{_WORD}"
+        "|with|except|excluding|but|plus|unless|provided|if|subject|as long"
+        "|(?:only |solely )?for(?! (?:more )?(?:details|information))|only (?:if|when))"
+    ),
 }
 
+# Where one of these is left over by the rules, the text is not known to be free to use.
+DOUBTS = ("denies_grant", "qualifies_grant", "mit_permission", "isc_permission", "bsd_permission")
+FREE_CATEGORIES = ("permissive", "public_domain")
+
 
 class Rule(NamedTuple):
     """A licence and its sentence identifiers, in order. One that ends in "?" may be missing."""
@@ -100,24 +153,35 @@ _GNU_NOTICE = "gnu_no_warranty? gnu_see_details? gnu_copy?"
 
 
 def _granted_by_name(name: str, category: str) -> list[Rule]:
+    grant = f"{GRANT_PREFIX}{name}"
     if "GPL" not in name:
-        return [Rule(name, category, f"grants_{name}")]
+        return [Rule(name, category, grant)]
     return [
-        Rule(f"{name}-or-later", category, f"grants_{name} or_later {_GNU_NOTICE}"),
-        Rule(f"{name}-only", category, f"grants_{name} {_GNU_NOTICE}"),
+        Rule(f"{name}-or-later", category, f"{grant} or_later {_GNU_NOTICE}"),
+        Rule(f"{name}-only", category, f"{grant} {_GNU_NOTICE}"),
     ]
 
 
+_NAMED_RULES = [rule for name, (kind, _) in NAMED_LICENSES.items() for rule in _granted_by_name(name, kind)]
+_BSD_START = "all_rights_reserved? bsd_permission bsd_source bsd_binary"
+
 # Each rule uses up the sentences that it matches, and the first to match gives the main licence.
 RULES = (
-    *(rule for name, (category, _) in NAMED_LICENSES.items() for rule in _granted_by_name(name, category)),
+    Rule("Commons-Clause", "noncommercial", "commons_clause"),
+    *(rule for rule in _NAMED_RULES if rule.category == "noncommercial"),
+    Rule("Noncommercial-Terms", "noncommercial", "no_commercial_use"),
+    Rule("Restricted-Terms", "restricted", "restricts_use"),
+    *(rule for rule in _NAMED_RULES if rule.category not in ("noncommercial", *FREE_CATEGORIES)),
+    Rule("GPL-Family", "copyleft", f"{GRANT_PREFIX}GPL"),
     Rule(
-        "BSD-3-Clause",
-        "permissive",
-        "all_rights_reserved? bsd_permission bsd_source bsd_binary bsd_no_endorsement",
+        "BSD-4-Clause",
+        "advertising_clause",
+        f"{_BSD_START} bsd_advertising bsd_acknowledgement? bsd_no_endorsement bsd_as_is",
     ),
-    Rule("BSD-2-Clause", "permissive", "all_rights_reserved? bsd_permission bsd_source bsd_binary bsd_as_is"),
-    Rule("MIT", "permissive", "mit_permission mit_notice mit_as_is?"),
+    *(rule for rule in _NAMED_RULES if rule.category in FREE_CATEGORIES),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD_START} bsd_no_endorsement bsd_as_is"),
+    Rule("BSD-2-Clause", "permissive", f"{_BSD_START} bsd_as_is"),
+    Rule("MIT", "permissive", "mit_permission mit_notice mit_as_is"),
     Rule("ISC", "permissive", "isc_permission isc_as_is"),
     Rule("Unlicense", "public_domain", "unencumbered"),
     Rule("All-Rights-Reserved", "proprietary", "all_rights_reserved"),

@@ -12,14 +12,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wellstar.functions.sql import literal, literals
+from wellstar.functions.sql import literal, literals, one_of
+from wellstar.llm import license_rules as known
 from wellstar.llm.frames import let, record, stow, unstow
-from wellstar.llm.license_rules import EQUIVALENTS, LEGAL_STEMS, RULES, SENTENCES, Rule
+from wellstar.llm.license_rules import RULES, SENTENCES, Rule
 
 UNKNOWN = "unknown"
+OTHER = "other"
 
-# White space after closing punctuation other than that of "v.", or a line with only comment marks.
-_SENTENCE_BREAK = r"[.!?](?<!\b[vV]\.)\s|\n[ \t\r*#/;-]*+\n"
+# White space after closing punctuation other than that of an abbreviation, or a line of comment marks.
+_SENTENCE_BREAK = r"[.!?](?<!\b(?i:v|inc|ltd|corp)\.)\s|\n[ \t\r*#/;-]*+\n"
 
 SCAN_COLUMNS = ("sentence_ids", "licenses", "license", "category")
 
@@ -27,13 +29,16 @@ SCAN_COLUMNS = ("sentence_ids", "licenses", "license", "category")
 def scan_licenses(
     docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
-    """Add what the `text` says about its licence.
+    """Add what the `text` says about its licence. In doubt, a text is not called free to use.
 
-    - `sentence_ids`: its licensing sentences in order. One that matches nothing is "unknown", and
-      breaks a rule's sequence, since it may add a condition. All other sentences are passed over.
-    - `licenses`: every licence whose rule matched, once, in the order of `rules`.
-    - `license` and `category`: those of the first such rule. Both are "unknown" if there are
-      licensing sentences but no rule matched, and null if there are none, as in a null text.
+    - `sentence_ids`: its licensing sentences in order; one that matches nothing is "unknown". Whatever
+      else stands between two of them is one "other". Both break a rule, as they may add a condition.
+    - `licenses`: every licence whose rule matched, once, in the order of `rules`. A granting sentence
+      grants all that it names, and a restriction anywhere in the text is a licence of its own.
+    - `license` and `category`: those of the first such rule, which is the most restrictive. Both are
+      null without licensing sentences, as in a null text. They are "unknown" if no rule matched, and
+      if a free licence is in doubt: a grant is denied or qualified, a standard notice is altered, or
+      an unknown licensing sentence follows the match.
 
     Case, punctuation, comment marks and line wrapping do not matter. Every row is scanned alone and
     to the end of its text, so repeats stay and an empty table stays empty. The added columns replace
@@ -43,8 +48,13 @@ def scan_licenses(
     def of_rule(field: str, number: str) -> str:
         return f"get(array({literals(getattr(rule, field) for rule in rules)}), {number})"
 
+    doubts = f"<#[0-9]+><{UNKNOWN}>|<(?:{'|'.join(known.DOUBTS)})>"
+    is_free = one_of(of_rule("category", "array_min(matched)"), known.FREE_CATEGORIES)
+
     def main(field: str) -> str:
-        return f"IF(size(ids) = 0, NULL, coalesce({of_rule(field, 'array_min(matched)')}, '{UNKNOWN}'))"
+        return f"""CASE WHEN size(ids) = 0 THEN NULL
+            WHEN size(matched) = 0 OR {is_free} AND reduced RLIKE {literal(doubts)} THEN '{UNKNOWN}'
+            ELSE {of_rule(field, "array_min(matched)")} END"""
 
     findings = record(
         sentence_ids="ids",
@@ -52,40 +62,55 @@ def scan_licenses(
         license=main("license"),
         category=main("category"),
     )
-    scanned = let("ids", _sentence_ids(sentences), let("matched", _matched_rules(rules, sentences), findings))
+    matched = "CAST(array_distinct(regexp_extract_all(reduced, '<#([0-9]+)>', 1)) AS ARRAY<INT>)"
+    judged = let("reduced", _apply_rules(rules, sentences), let("matched", matched, findings))
+    scanned = let("ids", _sentence_ids(sentences), judged)
     return unstow(stow(docs, "text").selectExpr("*", f"inline(array({scanned}))"), docs, *SCAN_COLUMNS)
 
 
 def _normalised(sentence: str) -> str:
-    words = f"regexp_replace(lower(replace({sentence}, '©', ' copyright ')), '[^a-z0-9]+', ' ')"
-    for spelling, standard in EQUIVALENTS.items():
+    spelt_out = f"regexp_replace(replace({sentence}, '©', ' copyright '), '(?<=[0-9])[+]', ' or later ')"
+    words = f"regexp_replace(lower({spelt_out}), '[^a-z0-9]+', ' ')"
+    for spelling, standard in known.EQUIVALENTS.items():
         words = f"regexp_replace({words}, {literal(spelling)}, {literal(standard)})"
     return words
 
 
-def _sentence_ids(sentences: Mapping[str, str]) -> str:
-    """Headings and list items end without a stop, so one sentence may hold several known ones."""
-    # The stems only vouch for the built-in sentences, so any others are looked for everywhere.
-    own = [rf"\b{pattern}\b" for pattern in sentences.values() if pattern not in SENTENCES.values()]
-    has_stem = f"RLIKE {literal(f'(?is){LEGAL_STEMS}')}"
-    is_legal, may_be_legal = f"sentence {has_stem}", f"text {has_stem}"
-    if own:
-        is_own = " OR ".join(f"normal RLIKE {literal(pattern)}" for pattern in own)
-        is_legal += f" OR {let('normal', _normalised('sentence'), is_own)}"
-        may_be_legal = "text IS NOT NULL"
-    legal = f"filter(split(text, {literal(_SENTENCE_BREAK)}), sentence -> {is_legal})"
-    places = ", ".join(
-        record(place=f"regexp_instr(normal, {literal(rf'\b{pattern}\b')})", id=literal(identifier))
-        for identifier, pattern in sentences.items()
-    )
-    known = f"sort_array(filter(array({places}), found -> found.place > 0)).id"
-    identified = let("known", known, f"IF(size(known) = 0, array('{UNKNOWN}'), known)")
-    each = let("normal", _normalised("sentence"), identified)
-    return f"IF({may_be_legal}, flatten(transform({legal}, sentence -> {each})), array())"
+def _known_ids(sentences: Mapping[str, str]) -> str:
+    """The identifiers in `sentence`. Headings and list items end without a stop, so there may be several."""
+    marked = "normal"
+    for number, (identifier, pattern) in enumerate(sentences.items()):
+        mark = f"'ID{number}END'"
+        if identifier.startswith(known.GRANT_PREFIX):
+            mark = f"IF(granting, 'ID{number}{known.NAME_MARK}', '$0')"
+        marked = f"regexp_replace({marked}, {literal(rf'\b(?:{pattern})\b')}, {mark})"
+    numbers = f"regexp_extract_all({marked}, 'ID([0-9]+)', 1)"
+    identifiers = f"transform({numbers}, number -> array({literals(sentences)})[int(number)])"
+    granting = f"normal RLIKE {literal(known.GRANTING)}"
+    return let("normal", _normalised("sentence"), let("granting", granting, identifiers))
 
 
-def _matched_rules(rules: Sequence[Rule], sentences: Mapping[str, str]) -> str:
-    """The numbers of the rules that match `ids`. Each rule replaces its matches by its number."""
+def _sentence_ids(sentences: Mapping[str, str]) -> str:
+    def has(text: str, stems: str) -> str:
+        return f"{text} RLIKE {literal(f'(?is){stems}')}"
+
+    # The stems only vouch for the built-in sentences, so any others are looked for everywhere.
+    worth_splitting, worth_reading = "text IS NOT NULL", "true"
+    if set(sentences.values()) <= set(SENTENCES.values()):
+        worth_splitting = has("text", known.LEGAL_STEMS)
+        worth_reading = has("sentence", f"{known.LEGAL_STEMS}|{known.RESTRICTION_STEMS}")
+    unmatched = f"array(IF({has('sentence', known.LEGAL_STEMS)}, '{UNKNOWN}', '{OTHER}'))"
+    identified = let("found", _known_ids(sentences), f"IF(size(found) > 0, found, {unmatched})")
+    # What has no two letters in a row only numbers a clause.
+    worded = f"filter(split(text, {literal(_SENTENCE_BREAK)}), piece -> {has('piece', r'\p{L}{2}')})"
+    ids = f"flatten(transform({worded}, sentence -> IF({worth_reading}, {identified}, array('{OTHER}'))))"
+    for neighbour in ("i - 1", "i + 1"):
+        ids = let("every", ids, f"filter(every, (id, i) -> id <> '{OTHER}' OR get(every, {neighbour}) <> id)")
+    return f"IF({worth_splitting}, {ids}, array())"
+
+
+def _apply_rules(rules: Sequence[Rule], sentences: Mapping[str, str]) -> str:
+    """The `ids` as one string, in which each rule in turn has replaced its matches by its number."""
     sequence = "concat('<', array_join(ids, '><'), '>')"
     for number, rule in enumerate(rules):
         steps = [step.partition("?") for step in rule.sentences.split()]
@@ -93,4 +118,4 @@ def _matched_rules(rules: Sequence[Rule], sentences: Mapping[str, str]) -> str:
             raise ValueError(f"The rule for {rule.license} names the unknown sentences {unknown}.")
         pattern = "".join(f"(?:<{re.escape(name)}>){optional}" for name, optional, _ in steps)
         sequence = f"regexp_replace({sequence}, {literal(pattern)}, '<#{number}>')"
-    return f"CAST(array_distinct(regexp_extract_all({sequence}, '<#([0-9]+)>', 1)) AS ARRAY<INT>)"
+    return sequence
