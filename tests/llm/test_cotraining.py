@@ -1,10 +1,14 @@
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
+import xxhash
 
 from tests.comparison import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS
+from wellstar.llm import cotraining
 from wellstar.llm.cotraining import score_quality
 from wellstar.llm.jobs import DOCUMENTS, LABELS, quality_scores
 from wellstar.sources.landing import Landing
@@ -13,6 +17,72 @@ PAGES = "doc_id bigint, text string, source string, lang string"
 VERDICTS = "doc_id bigint, quality int"
 
 
+def dense_features(texts, page_cells):
+    """One row per text in each of three matrices: its word cells, its characters and its page."""
+    cells, characters = [], []
+    for text in texts:
+        words = Counter(corpora.split_words(corpora.ascii_lower(text)))
+        cells.append(Counter(xxhash.xxh3_64_intdigest(word.encode()) % 2**18 for word in words))
+        data, length = f"{text or ''} ".encode(), max(words.total(), 1)
+        variety = [len(words) / length, sum(n * (n - 1) for n in words.values()) / length**2]
+        shares = [*np.bincount([min(byte, 128) for byte in data], minlength=129) / len(data), *variety]
+        characters.append([*np.rint(255 * np.sqrt(shares)) / 255, 1])
+    used = sorted(set().union(*cells))
+    pages = [[cell in own for cell in range(256)] + [1] for own in page_cells]
+    return np.array([[own[cell] for cell in used] for own in cells]), np.array(characters), np.array(pages)
+
+
+def cotrain_densely(words, characters, pages, signs, held_back, exchanges):
+    """The three probabilities of every row, and how many guesses the views exchanged."""
+
+    def calibrated(scores, prior):
+        inputs = np.column_stack([*scores, np.ones(len(signs))])
+        fitted = expected = np.array([prior] * len(scores) + [0.0])
+        for _ in range(200):
+            rows = inputs[held_back]
+            chance = 1 / (1 + np.exp(-rows @ fitted))
+            slope = rows.T @ ((signs[held_back] > 0) - chance) - (fitted - expected)
+            curvature = rows.T * chance * (1 - chance) @ rows + np.eye(len(fitted))
+            fitted = fitted + 0.2 * np.linalg.solve(curvature, slope)
+        return inputs @ fitted
+
+    def ridge(features, taught, penalty):
+        weighted = features.T * weights * (taught != 0)
+        gram = weighted @ features + penalty * np.eye(len(weighted))
+        return features @ np.linalg.solve(gram, weighted @ taught)
+
+    weights, odds, exchanged = np.where(signs, 1.0, 0.1) * ~held_back, np.zeros((2, len(signs))), 0
+    for _ in range(exchanges + 1):
+        for_page, for_content = np.where(signs, signs, np.sign(odds) * (np.abs(odds) >= np.log(19)))
+        exchanged += min(np.sum(for_page != signs), np.sum(for_content != signs))
+        good, bad = (weights * (for_content == sign) @ words for sign in (1, -1))
+        floor = 1 / min(good.sum(), bad.sum())
+        evidence = np.log(good / good.sum() + floor) - np.log(bad / bad.sum() + floor)
+        content = [words @ evidence / np.maximum(words.sum(axis=1), 1), ridge(characters, for_content, 0.1)]
+        odds = np.array([calibrated(content, 2.0), calibrated([ridge(pages, for_page, 1.0)], 2.0)])
+    return 1 / (1 + np.exp(-np.column_stack([*odds, calibrated(odds, 0.5)]))), exchanged
+
+
+def test_exchanges_are_those_of_dense_matrices_and_odd_rows_meet_the_trained_model(spark):
+    draw, rows, known = random.Random(1), [], {905: 1, 903: 0}
+    for number in range(500):
+        good = number % 3 > 0
+        junk = " ".join(draw.choices(["BUY", "now", "$$$", f"x{number}"], k=draw.randrange(9 if good else 60)))
+        source = draw.choices(["library", "casino", None], [9, 1, 1] if good else [1, 9, 1])[0]
+        rows.append((number, f"{corpora.prose(number, draw.randrange(60 if good else 9))} {junk}", source, "en"))
+        if number < 200:
+            known[number] = int(good)
+    docs = corpora.frame(spark, rows + [(*row, None, None) for row in ODD_DOCUMENTS], PAGES)
+    page_cells = cotraining._page_cells(docs, ["source", "lang"])
+    ids, texts, cells, fifth = zip(*rows_of(docs, "doc_id", "text", page_cells, "pmod(xxhash64(text), 5) = 0"))
+    signs = np.array([2 * known.get(doc_id, 0.5) - 1 for doc_id in ids])
+    expected, exchanged = cotrain_densely(*dense_features(texts, cells), signs, (signs != 0) & fifth, 2)
+
+    scored = score_quality(docs, corpora.frame(spark, known.items(), VERDICTS), exchanges=2)
+    expected = corpora.in_order((doc_id, *row) for doc_id, row in zip(ids, expected.tolist()))
+    assert exchanged > 100 and rows_of(scored.drop("kept")) == [pytest.approx(row) for row in expected]
+
+
 def test_held_out_documents_are_classified_and_the_probabilities_are_calibrated(spark, larger_sample_dir):
     landing = Landing(spark, larger_sample_dir)
     labels = landing.read(LABELS)

@@ -6,7 +6,8 @@ out. In each exchange, both are refitted on the labels plus the other's confiden
 unlabelled documents. A fifth of the labels is held back to calibrate them (Platt, 1999) and to weigh
 them in the final score.
 
-The classifiers are ridge regressions, so a fit is one pass that adds up fixed-size matrices.
+Words are weighed by naive Bayes over 262,144 hashed cells; characters and the page by ridge regression.
+So a fit is one pass that adds up counts and matrices of a fixed size.
 """
 
 from __future__ import annotations
@@ -34,9 +35,11 @@ MAX_CALIBRATION_ROWS = 100_000
 # What a guessed label counts for, beside a given one.
 PSEUDO_LABEL_WEIGHT = 0.1
 
-# The ridge penalty of the content and the metadata classifier.
+# The ridge penalty on the characters and on the page.
 PENALTIES = (0.1, 1.0)
 
+_SCORES = ["words", "characters", "page"]
+
 
 def score_quality(
     docs: DataFrame,
@@ -65,16 +68,17 @@ def score_quality(
     training = rows.where(f"NOT ({held_back})")
     calibration = _sample(rows.where(held_back), max_calibration_rows)
 
-    classifiers: list[views.Classifier] = []
+    classifiers = None
     for exchange in range(exchanges + 1):
         classifiers = _fit(training, classifiers, confidence)
         classifiers, log_odds, good = _calibrate(classifiers, calibration, max_calibration_rows)
         errors = ((log_odds >= 0) != good[:, None]).sum(axis=0)
         log.info("After %d exchanges the views miss %s of %d held-back labels.", exchange, errors, len(good))
 
-    content, page, intercept = map(literal, _logistic_fit(log_odds, good, prior=0.5).tolist())
-    combined = f"{content} * content + {page} * metadata + {intercept}"
-    return _score(rows, classifiers).selectExpr(
+    content, page = (_linear(_SCORES, weights) for weights in classifiers.calibration.T)
+    combined = _linear(["content", "metadata"], _logistic_fit(log_odds, good, prior=0.5))
+    calibrated = _score(rows, classifiers).withColumns(exprs(content=content, metadata=page))
+    return calibrated.selectExpr(
         "doc_id",
         "1 / (1 + exp(-content)) AS content_probability",
         "1 / (1 + exp(-metadata)) AS metadata_probability",
@@ -83,6 +87,11 @@ def score_quality(
     )
 
 
+def _linear(columns: Sequence[str], weights: np.ndarray) -> str:
+    """The weighted sum of the columns and a constant."""
+    return " + ".join(f"{literal(weight)} * {name}" for weight, name in zip(weights.tolist(), [*columns, 1]))
+
+
 def _page_cells(docs: DataFrame, metadata: Sequence[str]) -> str:
     """One hashed cell for each fact about the page."""
 
@@ -119,7 +128,8 @@ def _describe(docs: DataFrame, labels: DataFrame, metadata: Sequence[str]) -> Da
     )
     keys = named(doc_id="bigint(doc_id)", text_hash="xxhash64(text)", metadata=_page_cells(docs, metadata))
     described = docs.select(*keys, "text").mapInArrow(
-        views.describe_content, "doc_id bigint, text_hash bigint, metadata array<bigint>, content binary"
+        views.describe_content,
+        "doc_id bigint, text_hash bigint, metadata array<bigint>, words binary, characters binary",
     )
     return lookup_join(described, signs, ["doc_id"]).withColumns(exprs(sign="coalesce(sign, 0)"))
 
@@ -129,41 +139,42 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(f"pmod(xxhash64(doc_id), {max(rows.count(), 1)}) < {size}")
 
 
-def _fit(rows: DataFrame, previous: list[views.Classifier], confidence: float) -> list[views.Classifier]:
-    cells = [size * (size + 1) for size in views.SIZES]
+def _fit(rows: DataFrame, previous: views.Classifiers | None, confidence: float) -> views.Classifiers:
     totals = sum_over_tasks(
         rows,
-        lambda batches: views.normal_equations(batches, previous, confidence, PSEUDO_LABEL_WEIGHT),
-        sum(cells),
+        lambda batches: views.statistics(batches, previous, confidence, PSEUDO_LABEL_WEIGHT),
+        sum(views.STATISTICS),
     )
-    classifiers = []
-    for flat, size, penalty in zip(np.split(totals, cells[:1]), views.SIZES, PENALTIES):
+    *equations, good, bad = np.split(totals, np.cumsum(views.STATISTICS)[:-1])
+    ridges = []
+    for flat, size, penalty in zip(equations, views.SIZES, PENALTIES):
         matrix = flat.reshape(size, size + 1)
-        weights = np.linalg.solve(matrix[:, :-1] + penalty * np.eye(size), matrix[:, -1])
-        classifiers.append(views.Classifier(weights, np.array([1.0, 0.0])))
-    return classifiers
+        ridges.append(np.linalg.solve(matrix[:, :-1] + penalty * np.eye(size), matrix[:, -1]))
+    # Both rates gain what one word is of the smaller class, so a word that neither has weighs nothing.
+    good_words, bad_words = max(good.sum(), 1), max(bad.sum(), 1)
+    floor = 1 / min(good_words, bad_words)
+    words = np.log((good / good_words + floor) / (bad / bad_words + floor))
+    return views.Classifiers(words, *ridges, calibration=np.zeros((4, 2)))
 
 
-def _score(rows: DataFrame, classifiers: list[views.Classifier]) -> DataFrame:
+def _score(rows: DataFrame, classifiers: views.Classifiers) -> DataFrame:
     return rows.mapInArrow(
         lambda batches: views.score(batches, classifiers),
-        "doc_id bigint, sign int, content double, metadata double",
+        "doc_id bigint, sign int, words double, characters double, page double",
     )
 
 
 def _calibrate(
-    classifiers: list[views.Classifier], rows: DataFrame, most: int
-) -> tuple[list[views.Classifier], np.ndarray, np.ndarray]:
-    """The calibrated classifiers, their log-odds for the rows, and which rows are good."""
-    scored = _score(rows, classifiers).orderBy("doc_id", "content").limit(most).toArrow()
+    classifiers: views.Classifiers, rows: DataFrame, most: int
+) -> tuple[views.Classifiers, np.ndarray, np.ndarray]:
+    """The calibrated classifiers, both views' log-odds for the rows, and which rows are good."""
+    scored = _score(rows, classifiers).orderBy("doc_id", "characters").limit(most).toArrow()
     good = scored["sign"].to_numpy() > 0
-    calibrated, log_odds = [], []
-    for classifier, view in zip(classifiers, ("content", "metadata")):
-        scores = scored[view].to_numpy()
-        slope, intercept = calibration = _logistic_fit(scores[:, None], good, prior=2.0)
-        calibrated.append(classifier._replace(calibration=calibration))
-        log_odds.append(slope * scores + intercept)
-    return calibrated, np.column_stack(log_odds), good
+    scores = np.column_stack([*(scored[name].to_numpy() for name in _SCORES), np.ones(len(good))])
+    calibration = np.zeros((4, 2))
+    calibration[[0, 1, 3], 0] = _logistic_fit(scores[:, :2], good, prior=2.0)
+    calibration[[2, 3], 1] = _logistic_fit(scores[:, 2:3], good, prior=2.0)
+    return classifiers._replace(calibration=calibration), scores @ calibration, good
 
 
 def _logistic_fit(inputs: np.ndarray, good: np.ndarray, prior: float) -> np.ndarray:

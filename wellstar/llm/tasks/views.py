@@ -10,86 +10,111 @@ import pyarrow as pa
 
 from wellstar.llm.tasks.words import NON_SPACE, Words, chunks, text_bytes
 
-_WORD_CELLS = 256
+WORD_CELLS = 2**18
+METADATA_CELLS = 256
 
 # One cell for each ASCII character and one for all others.
 _CHARACTER_CELLS = 129
 
-METADATA_CELLS = 256
+# The dense features of each view, the constant included.
+SIZES = (_CHARACTER_CELLS + 3, METADATA_CELLS + 1)
 
-# Features of each view, the constant included.
-SIZES = (_WORD_CELLS + _CHARACTER_CELLS + 3, METADATA_CELLS + 1)
+# The lengths of the parts of `statistics`.
+STATISTICS = (*(size * (size + 1) for size in SIZES), WORD_CELLS, WORD_CELLS)
 
 
-class Classifier(NamedTuple):
-    """Linear `weights`, and the slope and intercept that turn their score into log-odds."""
+class Classifiers(NamedTuple):
+    """Three linear scores: `words` and `characters` of the content, and `page`.
 
-    weights: np.ndarray
-    calibration: np.ndarray
+    Column `v` of `calibration` has the three slopes and the intercept that give view `v` its log-odds.
+    """
 
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.weights * self.calibration[0] + self.calibration[1]
+    words: np.ndarray
+    characters: np.ndarray
+    page: np.ndarray
+    calibration: np.ndarray
 
 
-def _shares(text_of: np.ndarray, cell_of: np.ndarray, texts: int, cells: int) -> np.ndarray:
-    counts = np.bincount(text_of * cells + cell_of, minlength=texts * cells).reshape(texts, cells)
-    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+def _packed_cells(text_of: np.ndarray, cells: np.ndarray, texts: int) -> pa.Array:
+    """Each text's word cells, in three bytes each."""
+    offsets = 3 * np.searchsorted(text_of, np.arange(texts + 1)).astype(np.int32)
+    data = cells.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+    return pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def describe_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace `text` by the shares of its hashed words and characters and by how varied its words are.
+    """Replace `text` by the hashed cells of its distinct `words`, and by its `characters`.
 
-    Each feature is the square root of a share, in one byte.
+    Those are the shares of each character and two of how varied the words are, as square roots in a byte.
     """
     for chunk in chunks(batches):
         texts, words = len(chunk), Words(chunk["text"], NON_SPACE)
         data, offsets = text_bytes(chunk["text"])
-        text_of, lengths = words.text_numbers(), np.maximum(words.counts, 1)
-        pairs, copies = np.unique(text_of << 32 | words.codes, return_counts=True)
+        places = _CHARACTER_CELLS * np.arange(texts).repeat(np.diff(offsets)) + np.minimum(data, 128)
+        characters = np.bincount(places, minlength=texts * _CHARACTER_CELLS).reshape(texts, -1)
+        pairs, copies = np.unique(words.text_numbers() << 32 | words.codes, return_counts=True)
+        text_of, lengths = pairs >> 32, np.maximum(words.counts, 1)
         shares = np.column_stack(
             [
-                _shares(text_of, (words.hashes() % _WORD_CELLS).view(np.int64), texts, _WORD_CELLS),
-                _shares(
-                    np.arange(texts).repeat(np.diff(offsets)), np.minimum(data, 128), texts, _CHARACTER_CELLS
-                ),
-                np.bincount(pairs >> 32, minlength=texts) / lengths,
-                np.bincount(pairs >> 32, copies * (copies - 1), texts) / lengths**2,
+                characters / np.diff(offsets)[:, None],
+                np.bincount(text_of, minlength=texts) / lengths,
+                np.bincount(text_of, copies * (copies - 1), texts) / lengths**2,
             ]
         )
-        content = [row.tobytes() for row in np.rint(255 * np.sqrt(shares)).astype(np.uint8)]
-        yield chunk.drop_columns("text").append_column("content", pa.array(content))
+        cells = (words.vocabulary_hashes() % WORD_CELLS)[pairs.astype(np.int32)]
+        packed = pa.array([row.tobytes() for row in np.rint(255 * np.sqrt(shares)).astype(np.uint8)])
+        described = chunk.drop_columns("text").append_column("words", _packed_cells(text_of, cells, texts))
+        yield described.append_column("characters", packed)
+
+
+class _Features:
+    """The `dense` features of both views, and the `cells` of all words with the row that each is in."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        rows, words = len(batch), batch["words"].to_pylist()
+        characters = np.frombuffer(b"".join(batch["characters"].to_pylist()), np.uint8) / 255
+        page = np.zeros((rows, METADATA_CELLS))
+        np.put_along_axis(page, batch["metadata"].flatten().to_numpy().reshape(rows, -1), 1.0, axis=1)
+        self.dense = [np.column_stack([view, np.ones(rows)]) for view in (characters.reshape(rows, -1), page)]
+        low, middle, high = np.frombuffer(b"".join(words), np.uint8).reshape(-1, 3).T.astype(np.int32)
+        self.cells = high << 16 | middle << 8 | low
+        self.distinct_words = np.fromiter(map(len, words), np.int64, rows) // 3
+        self.row_of = np.arange(rows).repeat(self.distinct_words)
+
+    def scores(self, models: Classifiers) -> np.ndarray:
+        """Per row, the mean weight of its words, the two dense scores and a constant."""
+        rows = len(self.distinct_words)
+        words = np.bincount(self.row_of, models.words[self.cells], rows) / np.maximum(self.distinct_words, 1)
+        characters, page = self.dense
+        return np.column_stack([words, characters @ models.characters, page @ models.page, np.ones(rows)])
 
 
-def _features(batch: pa.RecordBatch) -> list[np.ndarray]:
-    rows = len(batch)
-    content = np.frombuffer(b"".join(batch["content"].to_pylist()), np.uint8).reshape(rows, -1) / 255
-    metadata = np.zeros((rows, METADATA_CELLS))
-    np.put_along_axis(metadata, batch["metadata"].flatten().to_numpy().reshape(rows, -1), 1.0, axis=1)
-    return [np.column_stack([view, np.ones(rows)]) for view in (content, metadata)]
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return chunks(batches, column="words")
 
 
-def normal_equations(
-    batches: Iterable[pa.RecordBatch], previous: Sequence[Classifier], confidence: float, pseudo_weight: float
+def statistics(
+    batches: Iterable[pa.RecordBatch], previous: Classifiers | None, confidence: float, pseudo_weight: float
 ) -> np.ndarray:
-    """For both views, end to end, the matrix [X'WX | X'Wy] of a least-squares fit to labels of ±1.
+    """End to end: each view's matrix [X'WX | X'Wy] for labels of ±1, and the good and the bad word counts.
 
     An unlabelled row takes the label that the other view's `previous` classifier is confident of.
     """
-    totals = [np.zeros((size, size + 1)) for size in SIZES]
-    for batch in filter(len, batches):
-        features = _features(batch)
-        given = batch["sign"].to_numpy()
-        for view, other in (0, 1), (1, 0):
-            odds = previous[other].log_odds(features[other]) if previous else np.zeros(len(batch))
-            guessed = np.sign(odds) * (np.abs(odds) >= np.log(confidence / (1 - confidence)))
-            signs, weights = np.where(given, given, guessed), np.where(given, 1.0, pseudo_weight)
-            rows = (np.column_stack([features[view], signs]) * np.sqrt(weights)[:, None])[signs != 0]
-            totals[view] += (rows.T @ rows)[:-1]
-    return np.concatenate([matrix.ravel() for matrix in totals])
-
-
-def score(batches: Iterable[pa.RecordBatch], classifiers: Sequence[Classifier]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        content, metadata = (model.log_odds(view) for model, view in zip(classifiers, _features(batch)))
-        columns = {name: batch[name] for name in ("doc_id", "sign")}
-        yield pa.record_batch({**columns, "content": content, "metadata": metadata})
+    matrices, word_counts = [np.zeros((size, size + 1)) for size in SIZES], np.zeros((2, WORD_CELLS))
+    for batch in _slices(batches):
+        features, given = _Features(batch), batch["sign"].to_numpy()[:, None]
+        odds = features.scores(previous) @ previous.calibration if previous else np.zeros((len(batch), 2))
+        guessed = np.sign(odds) * (np.abs(odds) >= np.log(confidence / (1 - confidence)))
+        taught, weights = np.where(given, given, guessed[:, ::-1]).T, np.where(given, 1.0, pseudo_weight)
+        for matrix, dense, signs in zip(matrices, features.dense, taught):
+            rows = (np.column_stack([dense, signs]) * np.sqrt(weights))[signs != 0]
+            matrix += (rows.T @ rows)[:-1]
+        for counts, sign in zip(word_counts, (1, -1)):
+            np.add.at(counts, features.cells, (weights[:, 0] * (taught[0] == sign))[features.row_of])
+    return np.concatenate([part.ravel() for part in (*matrices, word_counts)])
+
+
+def score(batches: Iterable[pa.RecordBatch], models: Classifiers) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        scores = dict(zip(("words", "characters", "page"), _Features(batch).scores(models).T))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "sign": batch["sign"], **scores})
