@@ -91,3 +91,11 @@ def test_the_job_lists_sizes_and_checksums(spark, sample_dir):
     assert sorted(row[:3] for row in rows) == sorted(
         (n, len(text) + 1, zlib.crc32(text)) for n, text in texts.items()
     )
+
+
+def test_repeats_are_numbered_unless_their_key_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "HOT_CELL_ROWS", 3)
+    rows = [(1, "cut"), (1, "whole"), (1, "whole"), (None, "a"), (None, "a"), (None, None), *[(2, "hot")] * 4]
+    epochs = [2, 0, 1, 0, 1, 0, 0, 0, 0, 0]
+    numbered = sharding.number_repeats(documents(spark, rows))
+    assert rows_of(numbered) == corpora.in_order((*row, epoch) for row, epoch in zip(rows, epochs))

@@ -13,7 +13,7 @@ that is broadcast back, have at most `shards * (virtual_nodes * WAVES + 1) + WAV
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, lookup
-from wellstar.llm.frames import stow, unstow
+from wellstar.llm.frames import keyed_subset, stow, unstow
 from wellstar.operators.ranking import number_rows
 from wellstar.storage.scratch import materialize
 
@@ -49,16 +49,21 @@ def ring(shards: int, virtual_nodes: int = VIRTUAL_NODES) -> tuple[np.ndarray, n
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, slack: float = 0.0, virtual_nodes: int = VIRTUAL_NODES
+    docs: DataFrame,
+    shards: int,
+    slack: float = 0.0,
+    virtual_nodes: int = VIRTUAL_NODES,
+    further_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add each row's `shard`, its `slot` there, gapless from 0, and the full nodes it passed as `hops`.
 
     No shard gets more than `1 + slack` times the mean number of rows, rounded up; without slack the
     counts are at most one apart. More slack means fewer hops, and fewer moves when shards are added.
 
-    The key is `doc_id`, or the text where the id is null. Rows with one key take consecutive turns,
-    in the order of a hash of their text, and overflow like any others. A row counts as one whether its
-    text is null, empty or long. An empty table gives no rows; the added columns replace their namesakes.
+    The key is `doc_id`, or the text where the id is null, with any `further_keys` such as an epoch. Rows
+    with one key take consecutive turns, in the order of a hash of their text, and overflow like any
+    others. A row counts as one whether its text is null, empty or long. An empty table gives no rows;
+    the added columns replace their namesakes.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("A ring needs a shard, a node per shard and a slack that is not negative.")
@@ -76,18 +81,18 @@ def assign_shards(
         wave = F.expr(f"pmod(position, {WAVES})")
         return rows.withColumns(exprs(position=key)).withColumn("cell", wave * arcs + arc_of("position"))
 
-    rows = stow(docs, "doc_id", "text").withColumns(exprs(text_hash="xxhash64(text)"))
-    id_hash = "xxhash64(bigint(doc_id))"
+    rows = stow(docs, "doc_id", "text", *further_keys).withColumns(exprs(text_hash="xxhash64(text)"))
+    by_id, by_text = (f"xxhash64({', '.join([key, *further_keys])})" for key in ("bigint(doc_id)", "text"))
     # Counted apart, so that the count reads no text of a row that has an id.
-    counted = with_cell(rows.where("doc_id IS NOT NULL"), id_hash).unionByName(
-        with_cell(rows.where("doc_id IS NULL"), "text_hash")
+    counted = with_cell(rows.where("doc_id IS NOT NULL"), by_id).unionByName(
+        with_cell(rows.where("doc_id IS NULL"), by_text)
     )
     counts = dict(zip(*counted.groupBy("cell").count().toArrow().sort_by("cell").to_pydict().values()))
     walks = _walk(counts, owners.tolist(), _capacities(sum(counts.values()), shards, slack))
     plan = pa.Table.from_pylist([dict(zip(_PLAN.names, piece)) for piece in walks], _PLAN)
 
     assigned = (
-        _with_rank(with_cell(rows, f"IF(doc_id IS NULL, text_hash, {id_hash})"), counts)
+        _with_rank(with_cell(rows, f"IF(doc_id IS NULL, {by_text}, {by_id})"), counts)
         .join(F.broadcast(docs.sparkSession.createDataFrame(plan)), "cell")
         .where("rank >= first_rank AND rank < first_rank + rows")
         .withColumns(exprs(shard="int(shard)", slot="first_slot + rank - first_rank", hops="int(hops)"))
@@ -95,6 +100,21 @@ def assign_shards(
     return unstow(assigned, docs, "shard", "slot", "hops")
 
 
+def number_repeats(docs: DataFrame) -> DataFrame:
+    """Add `epoch`, which numbers the rows of one key from 0, the longest text first.
+
+    As a further key it sends the repeats of a mixed document to different places of the ring. The key
+    is that of `assign_shards`. One with over `HOT_CELL_ROWS` rows is not gathered to be numbered: all
+    its rows keep epoch 0, and `assign_shards` spreads them over tasks as it does any hot key.
+    """
+    key = "struct(bigint(doc_id) AS doc_id, IF(doc_id IS NULL, xxhash64(text), 0) AS text_hash)"
+    keyed = stow(docs, "doc_id", "text").withColumns(exprs(row_key=key))
+    hot = materialize(keyed.groupBy("row_key").count().where(f"count > {HOT_CELL_ROWS}"), "hot_keys")
+    in_turn = "row_number() OVER (PARTITION BY row_key ORDER BY octet_length(text) DESC, xxhash64(text)) - 1"
+    numbered = keyed_subset(keyed, hot, "left_anti").withColumns(exprs(epoch=in_turn))
+    return unstow(numbered.union(keyed_subset(keyed, hot).withColumns(exprs(epoch="0"))), docs, "epoch")
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Save a new Parquet folder per shard. Its files, in the order of their names, follow the slots."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
