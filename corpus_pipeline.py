@@ -2,8 +2,11 @@
 
 Every stage takes all that the one before kept and returns the columns of `documents`, to which the
 last adds its own. Other columns are dropped, whatever their names, and an empty table stays empty.
-Null and empty texts fail the quality rules, and of repeated rows one survives deduplication. A null
-id, language or source is a value like any other.
+A null id, language or source is a value like any other. Every stage reads a text of any length to
+its end, and only mixing ever cuts one.
+
+No stage looks for personal data or licences, so the shards keep whatever the documents hold of
+either. Apply `sanitisation.sanitise` and `licenses.scan_licenses` first where that matters.
 """
 
 from __future__ import annotations
@@ -18,38 +21,50 @@ from wellstar.llm.jaccard_join import drop_near_duplicates
 from wellstar.llm.jobs import BENCHMARK, DOCUMENTS, SHARDS
 from wellstar.llm.mixing import cyclic_weights, mix_sources
 from wellstar.llm.quality_rules import apply_quality_rules
-from wellstar.llm.sharding import assign_shards
+from wellstar.llm.sharding import assign_shards, number_repeats
 from wellstar.sources.landing import Landing
 from wellstar.storage.scratch import materialize_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule."""
+    """Drop the documents that fail a quality rule, as null and empty texts do. Repeated rows fare alike."""
     return DOCUMENTS.project(apply_quality_rules(docs).where("kept"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    The first has the least id, and then the least text hash. Of repeated rows one stays; texts without
+    words all do.
+    """
     return drop_near_duplicates(DOCUMENTS.project(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Texts without words stay, and repeated rows fare alike.
+    """
     return drop_contaminated(DOCUMENTS.project(docs), Landing(spark, sf_dir).read(BENCHMARK))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words.
 
-    Repeats keep their id. At most one row per source is cut short, to meet its budget exactly.
+    Repeats keep their id. A hash of id and text orders each source, and equal rows are taken one after
+    another. At most one row per source is cut short, to meet its budget exactly. Texts without words go.
     """
     mixed = mix_sources(DOCUMENTS.project(docs), cyclic_weights(docs))
     return DOCUMENTS.project(mixed.withColumns(exprs(n_chars="IF(truncated, length(text), n_chars)")))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a shard and a slot in it, with the shards' counts at most one apart."""
-    return assign_shards(DOCUMENTS.project(docs), SHARDS)
+    """Give every row a shard and a slot in it, with the shards' counts at most one apart.
+
+    The repeats of a document are numbered as its `epoch` and placed independently, so that a trainer
+    does not meet them in one batch. A row counts as one, whatever its text.
+    """
+    return assign_shards(number_repeats(DOCUMENTS.project(docs)), SHARDS, further_keys=["epoch"])
 
 
 STAGES = [
