@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -54,6 +55,23 @@ def test_the_shards_hold_the_clean_words_in_the_target_shares(spark, corpus_dir)
     assert set(Counter(row.shard for row in rows).values()) == {1, 2}
 
 
+def test_the_epochs_of_a_document_are_spread_over_the_shards(spark, corpus_dir):
+    whole = [(n, f"all of text {n}") for n in range(400)]
+    docs = corpora.frame(spark, described(whole * 2 + [(n, "all of") for n in range(400)]), DOCUMENTS.ddl)
+    rows = rows_of(corpus_pipeline.shard(spark, docs, corpus_dir), "doc_id", "epoch", "text", "shard", "slot")
+    assert [row[:3] for row in rows[:3]] == [(0, 0, whole[0][1]), (0, 1, whole[0][1]), (0, 2, "all of")]
+    gaps = [abs(a[4] - b[4]) for a, b in pairwise(rows) if (a[0], a[3]) == (b[0], b[3])]
+    assert len(gaps) < 2 * 800 / 16 and gaps.count(1) < 8
+
+
+def test_a_corpus_that_the_first_stage_empties_gives_no_shards(spark, tmp_path):
+    corpora.frame(spark, described([(1, None), (2, "too short")]), DOCUMENTS.ddl).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    corpora.frame(spark, [(1, ITEM)], BENCHMARK.ddl).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("name", "ids"),
     [
@@ -67,8 +85,8 @@ def test_the_shards_hold_the_clean_words_in_the_target_shares(spark, corpus_dir)
 def test_a_stage_on_odd_rows_and_on_none(spark, corpus_dir, name, ids):
     stage = dict(corpus_pipeline.STAGES)[name]
     docs = corpora.frame(spark, [(*row, None, None, None) for row in ODD_DOCUMENTS], DOCUMENTS.ddl)
-    docs = corpora.with_clashing_columns(docs, "kept", "size", "shard", "truncated")
+    docs = corpora.with_clashing_columns(docs, "kept", "size", "shard", "truncated", "epoch")
     result = stage(spark, docs, corpus_dir)
-    assert result.columns == DOCUMENTS.columns + ["shard", "slot", "hops"] * (name == "sharding")
+    assert result.columns == DOCUMENTS.columns + ["epoch", "shard", "slot", "hops"] * (name == "sharding")
     assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == ids
     assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
