@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -48,9 +49,8 @@ def families():
 @pytest.mark.parametrize(("width", "threshold", "cells"), [(3, 0.9, SMALL_SKETCH), (5, 0.8, 1), (2, 1.0, 7)])
 def test_links_are_those_of_comparing_all_pairs(spark, width, threshold, cells):
     rows = families() + ODD_DOCUMENTS
-    joined = jaccard_join(
-        corpora.with_clashing_columns(documents(spark, rows), "size"), width, threshold, cells
-    )
+    docs = corpora.with_clashing_columns(documents(spark, rows), "size")
+    joined = jaccard_join(docs, width, threshold, cells, count_links=True)
     assert rows_of(joined) == compare_all_pairs(rows, width, threshold)
 
 
@@ -58,18 +58,46 @@ def test_a_crowd_split_over_many_tiles_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(module, "TILE_SETS", 16)
     original = prose(1, 150)
     rows = list(enumerate([original] * 30 + [edited(original, n, 1 + n % 3) for n in range(150)]))
-    joined = jaccard_join(documents(spark, rows), 3, 0.9, SMALL_SKETCH)
+    joined = jaccard_join(documents(spark, rows), 3, 0.9, SMALL_SKETCH, count_links=True)
     assert rows_of(joined) == compare_all_pairs(rows, 3, 0.9)
 
 
+def test_crowds_closed_through_representatives_keep_their_chains_and_outsiders(spark, monkeypatch):
+    monkeypatch.setattr(module, "TILE_SETS", 8)
+    original = prose(1, 150)
+    texts = [edited(original, n, 1 + n % 4) for n in range(120)]
+    for link in range(30):
+        texts.append(edited(texts[-1], 200 + link, 1))
+    texts += [edited(texts[3], 300 + n, 1) for n in range(40)]
+    rows = families() + list(enumerate(texts, 1000))
+    joined = jaccard_join(documents(spark, rows), 3, 0.9, SMALL_SKETCH)
+    assert rows_of(joined) == [row[:3] for row in compare_all_pairs(rows, 3, 0.9)]
+
+
+def test_doubling_a_crowd_about_doubles_the_texts_that_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(module, "TILE_SETS", 32)
+    verify, original, shuffled = module._verify, prose(1, 200), Counter()
+
+    def counting(*arguments):
+        shuffled[size] += arguments[-1].count()
+        return verify(*arguments)
+
+    monkeypatch.setattr(module, "_verify", counting)
+    for size in (1000, 2000):
+        crowd = documents(spark, [(n, edited(original, n, 1 + n % 2)) for n in range(size)])
+        assert rows_of(drop_near_duplicates(crowd, sketch_cells=2**18), "doc_id") == [(0,)]
+    assert shuffled[2000] < 2.3 * shuffled[1000] and shuffled[2000] < 4 * 2000
+
+
 def test_a_similarity_on_the_threshold_links_and_links_chain(spark):
     words = [f"w{n}" for n in range(14)]
     rows = [(5, words[:9]), (3, words[:10]), (4, words[:11]), (1, words[:13])]
-    joined = jaccard_join(documents(spark, [(n, " ".join(text)) for n, text in rows]), 1, 0.9, SMALL_SKETCH)
+    docs = documents(spark, [(n, " ".join(text)) for n, text in rows])
+    joined = jaccard_join(docs, 1, 0.9, SMALL_SKETCH, count_links=True)
     assert rows_of(joined) == [(1, 13, 1, 0), (3, 10, 3, 2), (4, 11, 3, 1), (5, 9, 3, 1)]
 
 
-def test_one_row_of_each_component_stays(spark):
+def test_one_row_of_each_component_stays(spark, either_join):
     original = prose(1, 200)
     copies = [(7, original), (None, original), (3, edited(original, 1, 1)), (3, edited(original, 1, 1))]
     docs = corpora.with_clashing_columns(documents(spark, copies + ODD_DOCUMENTS), "leads")
@@ -92,4 +120,4 @@ def test_senseless_parameters_are_refused(spark, width, threshold):
 def test_the_job_matches_its_sql(spark, sample_dir):
     expected = run_sql(sample_dir, NEAR_DUPLICATE_COMPONENTS_SQL)
     assert any(expected["n_links"].to_pylist())
-    assert_same_rows(near_duplicate_components(spark, sample_dir), expected)
+    assert_same_rows(near_duplicate_components(spark, sample_dir, count_links=True), expected)

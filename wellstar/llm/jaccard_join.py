@@ -12,8 +12,10 @@ Wang, Li and Feng, "Can we beat the prefix filtering?" (2012).
 
 A crowd of near copies never becomes a list of pairs. Groups that have the same most crowded token
 form a block; step 3 tests a group against the best-placed group of each block and size, and a tile
-returns only a spanning forest and link counts. Verifying such a crowd is still quadratic work, but
-in matrix products of bounded size that spread over the cluster. Exact copies cost nothing extra.
+returns only a spanning forest. Whatever faces a block of more than one tile is first verified against
+that block's best-placed sets. Sets that this connects are never compared again, so a crowd around a
+common original costs linear work, and only sets that stay apart are compared with all the others.
+Exact copies cost nothing extra.
 """
 
 from __future__ import annotations
@@ -48,12 +50,19 @@ PREFIX_OVERLAP = 3
 TILE_SETS = 512
 TILE_SHINGLES = 2**18
 
+# The part of a tile's side that the representatives of a crowd take up.
+REPRESENTATIVE_SHARE = 1 / 32
+
+_PAIR = ["block", "other_block"]
+_SET = ["row_key", "digest", "copies"]
+
 
 def jaccard_join(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     sketch_cells: int = SKETCH_CELLS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
@@ -61,13 +70,17 @@ def jaccard_join(
     64-bit hashes. A text of fewer than `shingle_words` words is one shingle. A text without words,
     or null, has none and links with nothing. Repeated rows link with each other.
 
-    Returns, per input row, `doc_id`, `n_shingles`, `component_id` (the smallest non-null id that
-    links reach, its own included) and `n_links` (the other rows that it links with directly).
-    Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
+    Returns, per input row, `doc_id`, `n_shingles` and `component_id`: the smallest non-null id that
+    links reach, its own included. `count_links` adds `n_links`, the other rows that it links with
+    directly; counting them means verifying all pairs of a crowd, which is quadratic work in bounded
+    tiles. Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
-    link = partial(_linked_rows, docs, shingle_words, threshold, sketch_cells)
+    link = partial(_linked_rows, docs, shingle_words, threshold, sketch_cells, count_links)
     return materialize_result(link, "components").selectExpr(
-        "row_key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links"
+        "row_key.doc_id",
+        "size AS n_shingles",
+        "leader.doc_id AS component_id",
+        *(["links_seen AS n_links"] if count_links else []),
     )
 
 
@@ -82,24 +95,30 @@ def drop_near_duplicates(
     Null ids come last, and equal ids are ordered by a hash of the text. Of rows equal in both, any
     one stays. Rows without words link with nothing, so they all stay.
     """
-    linked = _linked_rows(docs, shingle_words, threshold, sketch_cells).where("n_links > 0")
-    linked = materialize(linked.selectExpr("row_key", "row_key = leader AS leads"), "linked")
+    rows = _linked_rows(docs, shingle_words, threshold, sketch_cells, count_links=False)
+    linked = rows.where("links_seen > 0").selectExpr("row_key", "row_key = leader AS leads")
+    linked = materialize(linked, "linked")
     keyed = stow(docs, "doc_id", "text").withColumn("row_key", F.expr(ROW_KEY))
     leaders = keyed_subset(keyed, linked.where("leads")).dropDuplicates(["row_key"])
     return unstow(keyed_subset(keyed, linked, "left_anti").unionByName(leaders), docs)
 
 
-def _linked_rows(docs: DataFrame, width: int, threshold: float, sketch_cells: int) -> DataFrame:
+def _linked_rows(docs: DataFrame, width: int, threshold: float, cells: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
     similarity = Fraction(threshold).limit_denominator(10**6)
     texts = docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
-    signatures = _signatures(texts, width, similarity, sketch_cells)
+    signatures = _signatures(texts, width, similarity, cells)
     sets = _distinct_sets(signatures)
     candidates = _filter_group_pairs(_shared_tokens(signatures), similarity)
-    verified = _verify(_expand(candidates, sets), texts, width, similarity)
+    members, verify = _expand(candidates, sets), partial(_verify, texts, width, similarity)
+    if count_links or (crowded := _facing_crowds(members)).isEmpty():
+        verified = verify(_tiles(members))
+    else:
+        verified = verify(_tiles_with_representatives(crowded))
+        verified = verified.union(verify(_tiles(_with_clans(members, verified))))
     return lookup_join(signatures, _components(sets, verified), ["digest"]).selectExpr(
-        "row_key", "size", "coalesce(leader, row_key) AS leader", "coalesce(n_links, 0) AS n_links"
+        "row_key", "size", "coalesce(leader, row_key) AS leader", "coalesce(links_seen, 0) AS links_seen"
     )
 
 
@@ -129,7 +148,7 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
 
 
 def _shared_tokens(signatures: DataFrame) -> DataFrame:
-    """Each group's block and those of its prefix tokens that some other set has too."""
+    """Each group's prefix tokens that some other set has too, its block, and that token's `depth`."""
     groups = (
         signatures.groupBy("group_id", "size", "prefix")
         # All that matters below is whether a group has one set or more.
@@ -137,8 +156,9 @@ def _shared_tokens(signatures: DataFrame) -> DataFrame:
     )
     tokens = groups.selectExpr("group_id", "size", "sets", "posexplode(prefix) AS (position, token)")
     crowds = tokens.groupBy("token").agg(*named(crowd="sum(sets)")).where("crowd > 1")
+    of_most_crowded = "max_by({}, struct(crowd, -token)) OVER (PARTITION BY group_id)".format
     shared = lookup_join(tokens, crowds, ["token"], "inner").withColumns(
-        exprs(block="max_by(token, struct(crowd, -token)) OVER (PARTITION BY group_id)")
+        exprs(block=of_most_crowded("token"), depth=of_most_crowded("position"))
     )
     return materialize(shared.drop("crowd"), "shared_tokens")
 
@@ -157,7 +177,7 @@ def _filter_group_pairs(tokens: DataFrame, threshold: Fraction) -> DataFrame:
         .where("other_id <> group_id OR other_sets > 1")
         .where(f"{below} * least(size, other_size) >= {above} * greatest(size, other_size)")
         .where(f"least(size - position, other_size - other_position) > {overlap_needed} - {PREFIX_OVERLAP}")
-        .groupBy("group_id", "size", "block", "other_block")
+        .groupBy("group_id", "size", "depth", *_PAIR)
         .agg(*named(common="count(DISTINCT position)"))
         .where(f"common >= {PREFIX_OVERLAP} OR {below} * common >= {above} * size")
         .drop("common")
@@ -165,17 +185,72 @@ def _filter_group_pairs(tokens: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _expand(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """Deal the sets on each side of a pair of blocks into parts of bounded size."""
-    members = materialize(lookup_join(sets, candidates, ["group_id", "size"], "inner"), "members")
-    pair = ["block", "other_block"]
-    sides = members.groupBy(*pair).agg(
-        *named(parts=f"ceil(sum(least(greatest(size / {TILE_SHINGLES}, 1 / {TILE_SETS}), 1)))")
+    """The sets on each side of a pair of blocks, with the `weight` that each has in a tile's side."""
+    weight = f"least(greatest(size / {TILE_SHINGLES}, 1 / {TILE_SETS}), 1)"
+    members = lookup_join(sets, candidates, ["group_id", "size"], "inner")
+    return materialize(members.withColumns(exprs(weight=weight, clan="''")), "members")
+
+
+def _in_parts(members: DataFrame) -> DataFrame:
+    """Deal each side's clans into parts of bounded weight, and name every other clan that they face."""
+    sides = members.groupBy(*_PAIR, "clan").agg(*named(parts="ceil(sum(weight))"))
+    sides = materialize(sides, "sides")
+    facing = sides.join(sides.toDF("other_block", "block", "other_clan", "other_parts"), _PAIR)
+    apart = facing.where("clan = '' OR clan <> other_clan")
+    dealt = lookup_join(members, apart, [*_PAIR, "clan"], "inner")
+    return dealt.withColumns(exprs(part="pmod(xxhash64(digest), parts)"))
+
+
+def _facing_crowds(members: DataFrame) -> DataFrame:
+    return materialize(_in_parts(members).where("other_parts > 1"), "crowded")
+
+
+def _tiles_with_representatives(crowded: DataFrame) -> DataFrame:
+    """Put each set into one tile, with the best-placed sets of its block and of the largest crowd it faces.
+
+    Those have the fewest rare shingles before their block's token, so they are closest to its core.
+    """
+    lane = f"pmod(xxhash64(digest), ceil({REPRESENTATIVE_SHARE} / weight))"
+    best = crowded.groupBy(*named(represented="block", lane=lane)).agg(
+        *named(best=f"min(struct(depth, size, {', '.join(_SET)}))")
     )
-    both_sides = sides.join(sides.toDF("other_block", "block", "other_parts"), pair)
-    return materialize(lookup_join(members, both_sides, pair, "inner"), "tile_members")
+    tile = "max(struct(other_block <> block AS across, other_parts, block, other_block, part))"
+    residents = crowded.groupBy(*_SET).agg(*named(tile=tile))
+    visitors = (
+        residents.select("tile")
+        .distinct()
+        .selectExpr("tile", "explode(array_distinct(array(tile.block, tile.other_block))) AS represented")
+        .join(best, "represented")
+        .select(*(f"best.{column}" for column in _SET), "tile")
+    )
+    return residents.union(visitors).withColumns(exprs(side="0"))
+
 
+def _with_clans(members: DataFrame, verified: DataFrame) -> DataFrame:
+    """Name as `clan` the components so far that fill half a tile's side. All other sets keep none."""
+    labels = _labels(verified).withColumnRenamed("component", "clan")
+    labelled = materialize(members.drop("clan").join(labels, "digest", "left"), "labelled")
+    weights = labelled.groupBy(*_PAIR, "clan").agg(*named(weight="sum(weight)"))
+    large = weights.where("weight >= 0.5").selectExpr("clan", "true AS is_large").distinct()
+    return lookup_join(labelled, large, ["clan"]).withColumns(exprs(clan="IF(is_large, clan, '')"))
 
-def _verify(members: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Put each set into a tile with every part that it faces."""
+    own = record(block="block", clan="clan", part="part")
+    other = record(block="other_block", clan="other_clan", part="other_part")
+    return (
+        _in_parts(members)
+        .withColumns(exprs(other_part="explode(sequence(0L, other_parts - 1))"))
+        .selectExpr(
+            *_SET,
+            f"array(least({own}, {other}), greatest({own}, {other})) AS tile",
+            f"int({own} > {other}) - int({own} < {other}) AS side",
+        )
+    )
+
+
+def _verify(texts: DataFrame, width: int, threshold: Fraction, placed: DataFrame) -> DataFrame:
     """Per tile and linked set: the rows that it links with there, and the root of its tree."""
 
     def forest(tile: pa.Table) -> pa.Table:
@@ -186,38 +261,30 @@ def _verify(members: DataFrame, texts: DataFrame, width: int, threshold: Fractio
         trees = pa.table({"digest": tile["digest"], "root": roots, "links": links.astype(np.int64)})
         return trees.filter(links > 0)
 
-    own = record(block="block", part="pmod(xxhash64(digest), parts)")
-    other = record(block="other_block", part="other_part")
+    placed = materialize(placed, "tile_members")
     # Repeated rows have one text. Dropping them by the join key lets the join reuse that shuffle.
-    wanted = keyed_subset(texts, members).dropDuplicates(["row_key"])
-    tiles = (
-        members.join(wanted, "row_key")
-        .withColumns(exprs(other_part="explode(sequence(0L, other_parts - 1))"))
-        .selectExpr(
-            "digest",
-            "copies",
-            "text",
-            f"array(least({own}, {other}), greatest({own}, {other})) AS tile",
-            f"int({own} > {other}) - int({own} < {other}) AS side",
-        )
-    )
+    tiles = placed.join(keyed_subset(texts, placed).dropDuplicates(["row_key"]), "row_key")
     forests = tiles.groupBy("tile").applyInArrow(forest, "digest string, root string, links bigint")
     return materialize(forests, "verified")
 
 
+def _labels(verified: DataFrame) -> DataFrame:
+    links = verified.where("digest <> root").selectExpr("digest AS a", "root AS b")
+    return connected_components(links).withColumnRenamed("node", "digest")
+
+
 def _components(sets: DataFrame, verified: DataFrame) -> DataFrame:
-    """The `leader` row and `n_links` of each set that has a link or a copy."""
-    labels = connected_components(verified.where("digest <> root").selectExpr("digest AS a", "root AS b"))
+    """The `leader` row of each set that has a link or a copy, and how many of these were seen."""
     linked = (
         sets.join(verified.groupBy("digest").agg(*named(links="sum(links)")), "digest", "left")
-        .join(labels.withColumnRenamed("node", "digest"), "digest", "left")
+        .join(_labels(verified), "digest", "left")
         .selectExpr(
             "digest",
             "row_key",
             "coalesce(component, digest) AS component",
-            "copies - 1 + coalesce(links, 0) AS n_links",
+            "copies - 1 + coalesce(links, 0) AS links_seen",
         )
     )
-    linked = materialize(linked.where("n_links > 0"), "linked_sets")
+    linked = materialize(linked.where("links_seen > 0"), "linked_sets")
     leaders = linked.groupBy("component").agg(*named(leader=_first("row_key")))
-    return lookup_join(linked, leaders, ["component"]).select("digest", "leader", "n_links")
+    return lookup_join(linked, leaders, ["component"]).select("digest", "leader", "links_seen")
