@@ -4,8 +4,10 @@ import random
 import re
 from datetime import date, datetime, timedelta
 
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm import corpora
+from wellstar.llm import jobs
+from wellstar.llm.definitions import URL_VERDICTS_SQL
 from wellstar.llm.url_filter import filter_urls, validity_intervals
 
 CHANGES = "list_name string, kind string, entry string, action string, effective_on date"
@@ -132,3 +134,23 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     corpora.assert_clashing_columns_survive(judged)
     assert rows_of(filter_urls(captures, changes.limit(0)), "blocked") == [(False,)] * 2
     assert filter_urls(captures.limit(0), changes).isEmpty()
+
+
+def test_the_job_matches_its_sql(spark, tmp_path):
+    draw, start = random.Random(5), datetime(2024, 1, 1)
+    hosts, paths = ["a.example", "www.a.example", "b.example", "c.test"], ["", "/news", "/news/today", "/shop"]
+
+    def place():
+        return draw.choice(hosts) + draw.choice(paths)
+
+    def moment():
+        return start + timedelta(hours=draw.randrange(24 * 30))
+
+    lists = [("hosts", "block"), ("takedowns", "block"), ("appeals", "allow")]
+    changes = [(*draw.choice(lists), place(), draw.choice(["add", "remove"]), moment().date()) for _ in range(90)]
+    captures = [(n, f"https://{place()}?page={n}", moment()) for n in range(300)]
+    for table, rows in [(jobs.CAPTURES, captures), (jobs.URL_LIST_CHANGES, changes)]:
+        corpora.frame(spark, rows, table.ddl).write.parquet(f"{tmp_path}/{table.name}.parquet")
+    expected = run_sql(str(tmp_path), URL_VERDICTS_SQL)
+    assert set(expected["list_name"].to_pylist()) == {"hosts", "takedowns", "appeals", None}
+    assert_same_rows(jobs.url_verdicts(spark, str(tmp_path)), expected)

@@ -12,3 +12,4 @@ def _statement(job: str) -> str:
 NEAR_DUPLICATE_COMPONENTS_SQL = _statement("near_duplicate_components")
 BENCHMARK_OVERLAP_SQL = _statement("benchmark_overlap")
 TOP_COLLOCATIONS_SQL = _statement("top_collocations")
+URL_VERDICTS_SQL = _statement("url_verdicts")

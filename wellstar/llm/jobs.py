@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on a folder with the tables `documents`, `labels` and `benchmark`.
+"""The corpus operators as jobs on a folder with the tables that are declared below.
 
 Each job runs one operator over all documents and returns a compact report.
 """
@@ -21,6 +21,7 @@ from wellstar.llm import (
     quality_rules,
     sanitisation,
     sharding,
+    url_filter,
 )
 from wellstar.sources.landing import Landing
 from wellstar.tables import Table
@@ -28,10 +29,20 @@ from wellstar.tables import Table
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
+CAPTURES = Table("captures", "page_id bigint, url string, fetched_at timestamp_ntz")
+URL_LIST_CHANGES = Table(
+    "url_list_changes", "list_name string, kind string, entry string, action string, effective_on date"
+)
 
 SHARDS = 16
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every capture by the list entries that were active when it was fetched."""
+    landing = Landing(spark, data_dir)
+    return url_filter.filter_urls(landing.read(CAPTURES), landing.read(URL_LIST_CHANGES))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold every document to the quality rules. `base_failed` marks the short and the repetitive."""
     judged = quality_rules.apply_quality_rules(Landing(spark, data_dir).read(DOCUMENTS))
@@ -60,10 +71,15 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str, order: int = cross_
 
 
 def near_duplicate_components(
-    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
+    spark: SparkSession,
+    data_dir: str,
+    shingle_words: int = 3,
+    threshold: float = 0.9,
+    count_links: bool = False,
 ) -> DataFrame:
     """Give every document the smallest id among its near duplicates and theirs."""
-    return jaccard_join.jaccard_join(Landing(spark, data_dir).read(DOCUMENTS), shingle_words, threshold)
+    docs = Landing(spark, data_dir).read(DOCUMENTS)
+    return jaccard_join.jaccard_join(docs, shingle_words, threshold, count_links=count_links)
 
 
 def benchmark_overlap(

@@ -88,8 +88,9 @@ def filter_urls(captures: DataFrame, changes: DataFrame) -> DataFrame:
     replace their namesakes. Every capture stays, repeats included, and empty lists block nothing.
     """
     intervals = materialize(validity_intervals(changes), "validity_intervals")
-    # No entry is deeper than this, so the rest of a long URL cannot matter.
-    labels, folders = intervals.selectExpr("coalesce(max(labels), 1)", "coalesce(max(folders), 0)").first()
+    # No entry lies outside these depths, so neither a bare "com" nor the rest of a long URL can matter.
+    depths = ["coalesce(min(labels), 1)", "coalesce(max(labels), 1)", "coalesce(max(folders), 0)"]
+    fewest_labels, labels, folders = intervals.selectExpr(*depths).first()
     lookup = record(
         labels=f"reverse(slice(reverse({_labels('url')}), 1, {labels}))",
         folders=f"slice({_folders('url')}, 1, {folders})",
@@ -102,6 +103,7 @@ def filter_urls(captures: DataFrame, changes: DataFrame) -> DataFrame:
         keyed.select("lookup")
         .distinct()
         .selectExpr("lookup", "posexplode(lookup.labels) AS (skipped, label)")
+        .where(f"size(lookup.labels) - skipped >= {fewest_labels}")
         .selectExpr("lookup", "skipped", "explode(sequence(0, size(lookup.folders))) AS depth")
         .withColumns(exprs(entry=_entry(domain, "slice(lookup.folders, 1, depth)")))
     )
