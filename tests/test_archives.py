@@ -3,23 +3,32 @@
 import csv
 import io
 import logging
+import random
+import tracemalloc
 import zipfile
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests import basins
 from tests.basins import SOUTH_WELL, archive_of, zipped
 from tests.comparison import assert_same_rows, defined_result, rows_of
+from wellstar.operators import skew
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.plans.ingest import archive_manifest, ingest_filing_archives
 from wellstar.sources import unzip
+from wellstar.sources.archives import MAX_CELL_SETTING
+from wellstar.sources.landing import Landing
 from wellstar.storage.warehouse import Warehouse
 from wellstar.streaming.jobs import stream_ingest_archives
 from wellstar.streaming.tables import BAD_ARCHIVES
-from wellstar.tables import REJECTED_ARCHIVES
+from wellstar.tables import RAW_FILINGS, REJECTED_ARCHIVES, WELL_REGISTER
 
 HEADER = "ProductionMonth,OperatorBAID,ActivityID,ProductID,FromToIDIdentifier,Volume,Remark\n"
 LINE = f"2025-01,0012,PROD,OIL,{SOUTH_WELL},10"
@@ -89,7 +98,9 @@ def test_text_after_a_closing_quote_joins_its_cell(spark, land):
     assert rows_of(lines, "operator_id", "volume_brut") == [("0012 ", 10)]
 
 
-def test_an_archive_of_many_chunks_loads_whole_or_not_at_all(spark, land):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
+def test_an_archive_of_many_chunks_loads_whole_or_not_at_all(spark, land, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     count = 10 * unzip.CHUNK_LINES + 7
     text = HEADER + f"{LINE}\n" * count
     archives = [
@@ -100,6 +111,92 @@ def test_an_archive_of_many_chunks_loads_whole_or_not_at_all(spark, land):
     assert rows_of(lines.groupBy("archive_id").count()) == [(1, count)]
 
 
+def test_files_too_large_for_a_cell_are_opened_by_their_tasks(spark, tmp_path):
+    limited = spark.newSession()
+    for setting in (MAX_CELL_SETTING, "spark.sql.sources.binaryFile.maxLength"):
+        limited.conf.set(setting, len(READABLE[2][0]))
+    folder = tmp_path / "monthly_files" / "100% é 2025-01"
+    folder.mkdir(parents=True)
+    for _, _, name, content in ARCHIVES:
+        (folder / name).write_bytes(content or b"")
+    register = [f"well {number**3}" for number in range(300)]
+    (tmp_path / "well_register.zip").write_bytes(zipped("\n".join(register).encode()))
+
+    lines = ingest_filing_archives(limited, str(tmp_path))
+    assert Counter(rows_of(lines, *LINE_COLUMNS[1:])) == Counter(line[1:] for line in CLEAN_LINES)
+    assert Landing(limited, str(tmp_path)).read(RAW_FILINGS).count() == 5
+    assert rows_of(Landing(limited, str(tmp_path)).read(WELL_REGISTER)) == list(enumerate(register, 1))
+
+
+def receipt_of(content=None, location=None):
+    archive = {"archive_id": 1, "file_month": "2025-01", "content": content, "location": location}
+    for batch in unzip.unpack_filings([pa.RecordBatch.from_pylist([archive])], with_lines=True):
+        (last,) = batch[-1:].to_pylist()
+    return last["status"], last["line_count"]
+
+
+def incompressible_csv(lines):
+    draw = random.Random(0)
+    return HEADER + "".join(f"{LINE},{draw.randbytes(500).hex()}\n" for _ in range(lines))
+
+
+def test_an_archive_is_inflated_once(monkeypatch):
+    text, inflated, read = incompressible_csv(3000), [], zipfile.ZipExtFile.read
+
+    def counted_read(member, size=-1):
+        inflated.append(len(data := read(member, size)))
+        return data
+
+    inner = zipped(text.encode())
+    monkeypatch.setattr(zipfile.ZipExtFile, "read", counted_read)
+    assert receipt_of(zipped(inner)) == ("ok", 3000)
+    assert sum(inflated) == len(inner) + len(text)
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+def test_memory_does_not_grow_with_a_landed_archive(tmp_path, monkeypatch, method):
+    monkeypatch.setattr(unzip, "BLOCK_BYTES", 2**15)
+    monkeypatch.setattr(unzip, "HELD_ZIP_BYTES", 2**15)
+    monkeypatch.setattr(zipfile.ZipExtFile, "MAX_SEEK_READ", 2**15)
+    with zipfile.ZipFile(path := tmp_path / "large.zip", "w", method) as outer:
+        outer.writestr("inner.zip", zipped(incompressible_csv(10_000).encode(), b"a note"))
+    tracemalloc.start()
+    receipt, (_, peak) = receipt_of(location=path.as_uri()), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert receipt == ("ok", 10_000) and peak < path.stat().st_size / 5
+
+
+def test_a_file_that_cannot_be_read_fails_the_task_and_not_the_archive(tmp_path):
+    with pytest.raises(unzip.StorageError, match="gone.zip"):
+        receipt_of(location=(tmp_path / "gone.zip").as_uri())
+
+
+def test_damage_to_any_byte_gives_a_receipt():
+    content, count = READABLE[1]
+    damaged = (content[:at] + bytes([byte ^ 0x55]) + content[at + 1 :] for at, byte in enumerate(content))
+    assert set(map(receipt_of, damaged)) == {("ok", count), ("failed", None)}
+
+
+@settings(max_examples=1500, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.sampled_from([*'aé ,,"\r\n\0', '""', '"x,\ny"', "\r\n", "\n", "long" * 9]), max_size=25),
+    st.integers(1, 80),
+)
+def test_records_are_those_of_the_standard_reader_wherever_blocks_end(pieces, block_bytes):
+    text = '\nVolume,"Product\nNote",ProductionMonth\n' + "".join(pieces)
+    # A further empty line comes out as a record of its own unless a quote is left open.
+    _, _, *records, closing = csv.reader([*io.StringIO(text, newline=""), "\n"])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(unzip, "BLOCK_BYTES", block_bytes)
+        batches = unzip.read_filing_csv(io.BytesIO(text.encode("iso-8859-1")))
+        if closing or any(len(record) > 3 for record in records):
+            pytest.raises(ValueError, list, batches)
+        else:
+            rows = [(row["volume"], row["production_month"]) for batch in batches for row in batch.to_pylist()]
+            padded = ([*record, "", ""] for record in records if record)
+            assert Counter(rows) == Counter((cells[0] or None, cells[2] or None) for cells in padded)
+
+
 def test_streamed_archives_load_once_across_restarts(spark, tmp_path, output_dir):
     for delivery in (ARCHIVES[1::2], ARCHIVES[::2], []):
         landing = basins.write(tmp_path / "landing", {"filing_archives": delivery})

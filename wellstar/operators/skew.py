@@ -35,6 +35,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(reshuffled, list(keys), how)
 
 
+def measured_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a stored table onto wide rows, which are shuffled only if it is too large to broadcast."""
+    return rows.join(F.broadcast(stored) if fits_broadcast(stored) else stored, list(keys), how)
+
+
 def unmatched(totals: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The aggregated rows whose key is not in `other`.
 

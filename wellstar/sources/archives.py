@@ -1,4 +1,8 @@
-"""Zipped inputs: the monthly filing archives and the zipped well register."""
+"""Zipped inputs: the monthly filing archives and the zipped well register.
+
+A zip cannot be split, so one task inflates it. Spark hands an ordinary one to the task as a binary
+cell. A landed file too large for that is opened by the task itself, so its size has no limit.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +10,13 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wellstar.functions.sql import exprs, literals, named, one_of
+from wellstar.functions.sql import literals, named, one_of
 from wellstar.model.filings import convert_to_boe, normalize_filings, with_failed_rule
+from wellstar.operators.rows import append
+from wellstar.operators.skew import measured_join
 from wellstar.periods import MonthSpan
 from wellstar.sources import unzip
 from wellstar.storage.scratch import materialize
@@ -18,27 +25,31 @@ from wellstar.tables import ARCHIVED_FILINGS, WELL_REGISTER
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(unzip)
 
+# The session setting for the largest file that becomes a cell. Where Arrow cannot open the storage,
+# raise it as far as Spark's own limit of 2 GB.
+MAX_CELL_SETTING = "spark.wellstar.zip.maxCellBytes"
+MAX_CELL_BYTES = 128 * 2**20
+
+
+def _scan_zips(spark: SparkSession, path: str) -> DataFrame:
+    """Each zip's `path`, and either its `content` or its `location`. Spark reads none of the large ones."""
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
+    fits = F.col("length") <= int(spark.conf.get(MAX_CELL_SETTING, str(MAX_CELL_BYTES)))
+    large = files.where(~fits).selectExpr("path", "_metadata.file_path AS location")
+    return append([files.where(fits).select("path", "content"), large])
+
 
 def scan_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """Downloaded zip files as archive rows. The month is the last YYYY-MM in a file's path."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    return files.select(
-        *named(
-            archive_id="xxhash64(path)",
-            file_month="regexp_extract(path, '.*([0-9]{4}-[0-9]{2})')",
-            file_name="path",
-            content="content",
-        )
-    )
+    month = "regexp_extract(path, '.*([0-9]{4}-[0-9]{2})')"
+    keys = named(archive_id="xxhash64(path)", file_month=month, file_name="path")
+    return _scan_zips(spark, folder).select(*keys, "content", "location")
 
 
 def scan_zipped_register(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of one zipped Latin-1 text file.
-
-    A zip cannot be split, so one task inflates it; the lines are spread out before any parsing.
-    """
-    content = spark.read.load(path, "binaryFile").select("content")
-    return content.mapInArrow(unzip.unpack_text, WELL_REGISTER.ddl).hint("rebalance")
+    """The numbered lines of one zipped Latin-1 text file, spread out before any parsing."""
+    zipped = _scan_zips(spark, path).select("content", "location")
+    return zipped.mapInArrow(unzip.unpack_text, WELL_REGISTER.ddl).hint("rebalance")
 
 
 def select_month_window(rows: DataFrame, window: MonthSpan) -> DataFrame:
@@ -47,11 +58,12 @@ def select_month_window(rows: DataFrame, window: MonthSpan) -> DataFrame:
 
 
 def unpack_archives(archives: DataFrame, with_lines: bool = True) -> DataFrame:
-    """Unzip and split every archive. Read the result with `receipts` and `archive_lines`.
+    """Unzip and split every archive, in one pass. A bad archive never stops the others.
 
-    An archive loads whole or not at all, and a bad one never stops the others.
+    Read the result with `receipts`, or store it and read it with `archive_lines`.
     """
-    archives = archives.selectExpr("archive_id", "file_month", "content")
+    location = "location" if "location" in archives.columns else "string(NULL) AS location"
+    archives = archives.selectExpr("archive_id", "file_month", "content", location)
     cores = archives.sparkSession.sparkContext.defaultParallelism
     if archives.rdd.getNumPartitions() < cores:
         # Splits are sized by compressed bytes, which understates the work of unpacking.
@@ -72,23 +84,26 @@ def rejected_archives(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("status = 'failed'").hint("rebalance")
 
 
-def _empty_as_null(unpacked: DataFrame) -> DataFrame:
-    return unpacked.withColumns(exprs(**{name: f"nullif({name}, '')" for name in unzip.CSV_COLUMNS.values()}))
+def archive_lines(stored: DataFrame) -> DataFrame:
+    """The lines of the archives that loaded whole. A failed receipt withdraws what its archive gave."""
+    failed = stored.where("status = 'failed'").select("archive_id")
+    lines = stored.where("status IS NULL").drop("status", "line_count", "reason")
+    return measured_join(lines, failed, ["archive_id"], "left_anti")
 
 
-def archive_lines(unpacked: DataFrame) -> DataFrame:
-    """The records of the archives that loaded, as raw filing lines. Empty cells are null."""
-    return _empty_as_null(unpacked).where("status IS NULL").drop("status", "line_count", "reason")
+def raw_lines(archives: DataFrame) -> DataFrame:
+    """Unpack archives once, into the shared checkpoint folder, and return their raw filing lines."""
+    return archive_lines(materialize(unpack_archives(archives), "unpacked"))
 
 
 def load_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Unpack archives once, into the shared checkpoint folder, and return their clean lines and receipts."""
-    judged = with_failed_rule(normalize_filings(_empty_as_null(unpack_archives(archives))))
+    judged = with_failed_rule(normalize_filings(unpack_archives(archives)))
     kept = convert_to_boe(judged.where("failed_rule IS NULL OR status IS NOT NULL"))
     loaded = materialize(
         kept.select(*ARCHIVED_FILINGS.columns, "file_month", "status", "line_count", "reason"), "archives"
     )
-    return ARCHIVED_FILINGS.project(loaded.where("status IS NULL")), receipts(loaded)
+    return ARCHIVED_FILINGS.project(archive_lines(loaded)), receipts(loaded)
 
 
 def manifest(archives: DataFrame, window: MonthSpan) -> DataFrame:

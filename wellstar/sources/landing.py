@@ -32,7 +32,7 @@ class Download(NamedTuple):
 
 
 def _downloaded_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return archives.archive_lines(archives.unpack_archives(archives.scan_archive_files(spark, folder)))
+    return archives.raw_lines(archives.scan_archive_files(spark, folder))
 
 
 def _scan_filing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,8 @@ class Landing:
         path = self.path(table)
         if path.endswith(".parquet"):
             return self.spark.read.schema(table.ddl).parquet(path)
-        return DOWNLOADS[table].scan(self.spark, path).toDF(*table.columns)
+        downloaded = DOWNLOADS[table].scan(self.spark, path)
+        return downloaded.toDF(*table.columns, *downloaded.columns[len(table.columns) :])
 
     def read_if_landed(self, table: Table) -> DataFrame:
         """Like `read`, but an input that has not landed is empty."""

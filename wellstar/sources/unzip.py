@@ -1,7 +1,7 @@
 """Task-side decoding of zip files, the one input format that Spark cannot read by itself.
 
-Members are streamed in chunks, so a task's memory doesn't grow with the lines of a file. The functions are
-shipped to executors by value and must import nothing else from this package.
+A member is inflated and parsed once, a block at a time, so a task's memory doesn't grow with the file.
+The functions are shipped to executors by value and must import nothing else from this package.
 """
 
 from __future__ import annotations
@@ -9,16 +9,28 @@ from __future__ import annotations
 import csv
 import io
 import lzma
+import re
+import string
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, islice, zip_longest
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import chain, islice
 from typing import IO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.csv import ConvertOptions, InvalidRow, ParseOptions, ReadOptions, read_csv
+from pyarrow.fs import FileSystem
 
 CHUNK_LINES = 10_000
-MAX_CELL_CHARACTERS = 2**31 - 1
+BLOCK_BYTES = 2**20
+
+# A longer record is taken for a quote that was never closed.
+MAX_RECORD_BYTES = 2**28
+
+# This much of the end of an inner zip is kept in memory.
+HELD_ZIP_BYTES = 64 * 2**20
 
 # Header names in a monthly volume file, and the raw filing columns they stand for.
 CSV_COLUMNS = {
@@ -32,14 +44,15 @@ CSV_COLUMNS = {
 }
 REQUIRED_CSV_COLUMNS = ("ProductionMonth", "Volume")
 
-# Each archive gives one receipt, which has a status, and then its lines, which have none.
+# Each archive gives its lines, which have no status, and then one receipt, which has. An archive that
+# fails has given the lines before its fault.
 UNPACKED = pa.schema(
     [("archive_id", pa.int64()), ("file_month", pa.string())]
     + [("status", pa.string()), ("line_count", pa.int64()), ("reason", pa.string())]
     + [(column, pa.string()) for column in CSV_COLUMNS.values()]
 )
 
-# What the standard library raises for damaged, encrypted or unsupported content.
+# What is raised for damaged, encrypted or unsupported content.
 UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -52,95 +65,202 @@ UNREADABLE = (
     ValueError,
 )
 
+# A quote opens a cell only at its start; anywhere else it is text.
+_RECORD = re.compile(rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+[\r\n]')
+_RECORDS = re.compile(b"(?:%b)*+" % _RECORD.pattern)
+
+
+class StorageError(Exception):
+    """A landed file could not be read. That says nothing about the archive, so the task must fail."""
+
+
+@contextmanager
+def _from_storage(location: str) -> Iterator[None]:
+    try:
+        yield
+    except (OSError, pa.ArrowException) as error:
+        raise StorageError(f"Cannot read {location}: {error}") from error
+
+
+class _RandomAccess(io.RawIOBase):
+    """A file of a known `size`, for a subclass that can `read_at` any offset."""
+
+    size = position = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if (target := offset + (0, self.position, self.size)[whence]) < 0:
+            raise OSError("the zip points before its start")
+        self.position = target
+        return target
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self.size - self.position)
+        data = self.read_at(self.position, wanted) if wanted > 0 else b""
+        buffer[: len(data)] = data
+        self.position += len(data)
+        return len(data)
+
+
+class _LandedFile(_RandomAccess):
+    """A file on any storage that Arrow can open."""
+
+    def __init__(self, file: pa.NativeFile, location: str) -> None:
+        self._file, self._location, self.size = file, location, file.size()
+
+    def read_at(self, offset: int, count: int) -> bytes:
+        with _from_storage(self._location):
+            return self._file.read_at(count, offset)
+
+
+class _InnerZip(_RandomAccess):
+    """A zip inside a zip, which is only a stream although its directory comes last.
+
+    Its end is held, and with that all of an ordinary archive. The rest of a larger one is unwrapped
+    again when it is read.
+    """
 
-def _first_member(content: bytes) -> IO[bytes]:
-    archive = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, outer: zipfile.ZipFile) -> None:
+        self._stream, self.size = _first_member(outer), outer.infolist()[0].file_size
+        self._held_from = max(self.size - HELD_ZIP_BYTES, 0)
+        self._stream.seek(self._held_from)
+        self._held = self._stream.read(self.size - self._held_from)
+
+    def read_at(self, offset: int, count: int) -> bytes:
+        if (start := offset - self._held_from) >= 0:
+            return self._held[start : start + count]
+        self._stream.seek(offset)
+        return self._stream.read(min(count, -start))
+
+
+@contextmanager
+def _open_zip(content: bytes | None, location: str | None) -> Iterator[zipfile.ZipFile]:
+    """The zip in a cell or, if it was too large for one, in the file at `location`."""
+    if location is None:
+        if content is None:
+            raise ValueError("the download is empty")
+        yield zipfile.ZipFile(io.BytesIO(content))
+        return
+    with _from_storage(location):
+        # Spark leaves letters outside ASCII as they are in a URI, which Arrow refuses.
+        storage, path = FileSystem.from_uri(quote(location, safe=string.punctuation))
+        file = storage.open_input_file(path)
+        landed = _LandedFile(file, location)
+    with file:
+        yield zipfile.ZipFile(io.BufferedReader(landed, BLOCK_BYTES))
+
+
+def _first_member(archive: zipfile.ZipFile) -> IO[bytes]:
     if not archive.infolist():
         raise ValueError("the zip has no member")
     return archive.open(archive.infolist()[0])
 
 
-def _batch(size: int, cells: dict[str, Sequence], **constants: object) -> pa.RecordBatch:
-    """`size` rows of `UNPACKED`. Columns that are given neither way are null."""
-    columns = [
-        pa.array(cells[field.name], field.type)
-        if field.name in cells
-        else pa.repeat(pa.scalar(constants.get(field.name), field.type), size)
-        for field in UNPACKED
-    ]
-    return pa.RecordBatch.from_arrays(columns, schema=UNPACKED)
+def _record_blocks(text: IO[bytes]) -> Iterator[bytes]:
+    """Cut a CSV after line breaks outside quotes. No block starts with an empty line."""
+    rest, more = b"", True
+    while more:
+        more = text.read(max(BLOCK_BYTES, len(rest)))
+        data = rest + (more or b"\n")
+        end = _RECORDS.match(data).end()
+        if block := data[:end].lstrip(b"\r\n"):
+            yield block
+        rest = data[end:]
+        if len(rest) > (MAX_RECORD_BYTES if more else 0):
+            raise ValueError("a quote is never closed")
 
 
-def _records(content: bytes | None) -> Iterator[list[str]]:
-    """The records of the CSV inside a nested zip, and then an empty one unless a quote is left open.
+def _parse(records: str, width: int, positions: Mapping[str, int]) -> Iterator[pa.RecordBatch]:
+    """The cells at `positions` of whole records. Empty cells, and those a short record lacks, are null."""
+    padded: list[str] = []
 
-    Text after a closing quote joins its cell, as in most CSV readers.
-    """
-    if content is None:
-        raise ValueError("the download is empty")
-    member = _first_member(_first_member(content).read())
-    return csv.reader(chain(io.TextIOWrapper(member, encoding="iso-8859-1", newline=""), ["\n"]))
+    def pad(row: InvalidRow) -> str:
+        if row.actual_columns > width:
+            return "error"
+        padded.append(row.text + "," * (width - row.actual_columns))
+        return "skip"
+
+    data, wanted = records.encode(), list(map(str, positions.values()))
+    table = read_csv(
+        pa.BufferReader(data),
+        ReadOptions(column_names=list(map(str, range(width))), block_size=len(data) + 1, use_threads=False),
+        ParseOptions(newlines_in_values=True, invalid_row_handler=pad),
+        ConvertOptions(
+            include_columns=wanted,
+            column_types=dict.fromkeys(wanted, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+        ),
+    )
+    yield from table.rename_columns(list(positions)).to_batches()
+    if padded:
+        yield from _parse("\n".join(padded), width, positions)
 
 
-def _validate(content: bytes | None) -> int:
-    """Read an archive to its end and count its lines. Raises one of `UNREADABLE` if it is bad."""
-    records = _records(content)
-    header = record = next(filter(None, records), [])
+def read_filing_csv(text: IO[bytes]) -> Iterator[pa.RecordBatch]:
+    """The raw filing columns that a Latin-1 CSV has. Raises one of `UNREADABLE` at its first fault.
+
+    Text after a closing quote joins its cell, as in most CSV readers.
+    """
+    blocks = _record_blocks(text)
+    first = next(blocks, b"\n")
+    body = _RECORD.match(first).end()
+    (header,) = csv.reader([first[:body].decode("iso-8859-1")])
     if missing := [name for name in REQUIRED_CSV_COLUMNS if name not in header]:
         raise ValueError(f"the header lacks {' and '.join(missing)}")
-    line_count = 0
-    for record in records:
-        if len(record) > len(header):
-            raise ValueError("a record has more cells than the header")
-        line_count += bool(record)
-    if record:
-        raise ValueError("a quote is never closed")
-    return line_count
-
-
-def _lines(content: bytes, **source: object) -> Iterator[pa.RecordBatch]:
-    """The lines of a valid archive, a chunk at a time."""
-    records = filter(None, _records(content))
-    header = next(records)
     positions = {column: header.index(name) for name, column in CSV_COLUMNS.items() if name in header}
-    while chunk := list(islice(records, CHUNK_LINES)):
-        by_position = list(zip_longest(header, *chunk))
-        cells = {column: by_position[position][1:] for column, position in positions.items()}
-        yield _batch(len(chunk), cells, **source)
+    for block in filter(None, chain([first[body:].lstrip(b"\r\n")], blocks)):
+        yield from _parse(block.decode("iso-8859-1"), len(header), positions)
+
+
+def _batch(size: int, cells: Mapping[str, pa.Array], **constants: object) -> pa.RecordBatch:
+    """`size` rows of `UNPACKED`. Columns that are given neither way are null."""
+    cells = {name: pa.repeat(value, size) for name, value in constants.items() if value is not None} | cells
+    columns = [cells[field.name] if field.name in cells else pa.nulls(size, field.type) for field in UNPACKED]
+    return pa.RecordBatch.from_arrays(columns, schema=UNPACKED)
 
 
-def _unpack(content: bytes | None, with_lines: bool, **source: object) -> Iterator[pa.RecordBatch]:
-    """An archive's receipt and its lines. It is read twice, so that no line is held while it is checked."""
+def _unpack(
+    content: bytes | None, location: str | None, with_lines: bool, **source: object
+) -> Iterator[pa.RecordBatch]:
+    line_count = 0
     try:
-        line_count = _validate(content)
+        with _open_zip(content, location) as outer:
+            inner = zipfile.ZipFile(io.BufferedReader(_InnerZip(outer)))
+            for lines in read_filing_csv(_first_member(inner)):
+                line_count += len(lines)
+                if with_lines:
+                    yield _batch(len(lines), dict(zip(lines.column_names, lines.columns)), **source)
     except UNREADABLE as error:
         yield _batch(1, {}, status="failed", reason=f"{type(error).__name__}: {error}", **source)
-        return
-    yield _batch(1, {}, status="ok", line_count=line_count, **source)
-    if with_lines:
-        yield from _lines(content, **source)
+    else:
+        yield _batch(1, {}, status="ok", line_count=line_count, **source)
 
 
 def unpack_filings(batches: Iterable[pa.RecordBatch], with_lines: bool) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (archive_id, file_month, content) into batches of `UNPACKED`."""
-    csv.field_size_limit(MAX_CELL_CHARACTERS)
-    pending, size = [], 0
+    """Turn batches of (archive_id, file_month, content, location) into batches of `UNPACKED`."""
+    pending, rows, size = [], 0, 0
     for archive in chain.from_iterable(batch.to_pylist() for batch in batches):
         for piece in _unpack(with_lines=with_lines, **archive):
             pending.append(piece)
-            size += piece.num_rows
-            if size >= CHUNK_LINES:
+            rows, size = rows + len(piece), size + piece.get_total_buffer_size()
+            if rows >= CHUNK_LINES or size >= BLOCK_BYTES:
                 yield pa.concat_batches(pending)
-                pending, size = [], 0
+                pending, rows, size = [], 0, 0
     if pending:
         yield pa.concat_batches(pending)
 
 
 def unpack_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the content of a zipped Latin-1 text file into batches of (line_no, raw_line)."""
-    for batch in batches:
-        for content in batch.column("content"):
-            text = io.TextIOWrapper(_first_member(content.as_py()), encoding="iso-8859-1")
+    """Turn the (content, location) of a zipped Latin-1 text file into batches of (line_no, raw_line)."""
+    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with _open_zip(**file) as archive:
+            text = io.TextIOWrapper(_first_member(archive), encoding="iso-8859-1")
             lines = enumerate((line.removesuffix("\n") for line in text), start=1)
             while chunk := list(islice(lines, CHUNK_LINES)):
                 numbers, texts = zip(*chunk)
