@@ -35,7 +35,8 @@ class LiveStar(SourcedStar):
 
     A table takes one pass over the filings. Where it needs the period covered or the emission
     pools, a summary pass comes first. Costs and emissions are added to the same well-months in
-    turn, instead of being built apart and joined back.
+    turn, instead of being built apart and joined back. The production fact needs the lines a third
+    time, so for it they are cleaned once and stored.
     """
 
     def __init__(self, landing: Landing) -> None:
@@ -55,7 +56,7 @@ class LiveStar(SourcedStar):
 
     @cached_property
     def filings(self) -> DataFrame:
-        return clean_filings(self.landing.read(tables.RAW_FILINGS))
+        return tables.CLEAN_FILINGS.project(clean_filings(self._raw))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -104,6 +105,7 @@ class LiveStar(SourcedStar):
 
     @cached_property
     def fact(self) -> DataFrame:
+        self.reuse("filings")
         well_months = with_cumulative(self._with_opex(self.ledger))
         return spread_over_lines(self.lines, well_months, self.prices)
 
@@ -119,7 +121,7 @@ class LiveStar(SourcedStar):
         pools_are_built = "pools" in vars(self)
         if pools_are_built:
             return filed_span(self.pools, run_date)
-        return landed_span(self.landing.read(tables.RAW_FILINGS), run_date)
+        return landed_span(self._raw, run_date)
 
     def production(self, *amounts: str) -> DataFrame:
         rows = self.lines
@@ -138,6 +140,10 @@ class LiveStar(SourcedStar):
         shares = {amount: sql for amount, sql in SHARES.items() if amount in amounts}
         return to_cells(months).withColumns(exprs(**shares))
 
+    @cached_property
+    def _raw(self) -> DataFrame:
+        return self.landing.read(tables.RAW_FILINGS)
+
     @property
     def _has_ledger(self) -> bool:
         return "ledger" in self._written
