@@ -129,3 +129,15 @@ def test_side_by_side_matches_null_keys(spark):
 
 def test_preview_gives_the_first_rows_in_order(spark):
     assert [row.id for row in preview(spark.range(99, 0, -1), ["id"]).collect()] == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_preview_settles_ties_by_the_other_columns_and_puts_nulls_last(spark, partitions):
+    rows = [("z", None), (None, 1), ("b", 2), ("b", 1), ("a", 1), ("a", 1), ("a", 2)]
+    table = spark.createDataFrame(rows, "name string, month int").repartition(partitions)
+    assert rows_of(preview(table, ["month"], 3)) == [(1, "a", 1), (2, "a", 1), (3, "b", 1)]
+    assert rows_of(preview(table, ["month"], 3, descending=True)) == [(1, "a", 2), (2, "b", 2), (3, "a", 1)]
+    assert rows_of(preview(table, ["month"], 99))[3::3] == [(4, None, 1), (7, "z", None)]
+    assert preview(table, ["month"], 0).isEmpty()
+    with pytest.raises(ValueError, match="year"):
+        preview(table, ["year"])

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import basins
 from tests.basins import SOUTH_WELL, filing
@@ -60,6 +61,23 @@ def test_after_the_summary_pass_a_report_reads_the_filings_once(spark, example_d
     assert sum("volume" in scan for scan in scans(final_plan(JOBS[job](spark, example_dir)))) == 1
 
 
+def test_the_fact_parses_the_raw_lines_once(spark, example_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    JOBS["build_production_fact"](spark, example_dir)
+    assert [sum("volume" in scan for scan in scans(plan)) for plan in plans] == [1, 0, 0]
+
+
+def test_a_preview_keeps_a_few_rows_per_task_and_sorts_no_table(spark, example_warehouse):
+    plan = final_plan(JOBS["preview_table"](spark, example_warehouse))
+    assert "TakeOrderedAndProject(limit=5" in plan and "Exchange" not in plan
+
+
 def test_inputs_that_a_result_does_not_depend_on_are_not_read(spark, messy_dir):
     columns = set().union(*scans(final_plan(JOBS["check_carbon_intensity"](spark, messy_dir))))
     assert columns.isdisjoint({"body", "forage", "amount", "ba_name", "field_name"})

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wellstar.functions.sql import named
 
@@ -51,9 +52,20 @@ def key_presence(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
     return marked.groupBy(*keys).agg(*named(**flags))
 
 
-def preview(rows: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    """The first `n` rows in the given order, found without sorting the rest."""
-    return rows.orderBy(*order_by).limit(n)
+def preview(rows: DataFrame, order_by: Sequence[str], n: int = 5, descending: bool = False) -> DataFrame:
+    """The first `n` rows in the given order, numbered as `row_no`, found without sorting the rest.
+
+    Nulls come last. Ties go by the other columns from left to right, ascending, so the same table gives
+    the same rows however it is stored. Repeated rows each take a place.
+    """
+    if unknown := [column for column in order_by if column not in rows.columns]:
+        raise ValueError(f"Cannot order by {unknown}; the columns are {rows.columns}.")
+    if n < 0:
+        raise ValueError("A preview cannot have a negative number of rows.")
+    leading = map(F.desc_nulls_last if descending else F.asc_nulls_last, order_by)
+    order = [*leading, *(F.asc_nulls_last(column) for column in rows.columns if column not in order_by)]
+    row_no = F.row_number().over(Window.orderBy(*order)).alias("row_no")
+    return rows.orderBy(*order).limit(n).select(row_no, "*")
 
 
 def content_digest(columns: Iterable[str]) -> str:

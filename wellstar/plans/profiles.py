@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstar.model.filings import normalize_filings
+from wellstar.operators.rows import preview
 from wellstar.quality import profiles, reconciliation
 from wellstar.sources.landing import Landing
 from wellstar.star import open_star
@@ -56,3 +59,20 @@ def emissions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the emission totals, how much found no well, and that allocation lost nothing."""
     star = open_star(spark, data_dir)
     return profiles.emissions_summary(star.pools, star.emissions)
+
+
+def preview_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "costs",
+    order_by: Sequence[str] = (),
+    rows: int = 5,
+    descending: bool = False,
+) -> DataFrame:
+    """Show the first rows of any source table or mart, to look it over before or after publishing.
+
+    Without `order_by`, a table that has months is shown from its earliest, or with `descending` its latest.
+    """
+    chosen = open_star(spark, data_dir).table(table)
+    chronological = ["date_key"] if "date_key" in chosen.columns else chosen.columns[:1]
+    return preview(chosen, order_by or chronological, rows, descending)

@@ -14,6 +14,21 @@ from wellstar.model.emissions import operator_pools
 from wellstar.model.staging import STAGING_VIEWS
 from wellstar.periods import MonthSpan
 
+# The attribute under which a star offers each table.
+_ATTRIBUTES = {
+    tables.CLEAN_FILINGS: "filings",
+    tables.REGISTERED_WELLS: "register",
+    tables.PRICES: "prices",
+    tables.COSTS: "costs",
+    tables.EMISSIONS: "emissions",
+    tables.DATE_DIM: "dates",
+    tables.WELL_DIM: "wells",
+    tables.REGION_DIM: "regions",
+    tables.PRODUCTION_FACT: "fact",
+    tables.MONTHLY_KPIS: "kpis",
+    tables.EMISSIONS_FACT: "emissions_fact",
+}
+
 
 class Star(ABC):
     """Three facts and three dimensions. Each table is built or opened only when first used."""
@@ -55,6 +70,7 @@ class SourcedStar(Star):
     prices: DataFrame
     costs: DataFrame
     emissions: DataFrame
+    fact: DataFrame
     lines: DataFrame
     """The keys and volumes of the production fact, line by line."""
     ledger: DataFrame
@@ -71,6 +87,13 @@ class SourcedStar(Star):
         """The months that the clean filings span, which the prices and the calendar must cover."""
         return filed_span(self.filings, run_date)
 
+    def table(self, name: str) -> DataFrame:
+        """A source table or mart by the name that it is published under."""
+        for table, attribute in _ATTRIBUTES.items():
+            if table.name == name:
+                return table.project(getattr(self, attribute))
+        raise ValueError(f"There is no table {name}; choose from {[table.name for table in _ATTRIBUTES]}.")
+
     def staging_views(self) -> dict[str, DataFrame]:
         """The source tables as SQL readers see them."""
         sources = {
