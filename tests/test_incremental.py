@@ -4,13 +4,18 @@ from datetime import date
 from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import basins
 from tests.basins import NORTH_WELL, SOUTH_WELL, UNREGISTERED_WELL, filing
 from tests.comparison import approx_rows, assert_same_rows, defined_result, rows_of
-from wellstar.etl.incremental import MERGED_FACT, merge_files
+from wellstar.errors import UnusableInputError
+from wellstar.etl.deliveries import plan_intake
+from wellstar.etl.incremental import MERGED_DELIVERIES, MERGED_FACT, merge_files
 from wellstar.etl.whole_files import AMENDED_FILINGS, FILING_CHANGES, WINDOW_FILINGS, amend_files
+from wellstar.operators import skew
 from wellstar.plans.publish import apply_amended_files, merge_late_filings, refresh_rolling_window
 from wellstar.sources.landing import Landing
 from wellstar.storage.revisions import Revision
@@ -131,6 +136,39 @@ def test_deliveries_add_up_unless_they_are_known_or_replace(spark, deliver, ware
     assert merged(oil("2026-04", "***"), replace=True) == [(1, 1)]
 
 
+def test_a_file_that_grows_in_place_replaces_its_lines_even_after_a_move(spark, deliver, warehouse, monkeypatch):
+    def merge(folder):
+        landing = Landing(spark, str(folder))
+        restatement = merge_files(landing, warehouse, landing.filings_by_file())
+        rebuilt = defined_result(landing.root, "build_production_fact")
+        assert_same_rows(warehouse.read_partitions(MERGED_FACT), rebuilt)
+        return restatement.months
+
+    first = Path(deliver(oil("2026-04", 10, 20) + oil("2026-05", 1), oil("2026-05", 7)))
+    assert merge(first) == [202604, 202605]
+    moved = first.rename(first.with_name("moved"))
+    assert merge(moved) == []
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    lines = pq.read_table(grown := moved / "filings.parquet" / "part-1.parquet")
+    pq.write_table(pa.concat_tables([lines, lines[2:]]), grown)
+    basins.write(moved, {"filings": oil("2026-05", 7)})
+    assert merge(moved) == [202605]
+    assert merge(moved) == []
+
+
+def test_more_than_a_million_files_are_compared_without_collecting_them(spark):
+    def lines(files, month="concat('2025-0', id % 9 + 1)"):
+        cells = [f"string(id) AS {column}" for column in RAW_FILINGS.columns[:-1]]
+        return spark.range(files).selectExpr(*cells, f"{month} AS file_month", "string(id) AS source_file")
+
+    nothing = MERGED_DELIVERIES.empty(spark)
+    intake = plan_intake(nothing, lines(1_000_001), arrival=1, replace=False)
+    assert intake.admitted.count() == 1_000_001 and len(intake.admitted_parts) == 9
+    with pytest.raises(UnusableInputError):
+        plan_intake(nothing, lines(1, month="string(NULL)"), arrival=1, replace=False)
+
+
 def test_amended_files_replace_their_stored_versions_and_are_logged(spark, deliver, warehouse, monkeypatch):
     def amend(*files):
         return amend_files(warehouse, Landing(spark, deliver(*files)).read(RAW_FILINGS))

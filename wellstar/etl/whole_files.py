@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstar.etl.deliveries import FILED_LINES_DDL, digests, from_files
+from wellstar.etl.deliveries import FILED_LINES_DDL, from_files, month_digests
 from wellstar.functions.sql import exprs, named, total
 from wellstar.model.filings import clean_filings
 from wellstar.operators.rows import append
@@ -29,7 +29,7 @@ FILING_CHANGES = Table("filing_changes", f"delivery int, {FILED_LINES_DDL}, chan
 def _load_changed_files(revision: Revision, table: Table, raw: DataFrame) -> dict[str, bool]:
     """Store the files whose content is not the stored one. Says for each delivered file if it was."""
     known = revision.notes.setdefault("files", {})
-    delivered = {month: int(digest) for month, digest in digests(raw)}
+    delivered = month_digests(raw)
     changed = [month for month, digest in delivered.items() if known.get(month) != digest]
     if changed:
         revision.write(table, clean_filings(from_files(raw, changed)), F.col("file_month"), changed)
