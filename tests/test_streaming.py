@@ -12,6 +12,7 @@ from wellstar.jobs import JOBS
 from wellstar.storage.revisions import Revision
 from wellstar.storage.warehouse import Warehouse
 from wellstar.streaming.jobs import stream_emission_allocation, stream_filing_quality
+from wellstar.streaming.sinks import FOLD_EVERY
 from wellstar.streaming.tables import QUARANTINE, VOLUMES, WELL_EMISSIONS
 
 STREAMED_INPUTS = {
@@ -92,6 +93,24 @@ def test_a_late_line_writes_its_own_rows_and_not_its_month(spark, land, output_d
     assert snapshot >= 50 and changes <= 2
 
 
+def test_deltas_are_folded_at_a_fixed_interval_and_a_crash_there_doubles_nothing(
+    spark, land, output_dir, monkeypatch
+):
+    job, landing = "stream_monthly_volumes", land()
+
+    def run():
+        assert_same_rows(JOBS[job](spark, landing, output_dir, 1), defined_result(landing, job))
+        return sorted(Warehouse(spark, output_dir).revise(VOLUMES.table).sizes(VOLUMES.table))
+
+    run()
+    for volume in range(1, FOLD_EVERY):
+        basins.write(landing, {"filings": [filing(SOUTH_WELL, "2025-01", "OIL", volume)]})
+    assert run() == [*(f"202501_{number}" for number in range(FOLD_EVERY)), "202504_0"]
+    basins.write(landing, {"filings": [filing(SOUTH_WELL, "2025-02", "OIL", 9)]})
+    crash_after_writing(monkeypatch, run, committed=False)
+    assert run() == ["202501_0", "202502_0", "202504_0"]
+
+
 def test_a_single_file_can_be_streamed(spark, sample_dir):
     job = "stream_monthly_volumes"
     assert_same_rows(JOBS[job](spark, sample_dir), defined_result(sample_dir, job))

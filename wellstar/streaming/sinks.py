@@ -1,29 +1,29 @@
 """Exactly-once upserts from a stream into Parquet tables.
 
 No line may be dropped for being late, so no watermark could ever expire a key, and a state store
-would grow into a second copy of the table. The table is therefore its own state. Each of its
-partitions is a snapshot and a few ever smaller layers of changes, which readers combine. A batch
-writes its changes as one layer, into which it folds the layers that are not much larger. So a few late
-lines never rewrite their month, and a row is rewritten about once per doubling of its partition.
+would grow into a second copy of the table. The table is therefore its own state: a snapshot, and one
+Parquet delta per batch since, which readers combine by key. Every `FOLD_EVERY` batches the deltas are
+folded into the snapshots of the partitions that they touch.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellstar.functions.sql import lookup
 from wellstar.storage.revisions import Revision
 from wellstar.storage.scratch import materialize, short_lived
 from wellstar.storage.warehouse import Warehouse
 from wellstar.tables import Table
 
-# A layer stays only while it has over this many times the rows of all that came after it.
-LAYER_RATIO = 2
+FOLD_EVERY = 4
+
+# A part is named `<partition>_<number>`, where the snapshot has this number and the deltas follow it.
+_SNAPSHOT = 0
 
 
 def drain(
@@ -83,39 +83,43 @@ class Upsert:
         return self.read(warehouse.revise(self.table))
 
     def read(self, revision: Revision, partitions: Collection[str] | None = None) -> DataFrame:
-        """A revision's rows, of all partitions or of some. Only partitions with changes are shuffled."""
-        settled, layered = [], []
-        for partition, sizes in self._layers(revision).items():
-            if partitions is None or partition in partitions:
-                (settled if len(sizes) == 1 else layered).extend(_parts(partition, range(len(sizes))))
-        combined = self.combine(revision.read(self.table, layered))
-        return revision.read(self.table, settled).unionByName(combined).where(self.listed)
+        """A revision's rows, of all partitions or of some. Only partitions with deltas are shuffled."""
+        parts = self._parts(revision)
+        wanted = {part.partition for part in parts} if partitions is None else set(partitions)
+        unsettled = wanted & {part.partition for part in parts if part.number != _SNAPSHOT}
+        settled = revision.read(self.table, _names(parts, wanted - unsettled))
+        combined = self.combine(revision.read(self.table, _names(parts, unsettled)))
+        return settled.unionByName(combined).where(self.listed)
 
     def apply(self, revision: Revision, changes: DataFrame) -> DataFrame:
         """Take in rows with the table's columns, and return them combined, as stored for this batch."""
-        changes = materialize(self.combine(self.table.project(changes)), "changes")
-        layers, folded, new_part = self._layers(revision), [], {}
-        for partition, rows in changes.groupBy(F.expr(f"string({self.partition})")).count().collect():
-            sizes = layers[partition]
-            level = len(sizes)
-            while level and sizes[level - 1] <= LAYER_RATIO * rows:
-                level -= 1
-                rows += sizes[level]
-            folded += _parts(partition, range(level, len(sizes)))
-            (new_part[partition],) = _parts(partition, [level])
-        if new_part:
-            earlier = revision.read(self.table, folded)
-            layer = self.combine(changes.unionByName(earlier)) if folded else changes
-            revision.write(self.table, layer, F.expr(lookup(f"string({self.partition})", new_part)), folded)
+        changes, parts = self.combine(self.table.project(changes)), self._parts(revision)
+        number = max((part.number + 1 for part in parts), default=_SNAPSHOT)
+        if number < FOLD_EVERY:
+            revision.write(self.table, changes, self._part_name(number))
+            written = [part.name for part in self._parts(revision) if part.number == number]
+            return revision.read(self.table, written)
+
+        changes = materialize(changes, "changes")
+        touched = changes.selectExpr(f"collect_set(string({self.partition}))").first()[0]
+        folded = _names(parts, {*touched, *(part.partition for part in parts if part.number != _SNAPSHOT)})
+        snapshot = self.combine(changes.unionByName(revision.read(self.table, folded)))
+        revision.write(self.table, snapshot, self._part_name(_SNAPSHOT), folded)
         return changes
 
-    def _layers(self, revision: Revision) -> dict[str, list[int]]:
-        """The sizes of each partition's layers, the snapshot first."""
-        layers = defaultdict(list)
-        for part, rows in sorted(revision.sizes(self.table).items()):
-            layers[part.rpartition("_")[0]].append(rows)
-        return layers
+    def _part_name(self, number: int) -> Column:
+        return F.expr(f"concat(string({self.partition}), '_{number}')")
+
+    def _parts(self, revision: Revision) -> list[_Part]:
+        pieces = {name: name.rpartition("_") for name in revision.sizes(self.table)}
+        return [_Part(name, partition, int(number)) for name, (partition, _, number) in pieces.items()]
+
+
+class _Part(NamedTuple):
+    name: str
+    partition: str
+    number: int
 
 
-def _parts(partition: str, levels: Collection[int]) -> list[str]:
-    return [f"{partition}_{level:02}" for level in levels]
+def _names(parts: list[_Part], partitions: Collection[str]) -> list[str]:
+    return [part.name for part in parts if part.partition in partitions]
