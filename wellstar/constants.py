@@ -94,6 +94,10 @@ INTENSITY_TARGET = 0.040
 # The flat discount of heavy to light crude, in USD per barrel, that simple price models assume.
 FIXED_DIFFERENTIAL_USD = 17.50
 
+# Wells within this distance of each other are compared, on a sphere of the Earth's mean radius.
+OFFSET_RADIUS_KM = 3.0
+EARTH_RADIUS_KM = 6371
+
 # Regions that each report role may see; None means all of them.
 ROLE_REGIONS = {"Nord": ("Nord",), "Sud": ("Sud",), "Admin": None}
 

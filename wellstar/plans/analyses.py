@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstar.analytics import forecasts, histories, networks, sketches, studies
+from wellstar.analytics import appraisal, forecasts, histories, networks, sketches, studies
+from wellstar.constants import OFFSET_RADIUS_KM
 from wellstar.model.filings import clean_filings, marketed_lines, normalize_filings, well_series
 from wellstar.reporting import EVERYTHING, Selection
 from wellstar.sources.landing import Landing
@@ -110,3 +111,17 @@ def production_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each region's monthly change in production among new, restarted, stopped and continuing wells."""
     star = open_star(spark, data_dir)
     return histories.change_bridge(star.lines, star.register, star.span)
+
+
+def well_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the month in which each well's operating margin has earned back its capital cost."""
+    star = open_star(spark, data_dir).reuse("filings")
+    return appraisal.payback(star.production("revenu_estime_cad", "opex_cad"), star.costs)
+
+
+def offset_well_benchmark(
+    spark: SparkSession, data_dir: str, radius_km: float = OFFSET_RADIUS_KM
+) -> DataFrame:
+    """Compare each producing well with the producers around it, to find those that lag or lead."""
+    star = open_star(spark, data_dir)
+    return appraisal.offset_benchmark(star.lines, star.register, radius_km)
