@@ -12,7 +12,7 @@ from wellstar.llm import collocations
 from wellstar.llm.collocations import count_phrases, mine_collocations
 from wellstar.llm.definitions import TOP_COLLOCATIONS_SQL
 from wellstar.llm.jobs import top_collocations
-from wellstar.llm.tasks import suffix_trees
+from wellstar.llm.tasks.suffix_trees import BRANCHES, NODES, branches, prefix_groups
 
 
 def texts(spark, rows, partitions=3):
@@ -90,17 +90,17 @@ def test_a_phrase_goes_when_a_longer_one_has_half_of_its_occurrences(spark):
 
 
 def test_scores_are_exact_where_products_pass_64_bits(spark):
-    both, left, right = 10**15 - 1, 10**15 - 1, 10**15
-    counts = corpora.frame(spark, [("en", "a b", both), ("en", "a", left), ("en", "b", right)], suffix_trees.NODES)
+    rows = [("en", "a b", 10**15 - 1), ("en", "a", 10**15 - 1), ("en", "b", 10**15)]
+    counts = corpora.frame(spark, rows, NODES)
     phrases = counts.where("phrase = 'a b'").selectExpr("*", "split(phrase, ' ') AS words")
     assert rows_of(collocations._weakest_cuts(phrases, counts), "score") == [(999_999,)]
 
 
 def test_no_prefix_exceeds_its_quota_though_one_word_is_a_third_of_all(spark):
-    rows = [("en", " ".join(f"the w{n % 97} v{n % 89}" for n in range(k, k + 100))) for k in range(0, 5000, 100)]
+    rows = [("en", " ".join(f"the w{n % 97} v{n % 89}" for n in range(k, 5000, 50))) for k in range(50)]
     docs = texts(spark, rows).selectExpr("*", "xxhash64(lang) AS lang_hash")
     partitioning = collocations._partition(docs, depth=3, min_count=2, quota=100)
-    sent = docs.mapInArrow(lambda batches: suffix_trees.branches(batches, 3, partitioning), suffix_trees.BRANCHES)
+    sent = docs.mapInArrow(lambda batches: branches(batches, 3, partitioning), BRANCHES)
     leaves, suffixes = Counter(), 0
     for row in sent.collect():
         leaves[row.key] += len(row.counts)
@@ -109,9 +109,9 @@ def test_no_prefix_exceeds_its_quota_though_one_word_is_a_third_of_all(spark):
 
 
 def test_groups_hold_whole_prefixes_within_the_budget():
-    draw = random.Random(0)
-    rows = [{"key": key, "counts": [1] * draw.randint(1, 5)} for key in range(-50, 200) for _ in range(key % 5)]
-    groups = list(suffix_trees.prefix_groups(pa.Table.from_pylist(rows).to_batches(7), quota=20))
+    draw, keys = random.Random(0), [key for key in range(-50, 200) for _ in range(key % 5)]
+    rows = [{"key": key, "counts": [1] * draw.randint(1, 5)} for key in keys]
+    groups = list(prefix_groups(pa.Table.from_pylist(rows).to_batches(7), quota=20))
     assert [row for group in groups for row in group.to_pylist()] == rows
     assert sum(len(group["key"].unique()) for group in groups) == 200 > 2 * len(groups)
     assert max(len(group["counts"].flatten()) for group in groups) < 40

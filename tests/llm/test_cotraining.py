@@ -67,14 +67,15 @@ def test_exchanges_are_those_of_dense_matrices_and_odd_rows_meet_the_trained_mod
     draw, rows, known = random.Random(1), [], {905: 1, 903: 0}
     for number in range(500):
         good = number % 3 > 0
-        junk = " ".join(draw.choices(["BUY", "now", "$$$", f"x{number}"], k=draw.randrange(9 if good else 60)))
+        junk = draw.choices(["BUY", "now", "$$$", f"x{number}"], k=draw.randrange(9 if good else 60))
         source = draw.choices(["library", "casino", None], [9, 1, 1] if good else [1, 9, 1])[0]
-        rows.append((number, f"{corpora.prose(number, draw.randrange(60 if good else 9))} {junk}", source, "en"))
+        prose = corpora.prose(number, draw.randrange(60 if good else 9))
+        rows.append((number, " ".join([prose, *junk]), source, "en"))
         if number < 200:
             known[number] = int(good)
     docs = corpora.frame(spark, rows + [(*row, None, None) for row in ODD_DOCUMENTS], PAGES)
-    page_cells = cotraining._page_cells(docs, ["source", "lang"])
-    ids, texts, cells, fifth = zip(*rows_of(docs, "doc_id", "text", page_cells, "pmod(xxhash64(text), 5) = 0"))
+    hashed = [cotraining._page_cells(docs, ["source", "lang"]), "pmod(xxhash64(text), 5) = 0"]
+    ids, texts, cells, fifth = zip(*rows_of(docs, "doc_id", "text", *hashed))
     signs = np.array([2 * known.get(doc_id, 0.5) - 1 for doc_id in ids])
     expected, exchanged = cotrain_densely(*dense_features(texts, cells), signs, (signs != 0) & fifth, 2)
 

@@ -32,8 +32,8 @@ GNU = """// This library is free software; you can redistribute it and/or modify
 //
 // This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."""
 NO_LIABILITY = "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM."
-APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at the usual address."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+except in compliance with the License. You may obtain a copy of the License at the usual address."""
 ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the
 following acknowledgement: This product includes software developed by Example Works, Inc. and friends."""
 
@@ -76,7 +76,7 @@ def test_no_restricted_text_is_called_free(spark):
         return f"{MIT[0]} {MIT[1]} {sentence} {MIT[2]}"
 
     noncommercial, unknown = ("Noncommercial-Terms", "noncommercial"), ("unknown", "unknown")
-    gpl = ("GPL-3.0-only", "copyleft")
+    gpl, restricted = ("GPL-3.0-only", "copyleft"), ("Restricted-Terms", "restricted")
     expected = {
         "SPDX-License-Identifier: MIT AND GPL-3.0-only": gpl,
         "Licensed under the MIT License and the GNU General Public License version 3.": gpl,
@@ -94,10 +94,10 @@ def test_no_restricted_text_is_called_free(spark):
         "Licensed under the MIT License. Licensees owe a yearly fee.": unknown,
         "Licensed under the MIT License for non-commercial projects.": noncommercial,
         f"License: MIT.\n\n{mit_with('Send us a postcard.')}": unknown,
-        f"{' '.join(MIT)} It rained. Use for training is strictly prohibited.": ("Restricted-Terms", "restricted"),
+        f"{' '.join(MIT)} It rained. Use for training is strictly prohibited.": restricted,
     }
     scanned = scan_licenses(documents(spark, enumerate(expected)))
-    assert {text: tuple(found) for text, *found in rows_of(scanned, "text", "license", "category")} == expected
+    assert dict(rows_of(scanned, "text", "struct(license, category)")) == expected
 
 
 def match_plainly(ids):

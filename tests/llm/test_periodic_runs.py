@@ -37,7 +37,8 @@ def summarise_plainly(doc_id, text):
     longest = max(runs, key=lambda run: run[1], default=None)
     listing = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
     figures = (*longest, 1000 * longest[1] // longest[2]) if runs else (None,) * 4
-    return (doc_id, len(runs), *figures, *(hashlib.sha256(s.encode()).hexdigest() for s in (listing, collapsed)))
+    digests = [hashlib.sha256(part.encode()).hexdigest() for part in (listing, collapsed)]
+    return (doc_id, len(runs), *figures, *digests)
 
 
 def scan(texts, min_words=6, min_repeats=4):
@@ -105,7 +106,7 @@ def test_nested_runs_collapse_and_case_matters(spark):
 
 
 def test_odd_rows_and_ties(spark):
-    rows = [*ODD_DOCUMENTS, (1, "a " * 8 + "b c " * 4), (2, "a a a"), (2, "a a a"), (3, f"{prose(3, 700)} " * 5)]
+    rows = [*ODD_DOCUMENTS, (1, "a " * 8 + "b c " * 4), *[(2, "a a a")] * 2, (3, f"{prose(3, 700)} " * 5)]
     docs = corpora.with_clashing_columns(documents(spark, rows, 1), "Runs", "found", "longest")
     found = find_periodic_runs(docs)
     corpora.assert_clashing_columns_survive(found)

@@ -138,7 +138,8 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
 
 def test_the_job_matches_its_sql(spark, tmp_path):
     draw, start = random.Random(5), datetime(2024, 1, 1)
-    hosts, paths = ["a.example", "www.a.example", "b.example", "c.test"], ["", "/news", "/news/today", "/shop"]
+    hosts = ["a.example", "www.a.example", "b.example", "c.test"]
+    paths, actions = ["", "/news", "/news/today", "/shop"], ["add", "remove"]
 
     def place():
         return draw.choice(hosts) + draw.choice(paths)
@@ -147,7 +148,7 @@ def test_the_job_matches_its_sql(spark, tmp_path):
         return start + timedelta(hours=draw.randrange(24 * 30))
 
     lists = [("hosts", "block"), ("takedowns", "block"), ("appeals", "allow")]
-    changes = [(*draw.choice(lists), place(), draw.choice(["add", "remove"]), moment().date()) for _ in range(90)]
+    changes = [(*draw.choice(lists), place(), draw.choice(actions), moment().date()) for _ in range(90)]
     captures = [(n, f"https://{place()}?page={n}", moment()) for n in range(300)]
     for table, rows in [(jobs.CAPTURES, captures), (jobs.URL_LIST_CHANGES, changes)]:
         corpora.frame(spark, rows, table.ddl).write.parquet(f"{tmp_path}/{table.name}.parquet")

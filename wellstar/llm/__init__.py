@@ -1,4 +1,4 @@
-"""Preparing a text corpus for language-model training: filter, score, deduplicate, mix and shard.
+"""Preparing a text corpus for language-model training: inspect, filter, score, deduplicate, mix and shard.
 
 Documents are rows with an integer `doc_id` and a `text`. Unless its docstring says otherwise, every
 operator treats odd input alike:

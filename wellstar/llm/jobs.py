@@ -140,7 +140,8 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     """Give every document a shard and slot, with its size and checksum.
 
     The `law` that holds is "rows": counts are at most one apart. A document's shard also depends on
-    the load, so there is no `grown_shard` that its key alone would decide.
+    the load, so there is no `grown_shard` that its key alone would decide. Documents are placed by id,
+    so equal texts are not kept together: a large group of them would break that law.
     """
     measured = Landing(spark, data_dir).read(DOCUMENTS).withColumns(
         exprs(size="coalesce(octet_length(text), 0) + 1L", text_crc32="crc32(coalesce(text, ''))")

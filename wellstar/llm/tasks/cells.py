@@ -20,11 +20,13 @@ def deal(sender: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.
     steps[firsts] = keys[firsts]
     rows = np.vstack([steps.view(np.int64), counts])
     cells = [pack(rows[:, first:end]) for first, end in pairwise([*firsts, len(keys)])]
-    return pa.table([[sender] * len(cells), bucket_of[firsts], np.diff(firsts, append=len(keys)), cells], CELLS)
+    sizes = np.diff(firsts, append=len(keys))
+    return pa.table([[sender] * len(cells), bucket_of[firsts], sizes, cells], CELLS)
 
 
 def _unpacked(rows: pa.Table) -> list[np.ndarray]:
-    return [unpack(cell.as_py()).reshape(-1, keys) for cell, keys in zip(rows["cell"], rows["keys"].to_pylist())]
+    sizes = rows["keys"].to_pylist()
+    return [unpack(cell.as_py()).reshape(-1, size) for cell, size in zip(rows["cell"], sizes)]
 
 
 def gather(answers: pa.Table) -> np.ndarray:
