@@ -111,21 +111,40 @@ def test_an_archive_of_many_chunks_loads_whole_or_not_at_all(spark, land, monkey
     assert rows_of(lines.groupBy("archive_id").count()) == [(1, count)]
 
 
-def test_files_too_large_for_a_cell_are_opened_by_their_tasks(spark, tmp_path):
+@pytest.fixture
+def small_cells(spark):
+    """A session in which Spark refuses to read any file larger than the second archive."""
     limited = spark.newSession()
     for setting in (MAX_CELL_SETTING, "spark.sql.sources.binaryFile.maxLength"):
         limited.conf.set(setting, len(READABLE[2][0]))
-    folder = tmp_path / "monthly_files" / "100% é 2025-01"
-    folder.mkdir(parents=True)
-    for _, _, name, content in ARCHIVES:
+    return limited
+
+
+def download(landing, archives):
+    folder = landing / "monthly_files" / "100% é 2025-01"
+    folder.mkdir(parents=True, exist_ok=True)
+    for _, _, name, content in archives:
         (folder / name).write_bytes(content or b"")
+    return str(landing)
+
+
+def test_files_too_large_for_a_cell_are_opened_by_their_tasks(small_cells, tmp_path):
+    landing = Landing(small_cells, download(tmp_path, ARCHIVES))
     register = [f"well {number**3}" for number in range(300)]
     (tmp_path / "well_register.zip").write_bytes(zipped("\n".join(register).encode()))
 
-    lines = ingest_filing_archives(limited, str(tmp_path))
+    lines = ingest_filing_archives(small_cells, landing.root)
+    assert Counter(rows_of(lines, *LINE_COLUMNS[1:])) == Counter(line[1:] for line in CLEAN_LINES)
+    assert landing.read(RAW_FILINGS).count() == 5
+    assert rows_of(landing.read(WELL_REGISTER)) == list(enumerate(register, 1))
+
+
+def test_a_stream_follows_downloaded_archives_of_any_size(small_cells, tmp_path, output_dir):
+    for delivery in (ARCHIVES[1::2], ARCHIVES[::2]):
+        lines = stream_ingest_archives(small_cells, download(tmp_path, delivery), output_dir)
     assert Counter(rows_of(lines, *LINE_COLUMNS[1:])) == Counter(line[1:] for line in CLEAN_LINES)
-    assert Landing(limited, str(tmp_path)).read(RAW_FILINGS).count() == 5
-    assert rows_of(Landing(limited, str(tmp_path)).read(WELL_REGISTER)) == list(enumerate(register, 1))
+    rejected = Warehouse(small_cells, output_dir).read_partitions(BAD_ARCHIVES)
+    assert rejected.count() == sum(map(bool, BROKEN.values()))
 
 
 def receipt_of(content=None, location=None):
@@ -192,7 +211,8 @@ def test_records_are_those_of_the_standard_reader_wherever_blocks_end(pieces, bl
         if closing or any(len(record) > 3 for record in records):
             pytest.raises(ValueError, list, batches)
         else:
-            rows = [(row["volume"], row["production_month"]) for batch in batches for row in batch.to_pylist()]
+            lines = [line for batch in batches for line in batch.to_pylist()]
+            rows = ((line["volume"], line["production_month"]) for line in lines)
             padded = ([*record, "", ""] for record in records if record)
             assert Counter(rows) == Counter((cells[0] or None, cells[2] or None) for cells in padded)
 

@@ -136,7 +136,7 @@ def test_deliveries_add_up_unless_they_are_known_or_replace(spark, deliver, ware
     assert merged(oil("2026-04", "***"), replace=True) == [(1, 1)]
 
 
-def test_a_file_that_grows_in_place_replaces_its_lines_even_after_a_move(spark, deliver, warehouse, monkeypatch):
+def test_a_moved_file_that_grows_in_place_replaces_its_lines(spark, deliver, warehouse, monkeypatch):
     def merge(folder):
         landing = Landing(spark, str(folder))
         restatement = merge_files(landing, warehouse, landing.filings_by_file())

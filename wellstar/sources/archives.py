@@ -9,9 +9,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from wellstar.functions.sql import literals, named, one_of
 from wellstar.model.filings import convert_to_boe, normalize_filings, with_failed_rule
@@ -30,25 +31,34 @@ cloudpickle.register_pickle_by_value(unzip)
 MAX_CELL_SETTING = "spark.wellstar.zip.maxCellBytes"
 MAX_CELL_BYTES = 128 * 2**20
 
+_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
-def _scan_zips(spark: SparkSession, path: str) -> DataFrame:
+
+def _zips(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Each zip's `path`, and either its `content` or its `location`. Spark reads none of the large ones."""
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    fits = F.col("length") <= int(spark.conf.get(MAX_CELL_SETTING, str(MAX_CELL_BYTES)))
+    files = reader.load(path, "binaryFile", _FILE_DDL, pathGlobFilter="*.zip", recursiveFileLookup=True)
+    fits = F.col("length") <= int(files.sparkSession.conf.get(MAX_CELL_SETTING, str(MAX_CELL_BYTES)))
     large = files.where(~fits).selectExpr("path", "_metadata.file_path AS location")
     return append([files.where(fits).select("path", "content"), large])
 
 
-def scan_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Downloaded zip files as archive rows. The month is the last YYYY-MM in a file's path."""
+def archive_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Downloaded zip files as archive rows. The month is the last YYYY-MM in a file's path.
+
+    Spark passes over a file without a single byte, so such a download counts as not having arrived.
+    """
     month = "regexp_extract(path, '.*([0-9]{4}-[0-9]{2})')"
     keys = named(archive_id="xxhash64(path)", file_month=month, file_name="path")
-    return _scan_zips(spark, folder).select(*keys, "content", "location")
+    return _zips(reader, folder).select(*keys, "content", "location")
+
+
+def scan_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    return archive_files(spark.read, folder)
 
 
 def scan_zipped_register(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of one zipped Latin-1 text file, spread out before any parsing."""
-    zipped = _scan_zips(spark, path).select("content", "location")
+    zipped = _zips(spark.read, path).select("content", "location")
     return zipped.mapInArrow(unzip.unpack_text, WELL_REGISTER.ddl).hint("rebalance")
 
 

@@ -97,11 +97,13 @@ class Landing:
         return str(listing.selectExpr(content_digest(["path", "length", "modificationTime"])).first()[0])
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the Parquet files of an input as they land."""
-        if not self.path(table).endswith(".parquet"):
-            raise MissingInputError(f"A stream needs {table.name}.parquet in {self.root}.")
+        """Follow the Parquet files of an input, or the downloaded archives, as they land."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else DEFAULT_BATCH_LIMIT
         # By default a file is ignored if it is a week older than the newest; none is too late here.
-        reader = self.spark.readStream.schema(table.ddl).options(maxFileAge="36500d", **limit)
-        # Written as a glob, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
+        reader, path = self.spark.readStream.options(maxFileAge="36500d", **limit), self.path(table)
+        if path.endswith(".parquet"):
+            # Written as a glob, the path may name a single file as well as a folder.
+            return reader.schema(table.ddl).parquet(f"{self.root}/{{{table.name}.parquet}}")
+        if table == tables.FILING_ARCHIVES:
+            return archives.archive_files(reader, path)
+        raise MissingInputError(f"A stream needs {table.name}.parquet in {self.root}.")
