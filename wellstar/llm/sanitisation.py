@@ -18,11 +18,12 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wellstar.functions.sql import exprs, literal, named, sums
 from wellstar.llm.frames import ROW_KEY, shuffle_partitions, stow, unstow
 from wellstar.llm.tasks import identifiers
-from wellstar.operators.skew import fits_broadcast, lookup_join
+from wellstar.operators.skew import lookup_join, measured_join
 from wellstar.storage.scratch import materialize
 
 DIRECT_KINDS = ("email", "ip", "card", "phone")
@@ -69,7 +70,7 @@ def revealing_terms(docs: DataFrame, protection: Protection = Protection()) -> D
     `n_both`, `n_entity` and `n_term` are the numbers of rows behind the estimate, repeats included.
     An entity that every document mentions carries no information, so nothing reveals it.
     """
-    revealing, entities = _revealing(docs, _mentions(docs, protection), protection)
+    revealing, entities = _revealing(*_scan(docs, protection), docs.count(), protection)
     pairs = revealing.join(entities.drop("n_entity"), "entity_class")
     return pairs.select("term", "entity", "n_both", "n_entity", "n_term", "disclosure")
 
@@ -85,36 +86,39 @@ def sanitise(docs: DataFrame, protection: Protection = Protection()) -> DataFram
     Repeated rows get equal answers, whatever their id. Texts of any length are read whole, an empty
     table gives no rows, and the added columns replace their namesakes.
     """
-    mentions = _mentions(docs, protection)
-    revealing = _revealing(docs, mentions, protection)[0].select("term").distinct()
+    mentions, terms = _scan(docs, protection)
+    revealing = _revealing(mentions, terms, docs.count(), protection)[0].select("term").distinct()
     unsafe = (
         mentions.selectExpr("row_key", "explode(terms) AS term")
         .join(materialize(revealing, "revealing_terms"), "term")
         .groupBy("row_key")
         .agg(*named(terms="array_join(collect_set(term), ' ')"))
     )
-    unsafe = materialize(unsafe, "unsafe_terms")
+    findings = materialize(mentions.select("row_key", "identifiers").join(unsafe, "row_key", "left"), "found")
     keyed = stow(docs, "doc_id", "text").withColumn("row_key", F.expr(ROW_KEY))
-    rows = keyed.join(F.broadcast(unsafe) if fits_broadcast(unsafe) else unsafe, "row_key", "left")
-    policy = protection.policy()
+    rows, policy = measured_join(keyed, findings, ["row_key"]), protection.policy()
 
     @F.arrow_udf("spans array<struct<kind: string, start: bigint, end: bigint>>, text string")
-    def rewrite(texts: pa.Array, terms: pa.Array) -> pa.Array:
-        return identifiers.rewrite(texts, terms, policy)
+    def rewrite(texts: pa.Array, spans: pa.Array, unsafe_terms: pa.Array) -> pa.Array:
+        return identifiers.rewrite(texts, spans, unsafe_terms, policy)
 
-    sanitised = rows.withColumn("rewritten", rewrite("text", "terms")).withColumns(
+    exposed_text = F.expr("IF(identifiers IS NULL, NULL, text)")
+    sanitised = rows.withColumn("rewritten", rewrite(exposed_text, "identifiers", "terms")).withColumns(
         exprs(sanitised_text="coalesce(rewritten.text, text)", spans="rewritten.spans")
     )
     return unstow(sanitised, docs, "sanitised_text", "spans")
 
 
-def _mentions(docs: DataFrame, protection: Protection) -> DataFrame:
+def _scan(docs: DataFrame, protection: Protection) -> tuple[DataFrame, DataFrame]:
+    """From one pass: the distinct rows that mention an entity, and the terms in enough rows to reveal one."""
     policy = protection.policy()
-    found = docs.selectExpr(f"{ROW_KEY} AS row_key", "text").mapInArrow(
-        lambda batches: identifiers.find_mentions(batches, policy),
-        "row_key struct<doc_id: bigint, text_hash: bigint>, terms array<string>, entities array<bigint>",
+    scanned = docs.selectExpr(f"{ROW_KEY} AS row_key", "text").mapInArrow(
+        lambda batches: identifiers.scan(batches, policy), from_arrow_schema(identifiers.SCANNED)
     )
-    return materialize(found.withColumns(exprs(n_terms="size(terms)")), "mentions")
+    counted = scanned.groupBy("term", "mention").agg(*sums("documents"))
+    counted = materialize(counted.where(f"term IS NULL OR documents >= {protection.min_texts}"), "scanned")
+    mentions = counted.where("term IS NULL").selectExpr("mention.*", "documents AS copies")
+    return mentions, counted.where("term IS NOT NULL").selectExpr("term", "documents AS n_term")
 
 
 def _recurring_entities(held: DataFrame, min_texts: int, documents: str) -> DataFrame:
@@ -151,17 +155,16 @@ def _pairs(mentions: DataFrame, terms: DataFrame, classes: DataFrame) -> DataFra
     return left.join(right.hint("merge"), ["text_hash", "part"])
 
 
-def _revealing(docs: DataFrame, mentions: DataFrame, protection: Protection) -> tuple[DataFrame, DataFrame]:
+def _revealing(
+    mentions: DataFrame, terms: DataFrame, rows: int, protection: Protection
+) -> tuple[DataFrame, DataFrame]:
     """The pairs of a term and an `entity_class` that reach the limits, and the entities of each class."""
-    policy, documents = protection.policy(), literal(float(docs.count()))
-    terms = docs.select("text").mapInArrow(
-        lambda batches: identifiers.count_terms(batches, policy), "term string, n_term bigint"
-    )
-    terms = terms.groupBy("term").agg(*sums("n_term")).where(f"n_term >= {protection.min_texts}")
+    documents = literal(float(rows))
     held = (
-        mentions.selectExpr("row_key.text_hash", "n_terms", "explode(entities) AS entity")
+        mentions.selectExpr("row_key.text_hash", "size(terms) AS n_terms", "copies", "entities")
+        .withColumns(exprs(entity="explode(entities)"))
         .groupBy("text_hash", "n_terms", "entity")
-        .agg(*named(copies="count(*)"))
+        .agg(*sums("copies"))
     )
     entities = _recurring_entities(held, protection.min_texts, documents)
     # A commoner term stays under the limit even if n_both = n_entity. The 1 allows for rounding.

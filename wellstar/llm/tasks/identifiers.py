@@ -25,6 +25,19 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _REWRITTEN = pa.struct({"spans": pa.list_(_SPAN), "text": pa.string()})
 
+# A document with a protected entity: its identifiers as "kind:start:end", and its terms and entities.
+_MENTION = pa.struct(
+    {
+        "row_key": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}),
+        "identifiers": pa.string(),
+        "terms": pa.list_(pa.string()),
+        "entities": pa.list_(pa.int64()),
+    }
+)
+
+# A row counts the documents that hold a term, or those that are one mention.
+SCANNED = pa.schema({"term": pa.string(), "mention": _MENTION, "documents": pa.int64()})
+
 
 class Span(NamedTuple):
     kind: str
@@ -43,9 +56,6 @@ class Policy(NamedTuple):
         terms = set(map(str.lower, words))
         return terms.union(*(self.broader[term] for term in self.broader.keys() & terms))
 
-    def has_protected_term(self, text: str) -> bool:
-        return bool(self.protected and self.protected & self.implied(_TERM.findall(text)))
-
 
 def _emails(text: str) -> Iterator[Span]:
     """Looks left from each domain, since a pattern that starts at the mailbox takes quadratic time."""
@@ -121,43 +131,38 @@ def _texts(column: pa.Array) -> Iterator[str]:
     return ((text.as_py() or b"").decode(errors="replace") for text in column.cast(pa.binary()))
 
 
-def count_terms(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    """The number of documents of each chunk that hold each term."""
+def _mention(text: str, spans: list[Span], blanked: str, terms: set[str], policy: Policy) -> dict:
+    named = _TERM.finditer(blanked) if policy.protected else ()
+    protected = [Span("term", *term.span()) for term in named if term[0].lower() in policy.protected]
+    return {
+        "identifiers": " ".join(f"{kind}:{start}:{end}" for kind, start, end in spans),
+        "terms": sorted(terms),
+        "entities": sorted({_entity(text, span) for span in spans + protected}),
+    }
+
+
+def scan(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    """The rows of `SCANNED`, from the only search for identifiers that a text undergoes."""
     for chunk in chunks(batches, COUNTING_CHUNK_BYTES):
-        counts: Counter[str] = Counter()
-        for text in _texts(chunk["text"]):
-            counts.update(policy.implied(_TERM.findall(_blanked(text, direct_identifiers(text)))))
+        counts, mentions = Counter(), []
+        for row_key, text in zip(chunk["row_key"], _texts(chunk["text"])):
+            spans = direct_identifiers(text)
+            blanked = _blanked(text, spans)
+            terms = policy.implied(_TERM.findall(blanked))
+            counts.update(terms)
+            if spans or policy.protected & terms:
+                mentions.append({"row_key": row_key.as_py(), **_mention(text, spans, blanked, terms, policy)})
         if counts:
-            yield pa.record_batch({"term": list(counts), "n_term": list(counts.values())})
+            yield pa.record_batch([list(counts), [None] * len(counts), list(counts.values())], SCANNED)
+        if mentions:
+            yield pa.record_batch([[None] * len(mentions), mentions, [1] * len(mentions)], SCANNED)
 
 
-def find_mentions(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    """For each document with a protected entity: all its terms and entities, each once."""
-    for chunk in chunks(batches):
-        rows, terms, entities = [], [], []
-        for row, text in enumerate(_texts(chunk["text"])):
-            spans = direct_identifiers(text)
-            if not spans and not policy.has_protected_term(text):
-                continue
-            found = list(_TERM.finditer(_blanked(text, spans)))
-            spans += [Span("term", *term.span()) for term in found if term[0].lower() in policy.protected]
-            rows.append(row)
-            terms.append(list(policy.implied(term[0] for term in found)))
-            entities.append(list({_entity(text, span) for span in spans}))
-        if rows:
-            yield pa.record_batch(
-                {
-                    "row_key": chunk["row_key"].take(rows),
-                    "terms": pa.array(terms, pa.list_(pa.string())),
-                    "entities": pa.array(entities, pa.list_(pa.int64())),
-                }
-            )
-
-
-def _rewrite_text(text: str, revealing: Iterable[str], policy: Policy) -> tuple[list[Span], str | None]:
-    identifiers = direct_identifiers(text)
+def _rewrite_text(text: str, listed: str, revealing: str, policy: Policy) -> tuple[list[Span], str | None]:
+    fields = (span.split(":") for span in listed.split())
+    identifiers = [Span(kind, int(start), int(end)) for kind, start, end in fields]
     replacements = [(span, f"[{span.kind.upper()}]") for span in identifiers]
-    if unsafe := policy.protected.union(revealing):
+    if text and (unsafe := policy.protected.union(revealing.split())):
         for found in _TERM.finditer(_blanked(text, identifiers)):
             term = found[0].lower()
             chain = (term, *policy.broader.get(term, ()))
@@ -168,7 +173,7 @@ def _rewrite_text(text: str, revealing: Iterable[str], policy: Policy) -> tuple[
     return [span for span, _ in replacements], _replace(text, replacements) if replacements else None
 
 
-def rewrite(texts: pa.Array, revealing: pa.Array, policy: Policy) -> pa.StructArray:
+def rewrite(texts: pa.Array, identifiers: pa.Array, revealing: pa.Array, policy: Policy) -> pa.StructArray:
     """Each text's spans, and the sanitised text unless it is unchanged. Spaces part the terms."""
-    terms = map(str.split, _texts(revealing))
-    return pa.array([_rewrite_text(*pair, policy) for pair in zip(_texts(texts), terms)], _REWRITTEN)
+    rows = zip(*map(_texts, (texts, identifiers, revealing)))
+    return pa.array([_rewrite_text(*row, policy) for row in rows], _REWRITTEN)
