@@ -11,13 +11,21 @@ from wellstar import tables
 from wellstar.functions.sql import exprs
 from wellstar.model.calendars import filed_span, landed_span
 from wellstar.model.costs import cost_rows, with_costs, with_opex
-from wellstar.model.emissions import emission_ledger, regional_emissions, well_emissions
-from wellstar.model.filings import clean_filings, marketed_lines
+from wellstar.model.emissions import (
+    ACTIVITY_GRAIN,
+    emission_ledger,
+    operator_pools,
+    producing_or_emitting,
+    regional_emissions,
+    well_emissions,
+)
+from wellstar.model.filings import clean_filings, convert_to_boe, marketed_lines
 from wellstar.model.kpis import kpis_from_ledger
 from wellstar.model.prices import monthly_prices, value_production
 from wellstar.model.production import SHARES, spread_over_lines, with_cumulative
 from wellstar.model.well_months import to_cells, to_well_months
 from wellstar.model.wells import region_dimension, registered_wells, well_dimension
+from wellstar.operators.tally import Tally
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
 from wellstar.session import run_together
 from wellstar.sources.feeds import price_observations
@@ -105,9 +113,9 @@ class LiveStar(SourcedStar):
 
     @cached_property
     def fact(self) -> DataFrame:
-        self.reuse("filings")
-        well_months = with_cumulative(self._with_opex(self.ledger))
-        return spread_over_lines(self.lines, well_months, self.prices)
+        lines, span = self._stored_activity()
+        well_months = with_cumulative(self._with_opex(emission_ledger(lines, operator_pools(lines))))
+        return spread_over_lines(marketed_lines(lines), well_months, monthly_prices(self.observations, span))
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -131,6 +139,15 @@ class LiveStar(SourcedStar):
             rows = value_production(rows, self.prices)
         return rows
 
+    def _stored_activity(self) -> tuple[DataFrame, MonthSpan]:
+        """Parse the filings once: store the lines that produce or emit, and note the months of all."""
+        tally = Tally()
+        watched = tally.watch(self.filings, first="min(date_key)", last="max(date_key)")
+        lines = materialize(producing_or_emitting(watched).select(*ACTIVITY_GRAIN, "volume_brut"), "activity")
+        first, last = tally.result().values()
+        span = MonthSpan.between(first, last) if first else MonthSpan.window(DEFAULT_RUN_DATE)
+        return convert_to_boe(lines), span
+
     def _cells(self, amounts: set[str]) -> DataFrame:
         months = self.ledger if amounts & EMITTED_AMOUNTS else self._well_months
         if "opex_cad" in amounts:
