@@ -18,6 +18,9 @@ _PADDING = 0x110000
 # The ranks that are held at once, unless one permutation of a long text has more.
 _RANK_CELLS = 2**17
 
+# K-mers are hashed this many at a time, so a long text takes about 16 bytes a character.
+_SLAB_KMERS = 2**16
+
 
 class Scheme(NamedTuple):
     """A signature has `components` hashes, each of `tuple_kmers` k-mers of `kmer_chars` code points."""
@@ -27,20 +30,32 @@ class Scheme(NamedTuple):
     components: int
 
 
-def numbered_kmers(text: str, scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
-    """An odd 32-bit hash of each k-mer with the number of its earlier occurrences, and its position."""
+def _sorted_kmers(text: str, scheme: Scheme) -> np.ndarray:
+    """A 32-bit hash of each k-mer above its position, so that its occurrences follow each other."""
     margin = scheme.kmer_chars - 1
     count = max(len(text) + margin, scheme.tuple_kmers)
-    characters = np.full(count + margin, _PADDING, np.uint64)
+    characters = np.full(count + margin, _PADDING, np.uint32)
     characters[margin : margin + len(text)] = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    ordered = np.arange(count, dtype=np.uint64)
+    for first in range(0, count, _SLAB_KMERS):
+        slab = characters[first : first + _SLAB_KMERS + margin].astype(np.uint64)
+        ordered[first : first + _SLAB_KMERS] |= scrambled(gram_hashes(slab, scheme.kmer_chars)) << 32
+    ordered.sort()
+    return ordered
 
-    places = np.arange(count, dtype=np.uint64)
-    ordered = np.sort(scrambled(gram_hashes(characters, scheme.kmer_chars)) << 32 | places)
-    kmers = ordered >> 32
-    first_places = places.copy()
-    first_places[1:] *= kmers[1:] != kmers[:-1]
-    earlier = places - np.maximum.accumulate(first_places)
-    return scrambled(earlier << 32 | kmers).astype(np.uint32) | 1, ordered.astype(np.uint32)
+
+def _numbered_kmers(text: str, scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
+    """An odd 32-bit hash of each k-mer with the number of its earlier occurrences, and its position."""
+    ordered = _sorted_kmers(text, scheme)
+    hashes = np.empty(len(ordered), np.uint32)
+    for first in range(0, len(ordered), _SLAB_KMERS):
+        kmers = ordered[first : first + _SLAB_KMERS] >> 32
+        places = np.arange(first, first + len(kmers), dtype=np.uint64)
+        first_places = places * np.append(True, kmers[1:] != kmers[:-1])
+        first_places[0] = ordered.searchsorted(kmers[0] << np.uint64(32))
+        earlier = places - np.maximum.accumulate(first_places)
+        hashes[first : first + _SLAB_KMERS] = scrambled(earlier << 32 | kmers) | 1
+    return hashes, ordered.astype(np.uint32)
 
 
 def permutations(count: int) -> np.ndarray:
@@ -61,7 +76,7 @@ def _least(kmers: np.ndarray, multipliers: np.ndarray, count: int) -> np.ndarray
 
 
 def _signature(text: str, scheme: Scheme, multipliers: np.ndarray) -> str:
-    kmers, positions = numbered_kmers(text, scheme)
+    kmers, positions = _numbered_kmers(text, scheme)
     chosen = _least(kmers, multipliers, scheme.tuple_kmers)
     in_text_order = np.sort(positions[chosen].astype(np.uint64) << 32 | kmers[chosen]).astype(np.uint32)
     hashes = multipliers.astype(np.uint64)
