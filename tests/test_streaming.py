@@ -59,11 +59,15 @@ def test_shuffled_batches_with_a_crash(spark, tmp_path, output_dir, monkeypatch,
     "job", ["stream_monthly_volumes", "stream_emission_allocation", "stream_well_register"]
 )
 def test_the_stored_rows_read_by_a_batch_do_not_grow_with_earlier_batches(spark, land, monkeypatch, job):
-    landing = land()
-    for batch in range(1, 20):
+    def delivery(batch):
         lines = [filing(f"{n:016}", "2025-01", "OIL", batch) for n in range(30)]
         wells = [(100 * batch + n, register_line(f"00/01-{n + 1:02}-010-01W4/0")) for n in range(30)]
-        basins.write(landing, {"filings": lines, "well_register": wells})
+        fuel = filing("0000001", "2025-01", "GAS", 10, "FUEL")
+        return {"filings": [*lines, fuel], "well_register": wells}
+
+    landing = land(**delivery(1))
+    for batch in range(2, 21):
+        basins.write(landing, delivery(batch))
 
     rows_read, read = [0] * 20, Revision.read
 
@@ -75,6 +79,7 @@ def test_the_stored_rows_read_by_a_batch_do_not_grow_with_earlier_batches(spark,
     monkeypatch.setattr(Revision, "read", counted_read)
     assert_same_rows(JOBS[job](spark, landing, files_per_batch=1), defined_result(landing, job))
     assert 0 < max(rows_read[5:]) <= max(rows_read[:5])
+    assert rows_read[1 + FOLD_EVERY :] == rows_read[1:-FOLD_EVERY]
 
 
 @pytest.mark.parametrize(
