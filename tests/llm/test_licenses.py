@@ -95,6 +95,9 @@ def test_no_restricted_text_is_called_free(spark):
         "Licensed under the MIT License for non-commercial projects.": noncommercial,
         f"License: MIT.\n\n{mit_with('Send us a postcard.')}": unknown,
         f"{' '.join(MIT)} It rained. Use for training is strictly prohibited.": restricted,
+        "Released under MIT. Not to be used for weapons.": restricted,
+        "Released under CC0. It may only be used by schools.": restricted,
+        "Do not redistribute! License: ISC": restricted,
     }
     scanned = scan_licenses(documents(spark, enumerate(expected)))
     assert dict(rows_of(scanned, "text", "struct(license, category)")) == expected

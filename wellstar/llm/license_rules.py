@@ -17,7 +17,7 @@ LEGAL_STEMS = (
 
 # Beside a licensing sentence, one with any of these stems may restrict the grant.
 RESTRICTION_STEMS = (
-    "commercial|(?:may|must|shall) not|prohibited|forbidden|allowed|permitted|(?:use|purposes) only"
+    "commercial|(?:may|must|shall|do) not|cannot|not to be|prohibited|forbidden|allowed|permitted|only"
 ).replace(" ", r"[\W_]++")
 
 # Spellings that mean the same, once a sentence is down to lower-case words and numbers.
@@ -124,6 +124,8 @@ SENTENCES = {
     "restricts_use": (
         "(?:may|must|shall) not (?:be )?(?:used?|(?:re)?s(?:ell|old)|cop(?:y|ied)|modif(?:y|ied)"
         "|(?:re)?distributed?|reproduced?)|no (?:license|permission|rights?) (?:is|are) (?:given|granted)"
+        "|do not (?:copy|(?:re)?distribute|(?:re)?sell|use for)|may (?:only be used|be used only) (?:for|by)"
+        "|(?:cannot|not to) be (?:(?:re)?distributed|(?:re)?sold|used for)"
         f"|(?:use|(?:re)?distribution|copying|reproduction|training){_WORD}{{0,9}}? {_FORBIDDEN}"
         "|(?:personal|research|academic|educational|evaluation|internal) (?:use|purposes) only"
     ),
