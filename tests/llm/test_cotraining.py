@@ -51,7 +51,8 @@ def cotrain_densely(words, characters, pages, signs, held_back, exchanges):
         gram = weighted @ features + penalty * np.eye(len(weighted))
         return features @ np.linalg.solve(gram, weighted @ taught)
 
-    weights, odds, exchanged = np.where(signs, 1.0, 0.1) * ~held_back, np.zeros((2, len(signs))), 0
+    weights = np.where(signs, 1.0, min(0.1, 0.25 * np.sum(signs != 0) / np.sum(signs == 0))) * ~held_back
+    odds, exchanged = np.zeros((2, len(signs))), 0
     for _ in range(exchanges + 1):
         for_page, for_content = np.where(signs, signs, np.sign(odds) * (np.abs(odds) >= np.log(19)))
         exchanged += min(np.sum(for_page != signs), np.sum(for_content != signs))
@@ -71,7 +72,7 @@ def test_exchanges_are_those_of_dense_matrices_and_odd_rows_meet_the_trained_mod
         source = draw.choices(["library", "casino", None], [9, 1, 1] if good else [1, 9, 1])[0]
         prose = corpora.prose(number, draw.randrange(60 if good else 9))
         rows.append((number, " ".join([prose, *junk]), source, "en"))
-        if number < 200:
+        if number < 130:
             known[number] = int(good)
     docs = corpora.frame(spark, rows + [(*row, None, None) for row in ODD_DOCUMENTS], PAGES)
     hashed = [cotraining._page_cells(docs, ["source", "lang"]), "pmod(xxhash64(text), 5) = 0"]

@@ -32,8 +32,10 @@ EXCHANGES = 3
 CONFIDENCE = 0.95
 MAX_CALIBRATION_ROWS = 100_000
 
-# What a guessed label counts for, beside a given one.
+# The most that a guessed label counts for beside a given one, and that all guesses do beside all given
+# labels. Without the second, a large corpus would drown the labels in the weaker view's mistakes.
 PSEUDO_LABEL_WEIGHT = 0.1
+PSEUDO_LABELS_SHARE = 0.25
 
 # The ridge penalty on the characters and on the page.
 PENALTIES = (0.1, 1.0)
@@ -67,10 +69,12 @@ def score_quality(
     held_back = "sign <> 0 AND pmod(text_hash, 5) = 0"
     training = rows.where(f"NOT ({held_back})")
     calibration = _sample(rows.where(held_back), max_calibration_rows)
+    given, unlabelled = rows.selectExpr("count_if(sign <> 0)", "count_if(sign = 0)").first()
+    guess_weight = min(PSEUDO_LABEL_WEIGHT, PSEUDO_LABELS_SHARE * given / max(unlabelled, 1))
 
     classifiers = None
     for exchange in range(exchanges + 1):
-        classifiers = _fit(training, classifiers, confidence)
+        classifiers = _fit(training, classifiers, confidence, guess_weight)
         classifiers, log_odds, good = _calibrate(classifiers, calibration, max_calibration_rows)
         errors = ((log_odds >= 0) != good[:, None]).sum(axis=0)
         log.info("After %d exchanges the views miss %s of %d held-back labels.", exchange, errors, len(good))
@@ -139,10 +143,12 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(f"pmod(xxhash64(doc_id), {max(rows.count(), 1)}) < {size}")
 
 
-def _fit(rows: DataFrame, previous: views.Classifiers | None, confidence: float) -> views.Classifiers:
+def _fit(
+    rows: DataFrame, previous: views.Classifiers | None, confidence: float, guess_weight: float
+) -> views.Classifiers:
     totals = sum_over_tasks(
         rows,
-        lambda batches: views.statistics(batches, previous, confidence, PSEUDO_LABEL_WEIGHT),
+        lambda batches: views.statistics(batches, previous, confidence, guess_weight),
         sum(views.STATISTICS),
     )
     *equations, good, bad = np.split(totals, np.cumsum(views.STATISTICS)[:-1])
