@@ -43,7 +43,7 @@ NOTICES = {
     f"{MIT[0]} No license is given for military use. {MIT[1]}": ["Restricted-Terms"],
     f"{MIT[0]} {MIT[1]} The Software shall be used for Good, not Evil. {MIT[2]}": [],
     f"The weather was fine. {' '.join(MIT)} {NO_LIABILITY} It rained.": ["MIT"],
-    APACHE: ["Apache-2.0"],
+    f"{APACHE} Software distributed under the License comes with no promise.": ["Apache-2.0"],
     "Licensed under either the Apache License 2.0 or the MIT license, at your option.": ["Apache-2.0", "MIT"],
     "Released under the MIT License. See the LICENSE file for details.": ["MIT"],
     "Kaffee mit Milch\nLicense: GPL-3.0-only\nTee mit Zitrone": ["GPL-3.0-only"],
@@ -97,6 +97,9 @@ def test_no_restricted_text_is_called_free(spark):
         f"{' '.join(MIT)} It rained. Use for training is strictly prohibited.": restricted,
         "Released under MIT. Not to be used for weapons.": restricted,
         "Released under CC0. It may only be used by schools.": restricted,
+        "The data is released under the House Terms. It rained. The code is licensed under MIT.": unknown,
+        "SPDX-License-Identifier: LicenseRef-House\nSPDX-License-Identifier: MIT": unknown,
+        "Licensed under the MIT License; the images are proprietary.": restricted,
         "Do not redistribute! License: ISC": restricted,
     }
     scanned = scan_licenses(documents(spark, enumerate(expected)))

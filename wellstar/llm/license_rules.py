@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-# A sentence without one of these stems is not about licensing. Every known sentence has one, however it
-# is spelt; a bare "or later" is only a clause, and needs one beside it. The stems meet the raw text, so a
-# space stands for all that normalising turns into one.
+# A sentence without one of these stems is not about licensing. Every sentence of a notice has one,
+# however it is spelt; a bare "or later" is only a clause, and needs one beside it. The stems meet the raw
+# text, so a space stands for all that normalising turns into one.
 LEGAL_STEMS = (
     "licen[cs]|copyright|©|rights|permission|warrant|redistribut|public domain|creative(?: )?commons"
     "|cc(?: )?by|cc0|gpl(?<=(?<![a-z0-9])[al]?gpl)|bsd|endorse or promote products"
@@ -18,6 +18,7 @@ LEGAL_STEMS = (
 # Beside a licensing sentence, one with any of these stems may restrict the grant.
 RESTRICTION_STEMS = (
     "commercial|(?:may|must|shall|do) not|cannot|not to be|prohibited|forbidden|allowed|permitted|only"
+    "|proprietary|(?:released|distributed|published|offered) under"
 ).replace(" ", r"[\W_]++")
 
 # Spellings that mean the same, once a sentence is down to lower-case words and numbers.
@@ -70,9 +71,10 @@ GRANT_PREFIX = "grants_"
 
 _WORD = "(?: [a-z0-9]++)"
 _NOT = "not|never|cannot|[a-z]{1,5}n t|neither|nor|none|nothing"
+_LIST_START = r"(?: (?:either|both|of|the)\b)*+"
 _GRANT = (
     "(?:licensed under|modify it under|subject to the terms of the|license(?: identifier)?)"
-    f"(?: (?:either|both|of|the))*+ (?:{'|'.join(spelling for _, spelling in NAMED_LICENSES.values())})"
+    f"{_LIST_START} (?:{'|'.join(spelling for _, spelling in NAMED_LICENSES.values())})"
 )
 _DENIAL = f"(?:{_NOT}|no (?:longer|part|portion|file|code)s?|formerly|previously){_WORD}{{0,6}}? {_GRANT}"
 
@@ -128,7 +130,9 @@ SENTENCES = {
         "|(?:cannot|not to) be (?:(?:re)?distributed|(?:re)?sold|used for)"
         f"|(?:use|(?:re)?distribution|copying|reproduction|training){_WORD}{{0,9}}? {_FORBIDDEN}"
         "|(?:personal|research|academic|educational|evaluation|internal) (?:use|purposes) only"
+        "|proprietary and confidential|(?:is|are|remains?) proprietary"
     ),
+    "unknown_grant": f"(?:licensed under|license identifier){_LIST_START}(?! license\\b){_WORD}",
     # A name goes on with a condition, or with a licence that has no entry here.
     "qualifies_grant": (
         f"(?<={NAME_MARK})(?: (?:0|licenses?|international|unported|universal))*+ "
@@ -139,7 +143,14 @@ SENTENCES = {
 }
 
 # Where one of these is left over by the rules, the text is not known to be free to use.
-DOUBTS = ("denies_grant", "qualifies_grant", "mit_permission", "isc_permission", "bsd_permission")
+DOUBTS = (
+    "denies_grant",
+    "qualifies_grant",
+    "unknown_grant",
+    "mit_permission",
+    "isc_permission",
+    "bsd_permission",
+)
 FREE_CATEGORIES = ("permissive", "public_domain")
 
 
