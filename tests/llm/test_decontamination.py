@@ -92,7 +92,7 @@ def test_a_template_that_all_documents_and_items_share_pairs_none_of_them(spark)
     rows = [(n, f"ask{n} {template} {'question' if n % 100 else 'riddle'}{n}") for n in range(count)]
     began = time.monotonic()
     found = rows_of(find_contamination(documents(spark, rows), benchmark(spark, items)).drop("passages"))
-    # Comparing each document with each item takes over seven minutes.
+    # Comparing each document with each item would take many minutes.
     assert time.monotonic() - began < 120
     assert found == search_every_window(rows, items, 10)
 
