@@ -64,7 +64,7 @@ def cotrain_densely(words, characters, pages, signs, held_back, exchanges):
     return 1 / (1 + np.exp(-np.column_stack([*odds, calibrated(odds, 0.5)]))), exchanged
 
 
-def test_exchanges_are_those_of_dense_matrices_and_odd_rows_meet_the_trained_model(spark):
+def test_exchanges_are_those_of_dense_matrices_and_odd_rows_meet_the_trained_model(spark, either_join):
     draw, rows, known = random.Random(1), [], {905: 1, 903: 0}
     for number in range(500):
         good = number % 3 > 0

@@ -23,7 +23,7 @@ from wellstar.functions.sql import exprs, literal, named
 from wellstar.llm.frames import let
 from wellstar.llm.tasks import views
 from wellstar.llm.vectors import sum_over_tasks
-from wellstar.operators.skew import lookup_join
+from wellstar.operators.skew import measured_join
 from wellstar.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -135,7 +135,8 @@ def _describe(docs: DataFrame, labels: DataFrame, metadata: Sequence[str]) -> Da
         views.describe_content,
         "doc_id bigint, text_hash bigint, metadata array<bigint>, words binary, characters binary",
     )
-    return lookup_join(described, signs, ["doc_id"]).withColumns(exprs(sign="coalesce(sign, 0)"))
+    labelled = measured_join(described, materialize(signs, "labels"), ["doc_id"])
+    return labelled.withColumns(exprs(sign="coalesce(sign, 0)"))
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
