@@ -61,7 +61,7 @@ def test_after_the_summary_pass_a_report_reads_the_filings_once(spark, example_d
     assert sum("volume" in scan for scan in scans(final_plan(JOBS[job](spark, example_dir)))) == 1
 
 
-def test_the_fact_parses_the_raw_lines_once(spark, example_dir, monkeypatch):
+def test_the_fact_can_parse_the_raw_lines_once(spark, example_dir, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
     def recorded_write(writer, path):
@@ -69,7 +69,7 @@ def test_the_fact_parses_the_raw_lines_once(spark, example_dir, monkeypatch):
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
-    JOBS["build_production_fact"](spark, example_dir)
+    JOBS["build_production_fact"](spark, example_dir, parse_once=True)
     assert [sum("volume" in scan for scan in scans(plan)) for plan in plans] == [1, 0, 0]
 
 

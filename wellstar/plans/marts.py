@@ -77,9 +77,17 @@ def date_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return filing_days.union(daily_calendar(star.register, "spud_date", "spud"))
 
 
-def build_production_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the fact: each marketed line with its revenue, cost, emissions and cumulative boe."""
-    return Warehouse.at(spark, output_dir).write(tables.PRODUCTION_FACT, _live(spark, data_dir).fact)
+def build_production_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parse_once: bool = False
+) -> DataFrame:
+    """Write the fact: each marketed line with its revenue, cost, emissions and cumulative boe.
+
+    It scans a few columns of the filings three times. `parse_once` stores the clean lines instead, which
+    takes more processor time but spares a landing folder that is slow or charges for reading.
+    """
+    star = _live(spark, data_dir)
+    fact = star.fact_from_one_pass() if parse_once else star.fact
+    return Warehouse.at(spark, output_dir).write(tables.PRODUCTION_FACT, fact)
 
 
 def build_monthly_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ class LiveStar(SourcedStar):
     A table takes one pass over the filings. Where it needs the period covered or the emission
     pools, a summary pass comes first. Costs and emissions are added to the same well-months in
     turn, instead of being built apart and joined back. The production fact needs the lines a third
-    time, so for it they are cleaned once and stored.
+    time, which costs less than storing them.
     """
 
     def __init__(self, landing: Landing) -> None:
@@ -113,9 +113,8 @@ class LiveStar(SourcedStar):
 
     @cached_property
     def fact(self) -> DataFrame:
-        lines, span = self._stored_activity()
-        well_months = with_cumulative(self._with_opex(emission_ledger(lines, operator_pools(lines))))
-        return spread_over_lines(marketed_lines(lines), well_months, monthly_prices(self.observations, span))
+        well_months = with_cumulative(self._with_opex(self.ledger))
+        return spread_over_lines(self.lines, well_months, self.prices)
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -139,14 +138,16 @@ class LiveStar(SourcedStar):
             rows = value_production(rows, self.prices)
         return rows
 
-    def _stored_activity(self) -> tuple[DataFrame, MonthSpan]:
-        """Parse the filings once: store the lines that produce or emit, and note the months of all."""
+    def fact_from_one_pass(self) -> DataFrame:
+        """The `fact`, from lines that are parsed once: those that produce or emit are stored on the way."""
         tally = Tally()
         watched = tally.watch(self.filings, first="min(date_key)", last="max(date_key)")
-        lines = materialize(producing_or_emitting(watched).select(*ACTIVITY_GRAIN, "volume_brut"), "activity")
+        narrow = producing_or_emitting(watched).select(*ACTIVITY_GRAIN, "volume_brut")
+        lines = convert_to_boe(materialize(narrow, "activity"))
         first, last = tally.result().values()
         span = MonthSpan.between(first, last) if first else MonthSpan.window(DEFAULT_RUN_DATE)
-        return convert_to_boe(lines), span
+        well_months = with_cumulative(self._with_opex(emission_ledger(lines, operator_pools(lines))))
+        return spread_over_lines(marketed_lines(lines), well_months, monthly_prices(self.observations, span))
 
     def _cells(self, amounts: set[str]) -> DataFrame:
         months = self.ledger if amounts & EMITTED_AMOUNTS else self._well_months
