@@ -157,6 +157,33 @@ def test_a_moved_file_that_grows_in_place_replaces_its_lines(spark, deliver, war
     assert merge(moved) == []
 
 
+def overwrite_filings(folder, other):
+    """Give the one file of filing lines in `folder` the content of that in `other`."""
+    file = "filings.parquet/part-1.parquet"
+    pq.write_table(pq.read_table(Path(other, file)), Path(folder, file))
+
+
+@pytest.mark.parametrize("month_left", ["2026-03", "2026-04"])
+def test_a_file_that_shrinks_in_place_withdraws_its_other_months(spark, deliver, warehouse, month_left):
+    folder = deliver(oil("2026-03", 10) + oil("2026-04", 10) + oil("2026-05", 10))
+    assert merge_late_filings(spark, folder, warehouse.root).count() == 3
+
+    overwrite_filings(folder, deliver(oil(month_left, 10)))
+    for _ in range(2):
+        fact = merge_late_filings(spark, folder, warehouse.root)
+        assert_same_rows(fact, defined_result(folder, "build_production_fact"))
+
+
+def test_a_name_that_is_used_again_for_other_months_withdraws_nothing(spark, deliver, warehouse):
+    folder = deliver(oil("2026-04", 4))
+    merge_late_filings(spark, folder, warehouse.root)
+    for month, volume, stored in [("2026-03", 3, [3, 4]), ("2026-03", 2, [2, 4]), ("2026-05", 5, [2, 4, 5])]:
+        overwrite_filings(folder, deliver(oil(month, volume)))
+        for _ in range(2):
+            fact = merge_late_filings(spark, folder, warehouse.root)
+            assert rows_of(fact, "volume_brut") == [(v,) for v in stored]
+
+
 def test_more_than_a_million_files_are_compared_without_collecting_them(spark):
     def lines(files, month="concat('2025-0', id % 9 + 1)"):
         cells = [f"string(id) AS {column}" for column in RAW_FILINGS.columns[:-1]]
