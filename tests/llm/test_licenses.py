@@ -106,6 +106,43 @@ def test_no_restricted_text_is_called_free(spark):
     assert dict(rows_of(scanned, "text", "struct(license, category)")) == expected
 
 
+HEDGED_GRANTS = {
+    "Unlike projects licensed under the MIT License, this one is closed.": "unknown",
+    "If this were licensed under MIT, you could share it.": "unknown",
+    "The code will be released under Apache 2.0 next year.": "unknown",
+    "This used to be licensed under the MIT License.": "unknown",
+    "Licensed under the Apache License 2.0 until the end of 2024.": "unknown",
+    "License: MIT (revoked)": "unknown",
+    "It was released under the MIT License, which no longer applies.": "unknown",
+    "License: MIT, although that doesn't cover the data.": "unknown",
+    "Released under the MIT License, which applies only to the build scripts.": "unknown",
+    "Released under MIT on condition that you register with us.": "unknown",
+    "Only the examples are licensed under the MIT License.": "unknown",
+    "Portions of this file are licensed under the Apache License 2.0.": "unknown",
+    "Except for the images, this page is licensed under CC BY 4.0.": "unknown",
+    "Licensed under the MIT License. It rained. That license has been withdrawn.": "unknown",
+    "Licensed under the MIT License. Military use is banned.": "restricted",
+    "Licensed under CC BY 4.0. No AI training.": "restricted",
+    "License: ISC. Not for resale.": "restricted",
+    "Released under MIT. Companies must pay a yearly fee.": "restricted",
+    "Released under MIT. You are not allowed to redistribute it.": "restricted",
+    "Released under MIT. Any reproduction requires our written consent.": "restricted",
+    "Released under MIT. Please don't redistribute it.": "restricted",
+}
+PLAIN_GRANTS = [
+    "Except where otherwise noted, content on this site is licensed under CC BY 4.0.",
+    "This file is part of Example Works, which is released under the MIT License.",
+    "The library was released under the MIT License in 2019.",
+    "Licensed under the MIT License. You must pay attention to the version. Nothing is for sale.",
+    f"{APACHE} It only rained until noon.",
+]
+
+
+def test_a_partial_past_or_supposed_grant_is_not_called_free_but_a_plain_one_is(spark):
+    expected = HEDGED_GRANTS | dict.fromkeys(PLAIN_GRANTS, "permissive")
+    assert dict(rows_of(scan_licenses(documents(spark, enumerate(expected))), "text", "category")) == expected
+
+
 def match_plainly(ids):
     """The columns of the scan, from identifiers that are known beforehand."""
     ids = [name for name, run in groupby(ids) for _ in ([name] if name == "other" else run)]

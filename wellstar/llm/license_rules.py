@@ -18,7 +18,8 @@ LEGAL_STEMS = (
 # Beside a licensing sentence, one with any of these stems may restrict the grant.
 RESTRICTION_STEMS = (
     "commercial|(?:may|must|shall|do) not|cannot|not to be|prohibited|forbidden|allowed|permitted|only"
-    "|proprietary|(?:released|distributed|published|offered) under"
+    "|proprietary|(?:released|distributed|published|offered) under|don t|banned|training|not for|must pay"
+    "|consent|approval"
 ).replace(" ", r"[\W_]++")
 
 # Spellings that mean the same, once a sentence is down to lower-case words and numbers.
@@ -76,7 +77,9 @@ _GRANT = (
     "(?:licensed under|modify it under|subject to the terms of the|license(?: identifier)?)"
     f"{_LIST_START} (?:{'|'.join(spelling for _, spelling in NAMED_LICENSES.values())})"
 )
-_DENIAL = f"(?:{_NOT}|no (?:longer|part|portion|file|code)s?|formerly|previously){_WORD}{{0,6}}? {_GRANT}"
+# A grant after these words is past, still to come, merely supposed or about something else.
+_NOT_IN_FORCE = "formerly|previously|used to be|will be|would|if|whether|unlike|rather than|instead of"
+_DENIAL = f"(?:{_NOT}|no (?:longer|part|portion|file|code)s?|{_NOT_IN_FORCE}){_WORD}{{0,6}}? {_GRANT}"
 
 # A sentence that matches this grants every licence that it names.
 GRANTING = rf"^(?!.*\b{_DENIAL}\b).*\b{_GRANT}\b"
@@ -84,7 +87,8 @@ GRANTING = rf"^(?!.*\b{_DENIAL}\b).*\b{_GRANT}\b"
 # What stands for a licence's name once it is recognised, so that later patterns can look for it.
 NAME_MARK = "NAME"
 
-_FORBIDDEN = "(?:prohibited|forbidden|not (?:allowed|permitted))"
+_FORBIDDEN = "(?:prohibited|forbidden|banned|disallowed|not (?:allowed|permitted))"
+_ENDED = "(?:revoked|withdrawn|rescinded|expire[sd]|no longer)"
 
 # Sentence identifiers, each with a pattern that its normalised sentence contains. A pattern uses up
 # the words that it matches, so those of standard notices come before names, and names before warnings.
@@ -126,26 +130,38 @@ SENTENCES = {
     "restricts_use": (
         "(?:may|must|shall) not (?:be )?(?:used?|(?:re)?s(?:ell|old)|cop(?:y|ied)|modif(?:y|ied)"
         "|(?:re)?distributed?|reproduced?)|no (?:license|permission|rights?) (?:is|are) (?:given|granted)"
-        "|do not (?:copy|(?:re)?distribute|(?:re)?sell|use for)|may (?:only be used|be used only) (?:for|by)"
+        f"|(?:do not|don t|{_FORBIDDEN} to) (?:copy|(?:re)?distribute|(?:re)?sell|use for)"
+        "|may (?:only be used|be used only) (?:for|by)|not for (?:resale|(?:re)?distribution)"
+        f"|no (?:ai|machine learning|model) training|must pay{_WORD}{{0,4}}? (?:fees?|royalt(?:y|ies))"
+        f"|requires?{_WORD}{{0,3}}? written (?:consent|approval|permission)"
         "|(?:cannot|not to) be (?:(?:re)?distributed|(?:re)?sold|used for)"
         f"|(?:use|(?:re)?distribution|copying|reproduction|training){_WORD}{{0,9}}? {_FORBIDDEN}"
         "|(?:personal|research|academic|educational|evaluation|internal) (?:use|purposes) only"
         "|proprietary and confidential|(?:is|are|remains?) proprietary"
     ),
     "unknown_grant": f"(?:licensed under|license identifier){_LIST_START}(?! license\\b){_WORD}",
+    "partial_grant": (
+        "(?:only|portions?|parts|except(?! (?:where|as) otherwise)|excluding|apart from|other than)"
+        f"(?={_WORD}{{0,12}}+ ID[0-9]++{NAME_MARK})"
+    ),
     # A name goes on with a condition, or with a licence that has no entry here.
     "qualifies_grant": (
         f"(?<={NAME_MARK})(?: (?:0|licenses?|international|unported|universal))*+ "
         f"(?:(?:and|or)(?: (?:and|or|the|an?|under|also|at your option)\\b)*+{_WORD}"
         "|with|except|excluding|but|plus|unless|provided|if|subject|as long"
         "|(?:only |solely )?for(?! (?:more )?(?:details|information))|only (?:if|when))"
+        f"|(?<={NAME_MARK}){_WORD}{{0,8}}? "
+        f"(?:{_NOT}|{_ENDED}|until|on (?:the )?condition|(?:applies|covers) only|only (?:applies|covers))"
     ),
+    "ends_grant": f"(?:license|permission){_WORD}{{0,3}}? {_ENDED}",
 }
 
 # Where one of these is left over by the rules, the text is not known to be free to use.
 DOUBTS = (
     "denies_grant",
+    "partial_grant",
     "qualifies_grant",
+    "ends_grant",
     "unknown_grant",
     "mit_permission",
     "isc_permission",

@@ -37,8 +37,8 @@ def scan_licenses(
       grants all that it names, and a restriction anywhere in the text is a licence of its own.
     - `license` and `category`: those of the first such rule, which is the most restrictive. Both are
       null without licensing sentences, as in a null text. They are "unknown" if no rule matched, and
-      if a free licence is in doubt: a grant is denied or qualified, a standard notice is altered, or
-      an unknown licensing sentence follows the match.
+      if a free licence is in doubt: a grant is denied, qualified, partial or not in force, a standard
+      notice is altered, or an unknown licensing sentence follows the match.
 
     Case, punctuation, comment marks and line wrapping do not matter. Every row is scanned alone and
     to the end of its text, so repeats stay and an empty table stays empty. The added columns replace
