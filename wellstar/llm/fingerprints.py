@@ -47,22 +47,26 @@ def fingerprint_documents(
 
 
 def likeness(first: str, second: str) -> Column:
-    """The share of components on which two fingerprint columns of one scheme agree; null if one is null.
+    """The share of components on which two fingerprint columns agree; null if one is null or empty.
 
     It is 1 for equal texts. For texts whose shared k-mers are in the same order, it estimates their
     weighted Jaccard similarity to the power of `tuple_kmers`; any reordering lowers it.
+
+    Both need the same `kmer_chars` and `tuple_kmers`. More `components` only lengthen a fingerprint,
+    so two of different lengths are compared on those that both have.
     """
     ours, theirs = F.col(first).cast("binary"), F.col(second).cast("binary")
     width = F.lit(COMPONENT_DIGITS)
-    starts = F.sequence(F.lit(1), F.length(ours), width)
+    starts = F.sequence(F.lit(1), F.least(F.length(ours), F.length(theirs)), width)
     agreeing = F.filter(starts, lambda start: ours.substr(start, width) == theirs.substr(start, width))
-    return F.when(theirs.isNotNull(), F.array_size(agreeing) / F.array_size(starts))
+    comparable = (F.length(ours) > 0) & (F.length(theirs) > 0)
+    return F.when(comparable, F.array_size(agreeing) / F.array_size(starts))
 
 
 def compare_revisions(docs: DataFrame, **scheme: int) -> DataFrame:
     """Tell how much is left of an earlier version, of which only the `fingerprint` was kept, in `text`.
 
-    Adds `revised_fingerprint` and its `likeness` to the earlier one, which is null where that is.
+    Adds `revised_fingerprint` and its `likeness` to the earlier one, which is null where there is none.
     `scheme` has the parameters of `fingerprint_documents`, whose rules for odd rows hold here too.
     """
     earlier = stow(docs, "text", "fingerprint").withColumnRenamed("fingerprint", "earlier")
