@@ -14,6 +14,7 @@ from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 from wellstar.llm.jobs import looping_passages
 from wellstar.llm.periodic_runs import find_periodic_runs, summarise_runs
+from wellstar.llm.tasks import diagonals
 from wellstar.llm.tasks.diagonals import Limits, find_runs
 
 
@@ -96,6 +97,29 @@ def test_texts_in_which_most_pairs_of_words_match_take_near_linear_time():
     assert time.process_time() - began < 30
 
 
+def sparse_table(cells):
+    return " ".join(random.Random(0).choices("01", [49, 1], k=cells))
+
+
+@pytest.mark.parametrize("vocabulary", [0, 255, 65_535])
+def test_a_sparse_table_has_its_runs_however_many_other_words_its_batch_holds(vocabulary):
+    other_words, table = " ".join(["0", *(f"w{number}" for number in range(vocabulary))]), sparse_table(300)
+    looping = f"{table} {f'{table[:139]} 1 ' * 5} {table}"
+    assert scan([other_words, looping])[1] == try_every_period(looping)
+
+
+def test_a_sparse_table_costs_less_than_one_tried_lag_per_word(monkeypatch):
+    tried, matched = [], diagonals._Scan._matched
+
+    def counted(state, place, lag):
+        tried.append(lag)
+        return matched(state, place, lag)
+
+    monkeypatch.setattr(diagonals._Scan, "_matched", counted)
+    scan([sparse_table(100_000)])
+    assert len(tried) < 100_000
+
+
 def test_nested_runs_collapse_and_case_matters(spark):
     rows = [(1, "Go:\n" + "ha ha ha ha ha ha !\t" * 4 + " end"), (2, "no No no NO no No"), (3, "x " * 5)]
     assert rows_of(find_periodic_runs(documents(spark, rows)), "doc_id", "runs", "collapsed_text") == [

@@ -5,12 +5,13 @@ Wilbur and Lipman, "Rapid similarity searches of nucleic acid and protein data b
 occurrence of a word adds one to the match length of its lag. A lag without one ends, and if it has
 matched long enough it is a run, which is reported at once.
 
-Three rules, none of which can lose a run, keep the scan sparse even on a text of one repeated word:
+Four rules, none of which can lose a run, keep the scan sparse even on a text of one repeated word:
 
 - Every run matches a few words in a row, so occurrences are listed by a word with those before it.
 - A run's lag matches for two periods or more, so far occurrences are consulted only once per period.
   A lag is followed from when it has matched a whole one, and starts with the matches so far.
 - A lag that merely repeats a shorter active one is skipped, which also leaves only smallest periods.
+- After a lag that fails, occurrences are skipped until the words that it had to match do recur.
 
 So a text of n words costs about n log n steps at most. Each is scanned alone, without a shuffle.
 """

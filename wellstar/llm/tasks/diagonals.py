@@ -34,7 +34,7 @@ class _Scan:
     """The state of one text's scan: where each context was seen, and the match length of each open lag."""
 
     def __init__(self, codes: np.ndarray, limits: Limits) -> None:
-        self._words, self._bytes, self._width = codes.tolist(), codes.tobytes(), codes.itemsize
+        self._words, self._backwards, self._width = codes.tolist(), codes[::-1].tobytes(), codes.itemsize
         self._limits, self._context = limits, limits.context()
         self._seen: dict[int, list[int]] = defaultdict(list)
         self._active: dict[int, int] = {}
@@ -63,22 +63,36 @@ class _Scan:
         """Start to follow the lags of the earlier occurrences, nearest first, that have matched a period."""
         index = len(earlier)
         while index and (lag := place - earlier[index - 1]) <= horizon:
-            index -= 1
             if matched := self._active.get(lag) or self._matched(place, lag):
                 self._active[lag] = matched
                 # By Fine and Wilf's theorem, any longer lag up to `matched` only repeats this period.
-                index = bisect_right(earlier, place - matched - 1)
+                next_lag = matched + 1
+            else:
+                next_lag = self._next_recurrence(place, lag + 1, horizon)
+            index = bisect_right(earlier, place - next_lag, hi=index)
 
     def _matched(self, place: int, lag: int) -> int:
         """The matches in a row that a lag has up to `place`, or 0 if they cover no period or context."""
         first = place + 1 - max(lag, self._context)
-        latest = memoryview(self._bytes)[first * self._width : (place + 1) * self._width]
-        if first < lag or not self._bytes.startswith(latest, (first - lag) * self._width):
+        if first < lag or not self._backwards.startswith(self._back(place, first), self._offset(place - lag)):
             return 0
         while first > lag and self._words[first - 1] == self._words[first - 1 - lag]:
             first -= 1
         return place + 1 - first
 
+    def _next_recurrence(self, place: int, lag: int, horizon: int) -> int:
+        """The first lag from `lag` on at which the last `lag` words may recur, or one past the horizon."""
+        latest = self._back(place, place + 1 - lag)
+        found = self._backwards.find(latest, self._offset(place - lag), self._offset(place - horizon - lag))
+        return horizon + 1 if found < 0 else (found - self._offset(place)) // self._width
+
+    def _offset(self, place: int) -> int:
+        """Where a word lies in the reversed text. Only a forward search of bytes takes linear time."""
+        return len(self._backwards) - (place + 1) * self._width
+
+    def _back(self, place: int, first: int) -> memoryview:
+        return memoryview(self._backwards)[self._offset(place) : self._offset(first - 1)]
+
     def _close(self, lag: int, last: int) -> Iterator[tuple[int, int, int]]:
         length = self._active.pop(lag) + lag
         if length >= self._limits.shortest(lag):
