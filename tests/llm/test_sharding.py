@@ -99,3 +99,7 @@ def test_repeats_are_numbered_unless_their_key_is_hot(spark, monkeypatch):
     epochs = [2, 0, 1, 0, 1, 0, 0, 0, 0, 0]
     numbered = sharding.number_repeats(documents(spark, rows))
     assert rows_of(numbered) == corpora.in_order((*row, epoch) for row, epoch in zip(rows, epochs))
+
+
+def test_placing_a_row_searches_the_ring_once(spark, sample_dir):
+    assert corpora.plan_of(shard_manifest(spark, sample_dir)).count("ArrowEvalPython") == 1

@@ -78,8 +78,9 @@ def assign_shards(
         return pa.array(np.searchsorted(positions, keys.to_numpy()))
 
     def with_cell(rows: DataFrame, key: str) -> DataFrame:
-        wave = F.expr(f"pmod(position, {WAVES})")
-        return rows.withColumns(exprs(position=key)).withColumn("cell", wave * arcs + arc_of("position"))
+        cell = F.expr(f"pmod(position, {WAVES})") * arcs + arc_of("position")
+        # A cell is never null. Unless Spark can see that, it computes each again to filter the join's keys.
+        return rows.withColumns(exprs(position=key)).withColumn("cell", F.coalesce(cell, F.lit(0)))
 
     rows = stow(docs, "doc_id", "text", *further_keys).withColumns(exprs(text_hash="xxhash64(text)"))
     by_id, by_text = (f"xxhash64({', '.join([key, *further_keys])})" for key in ("bigint(doc_id)", "text"))
