@@ -101,5 +101,13 @@ def test_repeats_are_numbered_unless_their_key_is_hot(spark, monkeypatch):
     assert rows_of(numbered) == corpora.in_order((*row, epoch) for row, epoch in zip(rows, epochs))
 
 
+def test_looking_for_repeats_without_an_id_shuffles_no_other_text(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    repeats = sharding.number_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    plan = corpora.plan_of(repeats.where("doc_id IS NULL"))
+    scans = [line for line in plan.splitlines() if "documents.parquet" in line]
+    assert scans and all("IsNull(doc_id)" in scan for scan in scans)
+
+
 def test_placing_a_row_searches_the_ring_once(spark, sample_dir):
     assert corpora.plan_of(shard_manifest(spark, sample_dir)).count("ArrowEvalPython") == 1

@@ -43,6 +43,11 @@ def stow(rows: DataFrame, *needed: str) -> DataFrame:
     return stowed.selectExpr("*", *(f"_input_{names.index(name)} AS {name}" for name in needed))
 
 
+def stowed_name(rows: DataFrame, name: str) -> str:
+    """Where `stow` puts one of the columns."""
+    return f"_input_{[column.lower() for column in rows.columns].index(name)}"
+
+
 def unstow(work: DataFrame, original: DataFrame, *added: str) -> DataFrame:
     """The stowed columns of `original`, followed by the `added` ones, which replace namesakes."""
     kept = [

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellstar.functions.sql import exprs, lookup
-from wellstar.llm.frames import keyed_subset, stow, unstow
+from wellstar.llm.frames import keyed_subset, stow, stowed_name, unstow
 from wellstar.operators.ranking import number_rows
 from wellstar.storage.scratch import materialize
 
@@ -111,7 +111,9 @@ def number_repeats(docs: DataFrame) -> DataFrame:
     key = "struct(bigint(doc_id) AS doc_id, IF(doc_id IS NULL, xxhash64(text), 0) AS text_hash)"
     keyed = stow(docs, "doc_id", "text").withColumns(exprs(row_key=key))
     hot = materialize(keyed.groupBy("row_key").count().where(f"count > {HOT_CELL_ROWS}"), "hot_keys")
-    in_turn = "row_number() OVER (PARTITION BY row_key ORDER BY octet_length(text) DESC, xxhash64(text)) - 1"
+    # With the id among its keys, the window lets filters on it through, such as that for rows without one.
+    of_key = f"PARTITION BY {stowed_name(docs, 'doc_id')}, row_key"
+    in_turn = f"row_number() OVER ({of_key} ORDER BY octet_length(text) DESC, xxhash64(text)) - 1"
     numbered = keyed_subset(keyed, hot, "left_anti").withColumns(exprs(epoch=in_turn))
     return unstow(numbered.union(keyed_subset(keyed, hot).withColumns(exprs(epoch="0"))), docs, "epoch")
 
