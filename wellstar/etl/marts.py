@@ -35,15 +35,16 @@ CONTROL_COLUMNS = {
 
 def build_marts(warehouse: Warehouse) -> None:
     """Replace all six marts. Nothing is touched unless all five source tables are finished."""
-    star, write = PublishedStar(warehouse), warehouse.write
+    star, write = PublishedStar(warehouse, by_well=True), warehouse.write
     marketed = marketed_lines(star.filings)
     register, prices, costs, emissions = star.register, star.prices, star.costs, star.emissions
+    fact = production_fact(marketed, prices, costs, emissions, star.buckets)
 
     _, wells, fact = run_together(
         star.spark,
         lambda: write(tables.DATE_DIM, date_dimension(star.spark, star.span)),
         lambda: write(tables.WELL_DIM, well_dimension(register, marketed)),
-        lambda: write(tables.PRODUCTION_FACT, production_fact(marketed, prices, costs, emissions)),
+        lambda: write(tables.PRODUCTION_FACT, fact, buckets=star.buckets),
     )
     kpis, _ = run_together(
         star.spark,

@@ -41,7 +41,7 @@ class Stage(NamedTuple):
 
 
 def _stages(landing: Landing, warehouse: Warehouse, run_date: date) -> list[Stage]:
-    sources = SourceStages(landing, warehouse, PublishedStar(warehouse), run_date)
+    sources = SourceStages(landing, warehouse, PublishedStar(warehouse), run_date, csv_compression="gzip")
     return [
         Stage("ingest_filings", sources.save_filings, [tables.CLEAN_FILINGS]),
         Stage("ingest_well_register", sources.save_wells, [tables.REGISTERED_WELLS]),
@@ -64,6 +64,7 @@ def refresh(
     Stages hand over through written tables only. One counts as finished if the progress file lists
     it, which happens after its last write, and its tables are whole. Once a stage has run, so do all
     later ones. If any input file or the run date has changed, the run starts from the beginning.
+    The CSV copies are gzipped, as they would otherwise outweigh all the tables together.
     """
     spark, stages = warehouse.spark, _stages(landing, warehouse, run_date)
     names = [stage.name for stage in stages]

@@ -27,6 +27,7 @@ from wellstar.model.filings import (
 from wellstar.model.prices import monthly_prices
 from wellstar.model.well_months import to_well_months
 from wellstar.model.wells import describe_wells, filter_valid_wells, locate_lines
+from wellstar.operators.layout import gather_wells
 from wellstar.operators.rows import preview
 from wellstar.operators.tally import Tally
 from wellstar.periods import DEFAULT_RUN_DATE, MonthSpan
@@ -52,6 +53,7 @@ class SourceStages:
     upstream: SourcedStar
     run_date: date = DEFAULT_RUN_DATE
     csv_copies: bool = True
+    csv_compression: str = "none"
 
     def save_filings(self) -> DataFrame:
         tally = Tally()
@@ -113,16 +115,16 @@ class SourceStages:
         return stored
 
     def save_costs(self) -> DataFrame:
+        buckets = self.upstream.buckets
+        inputs = map(self.landing.read, (tables.WELL_RATES, tables.INCIDENTS, tables.CAPEX_BASE))
         costed = with_costs(
-            to_well_months(marketed_lines(self.upstream.filings)),
-            self.landing.read(tables.WELL_RATES),
-            self.landing.read(tables.INCIDENTS),
-            self.landing.read(tables.CAPEX_BASE),
+            to_well_months(gather_wells(marketed_lines(self.upstream.filings), buckets)),
+            *(gather_wells(rows, buckets) for rows in inputs),
             self.upstream.register,
         )
         tally = Tally()
         costs = tally.watch(cost_rows(costed), odd=f"count_if({IMPLAUSIBLE_UNIT_COST})")
-        stored = self._save(tables.COSTS, costs)
+        stored = self._save(tables.COSTS, costs, buckets)
         if odd := tally.result()["odd"]:
             log.warning("%d cost rows lie outside %g to %g CAD per boe.", odd, *UNIT_COST_BAND)
         if log.isEnabledFor(logging.INFO):
@@ -137,10 +139,10 @@ class SourceStages:
         if not declared.flare_lines:
             log.warning("No FLARE line was filed, so emissions cover fuel and vent gas only.")
 
-        tally = Tally()
-        emissions = well_emissions(emission_ledger(self.upstream.filings, pools))
+        tally, buckets = Tally(), self.upstream.buckets
+        emissions = well_emissions(emission_ledger(self.upstream.filings, pools, buckets))
         watched = tally.watch(emissions, kept=total("co2eq_total"), unplaced=total("co2eq_hors_puits"))
-        stored = self._save(tables.EMISSIONS, watched)
+        stored = self._save(tables.EMISSIONS, watched, buckets)
 
         tonnes = tally.result()
         log.info("%(unplaced).1f of %(kept).1f t CO2e found no producing well.", tonnes)
@@ -148,5 +150,5 @@ class SourceStages:
             log.warning("Only %.1f of %.1f t CO2e remain.", tonnes["kept"], declared.declared_co2eq)
         return stored
 
-    def _save(self, table: tables.Table, rows: DataFrame) -> DataFrame:
-        return self.warehouse.write(table, rows, csv_copy=self.csv_copies)
+    def _save(self, table: tables.Table, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        return self.warehouse.write(table, rows, self.csv_copies, self.csv_compression, buckets)

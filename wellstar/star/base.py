@@ -77,6 +77,8 @@ class SourcedStar(Star):
     """Every well-month that produces or emits, with its volumes and its masses."""
     costed_volumes: DataFrame
     """`costs` with the `volume_boe` of each row."""
+    buckets: int | None = None
+    """In how many buckets to store, by well, the tables that are built from this star's filings."""
 
     @cached_property
     def pools(self) -> DataFrame:

@@ -12,6 +12,7 @@ from wellstar.model.calendars import filed_span
 from wellstar.model.emissions import MASSES
 from wellstar.model.filings import CELL, monthly_volumes
 from wellstar.model.well_months import to_well_months
+from wellstar.operators.layout import well_buckets
 from wellstar.operators.rows import append
 from wellstar.periods import MonthSpan
 from wellstar.star.base import SourcedStar
@@ -19,11 +20,14 @@ from wellstar.storage.warehouse import Warehouse
 
 
 def _stored(table: tables.Table) -> cached_property[DataFrame]:
-    return cached_property(lambda star: star.warehouse.read(table))
+    return cached_property(lambda star: star.warehouse.read(table, star.by_well))
 
 
 class PublishedStar(SourcedStar):
-    """Reads finished tables, and raises `MissingInputError` for any other."""
+    """Reads finished tables, and raises `MissingInputError` for any other.
+
+    `by_well` is for work that joins whole tables well by well: it reads them in their stored buckets.
+    """
 
     filings = _stored(tables.CLEAN_FILINGS)
     register = _stored(tables.REGISTERED_WELLS)
@@ -38,9 +42,14 @@ class PublishedStar(SourcedStar):
     kpis = _stored(tables.MONTHLY_KPIS)
     emissions_fact = _stored(tables.EMISSIONS_FACT)
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, by_well: bool = False) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
+        self.by_well = by_well
+
+    @cached_property
+    def buckets(self) -> int | None:
+        return well_buckets(self.filings)
 
     @cached_property
     def span(self) -> MonthSpan:
