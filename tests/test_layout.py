@@ -11,8 +11,11 @@ from tests.basins import SOUTH_WELL, filing
 from tests.comparison import assert_same_rows, defined_result
 from tests.test_scale import final_plan
 from wellstar import tables
+from wellstar.etl.incremental import MERGED_FACT, merge_files
 from wellstar.operators import layout, skew
 from wellstar.plans.publish import full_refresh
+from wellstar.sources.landing import Landing
+from wellstar.storage.revisions import Revision
 from wellstar.storage.warehouse import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -81,3 +84,27 @@ def test_a_well_too_large_for_a_task_is_not_gathered(spark, land, output_dir, mo
     fact = Warehouse(spark, output_dir).read(tables.PRODUCTION_FACT, by_well=True)
     assert "Bucketed: true" not in final_plan(fact.groupBy("uwi").count())
     assert_same_rows(fact, defined_result(landing, "build_production_fact"))
+
+
+def test_a_merge_shuffles_no_stored_fact_row(spark, land, output_dir, configure, monkeypatch):
+    configure(NO_BROADCAST)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    shuffled = record_shuffles(monkeypatch, Revision)
+    landing, warehouse = Landing(spark, land()), Warehouse(spark, output_dir)
+
+    def merge(buckets, month, filed, operators):
+        monkeypatch.setattr(layout, "task_count", lambda *_: buckets)
+        lines = [filing(f"{n:016}", month, "OIL", n, operator=f"{n:04}", filed=filed) for n in operators]
+        basins.write(landing.root, {"filings": lines})
+        merge_files(landing, warehouse, landing.filings_by_file())
+        rebuilt = defined_result(landing.root, "build_production_fact")
+        assert_same_rows(warehouse.read_partitions(MERGED_FACT), rebuilt)
+
+    merge(3, "2025-04", "2025-04", range(20))
+    merge(4, "2025-01", "2025-05", range(10))
+    assert not any("revenu_estime_cad" in columns for columns in shuffled[MERGED_FACT])
+
+    # The table outgrows its buckets, and then a well its task, so parts of several layouts are read.
+    merge(7, "2025-01", "2025-06", range(5, 15))
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1)
+    merge(7, "2025-01", "2025-07", range(12, 18))
