@@ -8,12 +8,13 @@ import pytest
 
 from tests import basins
 from tests.basins import SOUTH_WELL, filing
-from tests.comparison import assert_same_rows, defined_result
+from tests.comparison import assert_same_rows, defined_result, rows_of
 from tests.test_scale import final_plan
 from wellstar import tables
 from wellstar.etl.incremental import MERGED_FACT, merge_files
 from wellstar.operators import layout, skew
 from wellstar.plans.publish import full_refresh
+from wellstar.quality.reconciliation import universe_mismatches
 from wellstar.sources.landing import Landing
 from wellstar.storage.revisions import Revision
 from wellstar.storage.warehouse import Warehouse
@@ -108,3 +109,22 @@ def test_a_merge_shuffles_no_stored_fact_row(spark, land, output_dir, configure,
     merge(7, "2025-01", "2025-06", range(5, 15))
     monkeypatch.setattr(layout, "ROWS_PER_TASK", 1)
     merge(7, "2025-01", "2025-07", range(12, 18))
+
+
+def test_the_checks_pair_well_months_where_they_are_stored(refreshed, messy_dir):
+    warehouse, shuffled = refreshed
+    # What is left is the shuffle of the well-months that found no partner.
+    by_well_month = [columns for columns in shuffled[tables.QUALITY_REPORT] if {"uwi", "date_key"} <= columns]
+    assert by_well_month == [{"uwi", "date_key", "count"}]
+    assert_same_rows(warehouse.read(tables.QUALITY_REPORT), defined_result(messy_dir, "quality_report"))
+
+
+def test_null_keys_count_as_equal_in_the_shared_universe(spark):
+    shared = [(None, 202501), ("a", None), (None, None), ("a", 202501), ("a", 202501)]
+    fact, costs = (
+        spark.createDataFrame([*shared, own], "uwi string, date_key int") for own in [(None, 1), ("b", None)]
+    )
+    assert rows_of(universe_mismatches(fact, costs)) == [
+        (None, 1, "production sans cout"),
+        ("b", None, "cout sans production"),
+    ]

@@ -93,7 +93,7 @@ def control_totals(spark: SparkSession, objects: dict[str, str]) -> DataFrame:
 
 def check_marts(warehouse: Warehouse) -> DataFrame:
     """Run every check on the published star, save the verdicts and log them. None undoes the build."""
-    report = warehouse.write(tables.QUALITY_REPORT, verdicts(PublishedStar(warehouse)))
+    report = warehouse.write(tables.QUALITY_REPORT, verdicts(PublishedStar(warehouse, by_well=True)))
     checks = report.collect()
     for check in checks:
         if check.failures:

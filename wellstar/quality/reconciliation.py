@@ -8,6 +8,7 @@ from wellstar.constants import MAX_IDLE_WELL_CO2E_SHARE, MIN_CONSERVED_CO2E_SHAR
 from wellstar.functions.sql import exprs, named, sums, total
 from wellstar.model.emissions import IS_FACILITY
 from wellstar.model.filings import WELL_MONTH
+from wellstar.model.well_months import line_up_months
 from wellstar.model.wells import with_well_key
 from wellstar.operators.rows import append, key_presence, side_by_side
 from wellstar.operators.skew import unmatched
@@ -57,7 +58,12 @@ def unregistered_producers(lines: DataFrame, register: DataFrame) -> DataFrame:
 
 def universe_mismatches(fact: DataFrame, costs: DataFrame) -> DataFrame:
     """The well-months that have production but no cost, or cost but no production."""
-    one_sided = key_presence(WELL_MONTH, produced=fact, costed=costs).where("produced <> costed")
+    sides = {"produced": fact, "costed": costs}
+    months = (rows.groupBy(*WELL_MONTH).agg(*named(**{side: "count(*)"})) for side, rows in sides.items())
+    unpaired = line_up_months(*months).where("produced IS NULL OR costed IS NULL")
+    # Rows without an id find each other only here.
+    flags = named(**{side: f"count({side}) > 0" for side in sides})
+    one_sided = unpaired.groupBy(*WELL_MONTH).agg(*flags).where("produced <> costed")
     label = "IF(produced, 'production sans cout', 'cout sans production')"
     return one_sided.selectExpr(*WELL_MONTH, f"{label} AS anomalie")
 

@@ -7,11 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from wellstar import tables
-from wellstar.functions.sql import exprs
+from wellstar.functions.sql import exprs, named
 from wellstar.model.calendars import filed_span
 from wellstar.model.emissions import MASSES
-from wellstar.model.filings import CELL, monthly_volumes
-from wellstar.model.well_months import to_well_months
+from wellstar.model.filings import CELL, WELL_MONTH, monthly_volumes
+from wellstar.model.well_months import line_up_months, to_well_months
 from wellstar.operators.layout import well_buckets
 from wellstar.operators.rows import append
 from wellstar.periods import MonthSpan
@@ -62,6 +62,9 @@ class PublishedStar(SourcedStar):
     @cached_property
     def ledger(self) -> DataFrame:
         masses = {mass: f"sum({mass})" for mass in MASSES}
+        if self.by_well:
+            emitted = self.emissions.groupBy(*WELL_MONTH).agg(*named(**masses))
+            return line_up_months(to_well_months(self.lines), emitted)
         return to_well_months(append([self.lines.drop(*MASSES), self.emissions]), **masses)
 
     @cached_property
