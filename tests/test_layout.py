@@ -128,3 +128,13 @@ def test_null_keys_count_as_equal_in_the_shared_universe(spark):
         (None, 1, "production sans cout"),
         ("b", None, "cout sans production"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("table", "job"),
+    [(tables.MONTHLY_KPIS, "build_monthly_kpis"), (tables.EMISSIONS_FACT, "build_emissions_fact")],
+)
+def test_regions_are_sent_to_the_stored_well_months(refreshed, messy_dir, table, job):
+    warehouse, shuffled = refreshed
+    assert set().union(*(columns for columns in shuffled[table] if "uwi" in columns)) == {"uwi", "region"}
+    assert_same_rows(warehouse.read(table), defined_result(messy_dir, job))

@@ -40,7 +40,7 @@ def build_marts(warehouse: Warehouse) -> None:
     register, prices, costs, emissions = star.register, star.prices, star.costs, star.emissions
     fact = production_fact(marketed, prices, costs, emissions, star.buckets)
 
-    _, wells, fact = run_together(
+    _, wells, _ = run_together(
         star.spark,
         lambda: write(tables.DATE_DIM, date_dimension(star.spark, star.span)),
         lambda: write(tables.WELL_DIM, well_dimension(register, marketed)),
@@ -48,7 +48,7 @@ def build_marts(warehouse: Warehouse) -> None:
     )
     kpis, _ = run_together(
         star.spark,
-        lambda: write(tables.MONTHLY_KPIS, kpis_from_tables(fact, costs, emissions, wells)),
+        lambda: write(tables.MONTHLY_KPIS, kpis_from_tables(star.fact, costs, emissions, wells)),
         lambda: write(tables.EMISSIONS_FACT, regional_emissions(emissions, wells)),
     )
     write(tables.REGION_DIM, wells.select("region").union(kpis.select("region")).distinct())

@@ -62,4 +62,5 @@ def kpis_from_tables(fact: DataFrame, costs: DataFrame, emissions: DataFrame, we
     invested = costs.groupBy("uwi").agg(
         *named(date_key="min(date_key)", first_capex="min_by(capex, date_key)")
     )
-    return _regional_totals(attribute_region(append([produced, invested, emissions]), wells))
+    # Each part finds its regions by itself, so one that is stored by well stays where it is.
+    return _regional_totals(append(attribute_region(part, wells) for part in (produced, invested, emissions)))
