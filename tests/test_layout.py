@@ -4,6 +4,7 @@ import gzip
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import basins
@@ -12,8 +13,9 @@ from tests.comparison import assert_same_rows, defined_result, rows_of
 from tests.test_scale import final_plan
 from wellstar import tables
 from wellstar.etl.incremental import MERGED_FACT, merge_files
+from wellstar.etl.whole_files import AMENDED_FILINGS, FILING_CHANGES
 from wellstar.operators import layout, skew
-from wellstar.plans.publish import full_refresh
+from wellstar.plans.publish import apply_amended_files, full_refresh
 from wellstar.quality.reconciliation import universe_mismatches
 from wellstar.sources.landing import Landing
 from wellstar.storage.revisions import Revision
@@ -138,3 +140,13 @@ def test_regions_are_sent_to_the_stored_well_months(refreshed, messy_dir, table,
     warehouse, shuffled = refreshed
     assert set().union(*(columns for columns in shuffled[table] if "uwi" in columns)) == {"uwi", "region"}
     assert_same_rows(warehouse.read(table), defined_result(messy_dir, job))
+
+
+def test_an_amendment_works_in_tasks_of_bounded_size(spark, land, output_dir, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 100)
+    landing = land(filings=[filing(SOUTH_WELL, "2025-01", "OIL", n) for n in range(1000)])
+    summary = apply_amended_files(spark, landing, output_dir)
+    assert rows_of(summary, "lines_kept", "lines_added", "lines_removed") == [(0, 1000, 0)]
+    for table in (AMENDED_FILINGS, FILING_CHANGES):
+        sizes = [pq.read_metadata(file).num_rows for file in Path(output_dir, table.name).rglob("*.parquet")]
+        assert sum(sizes) == 1000 and max(sizes) < 150

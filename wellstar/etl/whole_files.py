@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstar.etl.deliveries import FILED_LINES_DDL, from_files, month_digests
+from wellstar.etl.deliveries import FILED_LINES_DDL, from_files, month_contents
 from wellstar.functions.sql import exprs, named, total
 from wellstar.model.filings import clean_filings
+from wellstar.operators.layout import group_in_tasks, slice_groups
 from wellstar.operators.rows import append
 from wellstar.periods import MonthSpan
 from wellstar.sources.archives import select_month_window
@@ -29,10 +30,12 @@ FILING_CHANGES = Table("filing_changes", f"delivery int, {FILED_LINES_DDL}, chan
 def _load_changed_files(revision: Revision, table: Table, raw: DataFrame) -> dict[str, bool]:
     """Store the files whose content is not the stored one. Says for each delivered file if it was."""
     known = revision.notes.setdefault("files", {})
-    delivered = month_digests(raw)
+    delivered, sizes = month_contents(raw)
     changed = [month for month, digest in delivered.items() if known.get(month) != digest]
     if changed:
-        revision.write(table, clean_filings(from_files(raw, changed)), F.col("file_month"), changed)
+        lines = table.project(clean_filings(from_files(raw, changed)))
+        lines = slice_groups(lines, "file_month", {month: sizes[month] for month in changed})
+        revision.write(table, lines, F.col("file_month"), changed, rebalance=False)
     known.update(delivered)
     return {month: month in changed for month in sorted(delivered)}
 
@@ -67,9 +70,11 @@ def amend_files(warehouse: Warehouse, raw: DataFrame) -> tuple[int, dict[str, st
             version.read(AMENDED_FILINGS, rewritten).withColumn("sign", F.lit(sign))
             for version, sign in [(before, -1), (revision, 1)]
         ]
-        changes = append(versions).groupBy(*AMENDED_FILINGS.columns).agg(*named(change="sum(sign)"))
+        size = before.size(AMENDED_FILINGS, rewritten) + revision.size(AMENDED_FILINGS, rewritten)
+        equal_lines = group_in_tasks(append(versions), size, *AMENDED_FILINGS.columns)
+        changes = equal_lines.agg(*named(change="sum(sign)"))
         changes = changes.where("change <> 0").withColumn("delivery", F.lit(revision.number))
-        revision.write(FILING_CHANGES, changes, F.col("delivery"))
+        revision.write(FILING_CHANGES, changes, F.col("delivery"), rebalance=False)
     revision.commit()
 
     logged = revision.read(FILING_CHANGES, [revision.number])
@@ -86,19 +91,17 @@ def amend_files(warehouse: Warehouse, raw: DataFrame) -> tuple[int, dict[str, st
 
 def amendment_summary(warehouse: Warehouse, last_delivery: int) -> DataFrame:
     """Per file and operator, the stored lines and boe before and after the last delivery."""
-    stored = warehouse.read_partitions(AMENDED_FILINGS).withColumns(exprs(stored="1"))
-    changes = warehouse.revise(FILING_CHANGES).read(FILING_CHANGES, [last_delivery])
+    revision = warehouse.revise(AMENDED_FILINGS)
+    stored = revision.read(AMENDED_FILINGS).withColumns(exprs(stored="1"))
+    changes = revision.read(FILING_CHANGES, [last_delivery])
+    size = revision.size(AMENDED_FILINGS) + revision.size(FILING_CHANGES, [last_delivery])
     keys = ["file_month", "operator_id"]
     # Lines are counted per volume first, so that what was added cancels without a rounding error.
-    counts = (
-        append([stored, changes])
-        .groupBy(*keys, "volume_boe")
-        .agg(
-            *named(
-                after="count(stored)",
-                added=total("change", "change > 0"),
-                removed=total("-change", "change < 0"),
-            )
+    counts = group_in_tasks(append([stored, changes]), size, *keys, "volume_boe").agg(
+        *named(
+            after="count(stored)",
+            added=total("change", "change > 0"),
+            removed=total("-change", "change < 0"),
         )
     )
     return counts.groupBy(*keys).agg(
